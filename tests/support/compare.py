@@ -44,18 +44,27 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def expected_by_sql(query, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gets from a query's equivalent SQL."""
+    return _run_sql(query, data_dir)[1]
+
+
 def assert_matches_sql(spark, query, data_dir: str) -> None:
-    """A query gives the names, types and rows that DuckDB gets from its equivalent SQL."""
-    result = query(spark, data_dir)
+    """A query gives the names, types and rows of its equivalent SQL."""
+    result, (columns, rows) = query(spark, data_dir), _run_sql(query, data_dir)
+    assert result.dtypes == columns
+    assert_same_rows(result, rows)
+
+
+def _run_sql(query, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        expected = database.sql(statement_for(query))
-        types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        result = database.sql(statement_for(query))
+        types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -36,7 +36,8 @@ def season_profiles(clean: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 1) -> DataFrame:
     """Add each profile's ``cluster``, one of at most ``clusters`` groups found by k-means."""
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    # K-means fails without at least two different points.
+    if not points.agg(F.min("profile") < F.max("profile")).first()[0]:
         return points.drop("features").withColumn("cluster", F.lit(0))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName
+from tillwright.operators.skew import shuffle_partitions
 from tillwright.workspace import checkpoint
 
 
@@ -22,7 +23,7 @@ def running_totals(
 
     Only groups that cross a block boundary need a shift. There are at most two per block, so the
     broadcast is bounded by the number of shuffle partitions. The blocks are checkpointed because
-    their boundaries come from a sample and would move if a lost task had to draw it again.
+    their boundaries come from a sample, and the sums and the shifts must see the same ones.
 
     ``order`` must be unique within a group. Null measures count as 0.
     """
@@ -54,4 +55,6 @@ def running_totals(
         running = F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
         whole = F.coalesce(f"_whole_{name}", F.sum(value).over(whole_block))
         totals += [running.alias(f"running_{name}"), whole.alias(f"whole_{name}")]
-    return blocks.select("*", piece).join(F.broadcast(shifts), "_piece", "left").select(*rows.columns, *totals)
+    # Hashing the block numbers would put several blocks in one task and none in others.
+    one_per_task = blocks.repartitionById(shuffle_partitions(rows), "_block").select("*", piece)
+    return one_per_task.join(F.broadcast(shifts), "_piece", "left").select(*rows.columns, *totals)

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.005
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks into which the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> Column:
     """A test that is true for every key holding more than ``share`` of the rows. This runs a job.
 
     One pass over the key columns keeps at most ``1 / share`` key hashes. Some may belong to
     ordinary keys, which costs ``salted_join`` a few copied rows and changes no result.
     """
-    key_hash = F.xxhash64(*keys)
+    # A hash depends on the type, and the test must also hold for a table that has the keys in a wider one.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], share).first()[0]
     return key_hash.isin(hashes)
 
@@ -43,7 +49,7 @@ def salted_join(
     if is_hot is None:
         is_hot = find_hot_keys(facts, keys)
     # Several salts per partition even out the partitions that salts happen to share.
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(facts)
     dealt = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

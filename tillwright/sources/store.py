@@ -63,9 +63,10 @@ class Store:
         """The names of the loads applied so far, oldest first."""
         return list(self._manifest["loads"])
 
-    def has_table(self, table: str) -> bool:
-        """Whether any load has written the table."""
-        return table in self._manifest["tables"]
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables written so far."""
+        return list(self._manifest["tables"])
 
     def partitions(self, table: str) -> list[str]:
         """The names of a table's partitions; none if it hasn't been written."""
@@ -73,7 +74,7 @@ class Store:
 
     def schema(self, table: str) -> StructType:
         """A table's columns."""
-        if not self.has_table(table):
+        if table not in self.tables:
             raise KeyError(f"{self.folder.path} has no table {table!r}.")
         return StructType.fromJson(self._manifest["tables"][table]["schema"])
 
@@ -85,7 +86,7 @@ class Store:
 
     def read(self, table: str, partitions: Iterable[str] | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table, or only some of its partitions. With ``like``, a table not yet written is empty."""
-        if like is not None and not self.has_table(table):
+        if like is not None and table not in self.tables:
             return self._empty(like.schema)
         schema, paths = self.schema(table), self.paths(table, partitions)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)

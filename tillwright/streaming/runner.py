@@ -55,7 +55,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, store: Store) ->
         return stream_folder(spark, folder, tables.FILE_FEEDS[name], FILES_PER_BATCH)
     path, table = tables.table_path(data_dir, name), tables.read_table(spark, data_dir, name)
     if not Folder(spark, path).exists():
-        if not store.has_table(_BACKLOG):
+        if _BACKLOG not in store.tables:
             n_files = max(BACKLOG_BATCHES, table.rdd.getNumPartitions())
             with store.load() as load:
                 load.append(_BACKLOG, table.repartitionByRange(n_files, *_ARRIVAL_ORDER[name]))
