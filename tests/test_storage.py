@@ -127,10 +127,8 @@ def test_a_drop_folder_gives_every_file_whole_whatever_its_name(spark, tmp_path)
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
-    assert all(shared in path for path in workspace.written(spark.range(3)).inputFiles())
-    before = set(Path(shared).glob("*/rdd-*"))
-    rows = workspace.checkpoint(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before and rows.count() == 3
+    rows = workspace.materialize(spark.range(3))
+    assert rows.count() == 3 and all(shared in path for path in rows.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

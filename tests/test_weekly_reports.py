@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import table
 from tests.support.compare import assert_same_rows, rows_of
 from tillwright.plans.weekly import categories, items, weeks
-from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, MEASURES, clean_weekly
+from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, MEASURES, clean_weekly, recent_weeks
 
 EARLY, PRIOR, LATEST, PLANNED = date(2026, 3, 7), date(2026, 3, 14), date(2026, 3, 28), date(2026, 4, 4)
 CRIBS, PRAMS = ("Baby", "Sleep", "Cribs"), ("Baby", "Travel", "Prams")
@@ -60,6 +60,12 @@ def test_dropped_rows_never_decide_a_week(clean):
     assert rows_of(weeks.period_overview(clean)) == [("latest", LATEST, 6, 13), ("prior", PRIOR, 4, 13)]
 
 
+@pytest.mark.parametrize("planned_weeks", [0, 4, 20])
+def test_the_recent_weeks_are_found_behind_any_number_of_plan_rows(spark, weekly, planned_weeks):
+    plan = [{"sku": None, "week_end": PLANNED + timedelta(weeks=number + 1)} for number in range(planned_weeks)]
+    assert recent_weeks(weekly.union(table(spark, "weekly_revenue", plan))) == (LATEST, PRIOR)
+
+
 def test_the_calendar_reveals_the_missing_week(clean):
     calendar = weeks.week_calendar(clean).orderBy("weeks_back").select("week_end", "n_rows", "is_missing")
     assert rows_of(calendar) == [(LATEST, 6, False), (date(2026, 3, 21), 0, True), (PRIOR, 4, False), (EARLY, 2, False)]

@@ -19,7 +19,6 @@ from tillwright.sources.csv_tables import read_csv
 from tillwright.sources.exports import current_edition, export_csv
 from tillwright.sources.store import Store
 from tillwright.streaming import files as file_streams
-from tillwright.streaming import runner
 from tillwright.streaming import tills as till_streams
 from tillwright.streaming import weekly as weekly_streams
 
@@ -28,12 +27,12 @@ INGESTS = {
     "sales-files": (folders.CSV_FILES, ingest.ingest_sales_files),
 }
 STREAMS = {
-    "sales-summary": ("sales_csv_files", file_streams.update_sales_summary),
-    "workbook-upsert": ("revenue_workbooks", file_streams.upsert_workbooks),
-    "category-wow": ("weekly_revenue", weekly_streams.update_category_wow),
-    "top-items": ("weekly_revenue", weekly_streams.update_top_items),
-    "daily-revenue": ("till_lines", till_streams.update_daily_revenue),
-    "tier-alerts": ("till_lines", till_streams.update_tier_alerts),
+    "sales-summary": file_streams.SALES_SUMMARY_JOB,
+    "workbook-upsert": file_streams.WORKBOOK_UPSERT_JOB,
+    "category-wow": weekly_streams.CATEGORY_WOW_JOB,
+    "top-items": weekly_streams.TOP_ITEMS_JOB,
+    "daily-revenue": till_streams.DAILY_REVENUE_JOB,
+    "tier-alerts": till_streams.TIER_ALERTS_JOB,
 }
 
 
@@ -77,9 +76,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored report current as input arrives in a data folder."""
-    table, update = STREAMS[options.report]
-    store = Store(spark, options.store)
-    runner.start(runner.stream_table(spark, options.input, table, store), store, update, options.every).awaitTermination()
+    STREAMS[options.report].run(spark, options.input, options.store, options.every)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:

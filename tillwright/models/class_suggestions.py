@@ -11,7 +11,7 @@ from tillwright.operators.grouping import group_present
 from tillwright.operators.ranking import top_k_per_group
 from tillwright.operators.skew import salted_join
 from tillwright.plans.weekly.cleaning import read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 # A vote is the clue's reliability to this power, so one telling word outweighs many vague ones.
 VOTE_SHARPNESS = 4
@@ -25,8 +25,10 @@ def suggest_classes(clean: DataFrame) -> DataFrame:
     that have it. Taking a SKU's own class out of the counts can only promote the runner-up, so two
     classes per clue give exact leave-one-out predictions, and the accuracy is honest.
     """
-    skus = checkpoint(
-        clean.groupBy("sku").agg(
+    # Picking texts by ``max_by`` needs a sort, so the rows are first reduced by a plain hash aggregation.
+    listings = clean.groupBy("sku", "dept", "item", "class").agg(F.max("row_id").alias("row_id"))
+    skus = materialize(
+        listings.groupBy("sku").agg(
             F.max_by("dept", "row_id").alias("dept"),
             F.max_by("item", "row_id").alias("item"),
             F.max_by("class", F.when(F.isnotnull("class"), F.col("row_id"))).alias("known_class"),

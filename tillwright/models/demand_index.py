@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.grouping import group_totals
 from tillwright.operators.periods import period_calendar
-from tillwright.operators.skew import find_hot_keys, salted_join
+from tillwright.operators.skew import salted_join, salts_per_key
 from tillwright.plans.weekly.cleaning import SKU_WEEK, read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 ITERATIONS = 10
 
@@ -24,7 +24,7 @@ def like_for_like_index(clean: DataFrame, iterations: int = ITERATIONS) -> DataF
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
     cells = group_totals(clean, ["dept", *SKU_WEEK], "demand_units").where(F.col("demand_units") > 0)
-    skus = checkpoint(
+    skus = materialize(
         cells.join(period_calendar(clean), "week_end")
         .groupBy("dept", "sku")
         .agg(
@@ -32,12 +32,12 @@ def like_for_like_index(clean: DataFrame, iterations: int = ITERATIONS) -> DataF
             F.collect_list(F.struct("period_no", "week_end", "demand_units")).alias("cells"),
         )
     )
-    is_hot = find_hot_keys(skus, ["dept"])
+    salts = salts_per_key(skus, ["dept"])
 
     exposure = F.aggregate("cells.period_no", F.lit(0.0), lambda so_far, week: so_far + F.get("indexes", week))
     weeks = _fit_weeks(skus.withColumn("level", F.col("sku_units") / F.size("cells")))
     for _ in range(iterations - 1):
-        indexed = salted_join(skus, checkpoint(_index_lists(weeks)), ["dept"], spread_by=["sku"], is_hot=is_hot)
+        indexed = salted_join(skus, materialize(_index_lists(weeks)), ["dept"], spread_by=["sku"], salts=salts)
         weeks = _fit_weeks(indexed.withColumn("level", F.col("sku_units") / exposure))
 
     demand_index = F.col("index") / F.avg("index").over(Window.partitionBy("dept"))

@@ -17,11 +17,11 @@ from tillwright.functions.dates import DAYS_PER_RETAIL_YEAR, DAYS_PER_WEEK
 from tillwright.functions.measures import ratio, total, total_if
 from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_present, group_totals
-from tillwright.operators.periods import before_period, in_periods, last_periods
+from tillwright.operators.periods import before_period, in_periods, is_period, last_periods
 from tillwright.operators.rows import amounts_as_double
 from tillwright.operators.skew import salted_join
 from tillwright.plans.weekly.cleaning import CATEGORY, SKU_WEEK, read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 SKU_HORIZON = 4
 CATEGORY_HORIZON = 8
@@ -34,25 +34,28 @@ SEASON_REACH_DAYS = 21
 PEER_WEIGHT = 2.0
 
 
-def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[date]) -> DataFrame:
+def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[date], **extras: Column) -> DataFrame:
     """A ``forecast`` for every series in each of the coming ``weeks``.
 
     ``history`` has one row per series and earlier week, with the ``keys``, ``week_end``, ``value``
-    and ``peers``, which names the group whose seasons the series may borrow.
+    and ``peers``, which names the group whose seasons the series may borrow. ``extras`` are
+    aggregates over a series' history to return beside its forecasts.
     """
+    extra_columns = [column.alias(name) for name, column in extras.items()]
     if not weeks:
-        return history.limit(0).select(*keys, "week_end", F.lit(0.0).alias("forecast"))
+        return history.limit(0).groupBy(*keys, "week_end").agg(F.lit(0.0).alias("forecast"), *extra_columns)
     value = F.col("value").cast("double")
     age = F.datediff(F.lit(min(weeks)), "week_end") - 1
     # Season 0 is the time of year of the recent level, and the others are those of the coming weeks.
     seasons = [_recency(age % DAYS_PER_RETAIL_YEAR), *map(_closeness, weeks)]
     size = F.greatest(value, F.lit(0.0))
-    series = checkpoint(
+    series = materialize(
         history.groupBy(*keys).agg(
             F.max_by("peers", F.when(F.isnotnull("peers"), F.col("week_end"))).alias("peers"),
             F.coalesce(ratio(F.sum(_recency(age) * value), F.sum(_recency(age))), F.lit(0.0)).alias("level"),
             F.array(*[ratio(F.sum(season * size), F.avg(size)) for season in seasons]).alias("seen"),
             F.array(*[F.when(F.max(size) > 0, F.sum(season)) for season in seasons]).alias("weight"),
+            *extra_columns,
         )
     )
 
@@ -68,7 +71,8 @@ def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[d
         F.struct(F.lit(week).alias("week_end"), (F.col("level") * then / now).alias("forecast"))
         for week, then in zip(weeks, coming, strict=True)
     ]
-    return salted_join(series, groups, ["peers"], "left", spread_by=keys).select(*keys, F.inline(F.array(*forecasts)))
+    with_peers = salted_join(series, groups, ["peers"], "left", spread_by=keys)
+    return with_peers.select(*keys, F.inline(F.array(*forecasts)), *extras)
 
 
 def sku_demand_backtest(clean: DataFrame, horizon: int = SKU_HORIZON) -> DataFrame:
@@ -82,12 +86,10 @@ def sku_demand_backtest(clean: DataFrame, horizon: int = SKU_HORIZON) -> DataFra
     history = group_present(before_period(clean, min(held_out, default=None)), SKU_WEEK).agg(
         total("demand_units").alias("value"), F.max(peers).alias("peers")
     )
-    naive = history.groupBy("sku").agg(F.max_by("value", "week_end").alias("naive_units"))
-    return (
-        group_totals(in_periods(clean, *held_out), SKU_WEEK, actual_units="demand_units")
-        .join(naive, "sku")
-        .join(seasonal_forecast(history, ["sku"], held_out), list(SKU_WEEK))
-        .select(*SKU_WEEK, "actual_units", "naive_units", F.greatest("forecast", F.lit(0.0)).alias("forecast_units"))
+    forecasts = seasonal_forecast(history, ["sku"], held_out, naive_units=F.max_by("value", "week_end"))
+    actuals = group_totals(in_periods(clean, *held_out), SKU_WEEK, actual_units="demand_units")
+    return actuals.join(forecasts, list(SKU_WEEK)).select(
+        *SKU_WEEK, "actual_units", "naive_units", F.greatest("forecast", F.lit(0.0)).alias("forecast_units")
     )
 
 
@@ -101,21 +103,20 @@ def category_sales_backtest(clean: DataFrame, horizon: int = CATEGORY_HORIZON) -
     """
     recent = last_periods(clean, 2 * horizon)
     held_out, preceding = recent[:horizon], recent[horizon:]
-    weekly = checkpoint(group_totals(clean, [*CATEGORY, "week_end"], value="netsales"))
-    history = before_period(weekly, min(held_out, default=None)).withColumn("peers", F.xxhash64("dept", "class"))
-
+    category_week = [*CATEGORY, "week_end"]
+    history = group_totals(before_period(clean, min(held_out, default=None)), category_week, value="netsales")
     recency = {week: WEEKLY_DECAY**age for age, week in enumerate(preceding)}
-    presence = sum((total_if(F.col("week_end") == week, F.lit(weight)) for week, weight in recency.items()), F.lit(0.0))
-    lately = history.groupBy(*CATEGORY).agg(
-        ratio(presence, F.lit(sum(recency.values()))).alias("regularity"),
-        ratio(total_if(F.col("week_end").isin(preceding), "value"), F.lit(horizon)).alias("baseline"),
-    )
-    categories = (
-        seasonal_forecast(history, CATEGORY, held_out)
-        .join(lately, list(CATEGORY))
-        .join(in_periods(weekly, *held_out), [*CATEGORY, "week_end"], "left")
+    presence = F.coalesce(*[F.when(is_period(week), weight) for week, weight in recency.items()], F.lit(0.0))
+    forecasts = seasonal_forecast(
+        history.withColumn("peers", F.xxhash64("dept", "class")),
+        CATEGORY,
+        held_out,
+        regularity=ratio(F.sum(presence), F.lit(sum(recency.values()))),
+        baseline=ratio(total_if(F.col("week_end").isin(preceding), "value"), F.lit(horizon)),
     )
-    levels = categories.groupingSets([[*CATEGORY, "week_end"], ["dept", "week_end"]], *CATEGORY, "week_end").agg(
+    actuals = group_totals(in_periods(clean, *held_out), category_week, value="netsales")
+    categories = forecasts.join(actuals, category_week, "left")
+    levels = categories.groupingSets([category_week, ["dept", "week_end"]], *category_week).agg(
         total("value").alias("actual_netsales"),
         total(F.col("forecast") * F.col("regularity")).alias("forecast_netsales"),
         total("baseline").alias("baseline_netsales"),

@@ -14,6 +14,7 @@ RESULTS, ASSESSMENT = "results", "assessment"
 def store_assessed(results: DataFrame, assess: Callable[[DataFrame], DataFrame], output: str | None) -> DataFrame:
     """Store ``RESULTS`` and their ``ASSESSMENT`` in one load at ``output``, and return the stored results."""
     with Store.open(results.sparkSession, output).load() as load:
-        stored = load.replace(RESULTS, results)
+        load.replace(RESULTS, results)
+        stored = load.written(RESULTS)
         load.replace(ASSESSMENT, assess(stored))
     return stored

@@ -11,7 +11,7 @@ from tillwright.functions.measures import mean
 from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_totals
 from tillwright.plans.weekly.cleaning import SKU_WEEK, read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 CLUSTERS = 5
 MONTHS = range(1, 13)
@@ -35,7 +35,7 @@ def season_profiles(clean: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 1) -> DataFrame:
     """Add each profile's ``cluster``, one of at most ``clusters`` groups found by k-means."""
-    points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
+    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
     # K-means fails without at least two different points.
     if not points.agg(F.min("profile") < F.max("profile")).first()[0]:
         return points.drop("features").withColumn("cluster", F.lit(0))

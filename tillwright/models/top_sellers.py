@@ -13,7 +13,7 @@ from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_totals
 from tillwright.operators.periods import before_period, in_periods, last_periods, period_calendar
 from tillwright.plans.weekly.cleaning import SKU_WEEK, read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 RECENT_WEEKS = 4
 # Probabilities are compared to this many decimals when ranking them for the ROC curve.
@@ -77,7 +77,7 @@ def _examples(clean: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> Column:
     """The learned probability as an expression on ``features``."""
-    counted = checkpoint(examples.groupBy("features", "is_top_seller").agg(F.count("*").alias("weight")))
+    counted = materialize(examples.groupBy("features", "is_top_seller").agg(F.count("*").alias("weight")))
     n_tops, n_examples = counted.agg(total_if(F.col("is_top_seller"), "weight"), total("weight")).first()
     if n_tops in (0, n_examples):
         # With one outcome or none there is nothing to separate; Laplace's rule stays clear of 0 and 1.

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share of the nodes on average, so even a long chain takes only logarithmically many,
     each smaller than the last. The passes end when no edge is left; there is no cap.
 
-    Both sides of every join are checkpoints and are shuffled afresh, which is the shape in which
+    Both sides of every join are written tables and are shuffled afresh, which is the shape in which
     adaptive execution splits the partition of a node with very many edges.
 
     Nodes that are linked only to themselves are left out.
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = _without_loops(edges)
     while not edges.isEmpty():
-        renaming = checkpoint(_first_neighbours(edges, seed=len(renamings)))
+        renaming = materialize(_first_neighbours(edges, seed=len(renamings)))
         renamings.append(renaming)
         edges = _without_loops(_rename(_rename(edges, "a", renaming), "b", renaming))
 
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-    return checkpoint(ordered.toDF("a", "b").distinct())
+    return materialize(ordered.toDF("a", "b").distinct())
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import ColumnOrName
 from tillwright.operators.skew import shuffle_partitions
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 
 def running_totals(
@@ -22,14 +22,14 @@ def running_totals(
     block is summed on its own and then shifted by the blocks before it.
 
     Only groups that cross a block boundary need a shift. There are at most two per block, so the
-    broadcast is bounded by the number of shuffle partitions. The blocks are checkpointed because
+    broadcast is bounded by the number of shuffle partitions. The blocks are written out because
     their boundaries come from a sample, and the sums and the shifts must see the same ones.
 
     ``order`` must be unique within a group. Null measures count as 0.
     """
     measures = {name: F.coalesce(value, F.lit(0)) for name, value in measures.items()}
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    blocks = checkpoint(ranged)
+    blocks = materialize(ranged)
     # Structs compare null fields as equal, so a null key is a group like any other.
     piece = F.struct("_block", *keys).alias("_piece")
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.005
+MAX_HOT_KEYS = 200
+
+_PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 5
+# Many small pieces per task even out the tasks that several pieces happen to share.
+_PIECES_PER_TASK = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,16 +21,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> Column:
-    """A test that is true for every key holding more than ``share`` of the rows. This runs a job.
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a row's key should be split: 1, or more in proportion to its share of the rows.
 
-    One pass over the key columns keeps at most ``1 / share`` key hashes. Some may belong to
-    ordinary keys, which costs ``salted_join`` a few copied rows and changes no result.
+    This runs a job that estimates the shares from one row in a hundred and returns the hashes of
+    at most ``MAX_HOT_KEYS`` keys. The estimate only spreads work and never changes a result.
     """
-    # A hash depends on the type, and the test must also hold for a table that has the keys in a wider one.
+    # A hash depends on the type, and must also match in a table that holds the keys in a wider one.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], share).first()[0]
-    return key_hash.isin(hashes)
+    counts = rows.sample(_PROBED_SHARE, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    sightings = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
+    piece = sightings.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(rows))
+    hot = {hashed: math.ceil(count / piece) for hashed, count in sightings.items() if count > max(piece, _MIN_SIGHTINGS)}
+    return F.coalesce(*[F.when(key_hash == hashed, pieces) for hashed, pieces in hot.items()], F.lit(1))
 
 
 def salted_join(
@@ -34,32 +43,31 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    is_hot: Column | None = None,
+    salts: Column | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to few ``lookup`` rows per key, splitting the hot keys.
 
-    The facts of a hot key, the null key included, are dealt over all shuffle partitions by a hash
-    of ``spread_by``, and its lookup rows are copied to each. Other keys are left alone. A retried
-    task deals its rows the same way. Spark still broadcasts ``lookup`` if it finds it small enough.
+    The facts of a hot key, the null key included, are dealt into pieces by a hash of ``spread_by``,
+    and its lookup rows are copied to each piece. The copies number a few per shuffle partition in
+    all, and a retried task deals its rows the same way. There is no broadcast hint: Spark
+    broadcasts ``lookup`` only if it finds it small enough.
 
-    Pass ``is_hot`` from ``find_hot_keys`` to join the same facts repeatedly.
+    Pass ``salts`` from ``salts_per_key`` to join the same facts repeatedly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat the copied lookup rows.")
-    if is_hot is None:
-        is_hot = find_hot_keys(facts, keys)
-    # Several salts per partition even out the partitions that salts happen to share.
-    salts = 4 * shuffle_partitions(facts)
-    dealt = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    if salts is None:
+        salts = salts_per_key(facts, keys)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to decode.
+def spread(rows: DataFrame, splits: int) -> DataFrame:
+    """Give every core a share of rows that are costly to decode and were read in ``splits`` parts.
 
-    Only a scan with no more splits than cores is shuffled, which bounds the shuffle by the split
+    Only an input with no more splits than cores is shuffled, which bounds the shuffle by the split
     size times the cores. Larger inputs are already parallel and pass unchanged.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if splits <= cores else rows

@@ -52,5 +52,5 @@ def approx_best_sellers_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_revenue_estimate_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a one-in-ten sample of the till lines at ``output``, and estimate monthly revenue from it."""
     with Store.open(spark, output).load() as load:
-        sample = load.replace(SAMPLE_TABLE, sample_lines(read_table(spark, data_dir, "till_lines")))
-    return estimate_monthly_revenue(sample)
+        load.replace(SAMPLE_TABLE, sample_lines(read_table(spark, data_dir, "till_lines")))
+    return estimate_monthly_revenue(load.written(SAMPLE_TABLE))

@@ -35,7 +35,8 @@ def admit_lines(lines: DataFrame, store: Store, load: Load, partition: Column) -
     partitions = partitions_of(lines, partition)
     earlier = store.read(LINES, partitions, like=lines)
     unseen = lines.dropDuplicates(["line_id"]).join(earlier, "line_id", "left_anti")
-    return Admitted(load.append(LINES, unseen.select(*lines.columns), partition), earlier, partitions)
+    load.append(LINES, unseen.select(*lines.columns), partition)
+    return Admitted(load.written(LINES), earlier, partitions)
 
 
 def merge_monthly_summary(lines: DataFrame, store: Store, load_name: str) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.rows import drop_missing
-from tillwright.operators.skew import find_hot_keys, salted_join
+from tillwright.operators.skew import salted_join
 from tillwright.operators.statistics import describe, group_medians, group_statistics
 from tillwright.sources.tables import read_table
+from tillwright.workspace import materialize
 
 
 def product_price_profile(lines: DataFrame) -> DataFrame:
@@ -23,12 +24,11 @@ def price_outlier_lines(lines: DataFrame, factor: int = 3, min_lines: int = 5) -
     ``revenue_effect`` is what the line gained or lost against the median price. Each line counts
     once. Products with fewer than ``min_lines`` lines, or usually free, aren't judged.
     """
-    priced = drop_missing(lines, ["product", "price"]).select("line_id", "product", "price", "quantity")
+    delivered = drop_missing(lines, ["product", "price"]).select("line_id", "product", "price", "quantity")
+    priced = materialize(delivered.distinct())
     price, median = F.col("price"), F.col("median")
-    medians = group_medians(priced.drop("quantity").distinct(), ["product"], "price")
-    judged = medians.where((F.col("n_values") >= min_lines) & (median > 0))
-    is_hot = find_hot_keys(priced, ["product"])
-    compared = salted_join(priced.distinct(), judged, ["product"], spread_by=["line_id"], is_hot=is_hot)
+    judged = group_medians(priced, ["product"], "price").where((F.col("n_values") >= min_lines) & (median > 0))
+    compared = salted_join(priced, materialize(judged), ["product"], spread_by=["line_id"])
     return compared.where((price > median * factor) | (price * factor < median)).select(
         *priced.columns,
         median.cast("double").alias("median_price"),

@@ -15,7 +15,7 @@ from tillwright.operators.skew import salted_join
 from tillwright.plans.sales.summary import revenue_and_units
 from tillwright.plans.weekly.cleaning import CATEGORY, read_clean_weekly
 from tillwright.sources.tables import read_table
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 
 def product_name_variants(lines: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def product_name_variants(lines: DataFrame) -> DataFrame:
     Spellings belong together if they differ only in case, white space or Unicode form.
     """
     counted = group_present(lines, ["product"]).agg(F.count("*").alias("n_lines"), total(line_revenue()).alias("revenue"))
-    spellings = checkpoint(counted.withColumn("name", spelling_key("product")))
+    spellings = materialize(counted.withColumn("name", spelling_key("product")))
     groups = spellings.groupBy("name").agg(
         F.count("*").alias("n_spellings"),
         F.min_by("product", F.struct(-F.col("n_lines"), "product")).alias("preferred_name"),

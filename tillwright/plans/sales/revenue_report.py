@@ -13,7 +13,7 @@ from tillwright.operators.skew import salted_join
 from tillwright.sources import sales_files
 from tillwright.sources.folders import CSV_FILES, read_folder
 from tillwright.sources.tables import read_csv_files
-from tillwright.workspace import written
+from tillwright.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class RevenueReport:
 
 def report_revenue(files: DataFrame) -> RevenueReport:
     """Check and type the files' records once, and prepare the results on the good ones."""
-    records = written(sales_files.check_records(files))
+    records = materialize(sales_files.check_records(files))
     return RevenueReport(sales_files.good_lines(records).withColumn("total", line_revenue()), sales_files.rejects(records))
 
 

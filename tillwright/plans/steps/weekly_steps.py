@@ -9,12 +9,12 @@ from tillwright.functions.formatting import format_amount
 from tillwright.functions.labels import PERFORMANCE_TIER, sign_label
 from tillwright.functions.measures import pct_change, zero_to_null
 from tillwright.operators.grouping import group_present, group_totals
-from tillwright.operators.periods import before_period, in_periods, recent_periods
+from tillwright.operators.periods import before_period, in_periods
 from tillwright.operators.profiling import table_shape
 from tillwright.operators.ranking import TOP_TEN, sort_descending
 from tillwright.operators.rows import amounts_as_double, drop_missing
 from tillwright.plans.weekly.categories import category_prior_week, category_summary, category_totals
-from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, REQUIRED, SKU_WEEK, read_clean_weekly
+from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, REQUIRED, SKU_WEEK, read_clean_weekly, read_clean_with_weeks
 from tillwright.sources.tables import read_table
 
 
@@ -55,20 +55,20 @@ def prior_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_week_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the latest week."""
-    clean = read_clean_weekly(spark, data_dir)
-    return in_periods(clean, recent_periods(clean).latest)
+    clean, weeks = read_clean_with_weeks(spark, data_dir)
+    return in_periods(clean, weeks.latest)
 
 
 def prior_week_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the prior week."""
-    clean = read_clean_weekly(spark, data_dir)
-    return in_periods(clean, recent_periods(clean).prior)
+    clean, weeks = read_clean_with_weeks(spark, data_dir)
+    return in_periods(clean, weeks.prior)
 
 
 def rows_before_latest_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of all weeks before the latest."""
-    clean = read_clean_weekly(spark, data_dir)
-    return before_period(clean, recent_periods(clean).latest)
+    clean, weeks = read_clean_with_weeks(spark, data_dir)
+    return before_period(clean, weeks.latest)
 
 
 def category_dollar_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def category_sku_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_beside_prior_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's categories with their net sales in both weeks, null where there was no prior row."""
-    clean = read_clean_weekly(spark, data_dir)
-    weeks = recent_periods(clean)
+    clean, weeks = read_clean_with_weeks(spark, data_dir)
     latest = group_totals(in_periods(clean, weeks.latest), CATEGORY, dtc_netsales="netsales")
     return amounts_as_double(latest).join(category_prior_week(clean, weeks), list(CATEGORY), "left")
 

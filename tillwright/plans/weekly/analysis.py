@@ -15,7 +15,7 @@ from tillwright.plans.weekly.weeks import latest_week_ranges, period_overview
 from tillwright.sources import workbooks
 from tillwright.sources.folders import WORKBOOKS, read_folder
 from tillwright.sources.tables import read_workbooks
-from tillwright.workspace import written
+from tillwright.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def analyse_workbooks(files: DataFrame) -> WeeklyAnalysis:
 
     The workbooks are decoded once, into Parquet, from which each report reads only what it needs.
     """
-    decoded = written(workbooks.decode(files))
+    decoded = materialize(workbooks.decode(files))
     clean = clean_weekly(workbooks.sheet_rows(decoded).select(*workbooks.WEEKLY_COLUMNS))
     return WeeklyAnalysis(clean, recent_periods(clean), workbooks.rejects(decoded))
 

@@ -14,7 +14,7 @@ from tillwright.operators.grouping import group_present, group_totals
 from tillwright.operators.periods import RecentPeriods, in_periods, is_period, recent_periods
 from tillwright.operators.ranking import sort_descending
 from tillwright.operators.rows import amounts_as_double
-from tillwright.plans.weekly.cleaning import CATEGORY, read_clean_weekly
+from tillwright.plans.weekly.cleaning import CATEGORY, read_clean_weekly, read_clean_with_weeks
 
 
 def category_measures(demand: str) -> list[Column]:
@@ -140,24 +140,24 @@ def category_summary_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_latest_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category_latest_yoy`` of the weekly sheet."""
-    return category_latest_yoy(read_clean_weekly(spark, data_dir))
+    return category_latest_yoy(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_prior_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category_prior_week`` of the weekly sheet."""
-    return category_prior_week(read_clean_weekly(spark, data_dir))
+    return category_prior_week(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_wow_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category_wow`` of the weekly sheet."""
-    return category_wow(read_clean_weekly(spark, data_dir))
+    return category_wow(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_rollup_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category_rollup_yoy`` of the weekly sheet."""
-    return category_rollup_yoy(read_clean_weekly(spark, data_dir))
+    return category_rollup_yoy(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_wow_bridge_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category_wow_bridge`` of the weekly sheet."""
-    return category_wow_bridge(read_clean_weekly(spark, data_dir))
+    return category_wow_bridge(*read_clean_with_weeks(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.operators.periods import RecentPeriods, in_periods, last_periods, recent_periods
 from tillwright.operators.rows import drop_missing, nan_to_null
 from tillwright.sources.tables import read_table
 
@@ -14,6 +15,8 @@ SKU_WEEK = ("sku", "week_end")
 MEASURES = ("netsales", "netsales_ly", "demand_usd", "demand_units")
 SHEET_VALUES = (*CATEGORY, *ITEM, "week_start", "week_end", *MEASURES)
 
+_CANDIDATE_WEEKS = 6
+
 
 def clean_weekly(weekly: DataFrame) -> DataFrame:
     """Drop subtotal, blank and plan rows, which lack a dept, SKU or item, and any ``metrics`` column.
@@ -23,11 +26,28 @@ def clean_weekly(weekly: DataFrame) -> DataFrame:
     return nan_to_null(drop_missing(weekly, REQUIRED).drop("metrics"))
 
 
+def recent_weeks(weekly: DataFrame) -> RecentPeriods:
+    """The latest and the prior week among the clean rows of a raw sheet.
+
+    Telling clean rows takes the wide text columns, so these are read only for the last few dates,
+    which one narrow column reveals. Only if plan rows fill those is the whole history searched.
+    """
+    clean, candidates = clean_weekly(weekly), last_periods(weekly, _CANDIDATE_WEEKS)
+    weeks = recent_periods(in_periods(clean, *candidates))
+    return recent_periods(clean) if weeks.prior is None and len(candidates) == _CANDIDATE_WEEKS else weeks
+
+
 def read_clean_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of ``weekly_revenue``."""
     return clean_weekly(read_table(spark, data_dir, "weekly_revenue"))
 
 
+def read_clean_with_weeks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecentPeriods]:
+    """The clean rows of ``weekly_revenue`` and their ``recent_weeks``."""
+    weekly = read_table(spark, data_dir, "weekly_revenue")
+    return clean_weekly(weekly), recent_weeks(weekly)
+
+
 def clean_weekly_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``clean_weekly`` of the weekly sheet."""
     return read_clean_weekly(spark, data_dir)

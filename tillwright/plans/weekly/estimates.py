@@ -65,8 +65,8 @@ def approx_describe_numeric(clean: DataFrame) -> DataFrame:
 def approx_sku_counts_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the weekly sheet's ``sku_sketches`` at ``output``, and estimate every quarter from them."""
     with Store.open(spark, output).load() as load:
-        stored = load.replace(SKETCH_TABLE, sku_sketches(read_clean_weekly(spark, data_dir)))
-    return estimate_sku_counts(stored)
+        load.replace(SKETCH_TABLE, sku_sketches(read_clean_weekly(spark, data_dir)))
+    return estimate_sku_counts(load.written(SKETCH_TABLE))
 
 
 def approx_describe_numeric_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillwright.operators.grouping import group_totals
 from tillwright.operators.rows import amounts_as_double
 from tillwright.operators.skew import salted_join
 from tillwright.plans.weekly.cleaning import ITEM, read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 
 def item_families(clean: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def item_families(clean: DataFrame) -> DataFrame:
     Every SKU is linked only to the smallest SKU of each of its names, so a name shared by very
     many SKUs gives as many links, not their pairs.
     """
-    items = checkpoint(group_totals(clean, ITEM, "netsales"))
+    items = materialize(group_totals(clean, ITEM, "netsales"))
     names = items.groupBy("item").agg(F.min("sku").alias("first_sku"))
     links = salted_join(items, names, ["item"], spread_by=["sku"]).select("sku", "first_sku").toDF("a", "b")
     components = connected_components(links).withColumnRenamed("node", "sku")
@@ -31,7 +31,7 @@ def item_families(clean: DataFrame) -> DataFrame:
     # A name lies within one family, so counting it at its first SKU counts it once.
     name_counts = names.select(F.col("first_sku").alias("sku"), F.lit(1).alias("n_names"))
     sku_totals = group_totals(items.unionByName(name_counts, allowMissingColumns=True), ["sku"], "netsales", "n_names")
-    skus = checkpoint(sku_totals.join(components, "sku", "left").withColumn("component", F.coalesce("component", "sku")))
+    skus = materialize(sku_totals.join(components, "sku", "left").withColumn("component", F.coalesce("component", "sku")))
     families = skus.groupBy("component").agg(
         F.min("sku").alias("family"),
         F.count("*").alias("family_skus"),

@@ -15,8 +15,8 @@ from tillwright.operators.periods import RecentPeriods, in_periods, is_period, p
 from tillwright.operators.ranking import TOP_TEN, highest_first, top_k, top_k_per_group
 from tillwright.operators.rows import amounts_as_double
 from tillwright.operators.running import running_totals
-from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, read_clean_weekly
-from tillwright.workspace import checkpoint
+from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, read_clean_weekly, read_clean_with_weeks
+from tillwright.workspace import materialize
 
 # A SKU is in class A while the SKUs above it hold less than 80% of net sales, and in B below 95%.
 CLASS_A_PCT = 80
@@ -36,8 +36,9 @@ def top_items_latest(clean: DataFrame, weeks: RecentPeriods | None = None, k: in
 
 def top_items_per_category(clean: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """Each category's ``k`` best items over all weeks, with their share of its net sales."""
-    leaders = top_k_per_group(group_totals(clean, [*CATEGORY, *ITEM], "netsales"), CATEGORY, "netsales", ITEM, k)
-    report = leaders.join(group_totals(clean, CATEGORY, category_netsales="netsales"), list(CATEGORY))
+    totals = group_totals(clean, [*CATEGORY, *ITEM], "netsales")
+    leaders = top_k_per_group(totals, CATEGORY, "netsales", ITEM, k)
+    report = leaders.join(group_totals(totals, CATEGORY, category_netsales="netsales"), list(CATEGORY))
     share = percent_of("netsales", "category_netsales").alias("share_pct")
     return amounts_as_double(report.select(*CATEGORY, "rank", *ITEM, "netsales", share))
 
@@ -49,9 +50,9 @@ def top_items_by_week(clean: DataFrame) -> DataFrame:
     week's items that did at least as well. There are ten leaders per week, which bounds both
     broadcasts, and each item is compared with no more than ten.
     """
-    totals = checkpoint(group_totals(clean, ["week_end", *ITEM], "netsales"))
+    totals = materialize(group_totals(clean, ["week_end", *ITEM], "netsales"))
     ranked = top_k_per_group(totals, ["week_end"], "netsales", ITEM)
-    leaders = checkpoint(ranked.join(period_calendar(totals), "week_end"))
+    leaders = materialize(ranked.join(period_calendar(totals), "week_end"))
 
     standing = F.struct((-F.col("netsales")).alias("shortfall"), *ITEM)
     standings = totals.select(F.col("week_end").alias("prior_period"), *ITEM, standing.alias("standing"))
@@ -128,7 +129,7 @@ def top_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``top_items_latest`` of the weekly sheet."""
-    return top_items_latest(read_clean_weekly(spark, data_dir))
+    return top_items_latest(*read_clean_with_weeks(spark, data_dir))
 
 
 def top_items_per_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def top_items_by_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_wow_movers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sku_wow_movers`` of the weekly sheet."""
-    return sku_wow_movers(read_clean_weekly(spark, data_dir))
+    return sku_wow_movers(*read_clean_with_weeks(spark, data_dir))
 
 
 def sku_abc_classes_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tillwright.plans.weekly.cleaning import (
 )
 from tillwright.sources.store import Load, Store, by_month, partitions_of
 from tillwright.sources.tables import read_table
-from tillwright.workspace import checkpoint
+from tillwright.workspace import materialize
 
 ORIGINAL, REPLACED, ADDED = "original", "replaced", "added"
 PRECEDENCE = ("loaded_at", "restatement_id")
@@ -48,7 +48,7 @@ def unusable_restatements(restatements: DataFrame) -> DataFrame:
 
 def restatement_impact(clean: DataFrame, restatements: DataFrame) -> DataFrame:
     """The category weeks whose reported net sales change once the corrections are applied."""
-    winners = checkpoint(winning_restatements(restatements).select(*CATEGORY, *SKU_WEEK, "netsales"))
+    winners = materialize(winning_restatements(restatements).select(*CATEGORY, *SKU_WEEK, "netsales"))
     corrected = winners.select(*SKU_WEEK, F.lit(True).alias("is_replaced"))
     reported = clean.where(all_present([*CATEGORY, "week_end"]))
     originals = salted_join(reported, corrected, SKU_WEEK, "left", spread_by=["row_id"]).withColumns(
@@ -76,11 +76,12 @@ class CorrectedSheet:
         """Store the uncorrected rows, unless that has been done."""
         if BASE_LOAD not in self.store.loads:
             with self.store.load(BASE_LOAD) as load:
-                load.replace(self.ROWS, _with_origin(clean, ORIGINAL, "row_id"), by_month("week_end"))
+                # The sheet is loaded week by week, so its files already hold few months each.
+                load.append(self.ROWS, _with_origin(clean, ORIGINAL, "row_id"), by_month("week_end"), rebalance=False)
 
     def merge(self, restatements: DataFrame) -> None:
         """Apply a batch of restatements, and add those that are unusable to the ``UNUSABLE`` table."""
-        offered = checkpoint(_with_origin(winning_restatements(restatements), ADDED, "restatement_id"))
+        offered = materialize(_with_origin(winning_restatements(restatements), ADDED, "restatement_id"))
         months = partitions_of(offered, by_month("week_end"))
         contested = offered.select(*SKU_WEEK, F.lit(True).alias("is_contested"))
         stored = salted_join(self.store.read(self.ROWS, months), contested, SKU_WEEK, "left", spread_by=["source_id"])
@@ -130,15 +131,15 @@ class CorrectedSummary:
         amounts = [total(name).alias(name) for name in self._AMOUNTS]
         entries = clean.groupBy(*CATEGORY, *SKU_WEEK).agg(*amounts).withColumn("version", no_version)
         with self.store.load(BASE_LOAD) as load:
-            ledger = load.append(self.LEDGER, entries, by_month("week_end"))
-            self._write_totals(load, ledger.withColumn("n_entries", F.lit(1)))
+            load.append(self.LEDGER, entries, by_month("week_end"))
+            self._write_totals(load, load.written(self.LEDGER).withColumn("n_entries", F.lit(1)))
 
     def apply(self, restatements: DataFrame, load_name: str) -> None:
         """Update the summary from one load of restatements. A load already applied is skipped."""
         if load_name in self.store.loads:
             return
         winners = winning_restatements(restatements).withColumn("version", F.struct(*PRECEDENCE))
-        offered = checkpoint(winners.to(self.store.schema(self.LEDGER)))
+        offered = materialize(winners.to(self.store.schema(self.LEDGER)))
         ledger = self.store.read(self.LEDGER, partitions_of(offered, by_month("week_end")))
         earlier = ledger.join(offered, list(SKU_WEEK), "left_semi")
 
@@ -148,7 +149,7 @@ class CorrectedSummary:
             {"live": F.max(F.when(~is_offered, version)).over(sku_week), "best": F.max(version).over(sku_week)}
         )
         takes_effect = ~F.col("best").eqNullSafe(F.col("live"))
-        changes = checkpoint(rivals.where(takes_effect & (is_offered | version.eqNullSafe(F.col("live")))))
+        changes = materialize(rivals.where(takes_effect & (is_offered | version.eqNullSafe(F.col("live")))))
 
         signed = changes.withColumns({name: F.col(name) * F.col("n_entries").cast("tinyint") for name in self._AMOUNTS})
         sku_totals = self.store.read(self.SKU_TOTALS)
@@ -162,8 +163,8 @@ class CorrectedSummary:
 
     def _write_totals(self, load: Load, entries: DataFrame) -> None:
         sku_totals = group_totals(entries, [*CATEGORY, "sku"], *self._AMOUNTS, "n_entries")
-        written = load.replace(self.SKU_TOTALS, sku_totals.where(F.col("n_entries") > 0))
-        load.replace(self.SUMMARY, amounts_as_double(category_totals(written)))
+        load.replace(self.SKU_TOTALS, sku_totals.where(F.col("n_entries") > 0))
+        load.replace(self.SUMMARY, amounts_as_double(category_totals(load.written(self.SKU_TOTALS))))
 
 
 def _with_origin(rows: DataFrame, origin: str, id_column: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tillwright.functions.measures import pct_change, percent_of, ratio, total,
 from tillwright.operators.grouping import group_present, group_totals
 from tillwright.operators.periods import before_period, in_prior_period, period_calendar, recent_periods
 from tillwright.operators.rows import amounts_as_double, compute_once, drop_missing
+from tillwright.operators.skew import shuffle_partitions
 from tillwright.plans.weekly.categories import category_measures, with_yoy
 from tillwright.plans.weekly.cleaning import CATEGORY, read_clean_weekly
 from tillwright.sources.store import Store
@@ -53,8 +54,11 @@ def backfill_wow_history(clean: DataFrame, store: Store, since: date | None = No
         first_needed = recent_periods(before_period(clean, since)).latest or since
         history = category_wow_history(clean.where(F.col("week_end") >= first_needed)).where(F.col("week_end") >= since)
         replaced = [week for week in store.partitions(HISTORY_TABLE) if week >= since.isoformat()]
+    # A week has at most one row per category, so whole weeks can be dealt to the tasks.
+    by_week = history.repartition(shuffle_partitions(history), "week_end")
     with store.load() as load:
-        load.replace(HISTORY_TABLE, history, F.col("week_end").cast("string"), only=replaced)
+        load.clear(HISTORY_TABLE, replaced)
+        load.append(HISTORY_TABLE, by_week, F.col("week_end").cast("string"), rebalance=False)
     return store.read(HISTORY_TABLE)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwright.functions.dates import DAYS_PER_WEEK
 from tillwright.operators.grouping import group_present, group_totals
 from tillwright.operators.periods import RecentPeriods, in_periods, is_period, recent_periods
-from tillwright.plans.weekly.cleaning import read_clean_weekly
+from tillwright.plans.weekly.cleaning import read_clean_weekly, read_clean_with_weeks
+from tillwright.workspace import materialize
 
 RANGES_SHOWN = 5
 
@@ -50,21 +51,21 @@ def expected_weeks(clean: DataFrame) -> DataFrame:
 
 def week_calendar(clean: DataFrame) -> DataFrame:
     """Every expected week with the number of rows dated in it, to reveal weeks never delivered."""
-    weeks = expected_weeks(clean)
+    delivered = materialize(group_present(clean, ["week_end"]).count())
+    weeks = expected_weeks(delivered)
     days = weeks.withColumn("day", F.explode(F.sequence("week_start", "week_end")))
-    delivered = group_present(clean, ["week_end"]).count().toDF("day", "n_rows")
-    counted = group_totals(days.join(delivered, "day", "left"), weeks.columns, "n_rows")
+    counted = group_totals(days.join(delivered.toDF("day", "n_rows"), "day", "left"), weeks.columns, "n_rows")
     return counted.withColumn("is_missing", F.col("n_rows") == 0)
 
 
 def period_overview_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``period_overview`` of the weekly sheet."""
-    return period_overview(read_clean_weekly(spark, data_dir))
+    return period_overview(*read_clean_with_weeks(spark, data_dir))
 
 
 def latest_week_ranges_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``latest_week_ranges`` of the weekly sheet."""
-    return latest_week_ranges(read_clean_weekly(spark, data_dir))
+    return latest_week_ranges(*read_clean_with_weeks(spark, data_dir))
 
 
 def expected_weeks_query(spark: SparkSession, data_dir: str) -> DataFrame:

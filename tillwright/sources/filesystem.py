@@ -1,7 +1,4 @@
-"""The few file operations that DataFrames don't offer, on any file system that Spark can reach.
-
-Nothing here deletes or overwrites.
-"""
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -55,5 +52,9 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._resolve(name)):
             raise FileExistsError(self.child(name))
 
+    def remove_on_exit(self) -> None:
+        """Have this folder removed when the application ends. Only for one that this run has just made."""
+        self._system.deleteOnExit(self._hadoop_path(self.path))
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -87,9 +87,8 @@ class Store:
     def read(self, table: str, partitions: Iterable[str] | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table, or only some of its partitions. With ``like``, a table not yet written is empty."""
         if like is not None and table not in self.tables:
-            return self._empty(like.schema)
-        schema, paths = self.schema(table), self.paths(table, partitions)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
+            return _read(self.spark, like.schema, [])
+        return _read(self.spark, self.schema(table), self.paths(table, partitions))
 
     @contextmanager
     def load(self, name: str | None = None) -> Iterator[Load]:
@@ -100,44 +99,54 @@ class Store:
         if name in self._manifest["loads"]:
             raise ValueError(f"The load {name!r} has already been applied to {self.folder.path}.")
         manifest = copy.deepcopy(self._manifest)
-        yield Load(self.folder, manifest["tables"])
+        yield Load(self.spark, self.folder, manifest["tables"])
         manifest["version"] += 1
         manifest["loads"] += [name] if name else []
         self.folder.create_text(f"{_MANIFESTS}/{manifest['version']:010d}.json", json.dumps(manifest))
         self._manifest = manifest
 
-    def _empty(self, schema: StructType) -> DataFrame:
-        # The limit lets Catalyst see that there are no rows and drop the joins and unions around them.
-        return self.spark.createDataFrame([], schema).limit(0)
-
 
 class Load:
     """The pending writes of one load. A ``partition`` is an expression such as ``by_month``."""
 
-    def __init__(self, folder: Folder, tables: dict[str, dict]) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder, tables: dict[str, dict]) -> None:
+        self._spark = spark
         self._folder = folder
         self._tables = tables
+        self._written: dict[str, list[str]] = {}
+
+    def append(self, table: str, rows: DataFrame, partition: Column | None = None, rebalance: bool = True) -> None:
+        """Add rows to a table.
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table. Returns them as written, so later steps needn't compute them again."""
+        Partitioned rows are first rebalanced, which merges small partitions into few files and splits
+        large ones over many tasks. Rows that already come grouped by partition can skip that shuffle.
+        """
         path = f"data/{table}-{uuid.uuid4().hex}"
         if partition is None:
             rows.write.parquet(self._folder.child(path))
             written = {_UNPARTITIONED: path}
         else:
-            # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-            written = self._write_split(rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), path)
+            labelled = rows.withColumn(_PARTITION, partition)
+            written = self._write_split(labelled.hint("rebalance", _PARTITION) if rebalance else labelled, path)
         self._register(table, rows.schema, written)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder.child(path)).drop(_PARTITION)
+
+    def clear(self, table: str, partitions: Iterable[str] | None = None) -> None:
+        """Take all rows, or those of some partitions, out of a table. Their files stay where they are."""
+        current = self._tables.get(table, {}).get("partitions", {})
+        for name in list(current) if partitions is None else partitions:
+            current.pop(name, None)
 
     def replace(
         self, table: str, rows: DataFrame, partition: Column | None = None, only: Iterable[str] | None = None
-    ) -> DataFrame:
+    ) -> None:
         """Put rows in place of a whole table, or of ``only`` the named partitions."""
-        current = self._tables.get(table, {}).get("partitions", {})
-        for name in list(current) if only is None else only:
-            current.pop(name, None)
-        return self.append(table, rows, partition)
+        self.clear(table, only)
+        self.append(table, rows, partition)
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this load has written to a table, so that later steps needn't compute them again."""
+        paths = [self._folder.child(path) for path in self._written[table]]
+        return _read(self._spark, StructType.fromJson(self._tables[table]["schema"]), paths)
 
     def route(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Append each row to the table that ``destination`` names, computing ``rows`` only once.
@@ -162,3 +171,9 @@ class Load:
         entry["schema"] = schema.toNullable().jsonValue()
         for name, path in written.items():
             entry["partitions"].setdefault(name, []).append(path)
+        self._written.setdefault(table, []).extend(written.values())
+
+
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    # The limit lets Catalyst see that there are no rows and drop the joins and unions around them.
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)

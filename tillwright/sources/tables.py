@@ -7,6 +7,7 @@ may instead be a drop folder ``<name>/`` of loose files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwright.operators.skew import spread
 from tillwright.sources import folders
@@ -61,8 +62,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, for_decoding: bool
     """An input table. ``for_decoding`` deals a small table of packed files over all cores."""
     if path := drop_folder(spark, data_dir, name):
         return folders.read_folder(spark, path, FILE_FEEDS[name])
-    scan = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(scan) if for_decoding else scan
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # Spark moves the columns by which a folder is partitioned to the end.
+    scan = spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+    return spread(scan, scan.rdd.getNumPartitions()) if for_decoding else scan
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

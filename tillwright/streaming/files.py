@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.grouping import group_present, group_totals, latest_per_key
 from tillwright.operators.rows import amounts_as_double, drop_missing
-from tillwright.operators.skew import spread
 from tillwright.plans.files.ingest import QUARANTINE
 from tillwright.plans.sales.summary import revenue_and_units
 from tillwright.plans.weekly.cleaning import SHEET_VALUES, SKU_WEEK, clean_weekly
 from tillwright.sources import sales_files, workbooks
 from tillwright.sources.store import Load, Store, by_month, partitions_of
-from tillwright.streaming.runner import catch_up
+from tillwright.streaming.runner import StreamJob
 from tillwright.workspace import cached
 
 SALES_SUMMARY = "sales_summary"
 CURRENT_ROWS = "current_rows"
 
 
-def update_sales_summary(files: DataFrame, store: Store, load: Load) -> None:
-    """Add sales files to ``SALES_SUMMARY``, and their bad files and records to ``QUARANTINE``.
+def update_sales_summary(batch: DataFrame, store: Store, load: Load) -> None:
+    """Add checked records to ``SALES_SUMMARY``, and the bad files and records to ``QUARANTINE``.
 
     A file lies wholly in one batch, so the counts of files per product simply add up.
     """
-    with cached(sales_files.check_records(spread(files))) as records:
+    with cached(batch) as records:
         additions = group_present(sales_files.good_lines(records), ["product"]).agg(
             *revenue_and_units(), F.count_distinct("file_id").alias("n_files")
         )
@@ -34,15 +33,15 @@ def update_sales_summary(files: DataFrame, store: Store, load: Load) -> None:
         load.append(QUARANTINE, sales_files.rejects(records))
 
 
-def upsert_workbooks(files: DataFrame, store: Store, load: Load) -> None:
-    """Fold workbooks into ``CURRENT_ROWS``, one per SKU and week; skipped ones go to ``QUARANTINE``.
+def upsert_workbooks(batch: DataFrame, store: Store, load: Load) -> None:
+    """Fold decoded workbooks into ``CURRENT_ROWS``, one per SKU and week; skipped ones go to ``QUARANTINE``.
 
     The row received last wins, then the greatest workbook id and sheet row. Stored rows keep these
     values, so an old workbook that turns up late can't overwrite a newer one. Only the months in
     the batch are rewritten.
     """
     precedence, month = ("received_at", "workbook_id", "sheet_row"), by_month("week_end")
-    with cached(workbooks.decode(spread(files))) as decoded:
+    with cached(batch) as decoded:
         rows = drop_missing(clean_weekly(decoded), ["week_end"]).select(*SHEET_VALUES, *precedence)
         months = partitions_of(rows, month)
         both = rows.unionByName(store.read(CURRENT_ROWS, months, like=rows))
@@ -50,13 +49,15 @@ def upsert_workbooks(files: DataFrame, store: Store, load: Load) -> None:
         load.append(QUARANTINE, workbooks.rejects(decoded))
 
 
+SALES_SUMMARY_JOB = StreamJob("sales_csv_files", sales_files.check_records, update_sales_summary)
+WORKBOOK_UPSERT_JOB = StreamJob("revenue_workbooks", workbooks.decode, upsert_workbooks)
+
+
 def stream_sales_summary_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the sales files through ``update_sales_summary`` and return the stored summary."""
-    store = catch_up(spark, data_dir, "sales_csv_files", update_sales_summary, output)
-    return amounts_as_double(store.read(SALES_SUMMARY))
+    """Stream the sales files into the store at ``output`` and return its product summary."""
+    return amounts_as_double(SALES_SUMMARY_JOB.run(spark, data_dir, output).read(SALES_SUMMARY))
 
 
 def stream_workbook_upsert_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the workbooks through ``upsert_workbooks`` and return the stored rows."""
-    store = catch_up(spark, data_dir, "revenue_workbooks", upsert_workbooks, output)
-    return store.read(CURRENT_ROWS).drop("received_at")
+    """Stream the workbooks into the store at ``output`` and return its current rows."""
+    return WORKBOOK_UPSERT_JOB.run(spark, data_dir, output).read(CURRENT_ROWS).drop("received_at")

@@ -1,20 +1,20 @@
-"""Running an update function over a stream, exactly once per batch."""
+"""Running a job over a stream, exactly once per batch."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwright.operators.skew import spread
 from tillwright.sources import tables
 from tillwright.sources.filesystem import Folder
 from tillwright.sources.folders import stream_folder
 from tillwright.sources.store import Load, Store
 
-Update = Callable[[DataFrame, Store, Load], None]
-
 BACKLOG_BATCHES = 3
 FILES_PER_BATCH = 10_000
 
@@ -27,22 +27,41 @@ _ARRIVAL_ORDER = {
 }
 
 
-def start(source: DataFrame, store: Store, update: Update, every: str | None = None) -> StreamingQuery:
-    """Apply ``update`` to each batch of a streaming ``source``, as one load of the store.
+@dataclass(frozen=True)
+class StreamJob:
+    """How the rows of one input ``table`` keep a store current.
 
-    With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it ends
-    once it has caught up. Spark's progress is kept in the store's folder. After a stop Spark
-    offers the last batch again, and the store's list of loads tells whether it had been applied.
+    ``prepare`` is the row-by-row work. It is part of the stream's plan, so its filters and choice
+    of columns reach the scan. ``update`` folds one batch of prepared rows into the store.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch {batch_id}"
-        if name not in store.loads:
-            with store.load(name) as load:
-                update(batch, store, load)
+    table: str
+    prepare: Callable[[DataFrame], DataFrame]
+    update: Callable[[DataFrame, Store, Load], None]
+
+    def start(self, source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+        """Run on any streaming ``source`` of the table's rows, making each batch one load of the store.
+
+        With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it ends
+        once it has caught up. Spark's progress is kept in the store's folder. After a stop Spark
+        offers the last batch again, and the store's list of loads tells whether it had been applied.
+        """
+
+        def apply_once(batch: DataFrame, batch_id: int) -> None:
+            name = f"batch {batch_id}"
+            if name not in store.loads:
+                with store.load(name) as load:
+                    self.update(batch, store, load)
 
-    writer = source.writeStream.foreachBatch(apply_once).option("checkpointLocation", store.folder.child("progress"))
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(source).writeStream.foreachBatch(apply_once).trigger(**trigger)
+        return writer.start(checkpointLocation=store.folder.child("progress"))
+
+    def run(self, spark: SparkSession, data_dir: str, output: str | None, every: str | None = None) -> Store:
+        """Take in whatever the store at ``output`` hasn't yet seen of the table in a data folder."""
+        store = Store.open(spark, output)
+        self.start(stream_table(spark, data_dir, self.table, store), store, every).awaitTermination()
+        return store
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, store: Store) -> DataFrame:
@@ -54,18 +73,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, store: Store) ->
     if folder := tables.drop_folder(spark, data_dir, name):
         return stream_folder(spark, folder, tables.FILE_FEEDS[name], FILES_PER_BATCH)
     path, table = tables.table_path(data_dir, name), tables.read_table(spark, data_dir, name)
+    splits = table.rdd.getNumPartitions()
     if not Folder(spark, path).exists():
         if _BACKLOG not in store.tables:
-            n_files = max(BACKLOG_BATCHES, table.rdd.getNumPartitions())
             with store.load() as load:
-                load.append(_BACKLOG, table.repartitionByRange(n_files, *_ARRIVAL_ORDER[name]))
+                load.append(_BACKLOG, table.repartitionByRange(max(BACKLOG_BATCHES, splits), *_ARRIVAL_ORDER[name]))
         (path,), table = store.paths(_BACKLOG), store.read(_BACKLOG)
-    files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES)))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def catch_up(spark: SparkSession, data_dir: str, name: str, update: Update, output: str | None) -> Store:
-    """Stream whatever the store at ``output`` hasn't yet seen of an input table through ``update``."""
-    store = Store.open(spark, output)
-    start(stream_table(spark, data_dir, name, store), store, update).awaitTermination()
-    return store
+    files_per_batch = min(FILES_PER_BATCH, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES)) or FILES_PER_BATCH
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spread(stream, splits // BACKLOG_BATCHES) if name in tables.FILE_FEEDS else stream

@@ -14,7 +14,7 @@ from tillwright.operators.running import running_totals
 from tillwright.operators.skew import salted_join
 from tillwright.plans.sales.incremental import LINES, admit_lines
 from tillwright.sources.store import UNDATED, Load, Store, by_month
-from tillwright.streaming.runner import catch_up
+from tillwright.streaming.runner import StreamJob
 
 DAILY_REVENUE = "daily_revenue"
 TIER_ALERTS = "tier_alerts"
@@ -23,13 +23,19 @@ LATE_AFTER_HOURS = 24
 _PRODUCT_WEEK = ["product", "week_end"]
 
 
+def mark_late_lines(lines: DataFrame) -> DataFrame:
+    """Add ``is_late``: whether a line was received more than ``LATE_AFTER_HOURS`` after its sale."""
+    deadline = F.col("sold_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    return lines.withColumn("is_late", F.col("received_at") > deadline)
+
+
 def update_daily_revenue(batch: DataFrame, store: Store, load: Load) -> None:
     """Add each line, once, to the totals of its day of sale in ``DAILY_REVENUE``.
 
     Late lines count in their day and are also totalled on their own. Lines without a time of sale
     are set aside; see ``undated_lines``.
     """
-    is_late = F.col("received_at") > F.col("sold_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    is_late = F.col("is_late")
     additions = admit_lines(batch, store, load, by_month("sold_at")).new.select(
         date_of("sold_at").alias("sale_date"),
         F.lit(1).alias("n_lines"),
@@ -47,10 +53,16 @@ def undated_lines(store: Store) -> DataFrame:
     return store.read(LINES, [UNDATED])
 
 
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have a product, price, quantity and time of sale, each with its ``week_end``."""
+    complete = drop_missing(lines, ["product", "price", "quantity", "sold_at"]).drop("received_at")
+    return complete.withColumn("week_end", week_end_of("sold_at"))
+
+
 def tier_alerts(lines: DataFrame) -> DataFrame:
     """Per product, week and tier, the first line that took the week's running revenue into that tier.
 
-    ``lines`` are complete, distinct and have a ``week_end``. Later returns don't cancel an alert.
+    ``lines`` are distinct ``complete_lines``. Later returns don't cancel an alert.
     """
     running = running_totals(lines, _PRODUCT_WEEK, ["sold_at", "line_id"], {"revenue": line_revenue()})
     before = F.col("running_revenue") - line_revenue()
@@ -65,25 +77,28 @@ def tier_alerts(lines: DataFrame) -> DataFrame:
 
 
 def update_tier_alerts(batch: DataFrame, store: Store, load: Load) -> None:
-    """Bring ``TIER_ALERTS`` up to date with new lines.
+    """Bring ``TIER_ALERTS`` up to date with a batch of ``complete_lines``.
 
     A line that was sold earlier than those already seen can move or remove an alert, so the
     product weeks that have new lines, and only those, are worked out again from all their lines.
     """
     month = by_month("week_end")
-    complete = drop_missing(batch, ["product", "price", "quantity", "sold_at"]).drop("received_at")
-    new, earlier, months = admit_lines(complete.withColumn("week_end", week_end_of("sold_at")), store, load, month)
+    new, earlier, months = admit_lines(batch, store, load, month)
     revised = new.select(*_PRODUCT_WEEK).distinct()
     alerts = tier_alerts(new.unionByName(salted_join(earlier, revised, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"])))
     unchanged = store.read(TIER_ALERTS, months, like=alerts).join(revised, _PRODUCT_WEEK, "left_anti")
     load.replace(TIER_ALERTS, alerts.unionByName(unchanged), month, only=months)
 
 
+DAILY_REVENUE_JOB = StreamJob("till_lines", mark_late_lines, update_daily_revenue)
+TIER_ALERTS_JOB = StreamJob("till_lines", complete_lines, update_tier_alerts)
+
+
 def stream_daily_revenue_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the till lines through ``update_daily_revenue`` and return the stored totals."""
-    return amounts_as_double(catch_up(spark, data_dir, "till_lines", update_daily_revenue, output).read(DAILY_REVENUE))
+    """Stream the till lines into the store at ``output`` and return its daily totals."""
+    return amounts_as_double(DAILY_REVENUE_JOB.run(spark, data_dir, output).read(DAILY_REVENUE))
 
 
 def stream_tier_alerts_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the till lines through ``update_tier_alerts`` and return the stored alerts."""
-    return catch_up(spark, data_dir, "till_lines", update_tier_alerts, output).read(TIER_ALERTS)
+    """Stream the till lines into the store at ``output`` and return its alerts."""
+    return TIER_ALERTS_JOB.run(spark, data_dir, output).read(TIER_ALERTS)

@@ -18,47 +18,62 @@ from tillwright.operators.rows import amounts_as_double
 from tillwright.plans.weekly.categories import as_report, week_over_week_totals
 from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, SKU_WEEK, clean_weekly
 from tillwright.sources.store import Load, Store
-from tillwright.streaming.runner import catch_up
+from tillwright.streaming.runner import StreamJob
 
 RECENT_TOTALS, CATEGORY_WOW = "recent_sku_totals", "category_wow"
 ITEM_TOTALS, TOP_ITEMS = "item_totals", "top_items"
 
+_AMOUNTS = ("netsales", "netsales_ly", "demand_usd")
+
+
+def category_rows(weekly: DataFrame) -> DataFrame:
+    """The clean rows, with the columns that the category report needs."""
+    return clean_weekly(weekly).select(*CATEGORY, *SKU_WEEK, *_AMOUNTS)
+
 
 def update_category_wow(batch: DataFrame, store: Store, load: Load) -> None:
-    """Fold raw sheet rows into ``CATEGORY_WOW``, which rolls over when a new week appears.
+    """Fold ``category_rows`` into ``CATEGORY_WOW``, which rolls over when a new week appears.
 
     Totals are kept per SKU, for exact SKU counts, and for unclassed rows too, since these also
     decide which weeks are the latest.
     """
-    keys, amounts = (*CATEGORY, *SKU_WEEK), ("netsales", "netsales_ly", "demand_usd")
-    rows = clean_weekly(batch).select(*keys, *amounts)
-    rows = rows.unionByName(store.read(RECENT_TOTALS, like=rows))
+    rows = batch.unionByName(store.read(RECENT_TOTALS, like=batch))
     weeks = recent_periods(rows)
-    totals = in_periods(rows, *weeks).groupBy(*keys).agg(*[total(name).alias(name) for name in amounts])
-    load.replace(CATEGORY_WOW, week_over_week_totals(load.replace(RECENT_TOTALS, totals), weeks))
+    totals = in_periods(rows, *weeks).groupBy(*CATEGORY, *SKU_WEEK).agg(*[total(name).alias(name) for name in _AMOUNTS])
+    load.replace(RECENT_TOTALS, totals)
+    load.replace(CATEGORY_WOW, week_over_week_totals(load.written(RECENT_TOTALS), weeks))
+
+
+def item_rows(weekly: DataFrame) -> DataFrame:
+    """The clean rows, with the columns that the item lists need."""
+    return clean_weekly(weekly).select(*ITEM, "week_end", "netsales")
 
 
 def update_top_items(batch: DataFrame, store: Store, load: Load) -> None:
-    """Fold raw sheet rows into ``TOP_ITEMS``, the ten best of the ``latest`` week and of ``all`` time.
+    """Fold ``item_rows`` into ``TOP_ITEMS``, the ten best of the ``latest`` week and of ``all`` time.
 
     Every item's total is kept, because returns can push a listed item out and let any other in.
     An item has at most two rows: one for the latest week and an undated one for all the rest.
     """
-    rows = clean_weekly(batch).select(*ITEM, "week_end", "netsales")
-    rows = rows.unionByName(store.read(ITEM_TOTALS, like=rows))
+    rows = batch.unionByName(store.read(ITEM_TOTALS, like=batch))
     week_end = F.when(is_period(recent_periods(rows).latest), F.col("week_end")).alias("week_end")
-    totals = load.replace(ITEM_TOTALS, rows.groupBy(*ITEM, week_end).agg(total("netsales").alias("netsales")))
+    load.replace(ITEM_TOTALS, rows.groupBy(*ITEM, week_end).agg(total("netsales").alias("netsales")))
 
-    scoped = totals.withColumn("scope", F.explode(F.array(F.lit("all"), F.when(F.isnotnull("week_end"), "latest"))))
+    scopes = F.array(F.lit("all"), F.when(F.isnotnull("week_end"), "latest"))
+    scoped = load.written(ITEM_TOTALS).withColumn("scope", F.explode(scopes))
     lists = top_k_per_group(group_totals(scoped, ["scope", *ITEM], "netsales"), ["scope"], "netsales", ITEM)
     load.replace(TOP_ITEMS, amounts_as_double(lists.select("scope", "rank", *ITEM, "netsales")))
 
 
+CATEGORY_WOW_JOB = StreamJob("weekly_revenue", category_rows, update_category_wow)
+TOP_ITEMS_JOB = StreamJob("weekly_revenue", item_rows, update_top_items)
+
+
 def stream_category_wow_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the weekly sheet through ``update_category_wow`` and return the stored report."""
-    return as_report(catch_up(spark, data_dir, "weekly_revenue", update_category_wow, output).read(CATEGORY_WOW))
+    """Stream the weekly sheet into the store at ``output`` and return its week-over-week report."""
+    return as_report(CATEGORY_WOW_JOB.run(spark, data_dir, output).read(CATEGORY_WOW))
 
 
 def stream_top_items_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the weekly sheet through ``update_top_items`` and return the stored lists."""
-    return catch_up(spark, data_dir, "weekly_revenue", update_top_items, output).read(TOP_ITEMS)
+    """Stream the weekly sheet into the store at ``output`` and return its two top-ten lists."""
+    return TOP_ITEMS_JOB.run(spark, data_dir, output).read(TOP_ITEMS)

@@ -8,9 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,10 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    own_folder = tempfile.mkdtemp(prefix="tillwright-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -37,20 +37,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder, and cut their lineage.
 
-
-def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers prune columns and Spark knows the true size."""
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    Unlike a checkpoint, a table lets its readers prune columns and tells Spark its true size, by
+    which Spark decides whether to broadcast it. The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    own_folder = Folder(spark, scratch_path(spark, "rows"))
+    rows.write.parquet(own_folder.path)
+    own_folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(own_folder.path)
 
 
 @contextmanager
@@ -61,3 +58,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_folder() -> str:
+    own_folder = tempfile.mkdtemp(prefix="tillwright-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return f"file:{own_folder}"
