@@ -49,6 +49,18 @@ def as_if_large(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """A DataFrame's physical plan as text."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explained(frame) -> str:
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -31,7 +31,8 @@ _DEFAULTS = {
     "received_at": NOON,
     "file_name": "delivery",
 }
-_AWKWARD_TEXTS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f33f", 'x,"y"/z', "two\nlines", "cr\r\nlf", "NA"]
+_AWKWARD_TEXTS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f33f"]
+_AWKWARD_TEXTS += ['x,"y"/z', "two\nlines", "cr\r\nlf", "NA"]
 
 
 def week(number: int) -> date:
@@ -115,8 +116,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {"report_id": number, **{name: pick(values) for name, values in figures.items()}}
 
     def note():
-        lines = ["Revenue: 12", "Revenue:-3.5", " \tRevenue:  0.25\r", "revenue: 4", "Revenue: 1.234", "", " \r", "\u00a0"]
-        lines += ["Revenue: 1234567890123", "Revenue: 5\rRevenue: 6", "Revenue:\t7", "Revenue: \u0663", "Revenue: 8\u2028"]
+        lines = ["Revenue: 12", "Revenue:-3.5", " \tRevenue:  0.25\r", "revenue: 4", "Revenue: 1.234", "", " \r"]
+        lines += ["\u00a0", "Revenue: 1234567890123", "Revenue: 5\rRevenue: 6", "Revenue:\t7", "Revenue: \u0663"]
+        lines += ["Revenue: 8\u2028"]
         return {"content": pick(["\n".join(chance.choices(lines, k=chance.randrange(8)))])}
 
     def with_copies(rows):

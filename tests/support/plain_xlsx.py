@@ -7,6 +7,7 @@ import re
 import zipfile
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from string import digits
 from typing import NamedTuple
 from xml.dom import minidom
 from xml.sax.saxutils import escape
@@ -47,7 +48,10 @@ def workbook(rows: list[list] | dict[int, list], date1904: bool = False, parts:
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(*targets: tuple[str, str]) -> str:
-        items = [f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        ]
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(items)}</Relationships>'
 
     data = "".join(row(*item) for item in (rows.items() if isinstance(rows, dict) else enumerate(rows, start=1)))
@@ -56,7 +60,8 @@ def workbook(rows: list[list] | dict[int, list], date1904: bool = False, parts:
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><workbookPr date1904="{int(date1904)}"/><sheets>'
-            '<sheet name="Weekly" sheetId="2" r:id="r1"/><sheet name="Draft" sheetId="1" r:id="r0"/></sheets></workbook>'
+            '<sheet name="Weekly" sheetId="2" r:id="r1"/><sheet name="Draft" sheetId="1" r:id="r0"/>'
+            "</sheets></workbook>"
         ),
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
@@ -107,11 +112,12 @@ def read_weekly_sheet(content: bytes | None) -> tuple[str, list[str], list[dict]
         return Decimal(stored) if stored and not kind else None
 
     tab = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    (link,) = [link for link in elements("xl/_rels/workbook.xml.rels", "Relationship") if link.getAttribute("Id") == tab]
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    (link,) = [link for link in links if link.getAttribute("Id") == tab]
     shared = [text_of(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     is_1904 = elements("xl/workbook.xml", "workbookPr")[0].getAttribute("date1904") in ("1", "true")
     grid = {
-        int(row.getAttribute("r")): {cell.getAttribute("r").strip("0123456789"): value_of(cell) for cell in row.childNodes}
+        int(row.getAttribute("r")): {cell.getAttribute("r").strip(digits): value_of(cell) for cell in row.childNodes}
         for row in elements("xl/" + link.getAttribute("Target").removeprefix("/xl/"), "row")
     }
     letters = {header: letter for letter, header in reversed(grid.pop(1, {}).items())}

@@ -29,7 +29,7 @@ def sales_folder(tmp_path):
 def test_weekly_analysis_prints_and_exports(run, tmp_path):
     rows = [["Baby", "Sleep", "Cribs", "K1", "Crib", None, week(n), 1000 * n, 800, 1, 1] for n in (1, 2)]
     (tmp_path / "weekly.xlsx").write_bytes(workbook([HEADERS, *rows]))
-    assert "top_items_latest" in run("weekly-analysis", tmp_path / "weekly.xlsx", "--output", tmp_path / "out")
+    assert "|K1 |Crib|3,000" in run("weekly-analysis", tmp_path / "weekly.xlsx", "--output", tmp_path / "out")
     (part,) = tmp_path.glob("out/category_wow/*/*.csv")
     assert part.read_text().splitlines()[1] == "Baby,Sleep,Cribs,2000.0,800.0,1.0,1,150.0,1000.0,100.0"
 

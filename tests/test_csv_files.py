@@ -135,11 +135,13 @@ def test_summary_export(spark, folder, product_totals):
 
 
 def test_streamed_summary(spark, folder, product_totals):
-    assert_same_rows(stream_sales_summary_query(spark, folder), [(name, *sums) for name, sums in product_totals.items()])
+    expected = [(name, *sums) for name, sums in product_totals.items()]
+    assert_same_rows(stream_sales_summary_query(spark, folder), expected)
 
 
 def test_rejects_keep_their_reason_and_content(spark):
-    records = sales_files.check_records(files(spark, None, '"open', "\n", "a;b", HEADER + "a,1,2,3\nb,$1,2\nc,1,two\nd,1,2"))
+    partly_good = HEADER + "a,1,2,3\nb,$1,2\nc,1,two\nd,1,2"
+    records = sales_files.check_records(files(spark, None, '"open', "\n", "a;b", partly_good))
     assert_same_rows(
         sales_files.rejects(records).drop("file_name"),
         [
@@ -191,7 +193,8 @@ def test_read_csv_infers_wide_types_and_honours_missing_markers(spark, tmp_path)
 
 def test_read_csv_applies_a_schema_by_name(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("quantity,note,price\n4,x,1.5\n")
-    assert rows_of(csv_tables.read_csv(spark, str(tmp_path), "price decimal(5,2), quantity int")) == [(Decimal("1.5"), 4)]
+    lines = csv_tables.read_csv(spark, str(tmp_path), "price decimal(5,2), quantity int")
+    assert rows_of(lines) == [(Decimal("1.5"), 4)]
 
 
 def test_read_csv_refuses_files_whose_headers_differ(spark, tmp_path):

@@ -27,7 +27,8 @@ def evaluate(spark, column, schema: str, values: list) -> list:
 @pytest.mark.parametrize(
     ("scale", "expected"),
     [
-        (labels.PERFORMANCE_TIER, {500: "Low Performer", 501: "Mid Performer", 900: "Mid Performer", 901: "Top Seller"}),
+        (labels.PERFORMANCE_TIER, {500: "Low Performer", 501: "Mid Performer"}),
+        (labels.PERFORMANCE_TIER, {900: "Mid Performer", 901: "Top Seller"}),
         (labels.REVENUE_BAND, {-1: "Low", 500: "Low", 501: "Medium", 1000: "Medium", 1001: "High"}),
         (labels.PERFORMER, {499: "low performer", 500: "top performer"}),
         (labels.WEEK_STRENGTH, {100: "Average Week", 101: "Strong Week"}),

@@ -44,7 +44,8 @@ def clean(request, spark, data_dir):
 
 
 def test_demand_index_equals_the_plain_fit(clean):
-    cells = {key: units for key, units in summed(clean, ["dept", "sku", "week_end"], "demand_units").items() if units > 0}
+    sums = summed(clean, ["dept", "sku", "week_end"], "demand_units")
+    cells = {key: units for key, units in sums.items() if units > 0}
     expected = []
     for dept in {key[0] for key in cells}:
         skus, weeks = (sorted({key[part] for key in cells if key[0] == dept}) for part in (1, 2))
@@ -87,7 +88,8 @@ def test_category_backtest_adds_up_and_ignores_held_out_measures(clean):
     depts = defaultdict(lambda: np.zeros(3))
     for row in categories:
         depts[row[0], None, None, row[3]] += row[4:]
-    assert_same_rows([row for row in backtest if row[1] is None], [(*key, *sums.tolist()) for key, sums in depts.items()])
+    dept_rows = [row for row in backtest if row[1] is None]
+    assert_same_rows(dept_rows, [(*key, *sums.tolist()) for key, sums in depts.items()])
     blind = forecasts.category_sales_backtest(with_other_measures(clean, held_out))
     assert_same_rows(blind.drop("actual_netsales"), [row[:4] + row[5:] for row in backtest])
 
@@ -142,8 +144,10 @@ def test_season_clusters_are_tight(spark, samples, tmp_path, scale):
 
 def test_one_profile_is_enough_to_cluster_and_ties_peak_early(spark):
     rows = [{"week_end": week(number), "demand_units": 2} for number in range(53)]
-    rows += [{"sku": "unsold", "week_end": week(number)} for number in range(53)] + [{"sku": "short", "demand_units": 1}]
-    assert rows_of(seasons.cluster_profiles(seasons.season_profiles(sheet(spark, rows))).drop("profile")) == [("K1", 1, 0)]
+    rows += [{"sku": "unsold", "week_end": week(number)} for number in range(53)]
+    rows += [{"sku": "short", "demand_units": 1}]
+    clustered = seasons.cluster_profiles(seasons.season_profiles(sheet(spark, rows)))
+    assert rows_of(clustered.drop("profile")) == [("K1", 1, 0)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -177,7 +181,8 @@ def test_class_suggestions_need_just_one_other_classed_sku(spark):
 
 def test_top_seller_backtest_has_the_right_rows_and_ignores_the_latest_week(clean):
     (latest, prior), sales = last_periods(clean, 2), summed(clean, ["sku", "week_end"], "netsales")
-    expected = [(sku, float(net), sales.get((sku, latest), 0) > 900) for (sku, end), net in sales.items() if end == prior]
+    prior_sales = {sku: float(net) for (sku, week_end), net in sales.items() if week_end == prior}
+    expected = [(sku, net, sales.get((sku, latest), 0) > 900) for sku, net in prior_sales.items()]
     backtest = rows_of(top_sellers.top_seller_backtest(clean))
     assert_same_rows([row[:3] for row in backtest], expected)
     blind = top_sellers.top_seller_backtest(with_other_measures(clean, [latest]))

@@ -113,7 +113,8 @@ def test_as_of_join_takes_the_last_state_on_or_before_the_day(spark):
     states = [(*event, chance.choice([None, "a", "b", "c"])) for event in chance.sample(events, 16)]
 
     def state_at(key, day):
-        earlier = [state for state in states if None not in (key, day, state[1]) and state[0] == key and state[1] <= day]
+        own = [state for state in states if None not in (key, day, state[1]) and state[0] == key]
+        earlier = [state for state in own if state[1] <= day]
         return max(earlier)[2] if earlier else None
 
     joined = as_of_join(

@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-from tests.support.compare import all_queries
 from tillwright.plans.files import notes, scans
 from tillwright.plans.sales import summary
 from tillwright.plans.stores import sellers, store_weeks
@@ -17,17 +16,6 @@ from tillwright.sources.tables import read_table
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explained(frame) -> str:
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 def test_the_weekly_report_is_one_pruned_scan_of_two_weeks_without_a_join(spark, data_dir, plan_of):
     plan = plan_of(categories.category_wow_query(spark, data_dir))
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
@@ -77,12 +65,3 @@ def test_files_are_decoded_once_without_a_shuffle(spark, data_dir, plan_of):
 
 def test_a_small_table_of_workbooks_is_decoded_on_all_cores(spark, data_dir):
     assert scans.scan_excel_query(spark, data_dir).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
-@pytest.mark.parametrize("query", all_queries(), ids=lambda query: query.__name__)
-def test_no_step_pairs_all_rows_or_calls_python_row_by_row(spark, samples, monkeypatch, plan_of, query):
-    plans, frame_type = [], type(spark.range(0))
-    writer_of = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or writer_of(frame)))
-    plans.append(plan_of(query(spark, str(samples / "sf0.001"))))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))

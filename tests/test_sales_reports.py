@@ -49,12 +49,11 @@ def test_name_variants_equal_the_plain_grouping(spark, data_dir, source):
     for line in lines.where("product IS NOT NULL").collect():
         counts[line.product] += 1
         revenue[line.product] += (line.price or 0) * (line.quantity or 0)
-        groups[re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFKC", line.product).lower()).strip(" ")].add(line.product)
-    expected = [
-        (name, max(sorted(group), key=counts.get), counts[name], float(revenue[name]), float(sum(map(revenue.get, group))))
-        for group in groups.values()
-        for name in group
-        if len(group) > 1
-    ]
+        folded = unicodedata.normalize("NFKC", line.product).lower()
+        groups[re.sub("[ \t\r\n]+", " ", folded).strip(" ")].add(line.product)
+    expected = []
+    for group in groups.values():
+        preferred, whole = max(sorted(group), key=counts.get), float(sum(map(revenue.get, group)))
+        expected += [(name, preferred, counts[name], float(revenue[name]), whole) for name in group if len(group) > 1]
     assert expected
     assert_same_rows(product_name_variants(lines), expected)

@@ -55,6 +55,29 @@ def test_a_load_that_fails_shows_none_of_its_writes(spark, tmp_path):
         assert (view.loads, rows_of(view.read("notes"))) == ([], [(JANUARY, "a")])
 
 
+def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for days in ((JANUARY, FEBRUARY), (FEBRUARY,)):
+        with store.load() as load:
+            load.replace("notes", dated(spark, *[(day, "a") for day in days]), by_month("day"), only=["2025-02-01"])
+            load.replace("numbers", spark.range(1))
+    read = {Path(url.removeprefix("file://")) for name in store.tables for url in store.read(name).inputFiles()}
+    unused = {file for folder in store.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    assert unused and unused == set(tmp_path.rglob("*.parquet")) - read
+
+
+def test_compaction_gathers_scattered_partitions_and_keeps_their_rows(spark, tmp_path):
+    store, rows = Store(spark, tmp_path), [(JANUARY, "a"), (JANUARY, "b"), (FEBRUARY, "c")]
+    for row in rows:
+        with store.load() as load:
+            load.append("by_month", dated(spark, row), by_month("day"))
+            load.append("whole", dated(spark, row))
+    store.compact(max_folders=1)
+    assert [len(store.paths(name)) for name in store.tables] == [2, 1]
+    for name in store.tables:
+        assert_same_rows(store.read(name), rows)
+
+
 def test_a_store_refuses_a_repeated_load_a_stale_writer_and_other_columns(spark, tmp_path):
     store, stale = Store(spark, tmp_path), Store(spark, tmp_path)
     with store.load("first") as load:
@@ -75,9 +98,10 @@ def test_the_summary_export_is_one_plain_ordered_file(spark, tmp_path):
 
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", "NA", "\t"]
+    texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "back\\slash\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", "#a", "NA", "\t"]
     texts += ["\N{BYTE ORDER MARK}a", "\N{HERB}", "a\0b", "x" * 100_000]
-    rows = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string")
+    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
     exports.export_csv(rows, str(tmp_path))
     assert_same_rows(exports.read_csv_export(spark, str(tmp_path), rows.schema), rows)
 
@@ -89,7 +113,8 @@ def test_each_department_has_its_own_folder_in_order_of_exact_net_sales(spark, a
 
     exported = {}
     for folder in Path(exports.current_edition(spark, str(tmp_path))).glob("dept_folder=*"):
-        records = [record for part in sorted(folder.glob("*.csv")) for record in csv.DictReader(part.read_text().splitlines())]
+        parts = [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
+        records = [record for lines in parts for record in csv.DictReader(lines)]
         (dept,) = {record["dept"] for record in records}
         exported[dept] = records
     assert [record["dtc_netsales"] for record in exported["A/B"]] == [f"{n * 20:,}" for n in range(99, -1, -1)]
@@ -111,7 +136,8 @@ def test_a_rerun_replaces_the_export_unless_it_fails(spark, tmp_path):
 
 
 def test_a_drop_folder_gives_every_file_whole_whatever_its_name(spark, tmp_path):
-    texts = {"plain.txt": "Revenue: 1200\nRevenue: 900", "a b+c%20.txt": "x\r\n", "empty 100%+.txt": "", "old/plain.txt": "\n"}
+    texts = {"plain.txt": "Revenue: 1200\nRevenue: 900", "a b+c%20.txt": "x\r\n"}
+    texts |= {"empty 100%+.txt": "", "old/plain.txt": "\n"}
     (tmp_path / "revenue_notes" / "old").mkdir(parents=True)
     for name, text in texts.items():
         (tmp_path / "revenue_notes" / name).write_bytes(text.encode())
@@ -131,6 +157,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert rows.count() == 3 and all(shared in path for path in rows.inputFiles())
 
 
+def test_short_lived_tables_go_and_others_stay(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.short_lived_tables():
+        files = [Path(url.removeprefix("file://")) for url in workspace.materialize(lasting).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert lasting.count() == 3 and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):

@@ -77,7 +77,8 @@ def test_week_over_week_in_order(clean, partitions):
 
 
 def test_nan_in_floating_point_measures_counts_as_missing(weekly):
-    floats = weekly.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(float("nan"))) for name in MEASURES})
+    nan = F.lit(float("nan"))
+    floats = weekly.withColumns({name: F.coalesce(F.col(name).cast("double"), nan) for name in MEASURES})
     assert rows_of(categories.category_wow(clean_weekly(floats))) == WEEK_OVER_WEEK
 
 

@@ -49,7 +49,8 @@ def sample_rows(sample_books) -> list[dict]:
 
 @pytest.mark.parametrize("query", [ingest.workbook_ingest_query, scans.scan_excel_query])
 def test_sample_rows_match_the_plain_reading(spark, data_dir, sample_rows, query):
-    assert_same_rows(query(spark, data_dir), [tuple(row[name] for name in workbooks.ROW_COLUMNS) for row in sample_rows])
+    expected = [tuple(row[name] for name in workbooks.ROW_COLUMNS) for row in sample_rows]
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_sample_audit_matches_the_plain_reading(spark, data_dir, sample_books):
@@ -58,7 +59,8 @@ def test_sample_audit_matches_the_plain_reading(spark, data_dir, sample_books):
         clean = list(filter(is_clean, rows))
         latest = max((row["week_end"] for row in clean if row["week_end"]), default=None)
         totals = (len(rows), len(clean), latest, float(sum(row["netsales"] or 0 for row in clean)))
-        expected.append((file["workbook_id"], status, ", ".join(missing) or None, *(totals if status == "ok" else [None] * 4)))
+        controls = totals if status == "ok" else [None] * 4
+        expected.append((file["workbook_id"], status, ", ".join(missing) or None, *controls))
     assert_same_rows(audits.workbook_load_audit_query(spark, data_dir), expected)
 
 
@@ -78,7 +80,8 @@ def test_sample_upsert_keeps_the_last_row_of_each_sku_week(spark, data_dir, samp
 def test_sample_inferred_load_agrees_with_the_declared_columns(spark, data_dir, sample_rows):
     inferred = scans.workbook_inferred_load_query(spark, data_dir)
     types = dict(inferred.dtypes)
-    assert [types[header] for header in HEADERS] == ["string"] * 5 + ["date"] * 2 + ["double"] * 3 + ["bigint", "string"]
+    for column in workbooks.WEEKLY_SHEET:
+        assert types[column.header] == column.data_type.replace(workbooks.MONEY, "double")
     found = {(row.workbook_id, row.sheet_row): row for row in inferred.collect()}
     for row in sample_rows:
         for column in workbooks.WEEKLY_SHEET:
@@ -129,7 +132,8 @@ CELLS = [
 
 
 def test_cells_are_typed_by_their_column(spark):
-    rows = [[cell if column == name else usual for column, usual in zip(workbooks.WEEKLY_COLUMNS, ROW)] for name, cell, _ in CELLS]
+    usual = dict(zip(workbooks.WEEKLY_COLUMNS, ROW))
+    rows = [list({**usual, name: cell}.values()) for name, cell, _ in CELLS]
     decoded = typed_rows(spark, workbook([HEADERS, *rows]))
     assert [(name, cell, row[name]) for row, (name, cell, _) in zip(decoded, CELLS)] == CELLS
 
@@ -141,7 +145,8 @@ def test_dates_follow_the_workbooks_date_system(spark):
 
 def test_headers_match_in_any_order_and_the_first_of_equal_ones_counts(spark):
     padding = [None] * 30
-    (row,) = typed_rows(spark, workbook([[*padding, *reversed(HEADERS[:-1]), "Dept"], [*padding, *reversed(ROW[:-1]), "X"]]))
+    sheet = [[*padding, *reversed(HEADERS[:-1]), "Dept"], [*padding, *reversed(ROW[:-1]), "Other"]]
+    (row,) = typed_rows(spark, workbook(sheet))
     assert [row[name] for name in workbooks.WEEKLY_COLUMNS] == ROW
 
 
@@ -154,17 +159,18 @@ def test_rows_and_cells_without_addresses_follow_one_another(spark):
     def row(texts):
         return "<row>" + "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts) + "</row>"
 
-    (decoded,) = typed_rows(spark, workbook([], parts={FIRST_TAB: sheet_part(row(HEADERS) + row(["Baby", "", "Cribs"]))}))
+    sheet = sheet_part(row(HEADERS) + row(["Baby", "", "Cribs"]))
+    (decoded,) = typed_rows(spark, workbook([], parts={FIRST_TAB: sheet}))
     assert (decoded.sheet_row, decoded.dept, decoded["class"], decoded.subclass) == (2, "Baby", None, "Cribs")
 
 
 def test_audit_tells_unreadable_from_badly_headed_from_empty(spark):
     good = workbook([HEADERS, ROW, ROW, ["Total", *[None] * 6, 240]])
-    damaged = [None, b"", b"not a workbook", good[:-30], workbook([HEADERS], parts={FIRST_TAB: None})]
-    damaged += [workbook([HEADERS], parts={FIRST_TAB: sheet_part("<row>")}), workbook([HEADERS], parts={"xl/workbook.xml": None})]
+    bad_parts = [{FIRST_TAB: None}, {FIRST_TAB: sheet_part("<row>")}, {"xl/workbook.xml": None}]
+    damaged = [None, b"", b"not a workbook", good[:-30], *[workbook([HEADERS], parts=parts) for parts in bad_parts]]
     others = [workbook([["SKU ", *HEADERS[:3], *HEADERS[4:10]]]), workbook({2: HEADERS}), workbook([HEADERS]), good]
-    audit = rows_of(audits.workbook_load_audit(books(spark, *damaged, *others)).orderBy("workbook_id").drop("workbook_id"))
-    assert audit == [
+    audit = audits.workbook_load_audit(books(spark, *damaged, *others))
+    assert rows_of(audit.orderBy("workbook_id").drop("workbook_id")) == [
         *[("unreadable", None, None, None, None, None)] * len(damaged),
         ("missing_headers", "SKU, DTC Gross Demand Us", None, None, None, None),
         ("missing_headers", ", ".join(HEADERS[:-1]), None, None, None, None),
@@ -181,8 +187,9 @@ def test_a_workbook_with_a_changed_byte_is_loaded_whole_or_not_at_all(spark):
 
 
 def test_long_sheets_are_loaded_whole_and_rejected_once(spark):
-    decoded = workbooks.decode(books(spark, workbook([HEADERS] + [ROW] * 10_001), workbook([HEADERS[1:]] + [ROW] * 10_001)))
-    assert rows_of(workbooks.sheet_rows(decoded).selectExpr("count(DISTINCT sheet_row)", "max(sheet_row)")) == [(10_001, 10_002)]
+    rows = [ROW] * 10_001
+    decoded = workbooks.decode(books(spark, workbook([HEADERS, *rows]), workbook([HEADERS[1:], *rows])))
+    assert sorted(row.sheet_row for row in workbooks.sheet_rows(decoded).collect()) == list(range(2, 10_003))
     assert rows_of(workbooks.rejects(decoded).select("workbook_id", "reason")) == [(2, "Dept")]
 
 
@@ -198,7 +205,8 @@ def test_inferred_types_follow_what_the_sheet_shows(spark):
         *[("Units.1", "bigint"), ("Unnamed: 10", "string")],
     ]
     first, *_, last = rows_of(inferred.orderBy("sheet_row"))
-    assert first[2:] == ("007", 3, 1.5, date(2024, 1, 6), datetime(2024, 1, 1, 12), 4, True, None, "x", 9, "beyond", None)
+    assert first[2:7] == ("007", 3, 1.5, date(2024, 1, 6), datetime(2024, 1, 1, 12))
+    assert first[7:] == (4, True, None, "x", 9, "beyond", None)
     assert last[2:7] == ("8", None, 2.0, date(2024, 1, 13), datetime(2024, 1, 2))
     assert json.loads(last[-1]) == {"Units": "tbc"}
 

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators.ranking import TOP_TEN
+from tillwright.operators.ranking import TOP_TEN, top_k
+from tillwright.operators.rows import for_display
 from tillwright.plans.files import ingest
 from tillwright.plans.sales.revenue_report import report_folder_revenue
-from tillwright.plans.sales.summary import export_sales_summary, sales_summary
+from tillwright.plans.sales.summary import HEADINGS, export_sales_summary
 from tillwright.plans.stores.sellers import seller_reports
 from tillwright.plans.weekly.analysis import analyse_workbook_folder
 from tillwright.session import build_session
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _weekly_analysis(spark: SparkSession, options: argparse.Namespace) -> None:
     """Category reports and top items from a folder of weekly workbooks."""
-    _deliver(analyse_workbook_folder(spark, options.input).reports(), options)
+    _deliver(analyse_workbook_folder(spark, options.input).reports(), options, whole_amounts=True)
 
 
 def _revenue_report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,8 +61,7 @@ def _seller_report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sales_summary(spark: SparkSession, options: argparse.Namespace) -> None:
     """Revenue and units per product as CSV, from CSV files of any size that share a header."""
     lines = read_csv(spark, options.input, options.schema, options.multiline)
-    export_sales_summary(lines, options.output)
-    sales_summary(lines).show(TOP_TEN, truncate=False)
+    top_k(export_sales_summary(lines, options.output), HEADINGS["revenue"], ["product"]).show(truncate=False)
     print(f"Saved to {current_edition(spark, options.output)}")
 
 
@@ -85,10 +85,10 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver({table: store.read(table) for table in store.tables}, options)
 
 
-def _deliver(reports: Mapping[str, DataFrame], options: argparse.Namespace) -> None:
+def _deliver(reports: Mapping[str, DataFrame], options: argparse.Namespace, whole_amounts: bool = False) -> None:
     for name, report in reports.items():
         print(name)
-        report.show(options.rows, truncate=False)
+        (for_display(report) if whole_amounts else report).show(options.rows, truncate=False)
         if options.output:
             print(f"Saved to {export_csv(report, f'{options.output}/{name}')}")
 

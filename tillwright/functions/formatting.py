@@ -23,7 +23,7 @@ def format_amount(value: ColumnOrName) -> Column:
 def format_pct_change(current: ColumnOrName, base: ColumnOrName) -> Column:
     """The exact percent change between two decimal amounts, shown as by ``format_amount``.
 
-    A division would round once before the display rounds again, turning 2.5000001 into 2. So the
+    A quotient is rounded before the display sees it, which could turn 2.5000001 into 2. So the
     quotient is split into its whole part and a remainder, and the remainder only decides on which
     side of the half the value lies.
     """

@@ -31,7 +31,7 @@ def total_if_any(condition: Column, value: ColumnOrName) -> Column:
 
 
 def mean(value: ColumnOrName) -> Column:
-    """Aggregate: the unrounded mean of the values present. ``avg`` would round a decimal's."""
+    """Aggregate: the unrounded mean of the values present. That of decimals is rounded by ``avg``."""
     return ratio(F.sum(as_column(value)), F.count(as_column(value)))
 
 

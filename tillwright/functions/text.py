@@ -55,8 +55,8 @@ def spelling_key(name: ColumnOrName) -> Column:
     Spark has no Unicode normalisation, so that step runs in Python on Arrow batches. Apply this
     to distinct names rather than to every sales line.
     """
-    nfkc = F.pandas_udf(lambda names: names.str.normalize("NFKC"), "string")
-    return F.trim(F.regexp_replace(F.lower(nfkc(as_column(name))), r"[ \t\r\n]+", " "))
+    fold = F.pandas_udf(lambda names: names.str.normalize("NFKC").str.lower(), "string")
+    return F.trim(F.regexp_replace(fold(as_column(name)), r"[ \t\r\n]+", " "))
 
 
 def folder_name(name: ColumnOrName) -> Column:

@@ -19,9 +19,9 @@ def price_elasticity(clean: DataFrame) -> DataFrame:
     Each SKU is compared only with itself, so that dear goods selling less doesn't pass for a
     response to price. Its centred sums come from one aggregation, and no row is joined to a mean.
     """
-    points = clean.where((F.col("demand_usd") > 0) & (F.col("demand_units") > 0))
-    log_price, log_units = F.log(ratio("demand_usd", "demand_units")), F.log("demand_units")
-    skus = group_present(points.select(*CATEGORY, "sku", log_price.alias("x"), log_units.alias("y")), [*CATEGORY, "sku"]).agg(
+    priced = clean.where((F.col("demand_usd") > 0) & (F.col("demand_units") > 0))
+    points = priced.withColumns({"x": F.log(ratio("demand_usd", "demand_units")), "y": F.log("demand_units")})
+    skus = group_present(points, [*CATEGORY, "sku"]).agg(
         F.count("*").alias("n_points"),
         (F.covar_pop("x", "y") * F.count("*")).alias("xy"),
         (F.var_pop("x") * F.count("*")).alias("xx"),

@@ -31,7 +31,10 @@ def top_seller_backtest(clean: DataFrame) -> DataFrame:
     latest, prior = (*weeks, None, None)[:2]
     probability = _fit(before_period(_examples(before_period(clean, latest)), prior))
     return in_periods(_examples(in_periods(clean, *weeks)), prior).select(
-        "sku", F.col("netsales").cast("double").alias("netsales_prior"), "is_top_seller", probability.alias("probability")
+        "sku",
+        F.col("netsales").cast("double").alias("netsales_prior"),
+        "is_top_seller",
+        probability.alias("probability"),
     )
 
 
@@ -82,8 +85,8 @@ def _fit(examples: DataFrame) -> Column:
     if n_tops in (0, n_examples):
         # With one outcome or none there is nothing to separate; Laplace's rule stays clear of 0 and 1.
         return F.lit((n_tops + 1) / (n_examples + 2))
-    training = counted.select(
-        array_to_vector(F.col("features")).alias("features"), F.col("is_top_seller").cast("double").alias("label"), "weight"
+    training = counted.withColumns(
+        {"features": array_to_vector(F.col("features")), "label": F.col("is_top_seller").cast("double")}
     )
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(training)
     terms = [float(coefficient) * F.col("features")[index] for index, coefficient in enumerate(model.coefficients)]

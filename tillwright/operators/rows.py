@@ -8,9 +8,10 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, FractionalType
 
 from tillwright.functions.columns import named
+from tillwright.functions.formatting import format_amount
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -42,6 +43,12 @@ def amounts_as_double(report: DataFrame) -> DataFrame:
     return report.withColumns({name: named(name).cast("double") for name in decimals})
 
 
+def for_display(report: DataFrame) -> DataFrame:
+    """A report for the eye: amounts and percentages without decimals and with commas between thousands."""
+    amounts = [field.name for field in report.schema if isinstance(field.dataType, FractionalType)]
+    return report.withColumns({name: format_amount(name) for name in amounts})
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

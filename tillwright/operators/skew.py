@@ -32,8 +32,8 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     counts = rows.sample(_PROBED_SHARE, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
     sightings = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
     piece = sightings.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(rows))
-    hot = {hashed: math.ceil(count / piece) for hashed, count in sightings.items() if count > max(piece, _MIN_SIGHTINGS)}
-    return F.coalesce(*[F.when(key_hash == hashed, pieces) for hashed, pieces in hot.items()], F.lit(1))
+    hot = [f"{hashed}L, {math.ceil(n / piece)}" for hashed, n in sightings.items() if n > max(piece, _MIN_SIGHTINGS)]
+    return F.coalesce(F.expr(f"map({', '.join(hot)})")[key_hash], F.lit(1)) if hot else F.lit(1)
 
 
 def salted_join(

@@ -23,7 +23,9 @@ def product_name_variants(lines: DataFrame) -> DataFrame:
 
     Spellings belong together if they differ only in case, white space or Unicode form.
     """
-    counted = group_present(lines, ["product"]).agg(F.count("*").alias("n_lines"), total(line_revenue()).alias("revenue"))
+    counted = group_present(lines, ["product"]).agg(
+        F.count("*").alias("n_lines"), total(line_revenue()).alias("revenue")
+    )
     spellings = materialize(counted.withColumn("name", spelling_key("product")))
     groups = spellings.groupBy("name").agg(
         F.count("*").alias("n_spellings"),

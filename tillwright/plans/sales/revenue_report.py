@@ -33,7 +33,8 @@ class RevenueReport:
 
     def lines_with_totals(self) -> DataFrame:
         """Every line beside the revenue of its product and of all products."""
-        lines = salted_join(self.lines, self.revenue_by_product(), ["product"], "left", spread_by=["file_id", "record_no"])
+        products = self.revenue_by_product()
+        lines = salted_join(self.lines, products, ["product"], "left", spread_by=["file_id", "record_no"])
         return lines.select(
             *sales_files.LINE_COLUMNS,
             lines["total"].cast("double"),
@@ -54,7 +55,8 @@ class RevenueReport:
 def report_revenue(files: DataFrame) -> RevenueReport:
     """Check and type the files' records once, and prepare the results on the good ones."""
     records = materialize(sales_files.check_records(files))
-    return RevenueReport(sales_files.good_lines(records).withColumn("total", line_revenue()), sales_files.rejects(records))
+    lines = sales_files.good_lines(records).withColumn("total", line_revenue())
+    return RevenueReport(lines, sales_files.rejects(records))
 
 
 def report_folder_revenue(spark: SparkSession, folder: str) -> RevenueReport:

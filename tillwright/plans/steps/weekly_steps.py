@@ -14,7 +14,14 @@ from tillwright.operators.profiling import table_shape
 from tillwright.operators.ranking import TOP_TEN, sort_descending
 from tillwright.operators.rows import amounts_as_double, drop_missing
 from tillwright.plans.weekly.categories import category_prior_week, category_summary, category_totals
-from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, REQUIRED, SKU_WEEK, read_clean_weekly, read_clean_with_weeks
+from tillwright.plans.weekly.cleaning import (
+    CATEGORY,
+    ITEM,
+    REQUIRED,
+    SKU_WEEK,
+    read_clean_weekly,
+    read_clean_with_weeks,
+)
 from tillwright.sources.tables import read_table
 
 

@@ -6,6 +6,7 @@ WITH entries AS (
     QUALIFY place = max(place) OVER (PARTITION BY tally_id, entry.product)
 )
 SELECT
-    translate(product, chr(13) || chr(10), '  ') || if(sales >= 500, ' is a top performer', ' is a low performer') AS line,
+    translate(product, chr(13) || chr(10), '  ')
+        || if(sales >= 500, ' is a top performer', ' is a low performer') AS line,
     count(*) AS copies
 FROM entries WHERE sales IS NOT NULL GROUP BY ALL

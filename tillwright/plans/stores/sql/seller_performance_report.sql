@@ -8,7 +8,9 @@ WITH entries AS (
     SELECT
         tally_id, product, sales,
         CASE
-            WHEN sales > 900 THEN 'Top Seller' WHEN sales > 500 THEN 'Mid Performer' WHEN sales <= 500 THEN 'Low Performer'
+            WHEN sales > 900 THEN 'Top Seller'
+            WHEN sales > 500 THEN 'Mid Performer'
+            WHEN sales <= 500 THEN 'Low Performer'
         END AS tier,
         product || ': ' || tier AS message
     FROM entries

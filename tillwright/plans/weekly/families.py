@@ -31,7 +31,8 @@ def item_families(clean: DataFrame) -> DataFrame:
     # A name lies within one family, so counting it at its first SKU counts it once.
     name_counts = names.select(F.col("first_sku").alias("sku"), F.lit(1).alias("n_names"))
     sku_totals = group_totals(items.unionByName(name_counts, allowMissingColumns=True), ["sku"], "netsales", "n_names")
-    skus = materialize(sku_totals.join(components, "sku", "left").withColumn("component", F.coalesce("component", "sku")))
+    labelled = sku_totals.join(components, "sku", "left")
+    skus = materialize(labelled.withColumn("component", F.coalesce("component", "sku")))
     families = skus.groupBy("component").agg(
         F.min("sku").alias("family"),
         F.count("*").alias("family_skus"),

@@ -5,8 +5,9 @@ WITH clean AS (
 ), classed AS (
     SELECT * FROM clean WHERE class IS NOT NULL AND subclass IS NOT NULL
 ), calendar AS (
-    SELECT week_end, row_number() OVER (ORDER BY week_end) AS week_no, lag(week_end) OVER (ORDER BY week_end) AS prior_week
+    SELECT week_end, row_number() OVER by_date AS week_no, lag(week_end) OVER by_date AS prior_week
     FROM (SELECT DISTINCT week_end FROM clean WHERE week_end IS NOT NULL)
+    WINDOW by_date AS (ORDER BY week_end)
 ), totals AS (
     SELECT
         week_end, dept, class, subclass,

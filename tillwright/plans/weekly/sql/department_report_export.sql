@@ -17,8 +17,8 @@ WITH clean AS (
 ), shown AS (
     SELECT
         *, abs(top) // bottom AS whole, 2 * (abs(top) % bottom) AS twice_rest,
-        if(top < 0, '-', '')
-            || format('{:,}', (whole + (twice_rest > bottom OR twice_rest = bottom AND whole % 2 = 1)::INT)::BIGINT) AS text
+        twice_rest > bottom OR twice_rest = bottom AND whole % 2 = 1 AS goes_up,
+        if(top < 0, '-', '') || format('{:,}', (whole + goes_up::INT)::BIGINT) AS text
     FROM fractions
 )
 SELECT

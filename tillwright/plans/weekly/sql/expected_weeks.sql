@@ -6,6 +6,7 @@ WITH clean AS (
     SELECT unnest(generate_series(0, (latest - earliest) // 7)) AS weeks_back, latest
     FROM (SELECT min(week_end) AS earliest, max(week_end) AS latest FROM clean)
 ), expected AS (
-    SELECT weeks_back, latest - 7 * weeks_back::INT - 6 AS week_start, latest - 7 * weeks_back::INT AS week_end FROM steps
+    SELECT weeks_back, latest - 7 * weeks_back::INT - 6 AS week_start, latest - 7 * weeks_back::INT AS week_end
+    FROM steps
 )
 SELECT * FROM expected

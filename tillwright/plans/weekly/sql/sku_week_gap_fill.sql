@@ -3,8 +3,9 @@ WITH clean AS (
     SELECT * EXCLUDE (metrics) FROM weekly_revenue
     WHERE dept IS NOT NULL AND sku IS NOT NULL AND item IS NOT NULL
 ), calendar AS (
-    SELECT week_end, row_number() OVER (ORDER BY week_end) AS week_no, lag(week_end) OVER (ORDER BY week_end) AS prior_week
+    SELECT week_end, row_number() OVER by_date AS week_no, lag(week_end) OVER by_date AS prior_week
     FROM (SELECT DISTINCT week_end FROM clean WHERE week_end IS NOT NULL)
+    WINDOW by_date AS (ORDER BY week_end)
 ), reported AS (
     SELECT sku, week_end, arg_max(item, row_id) AS item, sum(netsales) AS net, sum(demand_units) AS units
     FROM clean WHERE week_end IS NOT NULL GROUP BY ALL

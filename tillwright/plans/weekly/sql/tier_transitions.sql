@@ -3,15 +3,16 @@ WITH clean AS (
     SELECT * EXCLUDE (metrics) FROM weekly_revenue
     WHERE dept IS NOT NULL AND sku IS NOT NULL AND item IS NOT NULL
 ), calendar AS (
-    SELECT week_end, row_number() OVER (ORDER BY week_end) AS week_no, lag(week_end) OVER (ORDER BY week_end) AS prior_week
+    SELECT week_end, row_number() OVER by_date AS week_no, lag(week_end) OVER by_date AS prior_week
     FROM (SELECT DISTINCT week_end FROM clean WHERE week_end IS NOT NULL)
+    WINDOW by_date AS (ORDER BY week_end)
 ), sku_weeks AS (
     SELECT sku, week_end, coalesce(sum(netsales), 0) AS netsales
     FROM clean WHERE week_end IS NOT NULL GROUP BY ALL
 ), tiers AS (
     SELECT
         sku, week_no,
-        CASE WHEN netsales > 900 THEN 'Top Seller' WHEN netsales > 500 THEN 'Mid Performer' ELSE 'Low Performer' END AS tier
+        if(netsales > 900, 'Top Seller', if(netsales > 500, 'Mid Performer', 'Low Performer')) AS tier
     FROM sku_weeks JOIN calendar USING (week_end)
 ), earlier_tiers AS (
     SELECT sku, week_no + 1 AS week_no, tier AS earlier_tier FROM tiers

@@ -147,7 +147,8 @@ def category_week_anomalies(clean: DataFrame, history_weeks: int = 13, tolerance
         return F.get(F.sort_array(values), history_weeks // 2)
 
     before = Window.partitionBy(*CATEGORY).orderBy("week_end").rowsBetween(-history_weeks, -1)
-    weekly = group_totals(clean, CATEGORY_WEEK, "netsales").withColumn("history", F.collect_list("netsales").over(before))
+    history = F.collect_list("netsales").over(before)
+    weekly = group_totals(clean, CATEGORY_WEEK, "netsales").withColumn("history", history)
     judged = compute_once(weekly.where(F.size("history") == history_weeks), baseline=median(F.col("history")))
     netsales, baseline = F.col("netsales"), F.col("baseline")
     anomalies = (

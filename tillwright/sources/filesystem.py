@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -52,9 +52,28 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._resolve(name)):
             raise FileExistsError(self.child(name))
 
-    def remove_on_exit(self) -> None:
-        """Have this folder removed when the application ends. Only for one that this run has just made."""
-        self._system.deleteOnExit(self._hadoop_path(self.path))
-
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name under ``parent``, removed at the latest when the application ends.
+
+    It is the only kind of folder that the library removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}")
+        self._own_path = self._hadoop_path(self.path)
+        self._system.mkdirs(self._own_path)
+        self._system.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._own_path, True)
+        self._system.cancelDeleteOnExit(self._own_path)
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs of the files that Spark has listed for a scan. ``inputFiles`` would fetch them one by one."""
+    return scan.sparkSession._jvm.java.lang.String.join("\n", scan._jdf.inputFiles()).splitlines()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.rows import compute_once
+from tillwright.workspace import materialize
 
 MIN_FIT = 0.9
 UNFIT_CELLS = "unfit_cells"
@@ -76,8 +77,9 @@ def typed_table(rows: DataFrame, keys: Sequence[str], min_fit: float = MIN_FIT)
 
     A stray ``tbc`` among the amounts doesn't turn them all into text. It becomes null, and is kept
     in the JSON column ``unfit_cells`` so that nothing is lost. With ``min_fit=1`` one stray value
-    does make its column a string. ``rows`` is read twice.
+    does make its column a string.
     """
+    rows = materialize(rows.select(*keys, "header", "cells"))
     types = infer_types(rows, min_fit)
     found = {f"_cell_{number}": _cell_under(name) for number, name in enumerate(types)}
     rows = rows.where(F.exists("cells", lambda value: value.isNotNull()))

@@ -4,8 +4,8 @@ A load writes into new folders and then publishes a small manifest, which names
 now make up each table and the loads applied so far. A job that stops halfway has published
 nothing and can simply run again. Readers keep the version they opened.
 
-No file is ever deleted here. Folders that the latest manifest doesn't name may be removed by the
-owner's retention policy. A store has one writer at a time.
+No file is ever deleted here. ``Store.unused_folders`` tells the owner's retention policy what
+may go. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tillwright.sources.filesystem import Folder
 from tillwright.workspace import scratch_path
 
 UNDATED = "undated"
+MAX_FOLDERS = 100
 
 _MANIFESTS = "manifests"
 _PARTITION = "partition"
@@ -90,6 +91,27 @@ class Store:
             return _read(self.spark, like.schema, [])
         return _read(self.spark, self.schema(table), self.paths(table, partitions))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of stopped loads, which may be removed while nothing runs."""
+        used = {path for table in self.tables for path in self.paths(table)}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        folders = []
+        for name in self.folder.names("data"):
+            write = Folder(self.spark, self.folder.child(f"data/{name}"))
+            if write.path in partly_used:
+                folders += [write.child(part) for part in write.names() if part.startswith(_PARTITION)]
+            else:
+                folders.append(write.path)
+        return [path for path in folders if path not in used]
+
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite the partitions that many small loads have spread over more than ``max_folders`` folders."""
+        for table in self.tables:
+            for name in self.partitions(table):
+                if len(self.paths(table, [name])) > max_folders:
+                    with self.load() as load:
+                        load.replace(table, self.read(table, [name]), F.lit(name), only=[name])
+
     @contextmanager
     def load(self, name: str | None = None) -> Iterator[Load]:
         """Group writes so that they become visible together when the block ends without error.

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.operators.skew import spread
 from tillwright.sources import tables
-from tillwright.sources.filesystem import Folder
+from tillwright.sources.filesystem import Folder, listed_files
 from tillwright.sources.folders import stream_folder
 from tillwright.sources.store import Load, Store
+from tillwright.workspace import short_lived_tables
 
 BACKLOG_BATCHES = 3
 FILES_PER_BATCH = 10_000
@@ -50,8 +51,9 @@ class StreamJob:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             name = f"batch {batch_id}"
             if name not in store.loads:
-                with store.load(name) as load:
+                with short_lived_tables(), store.load(name) as load:
                     self.update(batch, store, load)
+            store.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(source).writeStream.foreachBatch(apply_once).trigger(**trigger)
@@ -61,6 +63,10 @@ class StreamJob:
         """Take in whatever the store at ``output`` hasn't yet seen of the table in a data folder."""
         store = Store.open(spark, output)
         self.start(stream_table(spark, data_dir, self.table, store), store, every).awaitTermination()
+        if not store.loads:
+            # Nothing has arrived yet. Readers should find empty tables rather than none.
+            with store.load() as load:
+                self.update(self.prepare(tables.read_table(spark, data_dir, self.table).limit(0)), store, load)
         return store
 
 
@@ -68,7 +74,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, store: Store) ->
     """An input table as a stream, which takes what is already there in a few batches.
 
     Drop folders and Parquet folders are watched in place. A table that is a single Parquet file
-    would arrive all at once, so it is first cut into files by time of arrival, inside the store.
+    would arrive all at once, so the first run cuts it into files by time of arrival, inside the store.
     """
     if folder := tables.drop_folder(spark, data_dir, name):
         return stream_folder(spark, folder, tables.FILE_FEEDS[name], FILES_PER_BATCH)
@@ -79,6 +85,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, store: Store) ->
             with store.load() as load:
                 load.append(_BACKLOG, table.repartitionByRange(max(BACKLOG_BATCHES, splits), *_ARRIVAL_ORDER[name]))
         (path,), table = store.paths(_BACKLOG), store.read(_BACKLOG)
-    files_per_batch = min(FILES_PER_BATCH, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES)) or FILES_PER_BATCH
+    files_per_batch = min(FILES_PER_BATCH, math.ceil(len(listed_files(table)) / BACKLOG_BATCHES)) or FILES_PER_BATCH
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return spread(stream, splits // BACKLOG_BATCHES) if name in tables.FILE_FEEDS else stream

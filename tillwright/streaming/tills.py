@@ -72,8 +72,8 @@ def tier_alerts(lines: DataFrame) -> DataFrame:
     ]
     crossed = running.withColumn("tier", F.explode(F.array(*crossings)))
     first = F.min(F.struct("sold_at", "line_id", "running_revenue")).alias("first")
-    alerts = group_present(crossed, [*_PRODUCT_WEEK, "tier"]).agg(first)
-    return amounts_as_double(alerts.select(*_PRODUCT_WEEK, "tier", "first.line_id", "first.sold_at", "first.running_revenue"))
+    alerts = group_present(crossed, [*_PRODUCT_WEEK, "tier"]).agg(first).select("*", "first.*")
+    return amounts_as_double(alerts.select(*_PRODUCT_WEEK, "tier", "line_id", "sold_at", "running_revenue"))
 
 
 def update_tier_alerts(batch: DataFrame, store: Store, load: Load) -> None:
@@ -85,7 +85,8 @@ def update_tier_alerts(batch: DataFrame, store: Store, load: Load) -> None:
     month = by_month("week_end")
     new, earlier, months = admit_lines(batch, store, load, month)
     revised = new.select(*_PRODUCT_WEEK).distinct()
-    alerts = tier_alerts(new.unionByName(salted_join(earlier, revised, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"])))
+    affected = salted_join(earlier, revised, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"])
+    alerts = tier_alerts(new.unionByName(affected))
     unchanged = store.read(TIER_ALERTS, months, like=alerts).join(revised, _PRODUCT_WEEK, "left_anti")
     load.replace(TIER_ALERTS, alerts.unionByName(unchanged), month, only=months)
 

@@ -8,14 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.sources.filesystem import Folder
+from tillwright.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -41,13 +44,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and cut their lineage.
 
     Unlike a checkpoint, a table lets its readers prune columns and tells Spark its true size, by
-    which Spark decides whether to broadcast it. The table is removed when the application ends.
+    which Spark decides whether to broadcast it. The table is removed when the application, or an
+    enclosing ``short_lived_tables`` block, ends.
     """
     spark = rows.sparkSession
-    own_folder = Folder(spark, scratch_path(spark, "rows"))
-    rows.write.parquet(own_folder.path)
-    own_folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(own_folder.path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scoped_folders.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block at its end, as a job that never ends must."""
+    token = _scoped_folders.set([])
+    try:
+        yield
+    finally:
+        for folder in _scoped_folders.get():
+            folder.remove()
+        _scoped_folders.reset(token)
 
 
 @contextmanager
