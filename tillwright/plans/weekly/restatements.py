@@ -83,19 +83,15 @@ class CorrectedSheet:
         """Apply a batch of restatements, and add those that are unusable to the ``UNUSABLE`` table."""
         offered = materialize(_with_origin(winning_restatements(restatements), ADDED, "restatement_id"))
         months = partitions_of(offered, by_month("week_end"))
-        contested = offered.select(*SKU_WEEK, F.lit(True).alias("is_contested"))
-        stored = salted_join(self.store.read(self.ROWS, months), contested, SKU_WEEK, "left", spread_by=["source_id"])
-
-        rivals = stored.where("is_contested").select(*offered.columns).unionByName(offered)
-        precedence = F.struct(F.col("origin") != ORIGINAL, "loaded_at", "source_id")
-        outcomes = rivals.groupBy(*SKU_WEEK).agg(
-            F.max_by(F.struct(*offered.columns), precedence).alias("winner"),
-            F.bool_and(F.col("origin") == ADDED).alias("is_new"),
-        )
-        winners = outcomes.select("winner.*", "is_new").withColumn(
-            "origin", F.when(F.col("is_new"), ADDED).otherwise(REPLACED)
-        )
-        merged = winners.drop("is_new").unionByName(stored.where(F.isnull("is_contested")).drop("is_contested"))
+        stored, origin = self.store.read(self.ROWS, months), F.col("origin")
+        originals = stored.where(origin == ORIGINAL)
+        remaining = salted_join(originals, offered.select(*SKU_WEEK), SKU_WEEK, "left_anti", spread_by=["source_id"])
+
+        rivals = stored.where(origin != ORIGINAL).unionByName(offered).drop("origin")
+        had_originals = stored.where(origin != ADDED).select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
+        winners = latest_per_key(rivals, SKU_WEEK, ["loaded_at", "source_id"])
+        marked = winners.join(had_originals, list(SKU_WEEK), "left").fillna({"origin": ADDED})
+        merged = remaining.unionByName(marked).select(*stored.columns)
 
         unusable = unusable_restatements(restatements)
         reported = self.store.read(self.UNUSABLE, like=unusable)

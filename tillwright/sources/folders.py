@@ -13,8 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.sources.filesystem import listed_files
-
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -36,7 +34,7 @@ def read_folder(spark: SparkSession, path: str, kind: FileKind) -> DataFrame:
     """Every file of a kind under ``path``. Text that isn't valid UTF-8 has null content."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=kind.pattern, recursiveFileLookup=True)
     # Spark lists empty files but gives them no row, and an empty delivery must still be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(listed_files(files), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     empty = listed.select(_as_path("uri").alias("path")).join(files.select("path"), "path", "left_anti")
     return _as_deliveries(files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True), kind)
 
