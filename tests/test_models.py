@@ -94,6 +94,28 @@ def test_category_backtest_adds_up_and_ignores_held_out_measures(clean):
     assert_same_rows(blind.drop("actual_netsales"), [row[:4] + row[5:] for row in backtest])
 
 
+def test_outlooks_are_what_the_backtests_would_have_said(spark, data_dir):
+    unbroken = read_clean_weekly(spark, data_dir).where("week_end BETWEEN '2025-02-01' AND '2026-04-01'")
+    weeks = last_periods(unbroken, 8)
+
+    def known_before(count: int):
+        return unbroken.where(F.col("week_end") < weeks[count - 1])
+
+    backtest = forecasts.category_sales_backtest(unbroken).drop("actual_netsales", "baseline_netsales")
+    assert_same_rows(forecasts.category_sales_outlook(known_before(8)), backtest)
+    backtest = top_sellers.top_seller_backtest(unbroken).drop("is_top_seller")
+    assert_same_rows(top_sellers.top_seller_outlook(known_before(1)), backtest)
+    outlook = {row[:2]: row.forecast_units for row in forecasts.sku_demand_outlook(known_before(4)).collect()}
+    tested = [row for row in forecasts.sku_demand_backtest(unbroken).collect() if row[:2] in outlook]
+    assert len(tested) > 500 and all(outlook[row[:2]] == pytest.approx(row.forecast_units) for row in tested)
+
+
+def test_the_outlook_leaves_out_discontinued_skus(spark):
+    rows = [{"sku": "gone", "week_end": week(0), "demand_units": 5}, {"week_end": week(8), "demand_units": 5}]
+    outlook = forecasts.sku_demand_outlook(sheet(spark, rows))
+    assert_same_rows(outlook, [("K1", week(number), 5.0) for number in range(9, 13)])
+
+
 def test_a_forecast_anticipates_the_season_and_lends_it_to_a_new_sku(spark):
     rows = [{"week_end": week(n), "demand_units": 100 if 20 <= n % 52 < 30 else 10} for n in range(128)]
     rows += [{"sku": "new", "week_end": week(n), "demand_units": 10} for n in range(120, 128)]

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support.builders import awkward_tables, table
 from tests.support.compare import assert_same_rows, rows_of
-from tillwright.plans.sales.products import product_name_variants
+from tillwright.plans.sales.products import product_name_variants, sales_summary_by_name
 from tillwright.plans.sales.summary import sales_summary
 from tillwright.plans.stores.sellers import seller_reports
 from tillwright.sources.mappings import mapping_table, tally_from_mapping
@@ -45,15 +45,18 @@ def test_name_variants_equal_the_plain_grouping(spark, data_dir, source):
     lines = read_table(spark, data_dir, "till_lines")
     if source == "awkward":
         lines = table(spark, "till_lines", awkward_tables(seed=5)["till_lines"])
-    counts, revenue, groups = Counter(), Counter(), defaultdict(set)
+    counts, revenue, units, groups = Counter(), Counter(), Counter(), defaultdict(set)
     for line in lines.where("product IS NOT NULL").collect():
         counts[line.product] += 1
         revenue[line.product] += (line.price or 0) * (line.quantity or 0)
+        units[line.product] += line.quantity or 0
         folded = unicodedata.normalize("NFKC", line.product).lower()
         groups[re.sub("[ \t\r\n]+", " ", folded).strip(" ")].add(line.product)
-    expected = []
+    expected, merged = [], []
     for group in groups.values():
         preferred, whole = max(sorted(group), key=counts.get), float(sum(map(revenue.get, group)))
+        merged.append((preferred, whole, sum(map(units.get, group)), len(group)))
         expected += [(name, preferred, counts[name], float(revenue[name]), whole) for name in group if len(group) > 1]
     assert expected
     assert_same_rows(product_name_variants(lines), expected)
+    assert rows_of(sales_summary_by_name(lines)) == sorted(merged, key=lambda row: (-row[1], row[0]))

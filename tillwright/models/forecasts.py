@@ -1,4 +1,4 @@
-"""Seasonal forecasts for SKUs and categories, tested on the latest weeks.
+"""Seasonal forecasts for SKUs and categories: outlooks for the coming weeks, backtests on the latest.
 
 A series is expected to go on from its recent level and to move as it did at this time in earlier
 years. One with little history borrows the seasonal shape of its class. The model is fitted by two
@@ -8,7 +8,7 @@ aggregations, one per series and one per class, so its cost is linear in the row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,16 @@ from tillwright.functions.dates import DAYS_PER_RETAIL_YEAR, DAYS_PER_WEEK
 from tillwright.functions.measures import ratio, total, total_if
 from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_present, group_totals
-from tillwright.operators.periods import before_period, in_periods, is_period, last_periods
+from tillwright.operators.periods import before_period, in_periods, is_period, last_periods, recent_periods
 from tillwright.operators.rows import amounts_as_double
 from tillwright.operators.skew import salted_join
-from tillwright.plans.weekly.cleaning import CATEGORY, SKU_WEEK, read_clean_weekly
+from tillwright.plans.weekly.cleaning import CATEGORY, CATEGORY_WEEK, SKU_WEEK, read_clean_weekly
 from tillwright.workspace import materialize
 
 SKU_HORIZON = 4
 CATEGORY_HORIZON = 8
+# A SKU without rows for this long is taken to have left the range.
+DISCONTINUED_AFTER = timedelta(weeks=8)
 
 # In the recent level, a week weighs this much of the one after it.
 WEEKLY_DECAY = 0.7
@@ -75,6 +77,13 @@ def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[d
     return with_peers.select(*keys, F.inline(F.array(*forecasts)), *extras)
 
 
+def sku_demand_outlook(clean: DataFrame, horizon: int = SKU_HORIZON) -> DataFrame:
+    """The ``forecast_units`` of every SKU still in the range, for the ``horizon`` weeks after the latest."""
+    latest = recent_periods(clean).latest
+    is_current = F.col("last_seen") > F.lit(latest and latest - DISCONTINUED_AFTER)
+    return _forecast_skus(clean, _weeks_after(latest, horizon)).where(is_current).select(*SKU_WEEK, "forecast_units")
+
+
 def sku_demand_backtest(clean: DataFrame, horizon: int = SKU_HORIZON) -> DataFrame:
     """Hold out the last ``horizon`` reporting weeks and forecast each SKU's units in them.
 
@@ -82,46 +91,33 @@ def sku_demand_backtest(clean: DataFrame, horizon: int = SKU_HORIZON) -> DataFra
     ``naive_units``, which just repeats the SKU's last earlier week.
     """
     held_out = last_periods(clean, horizon)
-    peers = F.when(F.isnotnull("class"), F.xxhash64("dept", "class"))
-    history = group_present(before_period(clean, min(held_out, default=None)), SKU_WEEK).agg(
-        total("demand_units").alias("value"), F.max(peers).alias("peers")
-    )
-    forecasts = seasonal_forecast(history, ["sku"], held_out, naive_units=F.max_by("value", "week_end"))
     actuals = group_totals(in_periods(clean, *held_out), SKU_WEEK, actual_units="demand_units")
-    return actuals.join(forecasts, list(SKU_WEEK)).select(
-        *SKU_WEEK, "actual_units", "naive_units", F.greatest("forecast", F.lit(0.0)).alias("forecast_units")
-    )
+    compared = actuals.join(_forecast_skus(clean, held_out), list(SKU_WEEK))
+    return compared.select(*SKU_WEEK, "actual_units", "naive_units", "forecast_units")
 
 
-def category_sales_backtest(clean: DataFrame, horizon: int = CATEGORY_HORIZON) -> DataFrame:
-    """Hold out the last ``horizon`` reporting weeks and forecast net sales per category and dept.
+def category_sales_outlook(clean: DataFrame, horizon: int = CATEGORY_HORIZON) -> DataFrame:
+    """The ``forecast_netsales`` of every category and dept for the ``horizon`` weeks after the latest.
 
     A dept's row, with null class and subclass, is the sum of its categories' rows, so the two
-    levels always agree. ``baseline_netsales`` is the plain mean of the ``horizon`` weeks before.
-    A category without rows in a week sold nothing, so its forecast is scaled by how regularly it
-    has appeared of late.
+    levels always agree.
+    """
+    preceding = last_periods(clean, horizon)
+    categories = _forecast_categories(clean, _weeks_after(max(preceding, default=None), horizon), preceding)
+    return _with_dept_rows(categories, "forecast_netsales")
+
+
+def category_sales_backtest(clean: DataFrame, horizon: int = CATEGORY_HORIZON) -> DataFrame:
+    """``category_sales_outlook`` for the last ``horizon`` reporting weeks, made without seeing them.
+
+    Beside the forecast are ``actual_netsales`` and ``baseline_netsales``, the plain mean of the
+    ``horizon`` weeks before.
     """
     recent = last_periods(clean, 2 * horizon)
     held_out, preceding = recent[:horizon], recent[horizon:]
-    category_week = [*CATEGORY, "week_end"]
-    history = group_totals(before_period(clean, min(held_out, default=None)), category_week, value="netsales")
-    recency = {week: WEEKLY_DECAY**age for age, week in enumerate(preceding)}
-    presence = F.coalesce(*[F.when(is_period(week), weight) for week, weight in recency.items()], F.lit(0.0))
-    forecasts = seasonal_forecast(
-        history.withColumn("peers", F.xxhash64("dept", "class")),
-        CATEGORY,
-        held_out,
-        regularity=ratio(F.sum(presence), F.lit(sum(recency.values()))),
-        baseline=ratio(total_if(F.col("week_end").isin(preceding), "value"), F.lit(horizon)),
-    )
-    actuals = group_totals(in_periods(clean, *held_out), category_week, value="netsales")
-    categories = forecasts.join(actuals, category_week, "left")
-    levels = categories.groupingSets([category_week, ["dept", "week_end"]], *category_week).agg(
-        total("value").alias("actual_netsales"),
-        total(F.col("forecast") * F.col("regularity")).alias("forecast_netsales"),
-        total("baseline").alias("baseline_netsales"),
-    )
-    return amounts_as_double(levels)
+    actuals = group_totals(in_periods(clean, *held_out), CATEGORY_WEEK, actual_netsales="netsales")
+    categories = _forecast_categories(clean, held_out, preceding).join(actuals, list(CATEGORY_WEEK), "left")
+    return _with_dept_rows(categories, "actual_netsales", "forecast_netsales", "baseline_netsales")
 
 
 def sku_holdout_errors(backtest: DataFrame) -> DataFrame:
@@ -135,6 +131,41 @@ def category_holdout_errors(backtest: DataFrame) -> DataFrame:
     return _holdout_errors(categories, "actual_netsales", "forecast_netsales", "baseline_netsales")
 
 
+def _weeks_after(latest: date | None, count: int) -> list[date]:
+    return [latest + timedelta(weeks=ahead) for ahead in range(1, count + 1)] if latest else []
+
+
+def _forecast_skus(clean: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    peers = F.when(F.isnotnull("class"), F.xxhash64("dept", "class"))
+    history = group_present(before_period(clean, min(weeks, default=None)), SKU_WEEK).agg(
+        total("demand_units").alias("value"), F.max(peers).alias("peers")
+    )
+    forecasts = seasonal_forecast(
+        history, ["sku"], weeks, naive_units=F.max_by("value", "week_end"), last_seen=F.max("week_end")
+    )
+    return forecasts.withColumn("forecast_units", F.greatest("forecast", F.lit(0.0)))
+
+
+def _forecast_categories(clean: DataFrame, weeks: Sequence[date], preceding: Sequence[date]) -> DataFrame:
+    history = group_totals(before_period(clean, min(weeks, default=None)), CATEGORY_WEEK, value="netsales")
+    # A category without rows in a week sold nothing, so one that seldom appears is expected to sell less.
+    recency = {week: WEEKLY_DECAY**age for age, week in enumerate(preceding)}
+    presence = F.coalesce(*[F.when(is_period(week), weight) for week, weight in recency.items()], F.lit(0.0))
+    forecasts = seasonal_forecast(
+        history.withColumn("peers", F.xxhash64("dept", "class")),
+        CATEGORY,
+        weeks,
+        regularity=ratio(F.sum(presence), F.lit(sum(recency.values()))),
+        baseline_netsales=ratio(total_if(presence > 0, "value"), F.lit(len(weeks))),
+    )
+    return forecasts.withColumn("forecast_netsales", F.col("forecast") * F.col("regularity"))
+
+
+def _with_dept_rows(categories: DataFrame, *measures: str) -> DataFrame:
+    levels = categories.groupingSets([CATEGORY_WEEK, ("dept", "week_end")], *CATEGORY_WEEK)
+    return amounts_as_double(levels.agg(*[total(name).alias(name) for name in measures]))
+
+
 def _holdout_errors(backtest: DataFrame, actual: str, forecast: str, baseline: str) -> DataFrame:
     errors = backtest.agg(
         F.count("*").alias("n_forecasts"),
@@ -154,6 +185,16 @@ def _closeness(week: date) -> Column:
     return F.greatest(1 - F.least(offset, DAYS_PER_RETAIL_YEAR - offset) / SEASON_REACH_DAYS, F.lit(0.0))
 
 
+def sku_demand_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sku_demand_outlook`` of the weekly sheet."""
+    return sku_demand_outlook(read_clean_weekly(spark, data_dir))
+
+
+def category_sales_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``category_sales_outlook`` of the weekly sheet."""
+    return category_sales_outlook(read_clean_weekly(spark, data_dir))
+
+
 def sku_demand_forecast_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """``sku_demand_backtest`` of the weekly sheet, stored at ``output`` beside its ``sku_holdout_errors``."""
     return store_assessed(sku_demand_backtest(read_clean_weekly(spark, data_dir)), sku_holdout_errors, output)

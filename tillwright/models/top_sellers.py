@@ -1,4 +1,9 @@
-"""Which SKUs will be Top Sellers in the next reporting week."""
+"""Which SKUs will be Top Sellers in the next reporting week.
+
+A logistic regression learns from every past step from one week to the next. Its features are
+rounded, so the whole history collapses into a few thousand weighted examples in one pass, and the
+solver's iterations don't touch the rows.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from tillwright.functions.labels import PERFORMANCE_TIER, TOP_SELLER
 from tillwright.functions.measures import ratio, total, total_if
 from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_totals
-from tillwright.operators.periods import before_period, in_periods, last_periods, period_calendar
+from tillwright.operators.periods import RecentPeriods, before_period, in_periods, last_periods, period_calendar
 from tillwright.plans.weekly.cleaning import SKU_WEEK, read_clean_weekly
 from tillwright.workspace import materialize
 
@@ -20,15 +25,20 @@ RECENT_WEEKS = 4
 SCORE_DECIMALS = 5
 
 
-def top_seller_backtest(clean: DataFrame) -> DataFrame:
-    """For each SKU of the prior week, the ``probability`` of being a Top Seller in the latest, and the outcome.
+def top_seller_outlook(clean: DataFrame) -> DataFrame:
+    """For each SKU of the latest week, the ``probability`` of being a Top Seller in the week to come."""
+    weeks = last_periods(clean, RECENT_WEEKS)
+    latest = max(weeks, default=None)
+    probability = _fit(before_period(_examples(clean), latest))
+    return in_periods(_examples(in_periods(clean, *weeks)), latest).select(
+        "sku", F.col("netsales").cast("double").alias("netsales_latest"), probability.alias("probability")
+    )
 
-    A logistic regression learns from every earlier step from one week to the next; nothing dated
-    in the latest week reaches it. Its features are rounded, so the whole history collapses into a
-    few thousand weighted examples in one pass, and the solver's iterations don't touch the rows.
-    """
+
+def top_seller_backtest(clean: DataFrame) -> DataFrame:
+    """``top_seller_outlook`` as it stood in the prior week, beside the outcome in the latest, ``is_top_seller``."""
     weeks = last_periods(clean, RECENT_WEEKS + 1)
-    latest, prior = (*weeks, None, None)[:2]
+    latest, prior = RecentPeriods(*weeks[:2])
     probability = _fit(before_period(_examples(before_period(clean, latest)), prior))
     return in_periods(_examples(in_periods(clean, *weeks)), prior).select(
         "sku",
@@ -93,6 +103,11 @@ def _fit(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
+def top_seller_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``top_seller_outlook`` of the weekly sheet."""
+    return top_seller_outlook(read_clean_weekly(spark, data_dir))
+
+
 def top_seller_prediction_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """``top_seller_backtest`` of the weekly sheet, stored at ``output`` beside its ``holdout_scores``."""
     return store_assessed(top_seller_backtest(read_clean_weekly(spark, data_dir)), holdout_scores, output)

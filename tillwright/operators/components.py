@@ -5,9 +5,10 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.operators.skew import salted_join, salts_per_key
 from tillwright.workspace import materialize
 
 
@@ -19,22 +20,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share of the nodes on average, so even a long chain takes only logarithmically many,
     each smaller than the last. The passes end when no edge is left; there is no cap.
 
-    Both sides of every join are written tables and are shuffled afresh, which is the shape in which
-    adaptive execution splits the partition of a node with very many edges.
-
-    Nodes that are linked only to themselves are left out.
+    A node with very many edges is split over tasks in every join. Nodes that are linked only to
+    themselves are left out.
     """
-    renamings = []
+    passes = []
     edges = _without_loops(edges)
     while not edges.isEmpty():
-        renaming = materialize(_first_neighbours(edges, seed=len(renamings)))
-        renamings.append(renaming)
-        edges = _without_loops(_rename(_rename(edges, "a", renaming), "b", renaming))
+        salts = salts_per_key(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
+        renaming = _first_neighbours(edges, seed=len(passes))
+        passes.append((renaming, salts))
+        edges = _without_loops(_rename(_rename(edges, "a", renaming, salts), "b", renaming, salts))
 
-    labels = edges.toDF("node", "component")
-    for renaming in reversed(renamings):
-        labels = _rename(renaming.toDF("node", "component"), "component", labels)
-    return labels
+    labels = edges.toDF("node", "name")
+    for renaming, salts in reversed(passes):
+        labels = _rename(renaming.toDF("member", "component"), "component", labels, salts).toDF("node", "name")
+    return labels.toDF("node", "component")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -48,6 +48,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["name"].alias("name"))
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    renamed = rows.join(renaming.toDF(column, "_new_name"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
+def _rename(pairs: DataFrame, column: str, renaming: DataFrame, salts: Column) -> DataFrame:
+    """Give the nodes in one of two columns their new name, if they have one."""
+    others = pairs.drop(column).columns
+    nodes = pairs.withColumnRenamed(column, "node")
+    renamed = salted_join(nodes, renaming, ["node"], "left", spread_by=others, salts=salts)
+    return renamed.withColumn(column, F.coalesce("name", "node")).select(*pairs.columns)

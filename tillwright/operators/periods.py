@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillwright.functions.columns import named
 from tillwright.functions.dates import date_of
@@ -63,8 +64,10 @@ def period_calendar(rows: DataFrame, period: str = PERIOD) -> DataFrame:
     """Each period with its ``period_no``, counted from 1, ``prior_period`` and ``next_period``.
 
     A century of daily periods is 36,525 rows of 16 bytes, so the calendar is ordered in one window
-    and broadcast to whatever joins it.
+    and broadcast to whatever joins it. That bound holds only for dates, so other types are refused.
     """
+    if not isinstance(rows.schema[period].dataType, DateType):
+        raise TypeError(f"The period column {period!r} must hold dates.")
     in_order = Window.orderBy(named(period))
     calendar = distinct_periods(rows, period).withColumns(
         {

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import date_of
-from tillwright.functions.measures import line_revenue, total
+from tillwright.functions.measures import total
 from tillwright.functions.text import spelling_key
 from tillwright.operators.asof import as_of_join
 from tillwright.operators.grouping import group_present, latest_per_key
+from tillwright.operators.ranking import sort_descending
 from tillwright.operators.rows import amounts_as_double, drop_missing
 from tillwright.operators.skew import salted_join
 from tillwright.plans.sales.summary import revenue_and_units
@@ -23,19 +24,18 @@ def product_name_variants(lines: DataFrame) -> DataFrame:
 
     Spellings belong together if they differ only in case, white space or Unicode form.
     """
-    counted = group_present(lines, ["product"]).agg(
-        F.count("*").alias("n_lines"), total(line_revenue()).alias("revenue")
-    )
-    spellings = materialize(counted.withColumn("name", spelling_key("product")))
-    groups = spellings.groupBy("name").agg(
-        F.count("*").alias("n_spellings"),
-        F.min_by("product", F.struct(-F.col("n_lines"), "product")).alias("preferred_name"),
-        total("revenue").alias("group_revenue"),
-    )
+    spellings = materialize(_spellings(lines))
+    groups = _by_name(spellings).withColumnRenamed("revenue", "group_revenue").drop("units_sold")
     variants = salted_join(spellings, groups.where(F.col("n_spellings") > 1), ["name"], spread_by=["product"])
     return amounts_as_double(variants.select("product", "preferred_name", "n_lines", "revenue", "group_revenue"))
 
 
+def sales_summary_by_name(lines: DataFrame) -> DataFrame:
+    """The sales summary with each product's spellings merged under the one used most, highest revenue first."""
+    merged = _by_name(_spellings(lines)).drop("name").withColumnRenamed("preferred_name", "product")
+    return amounts_as_double(sort_descending(merged, "revenue", ["product"]))
+
+
 def line_revenue_by_category(lines: DataFrame, clean: DataFrame) -> DataFrame:
     """Lines, revenue and units by the category that the product had in the weekly sheet when sold.
 
@@ -53,6 +53,25 @@ def line_revenue_by_category(lines: DataFrame, clean: DataFrame) -> DataFrame:
     return amounts_as_double(placed.groupBy(*CATEGORY).agg(*sums))
 
 
+def _spellings(lines: DataFrame) -> DataFrame:
+    totals = group_present(lines, ["product"]).agg(F.count("*").alias("n_lines"), *revenue_and_units())
+    return totals.withColumn("name", spelling_key("product"))
+
+
+def _by_name(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy("name").agg(
+        F.min_by("product", F.struct(-F.col("n_lines"), "product")).alias("preferred_name"),
+        total("revenue").alias("revenue"),
+        total("units_sold").alias("units_sold"),
+        F.count("*").alias("n_spellings"),
+    )
+
+
+def sales_summary_by_name_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sales_summary_by_name`` of the till lines."""
+    return sales_summary_by_name(read_table(spark, data_dir, "till_lines"))
+
+
 def product_name_variants_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``product_name_variants`` of the till lines."""
     return product_name_variants(read_table(spark, data_dir, "till_lines"))

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.measures import pct_change, total
 from tillwright.operators.grouping import group_totals, latest_per_key
-from tillwright.operators.periods import successive_loads
+from tillwright.operators.periods import in_periods, successive_loads
 from tillwright.operators.rows import all_present, amounts_as_double
 from tillwright.operators.skew import salted_join
-from tillwright.plans.weekly.categories import category_totals
+from tillwright.plans.weekly.categories import category_totals, category_wow
 from tillwright.plans.weekly.cleaning import (
     CATEGORY,
+    CATEGORY_WEEK,
     REQUIRED,
     SHEET_VALUES,
     SKU_WEEK,
     clean_weekly,
     read_clean_weekly,
+    recent_weeks,
 )
 from tillwright.sources.store import Load, Store, by_month, partitions_of
 from tillwright.sources.tables import read_table
@@ -46,16 +48,23 @@ def unusable_restatements(restatements: DataFrame) -> DataFrame:
     return restatements.where(~all_present(needed)).withColumn("lacking", lacking)
 
 
+def apply_restatements(clean: DataFrame, restatements: DataFrame) -> DataFrame:
+    """The clean rows as corrected, for the category and item reports. To store them, see ``CorrectedSheet``."""
+    winners = materialize(winning_restatements(restatements).select(*SHEET_VALUES))
+    remaining = salted_join(clean, winners.select(*SKU_WEEK), SKU_WEEK, "left_anti", spread_by=["row_id"])
+    return winners.unionByName(remaining.select(*SHEET_VALUES))
+
+
 def restatement_impact(clean: DataFrame, restatements: DataFrame) -> DataFrame:
     """The category weeks whose reported net sales change once the corrections are applied."""
     winners = materialize(winning_restatements(restatements).select(*CATEGORY, *SKU_WEEK, "netsales"))
     corrected = winners.select(*SKU_WEEK, F.lit(True).alias("is_replaced"))
-    reported = clean.where(all_present([*CATEGORY, "week_end"]))
+    reported = clean.where(all_present(CATEGORY_WEEK))
     originals = salted_join(reported, corrected, SKU_WEEK, "left", spread_by=["row_id"]).withColumns(
         {"netsales_before": F.col("netsales"), "netsales_after": F.when(F.isnull("is_replaced"), F.col("netsales"))}
     )
     both = originals.unionByName(winners.withColumnRenamed("netsales", "netsales_after"), allowMissingColumns=True)
-    weeks = group_totals(both, [*CATEGORY, "week_end"], "netsales_before", "netsales_after")
+    weeks = group_totals(both, CATEGORY_WEEK, "netsales_before", "netsales_after")
     difference = F.col("netsales_after") - F.col("netsales_before")
     changes = {"difference": difference, "change_pct": pct_change("netsales_after", "netsales_before")}
     return amounts_as_double(weeks.where(difference != 0).withColumns(changes))
@@ -167,6 +176,15 @@ def _with_origin(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
     return rows.select(F.lit(origin).alias("origin"), F.col(id_column).alias("source_id"), *SHEET_VALUES, "loaded_at")
 
 
+def category_wow_restated_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main weekly report as it reads once all restatements are applied."""
+    weekly, restatements = (read_table(spark, data_dir, name) for name in ("weekly_revenue", "weekly_restatements"))
+    # A restatement may add a week but never removes one, so the weeks are known without the merge.
+    weeks = recent_weeks(weekly.unionByName(restatements, allowMissingColumns=True))
+    corrected = apply_restatements(clean_weekly(in_periods(weekly, *weeks)), in_periods(restatements, *weeks))
+    return category_wow(corrected, weeks)
+
+
 def restatement_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``restatement_impact`` of the restatements on the weekly sheet."""
     return restatement_impact(read_clean_weekly(spark, data_dir), read_table(spark, data_dir, "weekly_restatements"))

@@ -18,10 +18,9 @@ from tillwright.operators.periods import before_period, in_prior_period, period_
 from tillwright.operators.rows import amounts_as_double, compute_once, drop_missing
 from tillwright.operators.skew import shuffle_partitions
 from tillwright.plans.weekly.categories import category_measures, with_yoy
-from tillwright.plans.weekly.cleaning import CATEGORY, read_clean_weekly
+from tillwright.plans.weekly.cleaning import CATEGORY, CATEGORY_WEEK, read_clean_weekly
 from tillwright.sources.store import Store
 
-CATEGORY_WEEK = (*CATEGORY, "week_end")
 HISTORY_TABLE = "category_wow_history"
 
 

@@ -12,7 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative and streaming jobs cycle through more compiled stages than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
