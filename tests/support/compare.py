@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
-import pkgutil
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 
-import tillwright
 from tillwright.equivalent_sql import statement_for
 from tillwright.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def all_queries() -> list:
-    """Every ``*_query`` function of the library."""
-    modules = [importlib.import_module(info.name) for info in pkgutil.walk_packages(tillwright.__path__, "tillwright.")]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name.endswith("_query") and function.__module__ == module.__name__
-    ]
-
-
 def rows_of(frame) -> list[tuple]:
     """A result's rows as plain tuples, in its own order."""
     return [tuple(row) for row in frame.collect()]

@@ -54,3 +54,20 @@ def test_ingest(run, sales_folder, tmp_path):
 def test_stream_then_show(run, sales_folder, tmp_path):
     run("stream", "sales-summary", sales_folder.parent, tmp_path / "store")
     assert "|Table  |300" in run("show", tmp_path / "store")
+
+
+def test_list_describes_the_queries(run):
+    assert "top_items: The ten items with the highest net sales over all weeks." in run("list").splitlines()
+
+
+def test_run_a_query_by_name(run, tmp_path):
+    write_tables(tmp_path, weekly_revenue=[{"netsales": 5}])
+    assert "|K1 |Crib|5.0" in run("run", "top_items", tmp_path)
+    run("run", "category_wow_history", tmp_path, "--store", tmp_path / "store")
+    assert "category_wow_history" in run("show", tmp_path / "store")
+
+
+@pytest.mark.parametrize("arguments", [("no_such_report", "data"), ("top_items", "data", "--store", "store")])
+def test_run_explains_what_it_cannot_do(run, arguments):
+    with pytest.raises(SystemExit, match=arguments[0]):
+        run("run", *arguments)

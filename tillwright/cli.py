@@ -1,12 +1,14 @@
-"""The command line: the end-to-end jobs on folders of files."""
+"""The command line: the end-to-end jobs on folders of files, and any query on a data folder."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.catalog import all_queries
 from tillwright.operators.ranking import TOP_TEN, top_k
 from tillwright.operators.rows import for_display
 from tillwright.plans.files import ingest
@@ -40,7 +42,27 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)
-    options.run(spark or build_session(), options)
+    if options.run is _list:
+        _list()
+    else:
+        options.run(spark or build_session(), options)
+
+
+def _list() -> None:
+    """The queries that the run command knows."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.replace('``', '')}")
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Any query, by name, on the standard tables of a data folder."""
+    query = all_queries().get(options.name)
+    if query is None:
+        raise SystemExit(f"There is no query {options.name!r}; see the list command.")
+    if options.store and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} stores nothing; use --output to export its result.")
+    result = query(spark, options.input, options.store) if options.store else query(spark, options.input)
+    _deliver({options.name: result}, options)
 
 
 def _weekly_analysis(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,17 +124,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    reports = {
-        "weekly-analysis": _weekly_analysis,
-        "revenue-report": _revenue_report,
-        "seller-report": _seller_report,
-        "show": _show,
-    }
-    for name, run in reports.items():
-        report = command(name, run)
-        report.add_argument("input")
-        report.add_argument("--output", help="export every result in full, as CSV, under this folder")
-        report.add_argument("--rows", type=int, default=TOP_TEN, help="rows to print of each result")
+    def report_command(name: str, run, *arguments: str) -> argparse.ArgumentParser:
+        subparser = command(name, run)
+        for argument in (*arguments, "input"):
+            subparser.add_argument(argument)
+        subparser.add_argument("--output", help="export every result in full, as CSV, under this folder")
+        subparser.add_argument("--rows", type=int, default=TOP_TEN, help="rows to print of each result")
+        return subparser
+
+    report_command("weekly-analysis", _weekly_analysis)
+    report_command("revenue-report", _revenue_report)
+    report_command("seller-report", _seller_report)
+    report_command("show", _show)
+    command("list", _list)
+    report_command("run", _run, "name").add_argument("--store", help="where a query that writes keeps its output")
 
     summary = command("sales-summary", _sales_summary)
     summary.add_argument("input")

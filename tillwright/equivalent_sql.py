@@ -10,8 +10,10 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+from tillwright.catalog import query_name
+
 
 def statement_for(query: Callable) -> str | None:
     """The SQL for a query function, or None where SQL can't state its result."""
-    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__.removesuffix('_query')}.sql"
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query_name(query)}.sql"
     return file.read_text(encoding="utf-8") if file.exists() else None

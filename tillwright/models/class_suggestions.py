@@ -79,5 +79,5 @@ def _leading_classes(clues: DataFrame) -> DataFrame:
 
 
 def missing_class_prediction_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``suggest_classes`` for the weekly sheet, stored at ``output`` beside its ``suggestion_accuracy``."""
+    """A suggested class for every SKU, stored at ``output`` with the accuracy on known classes."""
     return store_assessed(suggest_classes(read_clean_weekly(spark, data_dir)), suggestion_accuracy, output)

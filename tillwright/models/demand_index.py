@@ -67,5 +67,5 @@ def _index_lists(weeks: DataFrame) -> DataFrame:
 
 
 def like_for_like_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``like_for_like_index`` of the weekly sheet."""
+    """A weekly demand index per department that changes in the range don't distort."""
     return like_for_like_index(read_clean_weekly(spark, data_dir))

@@ -35,5 +35,5 @@ def price_elasticity(clean: DataFrame) -> DataFrame:
 
 
 def price_elasticity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``price_elasticity`` of the weekly sheet."""
+    """How the units demanded in each category respond to price."""
     return price_elasticity(read_clean_weekly(spark, data_dir))

@@ -186,21 +186,21 @@ def _closeness(week: date) -> Column:
 
 
 def sku_demand_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sku_demand_outlook`` of the weekly sheet."""
+    """The units that each current SKU is expected to sell in the next four weeks."""
     return sku_demand_outlook(read_clean_weekly(spark, data_dir))
 
 
 def category_sales_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_sales_outlook`` of the weekly sheet."""
+    """The net sales expected per category and department in the next eight weeks."""
     return category_sales_outlook(read_clean_weekly(spark, data_dir))
 
 
 def sku_demand_forecast_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``sku_demand_backtest`` of the weekly sheet, stored at ``output`` beside its ``sku_holdout_errors``."""
+    """Test the SKU forecast on the last four weeks; it is stored at ``output`` with its holdout errors."""
     return store_assessed(sku_demand_backtest(read_clean_weekly(spark, data_dir)), sku_holdout_errors, output)
 
 
 def category_sales_forecast_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``category_sales_backtest`` of the weekly sheet, stored at ``output`` beside its ``category_holdout_errors``."""
+    """Test the category forecast on the last eight weeks; it is stored at ``output`` with its holdout errors."""
     backtest = category_sales_backtest(read_clean_weekly(spark, data_dir))
     return store_assessed(backtest, category_holdout_errors, output).drop("baseline_netsales")

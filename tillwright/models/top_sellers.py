@@ -104,10 +104,10 @@ def _fit(examples: DataFrame) -> Column:
 
 
 def top_seller_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_seller_outlook`` of the weekly sheet."""
+    """The chance that each SKU of the latest week is a Top Seller in the next."""
     return top_seller_outlook(read_clean_weekly(spark, data_dir))
 
 
 def top_seller_prediction_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``top_seller_backtest`` of the weekly sheet, stored at ``output`` beside its ``holdout_scores``."""
+    """Test Top Seller probabilities on the latest week; they are stored at ``output`` with their scores."""
     return store_assessed(top_seller_backtest(read_clean_weekly(spark, data_dir)), holdout_scores, output)

@@ -60,10 +60,10 @@ def _claim_new_files(files: DataFrame, id_column: str, store: Store, load: Load)
 
 
 def workbook_ingest_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``ingest_workbooks`` of the delivered workbooks, into the store at ``output``."""
+    """Load new workbooks into the typed table stored at ``output``, quarantining the unusable ones."""
     return ingest_workbooks(read_workbooks(spark, data_dir), Store.open(spark, output))
 
 
 def sales_csv_ingest_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``ingest_sales_files`` of the delivered sales files, into the store at ``output``."""
+    """Load new sales files into the typed table stored at ``output``, and give every record's outcome."""
     return ingest_sales_files(read_csv_files(spark, data_dir), Store.open(spark, output))

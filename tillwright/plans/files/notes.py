@@ -48,10 +48,10 @@ def revenue_note_totals(notes: DataFrame) -> DataFrame:
 
 
 def scan_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``whole_texts`` of the revenue notes, whether packed in a table or loose in a folder."""
+    """Every revenue note whole and unparsed, whether packed in a table or loose in a folder."""
     return whole_texts(read_table(spark, data_dir, "revenue_notes"))
 
 
 def revenue_note_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``revenue_note_totals`` of the revenue notes."""
+    """The total and average of the revenue figures in each note."""
     return revenue_note_totals(read_table(spark, data_dir, "revenue_notes"))

@@ -45,7 +45,7 @@ def estimate_monthly_revenue(sample: DataFrame, one_in: int = ONE_IN) -> DataFra
 
 
 def approx_best_sellers_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``best_sellers`` of the till lines."""
+    """The products with at least a thousandth of all units sold, found without totalling the others."""
     return best_sellers(read_table(spark, data_dir, "till_lines"))
 
 

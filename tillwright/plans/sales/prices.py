@@ -42,10 +42,10 @@ def describe_numeric_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_price_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``product_price_profile`` of the till lines."""
+    """Exact price statistics and the usual price of every product."""
     return product_price_profile(read_table(spark, data_dir, "till_lines"))
 
 
 def price_outlier_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``price_outlier_lines`` of the till lines."""
+    """The till lines whose price was probably miskeyed, with their effect on revenue."""
     return price_outlier_lines(read_table(spark, data_dir, "till_lines"))

@@ -68,15 +68,15 @@ def _by_name(spellings: DataFrame) -> DataFrame:
 
 
 def sales_summary_by_name_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_summary_by_name`` of the till lines."""
+    """The sales summary with each product's spellings merged under the one used most."""
     return sales_summary_by_name(read_table(spark, data_dir, "till_lines"))
 
 
 def product_name_variants_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``product_name_variants`` of the till lines."""
+    """The spellings that split one product's revenue, each with a preferred name."""
     return product_name_variants(read_table(spark, data_dir, "till_lines"))
 
 
 def line_revenue_by_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_revenue_by_category`` of the till lines and the weekly sheet."""
+    """Till revenue by the category that each product had in the weekly sheet when it was sold."""
     return line_revenue_by_category(read_table(spark, data_dir, "till_lines"), read_clean_weekly(spark, data_dir))

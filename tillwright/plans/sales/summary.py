@@ -49,21 +49,21 @@ def revenue_band(lines: DataFrame) -> DataFrame:
 
 
 def sales_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_summary`` of the till lines."""
+    """Revenue and units sold per product in the till lines, highest revenue first."""
     return sales_summary(read_table(spark, data_dir, "till_lines"))
 
 
 def till_summary_export_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``export_sales_summary`` of the till lines, to ``output``."""
+    """Export the till lines' sales summary as CSV to ``output``, and read it back."""
     return export_sales_summary(read_table(spark, data_dir, "till_lines"), output or scratch_path(spark, "summary"))
 
 
 def sales_summary_export_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """CSV in, CSV out: ``export_sales_summary`` of the good records in the sales files, to ``output``."""
+    """Summarise the good records of the sales files, export that as CSV to ``output``, and read it back."""
     lines = sales_files.good_lines(sales_files.check_records(read_csv_files(spark, data_dir)))
     return export_sales_summary(lines, output or scratch_path(spark, "summary"))
 
 
 def revenue_band_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``revenue_band`` of the till lines."""
+    """Each product's monthly revenue, banded as High, Medium or Low."""
     return revenue_band(read_table(spark, data_dir, "till_lines"))

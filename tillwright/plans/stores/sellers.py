@@ -94,27 +94,27 @@ def table_from_mapping_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_tiers_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``seller_tiers`` of the stores' tallies."""
+    """Every tallied product with its performance tier and message."""
     return seller_tiers(read_table(spark, data_dir, "product_tallies"))
 
 
 def sales_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_totals`` of the stores' tallies."""
+    """The total and average sales of each tally."""
     return sales_totals(read_table(spark, data_dir, "product_tallies"))
 
 
 def seller_performance_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``seller_performance`` of the stores' tallies."""
+    """Every tallied product with its tier and message, beside its tally's total and average."""
     return seller_performance(read_table(spark, data_dir, "product_tallies"))
 
 
 def tally_product_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``tally_product_rollup`` of the stores' tallies."""
+    """Totals, averages and tier counts per product over all stores' tallies."""
     return tally_product_rollup(read_table(spark, data_dir, "product_tallies"))
 
 
 def performer_text_export_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``export_performer_lines`` of the stores' tallies, to ``output``."""
+    """Export a top or low performer sentence per tallied product to ``output``, and count the lines."""
     tallies = read_table(spark, data_dir, "product_tallies")
     return export_performer_lines(tallies, output or scratch_path(spark, "performers"))
 

@@ -57,20 +57,20 @@ def store_review_summary(reports: DataFrame) -> DataFrame:
 
 
 def threshold_flags_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``threshold_flags`` of the store weeks."""
+    """Each store week's labels for week strength, sales review, weather and grade."""
     return threshold_flags(read_table(spark, data_dir, "store_weeks"))
 
 
 def profit_sign_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``profit_sign_label`` of the store weeks."""
+    """Each store week's profit, labelled Positive, Zero or Negative."""
     return profit_sign_label(read_table(spark, data_dir, "store_weeks"))
 
 
 def column_arithmetic_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``column_arithmetic`` of the store weeks."""
+    """Each store week's doubled sales, and its counter and web sales combined."""
     return column_arithmetic(read_table(spark, data_dir, "store_weeks"))
 
 
 def store_review_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``store_review_summary`` of the store weeks."""
+    """One line per store that sums up the threshold and profit rules."""
     return store_review_summary(read_table(spark, data_dir, "store_weeks"))

@@ -64,5 +64,5 @@ def analyse_workbook_folder(spark: SparkSession, folder: str) -> WeeklyAnalysis:
 
 
 def weekly_revenue_analysis_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week-over-week report of ``analyse_workbooks`` on the delivered workbooks."""
+    """The week-over-week category report, straight from the delivered workbooks."""
     return analyse_workbooks(read_workbooks(spark, data_dir)).week_over_week()

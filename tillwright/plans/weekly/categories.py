@@ -129,35 +129,35 @@ def category_wow_bridge(clean: DataFrame, weeks: RecentPeriods | None = None) ->
 
 
 def category_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_summary`` of the weekly sheet."""
+    """All-time net sales, demand in units and SKU count per category."""
     return category_summary(read_clean_weekly(spark, data_dir))
 
 
 def category_summary_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_summary_yoy`` of the weekly sheet."""
+    """All-time category totals with the change on last year."""
     return category_summary_yoy(read_clean_weekly(spark, data_dir))
 
 
 def category_latest_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_latest_yoy`` of the weekly sheet."""
+    """The latest week's category totals with the change on last year."""
     return category_latest_yoy(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_prior_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_prior_week`` of the weekly sheet."""
+    """Net sales per category in the prior reporting week."""
     return category_prior_week(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_wow_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_wow`` of the weekly sheet."""
+    """The main weekly report: the latest week's categories against last year and the prior week."""
     return category_wow(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_rollup_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_rollup_yoy`` of the weekly sheet."""
+    """The latest week with subtotals for each class, each department and the company."""
     return category_rollup_yoy(*read_clean_with_weeks(spark, data_dir))
 
 
 def category_wow_bridge_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_wow_bridge`` of the weekly sheet."""
+    """Each category's change since the prior week, explained by new, lost and continuing SKUs."""
     return category_wow_bridge(*read_clean_with_weeks(spark, data_dir))

@@ -50,5 +50,5 @@ def read_clean_with_weeks(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def clean_weekly_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``clean_weekly`` of the weekly sheet."""
+    """The weekly sheet without its subtotal, blank and plan rows, and without ``metrics``."""
     return read_clean_weekly(spark, data_dir)

@@ -30,5 +30,5 @@ def export_department_reports(clean: DataFrame, path: str) -> DataFrame:
 
 
 def department_report_export_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``export_department_reports`` of the weekly sheet, to ``output``."""
+    """Export each department's all-time category report as CSV to ``output``, and read it back."""
     return export_department_reports(read_clean_weekly(spark, data_dir), output or scratch_path(spark, "departments"))

@@ -70,5 +70,5 @@ def approx_sku_counts_query(spark: SparkSession, data_dir: str, output: str | No
 
 
 def approx_describe_numeric_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``approx_describe_numeric`` of the weekly sheet."""
+    """The weekly measures described per department, with approximate quartiles."""
     return approx_describe_numeric(read_clean_weekly(spark, data_dir))

@@ -44,5 +44,5 @@ def item_families(clean: DataFrame) -> DataFrame:
 
 
 def item_families_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``item_families`` of the weekly sheet."""
+    """The family of renamed and reissued SKUs to which each SKU belongs, with its net sales."""
     return item_families(read_clean_weekly(spark, data_dir))

@@ -123,30 +123,30 @@ def sku_abc_classes(clean: DataFrame) -> DataFrame:
 
 
 def top_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_items`` of the weekly sheet."""
+    """The ten items with the highest net sales over all weeks."""
     return top_items(read_clean_weekly(spark, data_dir))
 
 
 def top_items_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_items_latest`` of the weekly sheet."""
+    """The ten items with the highest net sales in the latest week."""
     return top_items_latest(*read_clean_with_weeks(spark, data_dir))
 
 
 def top_items_per_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_items_per_category`` of the weekly sheet."""
+    """The ten best items of every category, with their share of its net sales."""
     return top_items_per_category(read_clean_weekly(spark, data_dir))
 
 
 def top_items_by_week_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_items_by_week`` of the weekly sheet."""
+    """The ten best items of every week, with their rank the week before."""
     return top_items_by_week(read_clean_weekly(spark, data_dir))
 
 
 def sku_wow_movers_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sku_wow_movers`` of the weekly sheet."""
+    """The ten SKUs that gained most since the prior week, and the ten that lost most."""
     return sku_wow_movers(*read_clean_with_weeks(spark, data_dir))
 
 
 def sku_abc_classes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sku_abc_classes`` of the weekly sheet."""
+    """All SKUs ranked by net sales and classed A, B or C by their cumulative share."""
     return sku_abc_classes(read_clean_weekly(spark, data_dir))

@@ -80,20 +80,20 @@ def last_year_reconciliation(clean: DataFrame) -> DataFrame:
 
 
 def column_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``column_profile`` of the weekly sheet."""
+    """The type and completeness of the weekly sheet's columns, before and after cleaning."""
     return column_profile(read_table(spark, data_dir, "weekly_revenue"))
 
 
 def weekly_load_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``weekly_load_quality`` of the weekly sheet."""
+    """Per load day, the rows and net sales that the category reports leave out."""
     return weekly_load_quality(read_table(spark, data_dir, "weekly_revenue"))
 
 
 def repeated_sku_weeks_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``repeated_sku_weeks`` of the weekly sheet."""
+    """The SKU weeks that have several rows, and the net sales that exact repeats add."""
     return repeated_sku_weeks(read_clean_weekly(spark, data_dir))
 
 
 def last_year_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``last_year_reconciliation`` of the weekly sheet."""
+    """The SKU weeks whose stated last-year sales disagree with the sheet's own history."""
     return last_year_reconciliation(read_clean_weekly(spark, data_dir))

@@ -186,12 +186,12 @@ def category_wow_restated_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def restatement_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``restatement_impact`` of the restatements on the weekly sheet."""
+    """The category weeks whose net sales the restatements change, and by how much."""
     return restatement_impact(read_clean_weekly(spark, data_dir), read_table(spark, data_dir, "weekly_restatements"))
 
 
 def weekly_restatement_merge_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the weekly sheet at ``output`` as a ``CorrectedSheet`` and merge all restatements into it."""
+    """Store the clean weekly sheet at ``output`` and merge the restatements into it."""
     sheet = CorrectedSheet(Store.open(spark, output))
     sheet.start_from(read_clean_weekly(spark, data_dir))
     sheet.merge(read_table(spark, data_dir, "weekly_restatements"))
@@ -199,7 +199,7 @@ def weekly_restatement_merge_query(spark: SparkSession, data_dir: str, output: s
 
 
 def category_summary_incremental_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a ``CorrectedSummary`` at ``output``, applying the restatements in order of loading."""
+    """Keep the all-time category summary at ``output`` current, one load of restatements at a time."""
     summary = CorrectedSummary(Store.open(spark, output))
     summary.start_from(read_clean_weekly(spark, data_dir))
     for name, restatements in successive_loads(read_table(spark, data_dir, "weekly_restatements"), "loaded_at"):

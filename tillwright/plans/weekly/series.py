@@ -90,15 +90,15 @@ def sku_smoothed_demand(clean: DataFrame, smoothing: float = SMOOTHING) -> DataF
 
 
 def sku_attribute_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sku_attribute_history`` of the weekly sheet."""
+    """Each SKU's successive names and categories, with the weeks in which they held."""
     return sku_attribute_history(read_clean_weekly(spark, data_dir))
 
 
 def sku_week_gap_fill_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sku_week_gap_fill`` of the weekly sheet."""
+    """An unbroken weekly series for every SKU, with zeros in the weeks that it skipped."""
     return sku_week_gap_fill(read_clean_weekly(spark, data_dir))
 
 
 def sku_smoothed_demand_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sku_smoothed_demand`` of the weekly sheet."""
+    """Every SKU's weekly units beside their exponentially smoothed level."""
     return sku_smoothed_demand(read_clean_weekly(spark, data_dir))

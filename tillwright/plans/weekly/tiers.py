@@ -66,10 +66,10 @@ def _sku_weeks(clean: DataFrame) -> DataFrame:
 
 
 def tier_transitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``tier_transitions`` of the weekly sheet."""
+    """How many SKUs moved from each performance tier to each other, week by week."""
     return tier_transitions(read_clean_weekly(spark, data_dir))
 
 
 def top_seller_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_seller_streaks`` of the weekly sheet."""
+    """The unbroken runs of weeks in which a SKU was a Top Seller."""
     return top_seller_streaks(read_clean_weekly(spark, data_dir))

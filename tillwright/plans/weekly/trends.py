@@ -159,30 +159,30 @@ def category_week_anomalies(clean: DataFrame, history_weeks: int = 13, tolerance
 
 
 def category_wow_history_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``backfill_wow_history`` of the weekly sheet, into the store at ``output``."""
+    """The main weekly report for every past week, stored by week at ``output``."""
     return backfill_wow_history(read_clean_weekly(spark, data_dir), Store.open(spark, output))
 
 
 def category_trailing_yoy_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_trailing_yoy`` of the weekly sheet."""
+    """Each category's 4-week, 13-week and year-to-date net sales against last year."""
     return category_trailing_yoy(read_clean_weekly(spark, data_dir))
 
 
 def category_quarter_pivot_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_quarter_pivot`` of the weekly sheet."""
+    """Net sales per category and year, with a column for each quarter."""
     return category_quarter_pivot(read_clean_weekly(spark, data_dir))
 
 
 def price_volume_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``price_volume_split`` of the weekly sheet."""
+    """Each week's change in category demand dollars, split into volume and price."""
     return price_volume_split(read_clean_weekly(spark, data_dir))
 
 
 def demand_conversion_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``demand_conversion`` of the weekly sheet."""
+    """Unit price, and the share of demand that became net sales, per category and month."""
     return demand_conversion(read_clean_weekly(spark, data_dir))
 
 
 def category_week_anomalies_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_week_anomalies`` of the weekly sheet."""
+    """The category weeks whose net sales lie far from their recent level."""
     return category_week_anomalies(read_clean_weekly(spark, data_dir))

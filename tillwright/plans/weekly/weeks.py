@@ -59,20 +59,20 @@ def week_calendar(clean: DataFrame) -> DataFrame:
 
 
 def period_overview_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``period_overview`` of the weekly sheet."""
+    """The latest and the prior reporting week, with the number of rows and columns in each."""
     return period_overview(*read_clean_with_weeks(spark, data_dir))
 
 
 def latest_week_ranges_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``latest_week_ranges`` of the weekly sheet."""
+    """Up to five distinct start and end dates within the latest week, to check its dating."""
     return latest_week_ranges(*read_clean_with_weeks(spark, data_dir))
 
 
 def expected_weeks_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``expected_weeks`` of the weekly sheet."""
+    """The seven-day weeks from the latest reporting week back to the earliest."""
     return expected_weeks(read_clean_weekly(spark, data_dir))
 
 
 def week_calendar_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``week_calendar`` of the weekly sheet."""
+    """Every expected week with its number of rows, revealing the weeks that were never delivered."""
     return week_calendar(read_clean_weekly(spark, data_dir))
