@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any result that wrongly depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # The rest only make thousands of tiny queries start sooner.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _list() -> None:
     """The queries that the run command knows."""
     for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.replace('``', '')}")
+        print(f"{name}: {query.__doc__.splitlines()[0].replace('``', '')}")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,13 +8,13 @@ order, in any batches and any number of times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.measures import pct_change, total
 from tillwright.operators.grouping import group_totals, latest_per_key
 from tillwright.operators.periods import in_periods, successive_loads
-from tillwright.operators.rows import all_present, amounts_as_double
+from tillwright.operators.rows import all_present, amounts_as_double, drop_missing
 from tillwright.operators.skew import salted_join
 from tillwright.plans.weekly.categories import category_totals, category_wow
 from tillwright.plans.weekly.cleaning import (
@@ -33,7 +33,7 @@ from tillwright.workspace import materialize
 
 ORIGINAL, REPLACED, ADDED = "original", "replaced", "added"
 PRECEDENCE = ("loaded_at", "restatement_id")
-BASE_LOAD = "uncorrected rows"
+FIRST_LOAD = "first rows"
 
 
 def winning_restatements(restatements: DataFrame) -> DataFrame:
@@ -71,9 +71,9 @@ def restatement_impact(clean: DataFrame, restatements: DataFrame) -> DataFrame:
 
 
 class CorrectedSheet:
-    """The clean weekly rows as a stored table into which restatements are merged.
+    """The clean weekly rows as a stored table that takes in new rows and restatements, in any order.
 
-    A merge reads and rewrites only the months that it corrects.
+    A load reads and rewrites only the months that it touches.
     """
 
     ROWS, UNUSABLE = "weekly_rows", "unusable_restatements"
@@ -81,40 +81,46 @@ class CorrectedSheet:
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def start_from(self, clean: DataFrame) -> None:
-        """Store the uncorrected rows, unless that has been done."""
-        if BASE_LOAD not in self.store.loads:
-            with self.store.load(BASE_LOAD) as load:
+    def add_rows(self, clean: DataFrame, load_name: str = FIRST_LOAD) -> None:
+        """Add original rows, except where a restatement has replaced them. A load already applied is skipped."""
+        if load_name in self.store.loads:
+            return
+        originals = _with_origin(clean, ORIGINAL, "row_id")
+        with self.store.load(load_name) as load:
+            if self.ROWS in self.store.tables:
+                self._fold_in(originals, load)
+            else:
                 # The sheet is loaded week by week, so its files already hold few months each.
-                load.append(self.ROWS, _with_origin(clean, ORIGINAL, "row_id"), by_month("week_end"), rebalance=False)
+                load.append(self.ROWS, originals, by_month("week_end"), rebalance=False)
 
     def merge(self, restatements: DataFrame) -> None:
         """Apply a batch of restatements, and add those that are unusable to the ``UNUSABLE`` table."""
-        offered = materialize(_with_origin(winning_restatements(restatements), ADDED, "restatement_id"))
-        months = partitions_of(offered, by_month("week_end"))
-        stored, origin = self.store.read(self.ROWS, months), F.col("origin")
-        originals = stored.where(origin == ORIGINAL)
-        remaining = salted_join(originals, offered.select(*SKU_WEEK), SKU_WEEK, "left_anti", spread_by=["source_id"])
-
-        rivals = stored.where(origin != ORIGINAL).unionByName(offered).drop("origin")
-        had_originals = stored.where(origin != ADDED).select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
-        winners = latest_per_key(rivals, SKU_WEEK, ["loaded_at", "source_id"])
-        marked = winners.join(had_originals, list(SKU_WEEK), "left").fillna({"origin": ADDED})
-        merged = remaining.unionByName(marked).select(*stored.columns)
-
+        usable = drop_missing(clean_weekly(restatements), ["week_end"])
         unusable = unusable_restatements(restatements)
         reported = self.store.read(self.UNUSABLE, like=unusable)
         with self.store.load() as load:
-            load.replace(self.ROWS, merged, by_month("week_end"), only=months)
+            self._fold_in(_with_origin(usable, ADDED, "restatement_id"), load)
             load.append(self.UNUSABLE, unusable.join(reported, "restatement_id", "left_anti"))
 
     def rows(self) -> DataFrame:
         """The current rows, each with its ``origin`` and its id in the table that it came from."""
         return self.store.read(self.ROWS).drop("loaded_at")
 
+    def _fold_in(self, arrivals: DataFrame, load: Load) -> None:
+        month, origin = by_month("week_end"), F.col("origin")
+        months = partitions_of(arrivals, month)
+        rows = arrivals.unionByName(self.store.read(self.ROWS, months, like=arrivals))
+        originals, corrections = rows.where(origin == ORIGINAL), rows.where(origin != ORIGINAL).drop("origin")
+
+        winners = materialize(latest_per_key(corrections, SKU_WEEK, ["loaded_at", "source_id"]))
+        remaining = salted_join(originals, winners.select(*SKU_WEEK), SKU_WEEK, "left_anti", spread_by=["source_id"])
+        had_originals = rows.where(origin != ADDED).select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
+        marked = winners.join(had_originals, list(SKU_WEEK), "left").fillna({"origin": ADDED})
+        load.replace(self.ROWS, remaining.unionByName(marked).select(*rows.columns), month, only=months)
+
 
 class CorrectedSummary:
-    """The all-time category summary, kept current as restatements arrive.
+    """The all-time category summary, kept current as new rows and restatements arrive, in any order.
 
     ``LEDGER`` only ever grows. It holds what each SKU week contributed originally and under each
     restatement that took effect, so a load can take back exactly what it replaces without
@@ -128,50 +134,59 @@ class CorrectedSummary:
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def start_from(self, clean: DataFrame) -> None:
-        """Store the summary of the uncorrected rows, unless that has been done."""
-        if BASE_LOAD in self.store.loads:
+    def add_rows(self, clean: DataFrame, load_name: str = FIRST_LOAD) -> None:
+        """Add original rows, except where a restatement has replaced them. A load already applied is skipped."""
+        if load_name in self.store.loads:
             return
-        no_version = F.lit(None).cast("struct<loaded_at: timestamp_ntz, restatement_id: bigint>")
-        amounts = [total(name).alias(name) for name in self._AMOUNTS]
-        entries = clean.groupBy(*CATEGORY, *SKU_WEEK).agg(*amounts).withColumn("version", no_version)
-        with self.store.load(BASE_LOAD) as load:
+        entries = self._entries(clean, F.lit(None).cast("struct<loaded_at: timestamp_ntz, restatement_id: bigint>"))
+        restated = self.store.read(self.LEDGER, like=entries).where(F.isnotnull("version"))
+        with self.store.load(load_name) as load:
             load.append(self.LEDGER, entries, by_month("week_end"))
-            self._write_totals(load, load.written(self.LEDGER).withColumn("n_entries", F.lit(1)))
+            live = load.written(self.LEDGER).join(restated, list(SKU_WEEK), "left_anti")
+            self._update_totals(live.withColumn("sign", F.lit(1)), load)
 
     def apply(self, restatements: DataFrame, load_name: str) -> None:
         """Update the summary from one load of restatements. A load already applied is skipped."""
         if load_name in self.store.loads:
             return
-        winners = winning_restatements(restatements).withColumn("version", F.struct(*PRECEDENCE))
-        offered = materialize(winners.to(self.store.schema(self.LEDGER)))
-        ledger = self.store.read(self.LEDGER, partitions_of(offered, by_month("week_end")))
-        earlier = ledger.join(offered, list(SKU_WEEK), "left_semi")
-
-        rivals = earlier.withColumn("n_entries", F.lit(-1)).unionByName(offered.withColumn("n_entries", F.lit(1)))
-        version, is_offered, sku_week = F.col("version"), F.col("n_entries") > 0, Window.partitionBy(*SKU_WEEK)
-        rivals = rivals.withColumns(
-            {"live": F.max(F.when(~is_offered, version)).over(sku_week), "best": F.max(version).over(sku_week)}
-        )
-        takes_effect = ~F.col("best").eqNullSafe(F.col("live"))
-        changes = materialize(rivals.where(takes_effect & (is_offered | version.eqNullSafe(F.col("live")))))
-
-        signed = changes.withColumns({name: F.col(name) * F.col("n_entries").cast("tinyint") for name in self._AMOUNTS})
-        sku_totals = self.store.read(self.SKU_TOTALS)
+        month = by_month("week_end")
+        offered = materialize(self._entries(winning_restatements(restatements), F.struct(*PRECEDENCE)))
+        ledger = self.store.read(self.LEDGER, partitions_of(offered, month), like=offered)
+        changes = materialize(_ledger_changes(ledger, offered))
         with self.store.load(load_name) as load:
-            load.append(self.LEDGER, changes.where(is_offered).select(*ledger.columns), by_month("week_end"))
-            self._write_totals(load, sku_totals.unionByName(signed.select(*sku_totals.columns)))
+            load.append(self.LEDGER, changes.where(F.col("sign") > 0).select(*ledger.columns), month)
+            self._update_totals(changes, load)
 
     def summary(self) -> DataFrame:
         """One row per category that has rows after all corrections so far."""
         return self.store.read(self.SUMMARY)
 
-    def _write_totals(self, load: Load, entries: DataFrame) -> None:
-        sku_totals = group_totals(entries, [*CATEGORY, "sku"], *self._AMOUNTS, "n_entries")
-        load.replace(self.SKU_TOTALS, sku_totals.where(F.col("n_entries") > 0))
+    def _entries(self, rows: DataFrame, version: Column) -> DataFrame:
+        amounts = [total(name).alias(name) for name in self._AMOUNTS]
+        return rows.groupBy(*CATEGORY, *SKU_WEEK, version.alias("version")).agg(*amounts)
+
+    def _update_totals(self, changes: DataFrame, load: Load) -> None:
+        # A narrow sign keeps the products within the precision of an exact decimal.
+        sign, keys = F.col("sign").cast("tinyint"), (*CATEGORY, "sku")
+        amounts = [(F.col(name) * sign).alias(name) for name in self._AMOUNTS]
+        signed = changes.select(*keys, *amounts, sign.alias("n_entries"))
+        both = signed.unionByName(self.store.read(self.SKU_TOTALS, like=signed))
+        load.replace(self.SKU_TOTALS, group_totals(both, keys, *self._AMOUNTS, "n_entries").where("n_entries > 0"))
         load.replace(self.SUMMARY, amounts_as_double(category_totals(load.written(self.SKU_TOTALS))))
 
 
+def _ledger_changes(ledger: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``offered`` entries that beat the ledger's version, with ``sign`` 1, and those they displace, with -1."""
+    earlier = ledger.join(offered, list(SKU_WEEK), "left_semi")
+    rivals = earlier.withColumn("sign", F.lit(-1)).unionByName(offered.withColumn("sign", F.lit(1)))
+    version, is_offered, sku_week = F.col("version"), F.col("sign") > 0, Window.partitionBy(*SKU_WEEK)
+    compared = rivals.withColumns(
+        {"live": F.max(F.when(~is_offered, version)).over(sku_week), "best": F.max(version).over(sku_week)}
+    )
+    takes_effect = ~F.col("best").eqNullSafe(F.col("live"))
+    return compared.where(takes_effect & (is_offered | version.eqNullSafe(F.col("live")))).drop("live", "best")
+
+
 def _with_origin(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
     return rows.select(F.lit(origin).alias("origin"), F.col(id_column).alias("source_id"), *SHEET_VALUES, "loaded_at")
 
@@ -191,17 +206,23 @@ def restatement_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_restatement_merge_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean weekly sheet at ``output`` and merge the restatements into it."""
+    """Store the clean weekly sheet at ``output`` and merge the restatements into it.
+
+    The sheet is stored on the first run only. Give its later weeks to ``CorrectedSheet.add_rows``.
+    """
     sheet = CorrectedSheet(Store.open(spark, output))
-    sheet.start_from(read_clean_weekly(spark, data_dir))
+    sheet.add_rows(read_clean_weekly(spark, data_dir))
     sheet.merge(read_table(spark, data_dir, "weekly_restatements"))
     return sheet.rows()
 
 
 def category_summary_incremental_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the all-time category summary at ``output`` current, one load of restatements at a time."""
+    """Keep the all-time category summary at ``output`` current, one load of restatements at a time.
+
+    The sheet is read on the first run only. Give its later weeks to ``CorrectedSummary.add_rows``.
+    """
     summary = CorrectedSummary(Store.open(spark, output))
-    summary.start_from(read_clean_weekly(spark, data_dir))
+    summary.add_rows(read_clean_weekly(spark, data_dir))
     for name, restatements in successive_loads(read_table(spark, data_dir, "weekly_restatements"), "loaded_at"):
         summary.apply(restatements, name)
     return summary.summary()
