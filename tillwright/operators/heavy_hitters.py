@@ -13,10 +13,10 @@ _BUCKETS_PER_HEAVY_KEY = 64
 def heavy_hitters(rows: DataFrame, key: str, weight: str, share: Fraction) -> DataFrame:
     """Each ``key`` with at least ``share`` of the positive weights: its ``weight`` and the ``whole``.
 
-    The first pass sums weights into a fixed number of hash buckets. A heavy key makes its bucket
-    heavy, and at most ``1 / share`` buckets can be, which bounds the broadcast. The second pass
-    totals only the keys of those buckets, at most about one key in 64. No total is kept for the
-    rest, and the result is exact for any order of the rows.
+    The first pass sums weights into ``64 / share`` hash buckets, few enough for one window to total.
+    A heavy key makes its bucket heavy, and at most ``1 / share`` buckets can be, which bounds the
+    broadcast. The second pass totals only the keys of those buckets, at most about one key in 64.
+    No total is kept for the rest, and the result is exact for any order of the rows.
     """
     if not Fraction(1, 100_000) <= share <= 1:
         raise ValueError("The share must lie between 1/100000 and 1; below that, total every key.")

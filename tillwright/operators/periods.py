@@ -26,17 +26,13 @@ class RecentPeriods(NamedTuple):
     prior: date | None = None
 
 
-def distinct_periods(rows: DataFrame, period: str = PERIOD) -> DataFrame:
-    """One row per period. There is at most one per calendar day, however large the table."""
-    return drop_missing(rows, [period]).select(named(period)).distinct()
-
-
 def last_periods(rows: DataFrame, count: int, period: str = PERIOD) -> list[date]:
     """Up to ``count`` of the greatest periods, latest first. This runs a job.
 
     They come back as plain values, so filters on them prune partitions and row groups.
     """
-    greatest = distinct_periods(rows, period).orderBy(named(period).desc()).take(count)
+    periods = drop_missing(rows, [period]).select(named(period)).distinct()
+    greatest = periods.orderBy(named(period).desc()).take(count)
     return [row[0] for row in greatest]
 
 
@@ -63,18 +59,18 @@ def before_period(rows: DataFrame, value: date | None, period: str = PERIOD) ->
 def period_calendar(rows: DataFrame, period: str = PERIOD) -> DataFrame:
     """Each period with its ``period_no``, counted from 1, ``prior_period`` and ``next_period``.
 
-    A century of daily periods is 36,525 rows of 16 bytes, so the calendar is ordered in one window
+    A century of daily periods is 36,525 rows of 16 bytes, so the calendar is sorted as one list
     and broadcast to whatever joins it. That bound holds only for dates, so other types are refused.
     """
     if not isinstance(rows.schema[period].dataType, DateType):
         raise TypeError(f"The period column {period!r} must hold dates.")
-    in_order = Window.orderBy(named(period))
-    calendar = distinct_periods(rows, period).withColumns(
-        {
-            "period_no": F.row_number().over(in_order),
-            "prior_period": F.lag(named(period)).over(in_order),
-            "next_period": F.lead(named(period)).over(in_order),
-        }
+    in_order = rows.agg(F.sort_array(F.collect_set(named(period))).alias("_periods"))
+    index = F.col("_index")
+    calendar = in_order.select("_periods", F.posexplode("_periods").alias("_index", period)).select(
+        named(period),
+        (index + 1).alias("period_no"),
+        F.get("_periods", index - 1).alias("prior_period"),
+        F.get("_periods", index + 1).alias("next_period"),
     )
     return F.broadcast(calendar)
 
