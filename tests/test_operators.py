@@ -20,7 +20,7 @@ from tillwright.operators.heavy_hitters import heavy_hitters
 from tillwright.operators.periods import recent_periods, successive_loads
 from tillwright.operators.ranking import top_k, top_k_per_group
 from tillwright.operators.running import running_totals
-from tillwright.operators.skew import salted_join, salts_per_key
+from tillwright.operators.skew import Salts, salted_join
 from tillwright.operators.statistics import describe, group_statistics
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -34,7 +34,7 @@ def skewed_keys(count: int, seed: int = 1) -> list[int | None]:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, how):
     facts = spark.createDataFrame(list(enumerate(skewed_keys(10_000))), "id int, key int")
-    assert facts.where("key = 0").select(salts_per_key(facts, ["key"])).first()[0] > 8
+    assert Salts(facts, ["key"]).attach(facts.where("key = 0"), "pieces").first().pieces > 8
     lookup = spark.createDataFrame([(key, str(key)) for key in (None, 0, *range(0, 300, 2))], "key int, name string")
     assert_same_rows(salted_join(facts, lookup, ["key"], how, spread_by=["id"]), facts.join(lookup, "key", how))
 
@@ -48,6 +48,13 @@ def test_salted_join_splits_the_hot_key(spark, hot_key):
     assert max(Counter(row[0] for row in tasks.collect()).values()) < len(keys) / 5
 
 
+def test_every_key_above_a_tasks_share_is_split(spark, configure):
+    facts = spark.range(2_000_000).selectExpr("id", "id % 400 AS key")
+    configure({"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    pieces = Salts(facts, ["key"]).attach(spark.range(401).toDF("key"), "pieces")
+    assert {row.key for row in pieces.collect() if row.pieces > 2000 / 400} == set(range(400))
+
+
 def test_salted_join_matches_keys_of_different_widths(spark):
     facts, lookup = spark.range(10_000).selectExpr("id", "1 AS key"), spark.range(2).toDF("key")
     assert salted_join(facts, lookup, ["key"], spread_by=["id"]).count() == 10_000

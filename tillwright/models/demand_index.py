@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.grouping import group_totals
 from tillwright.operators.periods import period_calendar
-from tillwright.operators.skew import salted_join, salts_per_key
+from tillwright.operators.skew import Salts, salted_join
 from tillwright.plans.weekly.cleaning import SKU_WEEK, read_clean_weekly
 from tillwright.workspace import materialize
 
@@ -32,7 +32,7 @@ def like_for_like_index(clean: DataFrame, iterations: int = ITERATIONS) -> DataF
             F.collect_list(F.struct("period_no", "week_end", "demand_units")).alias("cells"),
         )
     )
-    salts = salts_per_key(skus, ["dept"])
+    salts = Salts(skus, ["dept"])
 
     exposure = F.aggregate("cells.period_no", F.lit(0.0), lambda so_far, week: so_far + F.get("indexes", week))
     weeks = _fit_weeks(skus.withColumn("level", F.col("sku_units") / F.size("cells")))

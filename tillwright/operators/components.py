@@ -5,10 +5,10 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.skew import salted_join, salts_per_key
+from tillwright.operators.skew import Salts, salted_join
 from tillwright.workspace import materialize
 
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _without_loops(edges)
     while not edges.isEmpty():
-        salts = salts_per_key(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
+        salts = Salts(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
         renaming = _first_neighbours(edges, seed=len(passes))
         passes.append((renaming, salts))
         edges = _without_loops(_rename(_rename(edges, "a", renaming, salts), "b", renaming, salts))
@@ -48,7 +48,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["name"].alias("name"))
 
 
-def _rename(pairs: DataFrame, column: str, renaming: DataFrame, salts: Column) -> DataFrame:
+def _rename(pairs: DataFrame, column: str, renaming: DataFrame, salts: Salts) -> DataFrame:
     """Give the nodes in one of two columns their new name, if they have one."""
     others = pairs.drop(column).columns
     nodes = pairs.withColumnRenamed(column, "node")

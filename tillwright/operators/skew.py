@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 200
-
 _PROBED_SHARE = 0.01
 _MIN_SIGHTINGS = 5
 # Many small pieces per task even out the tasks that several pieces happen to share.
@@ -21,19 +20,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces a row's key should be split: 1, or more in proportion to its share of the rows.
+class Salts:
+    """Into how many pieces each key of ``rows`` should be split: 1, or more in proportion to its share.
 
-    This runs a job that estimates the shares from one row in a hundred and returns the hashes of
-    at most ``MAX_HOT_KEYS`` keys. The estimate only spreads work and never changes a result.
+    Making one runs a job that estimates the shares from one row in a hundred. Every key that
+    outweighs a piece is found, and there can't be more of those than pieces, which bounds what is
+    collected and broadcast. The estimate only spreads work and never changes a result.
     """
-    # A hash depends on the type, and must also match in a table that holds the keys in a wider one.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    counts = rows.sample(_PROBED_SHARE, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    sightings = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_HOT_KEYS + 1))
-    piece = sightings.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(rows))
-    hot = [f"{hashed}L, {math.ceil(n / piece)}" for hashed, n in sightings.items() if n > max(piece, _MIN_SIGHTINGS)]
-    return F.coalesce(F.expr(f"map({', '.join(hot)})")[key_hash], F.lit(1)) if hot else F.lit(1)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        # A hash depends on the type, and must also match in a table that holds the keys in a wider one.
+        self._key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
+        counts = rows.sample(_PROBED_SHARE, seed=0).select(self._key_hash.alias("hashed")).rollup("hashed").count()
+        sightings = dict(counts.where(F.col("count") > _MIN_SIGHTINGS).orderBy(F.desc("count")).take(pieces + 1))
+        piece = sightings.pop(None, 0) / pieces
+        self._hot = {hashed: math.ceil(n / piece) for hashed, n in sightings.items() if n > piece}
+
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column with the number of pieces of each row's key."""
+        if not self._hot:
+            return rows.withColumn(name, F.lit(1))
+        hot = rows.sparkSession.createDataFrame(pa.table({"_hashed": list(self._hot), name: list(self._hot.values())}))
+        found = rows.withColumn("_hashed", self._key_hash).join(F.broadcast(hot), "_hashed", "left")
+        return found.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hashed")
 
 
 def salted_join(
@@ -43,7 +53,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    salts: Column | None = None,
+    salts: Salts | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to few ``lookup`` rows per key, splitting the hot keys.
 
@@ -52,14 +62,13 @@ def salted_join(
     all, and a retried task deals its rows the same way. There is no broadcast hint: Spark
     broadcasts ``lookup`` only if it finds it small enough.
 
-    Pass ``salts`` from ``salts_per_key`` to join the same facts repeatedly.
+    Pass ``salts`` to join the same facts repeatedly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat the copied lookup rows.")
-    if salts is None:
-        salts = salts_per_key(facts, keys)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = salts or Salts(facts, keys)
+    dealt = salts.attach(facts, "_salt").withColumn("_salt", F.pmod(F.hash(*spread_by), F.col("_salt")))
+    copied = salts.attach(lookup, "_salt").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
