@@ -12,6 +12,11 @@ from tillwright.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sf0.001, sf0.01 and sf0.1 samples.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

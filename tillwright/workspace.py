@@ -17,6 +17,14 @@ from tillwright.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Readers and writers hold a whole row group, so groups must be closed after few large rows.
+_BULKY_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -40,17 +48,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and cut their lineage.
 
     Unlike a checkpoint, a table lets its readers prune columns and tells Spark its true size, by
     which Spark decides whether to broadcast it. The table is removed when the application, or an
-    enclosing ``short_lived_tables`` block, ends.
+    enclosing ``short_lived_tables`` block, ends. ``bulky`` suits rows that hold large binary values.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _scoped_folders.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**(_BULKY_OPTIONS if bulky else {})).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
