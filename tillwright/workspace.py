@@ -17,6 +17,7 @@ from tillwright.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Readers and writers hold a whole row group, so groups must be closed after few large rows.
 _BULKY_OPTIONS = {
     "compression": "zstd",
@@ -58,7 +59,9 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _scoped_folders.get([]).append(folder)
-    rows.write.mode("append").options(**(_BULKY_OPTIONS if bulky else {})).parquet(folder.path)
+    # Once the table is written nothing reads its shuffles again, so their files needn't wait for a collection.
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.mode("append").options(**(_BULKY_OPTIONS if bulky else {})).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -84,6 +87,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @cache
 def _local_folder() -> str:
     own_folder = tempfile.mkdtemp(prefix="tillwright-")
