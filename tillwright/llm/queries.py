@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm import recipe
+from tillwright.llm.embedding_dedup import embedding_groups
+from tillwright.llm.language_model import score_documents
 from tillwright.llm.mixing import plan_mix
 from tillwright.llm.packing import pack_documents
+from tillwright.llm.passage_dedup import remove_repeated_passages
 from tillwright.llm.secret_scan import RULES, scan_secrets
 from tillwright.llm.simhash import simhash_groups
-from tillwright.llm.tables import read_documents
+from tillwright.llm.suffix_dedup import remove_repeated_bytes
+from tillwright.llm.tables import read_documents, read_embeddings
+from tillwright.llm.top_k_search import Search, top_k_by_inner_product
 from tillwright.llm.toxicity import score_toxicity
 
 
@@ -45,6 +50,34 @@ def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_documents(spark, data_dir), recipe.MIX)
 
 
+def embedding_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies under its label, and whether it is the one to keep."""
+    return embedding_groups(read_embeddings(spark, data_dir), cosine=0.98)
+
+
+def nearest_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the highest inner product."""
+    vectors = read_embeddings(spark, data_dir)
+    return top_k_by_inner_product(vectors.where(F.col("vec_id") % 20 == 0), vectors, Search(k=20, scale=64.0))
+
+
+def repeated_bytes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 100-byte strings that occur earlier are removed."""
+    edited = remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=100)
+    return edited.select("doc_id", "n_bytes", *_removed(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of 50 or more words that nearly repeat an earlier one."""
+    edited = remove_repeated_passages(read_documents(spark, data_dir))
+    return edited.select("doc_id", "n_bytes", *_removed(), "spans", "source_ids", "text")
+
+
+def language_model_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under an n-gram model of six sevenths of the corpus."""
+    return score_documents(read_documents(spark, data_dir), recipe.held_out_from_language_model())
+
+
 def simhash_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     groups = simhash_groups(read_documents(spark, data_dir), **recipe.SIMHASH)
@@ -56,3 +89,8 @@ def toxicity_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     scored = score_toxicity(docs, recipe.toxicity_model(docs, data_dir))
     return scored.select("doc_id", recipe.held_out_from_toxicity().alias("held_out"), "score", "predicted")
+
+
+def _removed() -> tuple[Column, Column]:
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans")
