@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams whose features are scaled by naive Bayes log-count ratios.
 
 The model is that of Wang and Manning, "Baselines and bigrams" (2012), with a logistic loss so that
-scores are probabilities. A feature is the presence of an n-gram anywhere in the text, so a few
-abusive words weigh as much in a long document as in a short one.
+scores are probabilities. A feature is the presence of an n-gram anywhere in the text, and only n-grams
+that lean towards toxicity get a weight, so abuse can't be hidden among harmless text.
 """
 
 from __future__ import annotations
@@ -39,16 +39,16 @@ class Training:
     """How a model is fitted. The three bounds hold whatever the size of the corpus.
 
     ``max_examples`` labels, drawn by a hash of the id, give the log-count ratios. Of the n-grams whose
-    ratio is ``min_evidence`` standard errors from zero, the ``max_features`` clearest get a weight.
+    G statistic against the label reaches ``min_evidence``, the ``max_features`` clearest get a weight.
     The weights are fitted on a share of the examples that holds about ``max_entries`` such n-grams.
     """
 
-    gram_lengths: tuple[int, ...] = (3, 4, 5)
+    gram_lengths: tuple[int, ...] = (4, 5, 6, 7)
     max_examples: int = 200_000
     max_features: int = 50_000
     max_entries: int = 4_000_000
-    min_evidence: float = 5.0
-    penalty: float = 100.0
+    min_evidence: float = 16.0
+    penalty: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -139,13 +139,17 @@ def _count_documents(gram_lengths: tuple[int, ...], batches: Iterator[pa.RecordB
 def _telling_features(counts: DataFrame, n_clean: int, n_toxic: int, training: Training) -> DataFrame:
     """The features to fit, each with the log of its smoothed rate in toxic over that in clean documents."""
     toxic_share = n_toxic / (n_clean + n_toxic)
-    toxic, clean = F.col("toxic") + 2 * toxic_share, F.col("clean") + 2 * (1 - toxic_share)
-    ratio = F.log(toxic / n_toxic) - F.log(clean / n_clean)
-    variance = 1 / toxic - 1 / (n_toxic + 2) + 1 / clean - 1 / (n_clean + 2)
-    evidence = F.abs(ratio) / F.sqrt(variance)
-    clearest = counts.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "feature")
-    entries = F.col("toxic") + F.col("clean")
-    return clearest.limit(training.max_features).select("feature", ratio.alias("ratio"), entries.alias("entries"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(toxic: Column, clean: Column) -> Column:
+        cells = (toxic, toxic_share), (clean, 1 - toxic_share)
+        return sum(F.when(n > 0, n * F.log(n / (toxic + clean) / share)).otherwise(0.0) for n, share in cells)
+
+    evidence = 2 * (surprise(toxic, clean) + surprise(n_toxic - toxic, n_clean - clean))
+    ratio = F.log((toxic + 2 * toxic_share) / n_toxic) - F.log((clean + 2 * (1 - toxic_share)) / n_clean)
+    leaning = counts.where((F.col("feature") != _ANY_DOCUMENT) & (ratio > 0) & (evidence >= training.min_evidence))
+    clearest = leaning.orderBy(evidence.desc(), "feature").limit(training.max_features)
+    return clearest.select("feature", ratio.alias("ratio"), (toxic + clean).alias("entries"))
 
 
 def _known_features(gram_lengths: tuple[int, ...], features: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
