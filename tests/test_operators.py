@@ -17,7 +17,7 @@ from tillwright.operators.asof import as_of_join
 from tillwright.operators.components import connected_components
 from tillwright.operators.grouping import group_totals, latest_per_key
 from tillwright.operators.heavy_hitters import heavy_hitters
-from tillwright.operators.periods import recent_periods, successive_loads
+from tillwright.operators.periods import recent_periods
 from tillwright.operators.ranking import top_k, top_k_per_group
 from tillwright.operators.running import running_totals
 from tillwright.operators.skew import Salts, salted_join
@@ -175,10 +175,3 @@ def test_recent_periods_span_gaps_and_may_be_absent(spark):
     assert recent_periods(days) == (date(2025, 1, 25), date(2025, 1, 4))
     assert recent_periods(days.where("week_end > '2025-01-04'")) == (date(2025, 1, 25), None)
     assert recent_periods(days.where("week_end IS NULL")) == (None, None)
-
-
-def test_successive_loads_hold_every_row_once_in_order(spark):
-    moments = [(datetime(2025, 1, 1) + timedelta(hours=9 * step),) for step in range(30)]
-    loads = successive_loads(spark.createDataFrame(moments, "at timestamp_ntz"), "at", count=3)
-    assert len(dict(loads)) == 3
-    assert [row for _, load in loads for row in sorted(rows_of(load))] == moments

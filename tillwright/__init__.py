@@ -5,4 +5,4 @@
 and ``streaming`` combine these into reports, forecasts and continuously updated tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillwright.functions.columns import named
-from tillwright.functions.dates import date_of
 from tillwright.operators.rows import drop_missing
 
 PERIOD = "week_end"
@@ -82,18 +79,3 @@ def in_prior_period(value: str, series: Sequence[str]) -> Column:
     """
     in_order = Window.partitionBy(*series).orderBy("period_no")
     return F.when(F.lag("period_no").over(in_order) == F.col("period_no") - 1, F.lag(value).over(in_order))
-
-
-def successive_loads(rows: DataFrame, arrival: str, count: int = 2) -> list[tuple[str, DataFrame]]:
-    """Cut a backlog into at most ``count`` named loads of whole days, by time of ``arrival``.
-
-    This runs a job that returns one count per day. A name holds the load's days and its number of
-    rows, so a rerun recognises an unchanged load and not one that has grown.
-    """
-    day = date_of(arrival)
-    days = sorted(drop_missing(rows, [arrival]).groupBy(day).count().collect())
-    loads = []
-    for span in batched(days, max(1, math.ceil(len(days) / count))):
-        first, last = span[0][0], span[-1][0]
-        loads.append((f"{first} to {last}, {sum(size for _, size in span)} rows", rows.where(day.between(first, last))))
-    return loads or [("no rows", rows.limit(0))]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.sources import sales_files, workbooks
+from tillwright.sources import arrivals, sales_files, workbooks
 from tillwright.sources.store import Load, Store
 from tillwright.sources.tables import read_csv_files, read_workbooks
 
@@ -26,7 +26,7 @@ def ingest_workbooks(files: DataFrame, store: Store) -> DataFrame:
     Returns the whole typed table.
     """
     with store.load() as load:
-        decoded = workbooks.decode(_claim_new_files(files, "workbook_id", store, load))
+        decoded = workbooks.decode(_claim_new_files(files, arrivals.WORKBOOKS, store, load))
         is_skipped = F.isnotnull("reason")
         load.route(
             decoded.where(is_skipped | F.col("has_values")),
@@ -43,7 +43,7 @@ def ingest_sales_files(files: DataFrame, store: Store) -> DataFrame:
     """
     with store.load() as load:
         load.route(
-            sales_files.check_records(_claim_new_files(files, "file_id", store, load)),
+            sales_files.check_records(_claim_new_files(files, arrivals.SALES_FILES, store, load)),
             F.when(F.isnull("reason"), SALES_LINES).otherwise(QUARANTINE),
             {SALES_LINES: sales_files.LINE_COLUMNS, QUARANTINE: sales_files.REJECT_COLUMNS},
         )
@@ -52,11 +52,11 @@ def ingest_sales_files(files: DataFrame, store: Store) -> DataFrame:
     return outcomes.select("file_id", "record_no", "status", *sales_files.COLUMN_TYPES)
 
 
-def _claim_new_files(files: DataFrame, id_column: str, store: Store, load: Load) -> DataFrame:
-    receipt = (id_column, "file_name", "received_at")
-    new_files = files.join(store.read(LOADED_FILES, like=files.select(*receipt)), id_column, "left_anti")
-    load.append(LOADED_FILES, new_files.select(*receipt))
-    return new_files
+def _claim_new_files(files: DataFrame, feed: arrivals.Feed, store: Store, load: Load) -> DataFrame:
+    """Find the new files by their receipts alone, and only then fetch their content."""
+    receipts = files.select(feed.id_column, "file_name", feed.arrival)
+    load.append(LOADED_FILES, receipts.join(store.read(LOADED_FILES, like=receipts), feed.id_column, "left_anti"))
+    return arrivals.rows_with_ids(files, load.written(LOADED_FILES), feed)
 
 
 def workbook_ingest_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,54 +2,27 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import month_of
 from tillwright.functions.measures import line_revenue, total
-from tillwright.operators.periods import successive_loads
 from tillwright.operators.rows import amounts_as_double, drop_missing
-from tillwright.sources.store import Load, Store, by_month, partitions_of
+from tillwright.sources.arrivals import TILL_LINES, admit, catch_up
+from tillwright.sources.store import Store, by_month, partitions_of
 from tillwright.sources.tables import read_table
 
-LINES = "lines"
 MONTHLY_SUMMARY = "monthly_summary"
 
 
-class Admitted(NamedTuple):
-    """A load's ``new`` lines, the ``partitions`` that it touches, and their ``earlier`` lines."""
-
-    new: DataFrame
-    earlier: DataFrame
-    partitions: list[str]
-
-
-def admit_lines(lines: DataFrame, store: Store, load: Load, partition: Column) -> Admitted:
-    """Add to the store's ``LINES`` those that it hasn't seen, however long ago a copy first came.
-
-    Copies are exact and so fall into the same ``partition``. Only the partitions that this load
-    touches are searched, and only their ids are read.
-    """
-    partitions = partitions_of(lines, partition)
-    earlier = store.read(LINES, partitions, like=lines)
-    unseen = lines.dropDuplicates(["line_id"]).join(earlier, "line_id", "left_anti")
-    load.append(LINES, unseen.select(*lines.columns), partition)
-    return Admitted(load.written(LINES), earlier, partitions)
-
-
-def merge_monthly_summary(lines: DataFrame, store: Store, load_name: str) -> None:
-    """Merge one load into the stored summary, counting each line once. A load already applied is skipped.
+def merge_monthly_summary(lines: DataFrame, store: Store) -> None:
+    """Merge one load into the stored summary, counting each line once however often it is offered.
 
-    Late lines update their earlier month, and only the months in the load are rewritten. Lines
+    Late lines update their earlier month, and only months with new lines are rewritten. Lines
     without a time of sale form a null month.
     """
-    if load_name in store.loads:
-        return
-    with store.load(load_name) as load:
-        admitted = admit_lines(drop_missing(lines, ["product"]), store, load, by_month("sold_at"))
-        additions = admitted.new.select(
+    with store.load() as load:
+        additions = admit(drop_missing(lines, ["product"]), TILL_LINES, store, load).select(
             "product",
             month_of("sold_at").alias("month"),
             F.lit(1).alias("n_lines"),
@@ -57,20 +30,20 @@ def merge_monthly_summary(lines: DataFrame, store: Store, load_name: str) -> Non
             F.col("quantity").alias("units_sold"),
             F.col("received_at").alias("last_received_at"),
         )
+        months = partitions_of(additions, by_month("month"))
         merged = (
-            additions.unionByName(store.read(MONTHLY_SUMMARY, admitted.partitions, like=additions))
+            additions.unionByName(store.read(MONTHLY_SUMMARY, months, like=additions))
             .groupBy("product", "month")
             .agg(
                 *[total(name).alias(name) for name in ("n_lines", "revenue", "units_sold")],
                 F.max("last_received_at").alias("last_received_at"),
             )
         )
-        load.replace(MONTHLY_SUMMARY, merged, by_month("month"), only=admitted.partitions)
+        load.replace(MONTHLY_SUMMARY, merged, by_month("month"), only=months)
 
 
 def sales_summary_incremental_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the till lines, in order of arrival, into the monthly summary stored at ``output``."""
-    store = Store.open(spark, output)
-    for name, lines in successive_loads(read_table(spark, data_dir, "till_lines"), "received_at"):
-        merge_monthly_summary(lines, store, name)
+    """Merge the till lines of new days, in order of arrival, into the monthly summary stored at ``output``."""
+    store, lines = Store.open(spark, output), read_table(spark, data_dir, "till_lines")
+    catch_up(lines, TILL_LINES, store, lambda arrived: merge_monthly_summary(arrived, store), loads=2)
     return amounts_as_double(store.read(MONTHLY_SUMMARY))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.measures import pct_change, total
 from tillwright.operators.grouping import group_totals, latest_per_key
-from tillwright.operators.periods import in_periods, successive_loads
+from tillwright.operators.periods import in_periods
 from tillwright.operators.rows import all_present, amounts_as_double, drop_missing
-from tillwright.operators.skew import salted_join
-from tillwright.plans.weekly.categories import category_totals, category_wow
+from tillwright.operators.skew import Salts, salted_join
+from tillwright.plans.weekly.categories import category_wow
 from tillwright.plans.weekly.cleaning import (
     CATEGORY,
     CATEGORY_WEEK,
@@ -27,13 +27,13 @@ from tillwright.plans.weekly.cleaning import (
     read_clean_weekly,
     recent_weeks,
 )
-from tillwright.sources.store import Load, Store, by_month, partitions_of
+from tillwright.sources.arrivals import RESTATEMENTS, WEEKLY_REVENUE, admit, catch_up
+from tillwright.sources.store import Load, Store, by_week, partitions_of
 from tillwright.sources.tables import read_table
 from tillwright.workspace import materialize
 
 ORIGINAL, REPLACED, ADDED = "original", "replaced", "added"
 PRECEDENCE = ("loaded_at", "restatement_id")
-FIRST_LOAD = "first rows"
 
 
 def winning_restatements(restatements: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def restatement_impact(clean: DataFrame, restatements: DataFrame) -> DataFrame:
 class CorrectedSheet:
     """The clean weekly rows as a stored table that takes in new rows and restatements, in any order.
 
-    A load reads and rewrites only the months that it touches.
+    Rows are known by their ids, so any may be offered again. A load reads only the weeks that it
+    touches, and rewrites only those in which a correction has come or meets a new row.
     """
 
     ROWS, UNUSABLE = "weekly_rows", "unusable_restatements"
@@ -81,98 +82,103 @@ class CorrectedSheet:
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def add_rows(self, clean: DataFrame, load_name: str = FIRST_LOAD) -> None:
-        """Add original rows, except where a restatement has replaced them. A load already applied is skipped."""
-        if load_name in self.store.loads:
-            return
-        originals = _with_origin(clean, ORIGINAL, "row_id")
-        with self.store.load(load_name) as load:
-            if self.ROWS in self.store.tables:
-                self._fold_in(originals, load)
-            else:
-                # The sheet is loaded week by week, so its files already hold few months each.
-                load.append(self.ROWS, originals, by_month("week_end"), rebalance=False)
+    def add_rows(self, weekly: DataFrame) -> None:
+        """Add the clean ones among original rows, except where a restatement has replaced them."""
+        with self.store.load() as load:
+            new = _with_origin(admit(clean_weekly(weekly), WEEKLY_REVENUE, self.store, load), ORIGINAL, "row_id")
+            stored = self.store.read(self.ROWS, partitions_of(new, by_week()), like=new)
+            corrected = stored.where(F.col("origin") != ORIGINAL)
+            contested = partitions_of(corrected.join(new.select(*SKU_WEEK).distinct(), list(SKU_WEEK)), by_week())
+            load.append(self.ROWS, new.where(~by_week().isin(contested)), by_week())
+            if contested:
+                self._fold_in(new.where(by_week().isin(contested)), load)
 
     def merge(self, restatements: DataFrame) -> None:
         """Apply a batch of restatements, and add those that are unusable to the ``UNUSABLE`` table."""
-        usable = drop_missing(clean_weekly(restatements), ["week_end"])
-        unusable = unusable_restatements(restatements)
-        reported = self.store.read(self.UNUSABLE, like=unusable)
         with self.store.load() as load:
-            self._fold_in(_with_origin(usable, ADDED, "restatement_id"), load)
-            load.append(self.UNUSABLE, unusable.join(reported, "restatement_id", "left_anti"))
+            new = admit(restatements, RESTATEMENTS, self.store, load)
+            self._fold_in(_with_origin(drop_missing(clean_weekly(new), ["week_end"]), ADDED, "restatement_id"), load)
+            load.append(self.UNUSABLE, unusable_restatements(new))
 
     def rows(self) -> DataFrame:
         """The current rows, each with its ``origin`` and its id in the table that it came from."""
         return self.store.read(self.ROWS).drop("loaded_at")
 
     def _fold_in(self, arrivals: DataFrame, load: Load) -> None:
-        month, origin = by_month("week_end"), F.col("origin")
-        months = partitions_of(arrivals, month)
-        rows = arrivals.unionByName(self.store.read(self.ROWS, months, like=arrivals))
+        weeks, origin = partitions_of(arrivals, by_week()), F.col("origin")
+        rows = arrivals.unionByName(self.store.read(self.ROWS, weeks, like=arrivals))
         originals, corrections = rows.where(origin == ORIGINAL), rows.where(origin != ORIGINAL).drop("origin")
 
         winners = materialize(latest_per_key(corrections, SKU_WEEK, ["loaded_at", "source_id"]))
-        remaining = salted_join(originals, winners.select(*SKU_WEEK), SKU_WEEK, "left_anti", spread_by=["source_id"])
-        had_originals = rows.where(origin != ADDED).select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
+        corrected, spreading = winners.select(*SKU_WEEK), {"spread_by": ["source_id"], "salts": Salts(rows, SKU_WEEK)}
+        remaining = salted_join(originals, corrected, SKU_WEEK, "left_anti", **spreading)
+        displaced = salted_join(rows.where(origin != ADDED), corrected, SKU_WEEK, "left_semi", **spreading)
+        had_originals = displaced.select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
         marked = winners.join(had_originals, list(SKU_WEEK), "left").fillna({"origin": ADDED})
-        load.replace(self.ROWS, remaining.unionByName(marked).select(*rows.columns), month, only=months)
+        load.replace(self.ROWS, remaining.unionByName(marked).select(*rows.columns), by_week(), only=weeks)
 
 
 class CorrectedSummary:
     """The all-time category summary, kept current as new rows and restatements arrive, in any order.
 
-    ``LEDGER`` only ever grows. It holds what each SKU week contributed originally and under each
-    restatement that took effect, so a load can take back exactly what it replaces without
-    rewriting history. ``SKU_TOTALS`` has one row per category and SKU, with a count of its live
-    ledger entries: a distinct count can't be adjusted without knowing when a SKU's last entry goes.
+    Rows are known by their ids, so any may be offered again. A load only appends to the two large tables.
+    ``LEDGER`` holds what each SKU week contributed originally and under each restatement that took
+    effect, so a load can take back exactly what it replaces. ``SKU_ENTRIES`` counts the live ledger
+    entries per category and SKU: a distinct count can't be adjusted without knowing when the last goes.
     """
 
-    LEDGER, SKU_TOTALS, SUMMARY = "ledger", "sku_totals", "category_summary"
-    _AMOUNTS = ("netsales", "netsales_ly", "demand_units")
+    LEDGER, SKU_ENTRIES, SUMMARY = "ledger", "sku_entries", "category_summary"
+    _AMOUNTS = {"netsales": "dtc_netsales", "netsales_ly": "dtc_netsales_ly", "demand_units": "dtc_demand"}
 
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def add_rows(self, clean: DataFrame, load_name: str = FIRST_LOAD) -> None:
-        """Add original rows, except where a restatement has replaced them. A load already applied is skipped."""
-        if load_name in self.store.loads:
-            return
-        entries = self._entries(clean, F.lit(None).cast("struct<loaded_at: timestamp_ntz, restatement_id: bigint>"))
-        restated = self.store.read(self.LEDGER, like=entries).where(F.isnotnull("version"))
-        with self.store.load(load_name) as load:
-            load.append(self.LEDGER, entries, by_month("week_end"))
-            live = load.written(self.LEDGER).join(restated, list(SKU_WEEK), "left_anti")
+    def add_rows(self, weekly: DataFrame) -> None:
+        """Add the clean ones among original rows, except where a restatement has replaced them."""
+        with self.store.load() as load:
+            new = admit(clean_weekly(weekly), WEEKLY_REVENUE, self.store, load)
+            entries = self._entries(new, F.lit(None).cast("struct<loaded_at: timestamp_ntz, restatement_id: bigint>"))
+            ledger = self.store.read(self.LEDGER, partitions_of(new, by_week()), like=entries)
+            load.append(self.LEDGER, entries, by_week())
+            live = entries.join(ledger.where(F.isnotnull("version")), list(SKU_WEEK), "left_anti")
             self._update_totals(live.withColumn("sign", F.lit(1)), load)
 
-    def apply(self, restatements: DataFrame, load_name: str) -> None:
-        """Update the summary from one load of restatements. A load already applied is skipped."""
-        if load_name in self.store.loads:
-            return
-        month = by_month("week_end")
+    def merge(self, restatements: DataFrame) -> None:
+        """Update the summary from one load of restatements. One that beats no stored version changes nothing."""
         offered = materialize(self._entries(winning_restatements(restatements), F.struct(*PRECEDENCE)))
-        ledger = self.store.read(self.LEDGER, partitions_of(offered, month), like=offered)
+        ledger = self.store.read(self.LEDGER, partitions_of(offered, by_week()), like=offered)
         changes = materialize(_ledger_changes(ledger, offered))
-        with self.store.load(load_name) as load:
-            load.append(self.LEDGER, changes.where(F.col("sign") > 0).select(*ledger.columns), month)
+        with self.store.load() as load:
+            load.append(self.LEDGER, changes.where(F.col("sign") > 0).select(*ledger.columns), by_week())
             self._update_totals(changes, load)
 
     def summary(self) -> DataFrame:
         """One row per category that has rows after all corrections so far."""
-        return self.store.read(self.SUMMARY)
+        return amounts_as_double(self.store.read(self.SUMMARY))
 
     def _entries(self, rows: DataFrame, version: Column) -> DataFrame:
         amounts = [total(name).alias(name) for name in self._AMOUNTS]
         return rows.groupBy(*CATEGORY, *SKU_WEEK, version.alias("version")).agg(*amounts)
 
     def _update_totals(self, changes: DataFrame, load: Load) -> None:
-        # A narrow sign keeps the products within the precision of an exact decimal.
-        sign, keys = F.col("sign").cast("tinyint"), (*CATEGORY, "sku")
-        amounts = [(F.col(name) * sign).alias(name) for name in self._AMOUNTS]
-        signed = changes.select(*keys, *amounts, sign.alias("n_entries"))
-        both = signed.unionByName(self.store.read(self.SKU_TOTALS, like=signed))
-        load.replace(self.SKU_TOTALS, group_totals(both, keys, *self._AMOUNTS, "n_entries").where("n_entries > 0"))
-        load.replace(self.SUMMARY, amounts_as_double(category_totals(load.written(self.SKU_TOTALS))))
+        keys, adds = [*CATEGORY, "sku"], F.col("sign") > 0
+        signed = {new: F.when(adds, F.col(old)).otherwise(-F.col(old)) for old, new in self._AMOUNTS.items()}
+        skus = materialize(group_totals(changes, keys, **signed, n_entries="sign"))
+        entries = load.accumulate(self.SKU_ENTRIES, skus, lambda rows: group_totals(rows, keys, "n_entries"))
+        live = group_totals(entries.join(skus, keys, "left_semi"), keys, n_live="n_entries")
+
+        is_live, was_live = F.col("n_live") > 0, F.col("n_live") > F.col("n_entries")
+        moves = skus.join(live, keys).withColumn("sku_count", is_live.cast("bigint") - was_live.cast("bigint"))
+        moves = moves.select(*CATEGORY, *signed, "sku_count")
+        both = moves.unionByName(self.store.read(self.SUMMARY, like=moves))
+        load.replace(self.SUMMARY, group_totals(both, CATEGORY, *signed, "sku_count").where("sku_count > 0"))
+
+
+def bring_up_to_date(kept: CorrectedSheet | CorrectedSummary, data_dir: str, restatement_loads: int = 1) -> None:
+    """Give ``kept`` the original rows and restatements of all days that are new or have grown since its last run."""
+    store = kept.store
+    catch_up(read_table(store.spark, data_dir, WEEKLY_REVENUE.table), WEEKLY_REVENUE, store, kept.add_rows)
+    catch_up(read_table(store.spark, data_dir, RESTATEMENTS.table), RESTATEMENTS, store, kept.merge, restatement_loads)
 
 
 def _ledger_changes(ledger: DataFrame, offered: DataFrame) -> DataFrame:
@@ -206,23 +212,14 @@ def restatement_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_restatement_merge_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean weekly sheet at ``output`` and merge the restatements into it.
-
-    The sheet is stored on the first run only. Give its later weeks to ``CorrectedSheet.add_rows``.
-    """
+    """Keep the clean weekly sheet stored at ``output`` current, with the restatements merged into it."""
     sheet = CorrectedSheet(Store.open(spark, output))
-    sheet.add_rows(read_clean_weekly(spark, data_dir))
-    sheet.merge(read_table(spark, data_dir, "weekly_restatements"))
+    bring_up_to_date(sheet, data_dir)
     return sheet.rows()
 
 
 def category_summary_incremental_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the all-time category summary at ``output`` current, one load of restatements at a time.
-
-    The sheet is read on the first run only. Give its later weeks to ``CorrectedSummary.add_rows``.
-    """
+    """Keep the all-time category summary at ``output`` current, one load of rows or restatements at a time."""
     summary = CorrectedSummary(Store.open(spark, output))
-    summary.add_rows(read_clean_weekly(spark, data_dir))
-    for name, restatements in successive_loads(read_table(spark, data_dir, "weekly_restatements"), "loaded_at"):
-        summary.apply(restatements, name)
+    bring_up_to_date(summary, data_dir, restatement_loads=2)
     return summary.summary()

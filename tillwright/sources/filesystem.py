@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,16 +43,52 @@ class Folder:
         finally:
             stream.close()
 
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._system.makeQualified(self._resolve("")).toString()
+
+    def signature(self) -> str:
+        """The length and modification time of what lies at this path, which change when a file is rewritten."""
+        status = self._system.getFileStatus(self._resolve(""))
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
+    def count_files(self) -> int:
+        """The number of files at any depth."""
+        return self._system.getContentSummary(self._resolve("")).getFileCount()
+
+    def create(self) -> None:
+        """Make the folder if it doesn't exist."""
+        self._system.mkdirs(self._resolve(""))
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._draft(name, text)
+        if self.has(name) or not self._system.rename(draft, self._resolve(name)):
+            raise FileExistsError(self.child(name))
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Set the text of one of the library's own pointer files. Readers never see part of a text."""
+        target = self._system.makeQualified(self._resolve(name))
+        if target.toUri().getScheme() == "file":
+            # Hadoop would add a checksum file, and two files can't change in one step.
+            draft = Path(f"{target.toUri().getPath()}.{uuid.uuid4().hex}.draft")
+            draft.write_text(text, encoding="utf-8")
+            draft.replace(target.toUri().getPath())
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(target.toUri(), self._system.getConf())
+        files.rename(self._system.makeQualified(self._draft(name, text)), target, options)
+
+    def _draft(self, name: str, text: str):
         draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._resolve(name)):
-            raise FileExistsError(self.child(name))
+        return draft
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.child(name))
@@ -65,7 +103,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}")
         self._own_path = self._hadoop_path(self.path)
-        self._system.mkdirs(self._own_path)
+        self.create()
         self._system.deleteOnExit(self._own_path)
 
     def remove(self) -> None:

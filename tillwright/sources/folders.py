@@ -8,10 +8,18 @@ file that is replaced under its old name counts as a new delivery.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillwright.sources import listing
+from tillwright.sources.filesystem import Folder
+
+# Tasks receive the listing code itself, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(listing)
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -33,14 +41,28 @@ NOTES = FileKind("note_id", "*.[tT][xX][tT]", is_text=True)
 def read_folder(spark: SparkSession, path: str, kind: FileKind) -> DataFrame:
     """Every file of a kind under ``path``. Text that isn't valid UTF-8 has null content."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=kind.pattern, recursiveFileLookup=True)
-    # Spark lists empty files but gives them no row, and an empty delivery must still be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(_as_path("uri").alias("path")).join(files.select("path"), "path", "left_anti")
-    return _as_deliveries(files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True), kind)
+    return _as_deliveries(files, kind).unionByName(overlooked_files(spark, path, kind))
+
+
+def overlooked_files(spark: SparkSession, path: str, kind: FileKind) -> DataFrame:
+    """The files that Spark's sources pass over because they are empty or a name starts with ``_`` or ``.``.
+
+    Tasks list and read them through Arrow's file systems, sharing out the subfolders. Only the
+    unfinished files in a ``_temporary`` folder are no deliveries.
+    """
+    return _as_deliveries(overlooked_paths(spark, path, kind, with_content=True), kind)
+
+
+def overlooked_paths(spark: SparkSession, path: str, kind: FileKind, with_content: bool = False) -> DataFrame:
+    """The ``overlooked_files`` as rows of ``listing.ENTRY``."""
+    wanted, schema = (Folder(spark, path).qualified(), kind.pattern), from_arrow_schema(listing.ENTRY)
+    top_level = spark.range(1, numPartitions=1).mapInArrow(partial(listing.list_top_level, *wanted), schema)
+    shared_out = top_level.repartition(spark.sparkContext.defaultParallelism, "path")
+    return shared_out.mapInArrow(partial(listing.find_overlooked, *wanted, with_content), schema)
 
 
 def stream_folder(spark: SparkSession, path: str, kind: FileKind, files_per_batch: int) -> DataFrame:
-    """The files of a kind under ``path`` as they arrive. Spark's file streams pass over empty files."""
+    """The files of a kind under ``path`` as they arrive, except the ``overlooked_files``."""
     files = spark.readStream.load(
         path,
         "binaryFile",
@@ -52,12 +74,6 @@ def stream_folder(spark: SparkSession, path: str, kind: FileKind, files_per_batc
     return _as_deliveries(files, kind)
 
 
-def _as_path(uri: str) -> Column:
-    """A listed URI, spelled as the ``path`` column spells it."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
-
-
 def _as_deliveries(files: DataFrame, kind: FileKind) -> DataFrame:
     content = F.try_validate_utf8(F.col("content").cast("string")) if kind.is_text else F.col("content")
     return files.select(

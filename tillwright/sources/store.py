@@ -1,7 +1,7 @@
 """Parquet tables that incremental and streaming jobs update, one all-or-nothing load at a time.
 
 A load writes into new folders and then publishes a small manifest, which names the folders that
-now make up each table and the loads applied so far. A job that stops halfway has published
+now make up each table and notes how far the job has come. A job that stops halfway has published
 nothing and can simply run again. Readers keep the version they opened.
 
 No file is ever deleted here. ``Store.unused_folders`` tells the owner's retention policy what
@@ -13,22 +13,27 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.columns import ColumnOrName
+from tillwright.functions.columns import ColumnOrName, as_column
 from tillwright.functions.dates import month_of
+from tillwright.session import temporary_setting
 from tillwright.sources.filesystem import Folder
 from tillwright.workspace import scratch_path
 
 UNDATED = "undated"
 MAX_FOLDERS = 100
+MAX_PARTIAL_SUMS = 50
 
 _MANIFESTS = "manifests"
+_RECENT_VERSION = "recent_version"
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PARTITION = "partition"
 _UNPARTITIONED = "all"
 
@@ -38,6 +43,11 @@ def by_month(moment: ColumnOrName) -> Column:
     return F.coalesce(month_of(moment).cast("string"), F.lit(UNDATED))
 
 
+def by_week(week_end: ColumnOrName = "week_end") -> Column:
+    """A partition name: the date that ends a week, or ``UNDATED``."""
+    return F.coalesce(as_column(week_end).cast("string"), F.lit(UNDATED))
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The names of the partitions that ``rows`` fall into. This runs a job."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
@@ -49,20 +59,24 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._manifest = {"version": 0, "loads": [], "tables": {}}
-        published = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
-        if published:
-            self._manifest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{published[-1]}"))
+        self._manifest = {"version": 0, "notes": {}, "tables": {}}
+        # The pointer is written after the manifest, so after a stop it may lag behind.
+        version = int(self.folder.read_text(_RECENT_VERSION)) if self.folder.has(_RECENT_VERSION) else 0
+        while self.folder.has(_manifest_name(version + 1)):
+            version += 1
+        if version:
+            self._manifest = json.loads(self.folder.read_text(_manifest_name(version)))
+        if "notes" not in self._manifest:
+            raise ValueError(f"{self.folder.path} has the layout of version 0.1; load its input into a new store.")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str | None) -> Store:
         """The store at ``path``, or without one a new store in the cluster's shared folder."""
         return cls(spark, path or scratch_path(spark, "store"))
 
-    @property
-    def loads(self) -> list[str]:
-        """The names of the loads applied so far, oldest first."""
-        return list(self._manifest["loads"])
+    def note(self, name: str) -> Any:
+        """What the latest ``Load.note`` of this name recorded, or None."""
+        return self._manifest["notes"].get(name)
 
     @property
     def tables(self) -> list[str]:
@@ -113,30 +127,29 @@ class Store:
                         load.replace(table, self.read(table, [name]), F.lit(name), only=[name])
 
     @contextmanager
-    def load(self, name: str | None = None) -> Iterator[Load]:
-        """Group writes so that they become visible together when the block ends without error.
-
-        A ``name`` is recorded in ``loads``, by which a job recognises input it has already applied.
-        """
-        if name in self._manifest["loads"]:
-            raise ValueError(f"The load {name!r} has already been applied to {self.folder.path}.")
+    def load(self) -> Iterator[Load]:
+        """Group writes so that they become visible together when the block ends without error."""
         manifest = copy.deepcopy(self._manifest)
-        yield Load(self.spark, self.folder, manifest["tables"])
+        yield Load(self.spark, self.folder, manifest)
         manifest["version"] += 1
-        manifest["loads"] += [name] if name else []
-        self.folder.create_text(f"{_MANIFESTS}/{manifest['version']:010d}.json", json.dumps(manifest))
+        self.folder.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
         self._manifest = manifest
+        self.folder.publish_text(_RECENT_VERSION, str(manifest["version"]))
 
 
 class Load:
     """The pending writes of one load. A ``partition`` is an expression such as ``by_month``."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, tables: dict[str, dict]) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict) -> None:
         self._spark = spark
         self._folder = folder
-        self._tables = tables
+        self._tables, self._notes = manifest["tables"], manifest["notes"]
         self._written: dict[str, list[str]] = {}
 
+    def note(self, name: str, value: Any) -> None:
+        """Record a small JSON value, such as how far the input has been read, together with the tables."""
+        self._notes[name] = value
+
     def append(self, table: str, rows: DataFrame, partition: Column | None = None, rebalance: bool = True) -> None:
         """Add rows to a table.
 
@@ -165,10 +178,22 @@ class Load:
         self.clear(table, only)
         self.append(table, rows, partition)
 
+    def accumulate(self, table: str, rows: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append ``add_up(rows)`` to a table of partial sums, which readers add up in turn, and return that table.
+
+        A load thus writes only what it brings. Every ``MAX_PARTIAL_SUMS`` loads the parts are folded into one.
+        """
+        parts = self._tables.get(table, {}).get("partitions", {}).get(_UNPARTITIONED, [])
+        sums = add_up(rows)
+        if len(parts) >= MAX_PARTIAL_SUMS:
+            self.replace(table, add_up(sums.unionByName(self._rows(table, parts))))
+        else:
+            self.append(table, sums)
+        return self._rows(table, self._tables[table]["partitions"][_UNPARTITIONED])
+
     def written(self, table: str) -> DataFrame:
         """The rows that this load has written to a table, so that later steps needn't compute them again."""
-        paths = [self._folder.child(path) for path in self._written[table]]
-        return _read(self._spark, StructType.fromJson(self._tables[table]["schema"]), paths)
+        return self._rows(table, self._written[table])
 
     def route(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Append each row to the table that ``destination`` names, computing ``rows`` only once.
@@ -180,8 +205,14 @@ class Load:
             paths = {_UNPARTITIONED: written[table]} if table in written else {}
             self._register(table, StructType([rows.schema[name] for name in names]), paths)
 
+    def _rows(self, table: str, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        return _read(self._spark, schema, [self._folder.child(path) for path in paths])
+
     def _write_split(self, rows: DataFrame, path: str) -> dict[str, str]:
-        rows.write.partitionBy(_PARTITION).parquet(self._folder.child(path))
+        # Opening a file costs more than filling it with a few rows, so even a small load uses all cores.
+        with temporary_setting(rows.sparkSession, _LEAST_TASK_SIZE, "1b"):
+            rows.write.partitionBy(_PARTITION).parquet(self._folder.child(path))
         prefix = f"{_PARTITION}="
         names = [name for name in self._folder.names(path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{path}/{name}" for name in names}
@@ -196,6 +227,10 @@ class Load:
         self._written.setdefault(table, []).extend(written.values())
 
 
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     # The limit lets Catalyst see that there are no rows and drop the joins and unions around them.
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)

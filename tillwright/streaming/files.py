@@ -11,16 +11,16 @@ from tillwright.plans.files.ingest import QUARANTINE
 from tillwright.plans.sales.summary import revenue_and_units
 from tillwright.plans.weekly.cleaning import SHEET_VALUES, SKU_WEEK, clean_weekly
 from tillwright.sources import sales_files, workbooks
-from tillwright.sources.store import Load, Store, by_month, partitions_of
+from tillwright.sources.store import Load, Store, by_week, partitions_of
 from tillwright.streaming.runner import StreamJob
 from tillwright.workspace import cached
 
-SALES_SUMMARY = "sales_summary"
+PRODUCT_SUMS = "product_sums"
 CURRENT_ROWS = "current_rows"
 
 
 def update_sales_summary(batch: DataFrame, store: Store, load: Load) -> None:
-    """Add checked records to ``SALES_SUMMARY``, and the bad files and records to ``QUARANTINE``.
+    """Add the sums of checked records to ``PRODUCT_SUMS``, and the bad files and records to ``QUARANTINE``.
 
     A file lies wholly in one batch, so the counts of files per product simply add up.
     """
@@ -28,24 +28,32 @@ def update_sales_summary(batch: DataFrame, store: Store, load: Load) -> None:
         additions = group_present(sales_files.good_lines(records), ["product"]).agg(
             *revenue_and_units(), F.count_distinct("file_id").alias("n_files")
         )
-        both = additions.unionByName(store.read(SALES_SUMMARY, like=additions))
-        load.replace(SALES_SUMMARY, group_totals(both, ["product"], "revenue", "units_sold", "n_files"))
+        load.accumulate(PRODUCT_SUMS, additions, _per_product)
         load.append(QUARANTINE, sales_files.rejects(records))
 
 
+def stored_sales_summary(store: Store) -> DataFrame:
+    """Each product's revenue, units and number of files, as of the last batch of ``update_sales_summary``."""
+    return amounts_as_double(_per_product(store.read(PRODUCT_SUMS)))
+
+
+def _per_product(sums: DataFrame) -> DataFrame:
+    return group_totals(sums, ["product"], "revenue", "units_sold", "n_files")
+
+
 def upsert_workbooks(batch: DataFrame, store: Store, load: Load) -> None:
     """Fold decoded workbooks into ``CURRENT_ROWS``, one per SKU and week; skipped ones go to ``QUARANTINE``.
 
     The row received last wins, then the greatest workbook id and sheet row. Stored rows keep these
-    values, so an old workbook that turns up late can't overwrite a newer one. Only the months in
+    values, so an old workbook that turns up late can't overwrite a newer one. Only the weeks in
     the batch are rewritten.
     """
-    precedence, month = ("received_at", "workbook_id", "sheet_row"), by_month("week_end")
+    precedence = ("received_at", "workbook_id", "sheet_row")
     with cached(batch) as decoded:
         rows = drop_missing(clean_weekly(decoded), ["week_end"]).select(*SHEET_VALUES, *precedence)
-        months = partitions_of(rows, month)
-        both = rows.unionByName(store.read(CURRENT_ROWS, months, like=rows))
-        load.replace(CURRENT_ROWS, latest_per_key(both, SKU_WEEK, precedence), month, only=months)
+        weeks = partitions_of(rows, by_week())
+        both = rows.unionByName(store.read(CURRENT_ROWS, weeks, like=rows))
+        load.replace(CURRENT_ROWS, latest_per_key(both, SKU_WEEK, precedence), by_week(), only=weeks)
         load.append(QUARANTINE, workbooks.rejects(decoded))
 
 
@@ -55,7 +63,7 @@ WORKBOOK_UPSERT_JOB = StreamJob("revenue_workbooks", workbooks.decode, upsert_wo
 
 def stream_sales_summary_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sales files into the store at ``output`` and return its product summary."""
-    return amounts_as_double(SALES_SUMMARY_JOB.run(spark, data_dir, output).read(SALES_SUMMARY))
+    return stored_sales_summary(SALES_SUMMARY_JOB.run(spark, data_dir, output))
 
 
 def stream_workbook_upsert_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

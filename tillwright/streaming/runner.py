@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,22 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.operators.skew import spread
-from tillwright.sources import tables
+from tillwright.sources import folders, tables
+from tillwright.sources.arrivals import FEEDS, rows_with_ids
 from tillwright.sources.filesystem import Folder
-from tillwright.sources.folders import stream_folder
 from tillwright.sources.store import Load, Store
-from tillwright.workspace import short_lived_tables
+from tillwright.workspace import materialize, short_lived_tables
 
 BACKLOG_BATCHES = 3
 FILES_PER_BATCH = 10_000
-
-_BACKLOG = "backlog"
-_ARRIVAL_ORDER = {
-    "weekly_revenue": ("loaded_at", "row_id"),
-    "till_lines": ("received_at", "line_id"),
-    "revenue_workbooks": ("received_at", "workbook_id"),
-    "sales_csv_files": ("received_at", "file_id"),
-}
+INBOX_REFRESH_SECONDS = 60
+LAST_BATCH = "last batch"
 
 
 @dataclass(frozen=True)
@@ -45,14 +38,14 @@ class StreamJob:
 
         With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it ends
         once it has caught up. Spark's progress is kept in the store's folder. After a stop Spark
-        offers the last batch again, and the store's list of loads tells whether it had been applied.
+        offers the last batch again, and the store's ``LAST_BATCH`` tells whether it had been applied.
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            name = f"batch {batch_id}"
-            if name not in store.loads:
-                with short_lived_tables(), store.load(name) as load:
+            if batch_id != store.note(LAST_BATCH):
+                with short_lived_tables(), store.load() as load:
                     self.update(batch, store, load)
+                    load.note(LAST_BATCH, batch_id)
             store.compact()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -62,29 +55,70 @@ class StreamJob:
     def run(self, spark: SparkSession, data_dir: str, output: str | None, every: str | None = None) -> Store:
         """Take in whatever the store at ``output`` hasn't yet seen of the table in a data folder."""
         store = Store.open(spark, output)
-        self.start(stream_table(spark, data_dir, self.table, store), store, every).awaitTermination()
-        if not store.loads:
+        source = TableSource(spark, data_dir, self.table, store)
+        source.fill_inbox()
+        running = self.start(source.stream(), store, every)
+        try:
+            while not running.awaitTermination(INBOX_REFRESH_SECONDS):
+                if every:
+                    source.fill_inbox()
+        finally:
+            running.stop()
+        if not store.tables:
             # Nothing has arrived yet. Readers should find empty tables rather than none.
             with store.load() as load:
                 self.update(self.prepare(tables.read_table(spark, data_dir, self.table).limit(0)), store, load)
         return store
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, store: Store) -> DataFrame:
-    """An input table as a stream, which takes what is already there in a few batches.
+class TableSource:
+    """An input table as a stream.
 
-    Drop folders and Parquet folders are watched in place. A table that is a single Parquet file
-    would arrive all at once, so the first run cuts it into files by time of arrival, inside the store.
+    Drop folders and Parquet folders are watched in place. Spark's file streams can't follow a single
+    Parquet file that grows, nor a drop folder's ``overlooked_files``. Those rows are copied, each once,
+    into an inbox inside the store, which the stream watches as well.
     """
-    if folder := tables.drop_folder(spark, data_dir, name):
-        return stream_folder(spark, folder, tables.FILE_FEEDS[name], FILES_PER_BATCH)
-    path, table = tables.table_path(data_dir, name), tables.read_table(spark, data_dir, name)
-    splits = table.rdd.getNumPartitions()
-    if not Folder(spark, path).exists():
-        if _BACKLOG not in store.tables:
-            with store.load() as load:
-                load.append(_BACKLOG, table.repartitionByRange(max(BACKLOG_BATCHES, splits), *_ARRIVAL_ORDER[name]))
-        (path,), table = store.paths(_BACKLOG), store.read(_BACKLOG)
-    files_per_batch = min(FILES_PER_BATCH, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES)) or FILES_PER_BATCH
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return spread(stream, splits // BACKLOG_BATCHES) if name in tables.FILE_FEEDS else stream
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, store: Store) -> None:
+        self._spark, self._data_dir, self._feed = spark, data_dir, FEEDS[name]
+        self._drop_folder = tables.drop_folder(spark, data_dir, name)
+        self._table = Folder(spark, tables.table_path(data_dir, name))
+        self._inbox = Folder(spark, store.folder.child("inbox"))
+        self._schema = tables.SCHEMAS[name]
+
+    def fill_inbox(self) -> None:
+        """Copy what has come since the last call. A single file is read only if its length or time has changed."""
+        if self._drop_folder:
+            kind = tables.FILE_FEEDS[self._feed.table]
+            self._copy_unseen(folders.overlooked_files(self._spark, self._drop_folder, kind))
+        elif not self._table.exists() and not self._inbox.has(marker := f"_copied-{self._table.signature()}"):
+            rows = tables.read_table(self._spark, self._data_dir, self._feed.table)
+            self._copy_unseen(rows, files=max(BACKLOG_BATCHES, rows.rdd.getNumPartitions()))
+            self._inbox.publish_text(marker, "")
+
+    def stream(self) -> DataFrame:
+        """The table's rows; what is already there comes in a few batches."""
+        name = self._feed.table
+        if self._drop_folder:
+            arriving = folders.stream_folder(self._spark, self._drop_folder, tables.FILE_FEEDS[name], FILES_PER_BATCH)
+            return arriving.unionByName(self._watch(self._inbox, FILES_PER_BATCH))
+        watched = self._table if self._table.exists() else self._inbox
+        stream = self._watch(watched, min(FILES_PER_BATCH, watched.count_files() // BACKLOG_BATCHES) or FILES_PER_BATCH)
+        if name not in tables.FILE_FEEDS:
+            return stream
+        splits = tables.read_table(self._spark, self._data_dir, name).rdd.getNumPartitions()
+        return spread(stream, splits // BACKLOG_BATCHES)
+
+    def _watch(self, folder: Folder, files_per_batch: int) -> DataFrame:
+        return self._spark.readStream.load(folder.path, "parquet", self._schema, maxFilesPerTrigger=files_per_batch)
+
+    def _copy_unseen(self, rows: DataFrame, files: int | None = None) -> None:
+        _, id_column, arrival = self._feed
+        self._inbox.create()
+        copied = self._spark.read.schema(self._schema).parquet(self._inbox.path)
+        with short_lived_tables():
+            unseen = materialize(rows.select(id_column, arrival).distinct().join(copied, id_column, "left_anti"))
+            if not unseen.isEmpty():
+                new = rows_with_ids(rows, unseen, self._feed)
+                new = new.repartitionByRange(files, arrival, id_column) if files else new
+                new.write.mode("append").parquet(self._inbox.path)

@@ -12,15 +12,17 @@ from tillwright.operators.grouping import group_present, group_totals
 from tillwright.operators.rows import amounts_as_double, drop_missing
 from tillwright.operators.running import running_totals
 from tillwright.operators.skew import salted_join
-from tillwright.plans.sales.incremental import LINES, admit_lines
-from tillwright.sources.store import UNDATED, Load, Store, by_month
+from tillwright.sources.arrivals import TILL_LINES, admit
+from tillwright.sources.store import Load, Store, by_week, partitions_of
 from tillwright.streaming.runner import StreamJob
+from tillwright.workspace import materialize
 
-DAILY_REVENUE = "daily_revenue"
-TIER_ALERTS = "tier_alerts"
+DAILY_REVENUE, UNDATED_LINES = "daily_revenue", "undated_lines"
+TIER_ALERTS, LINES, SUBTOTALS = "tier_alerts", "lines", "subtotals"
 LATE_AFTER_HOURS = 24
 
 _PRODUCT_WEEK = ["product", "week_end"]
+_ORDER_OF_SALE = ["sold_at", "line_id"]
 
 
 def mark_late_lines(lines: DataFrame) -> DataFrame:
@@ -33,10 +35,11 @@ def update_daily_revenue(batch: DataFrame, store: Store, load: Load) -> None:
     """Add each line, once, to the totals of its day of sale in ``DAILY_REVENUE``.
 
     Late lines count in their day and are also totalled on their own. Lines without a time of sale
-    are set aside; see ``undated_lines``.
+    are set aside in ``UNDATED_LINES``.
     """
-    is_late = F.col("is_late")
-    additions = admit_lines(batch, store, load, by_month("sold_at")).new.select(
+    new, is_late = admit(batch, TILL_LINES, store, load), F.col("is_late")
+    load.append(UNDATED_LINES, new.where(F.isnull("sold_at")).drop("is_late"))
+    additions = new.select(
         date_of("sold_at").alias("sale_date"),
         F.lit(1).alias("n_lines"),
         line_revenue().alias("revenue"),
@@ -48,15 +51,11 @@ def update_daily_revenue(batch: DataFrame, store: Store, load: Load) -> None:
     load.replace(DAILY_REVENUE, group_totals(both, ["sale_date"], *both.drop("sale_date").columns))
 
 
-def undated_lines(store: Store) -> DataFrame:
-    """The lines that ``update_daily_revenue`` set aside for lack of a time of sale."""
-    return store.read(LINES, [UNDATED])
-
-
 def complete_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have a product, price, quantity and time of sale, each with its ``week_end``."""
-    complete = drop_missing(lines, ["product", "price", "quantity", "sold_at"]).drop("received_at")
-    return complete.withColumn("week_end", week_end_of("sold_at"))
+    """The lines that have a product, price, quantity and time of sale, with their ``week_end`` and ``revenue``."""
+    complete = drop_missing(lines, ["product", "price", "quantity", "sold_at"])
+    derived = {"week_end": week_end_of("sold_at"), "revenue": line_revenue()}
+    return complete.withColumns(derived).select(*_PRODUCT_WEEK, *_ORDER_OF_SALE, "revenue", "received_at")
 
 
 def tier_alerts(lines: DataFrame) -> DataFrame:
@@ -64,31 +63,50 @@ def tier_alerts(lines: DataFrame) -> DataFrame:
 
     ``lines`` are distinct ``complete_lines``. Later returns don't cancel an alert.
     """
-    running = running_totals(lines, _PRODUCT_WEEK, ["sold_at", "line_id"], {"revenue": line_revenue()})
-    before = F.col("running_revenue") - line_revenue()
+    running = running_totals(lines, _PRODUCT_WEEK, _ORDER_OF_SALE, {"revenue": F.col("revenue")})
+    before = F.col("running_revenue") - F.col("revenue")
     crossings = [
         F.when(PERFORMANCE_TIER.reaches("running_revenue", tier) & ~PERFORMANCE_TIER.reaches(before, tier), tier)
         for tier in PERFORMANCE_TIER.cut_offs
     ]
-    crossed = running.withColumn("tier", F.explode(F.array(*crossings)))
-    first = F.min(F.struct("sold_at", "line_id", "running_revenue")).alias("first")
-    alerts = group_present(crossed, [*_PRODUCT_WEEK, "tier"]).agg(first).select("*", "first.*")
-    return amounts_as_double(alerts.select(*_PRODUCT_WEEK, "tier", "line_id", "sold_at", "running_revenue"))
+    return amounts_as_double(_first_per_tier(running.withColumn("tier", F.explode(F.array(*crossings)))))
 
 
 def update_tier_alerts(batch: DataFrame, store: Store, load: Load) -> None:
     """Bring ``TIER_ALERTS`` up to date with a batch of ``complete_lines``.
 
-    A line that was sold earlier than those already seen can move or remove an alert, so the
-    product weeks that have new lines, and only those, are worked out again from all their lines.
+    Where the new lines of a product week were sold after all earlier ones, it goes on from its
+    ``SUBTOTALS``. Only a line out of order can move or remove an alert, and only its product week is
+    worked out again from the stored ``LINES``.
     """
-    month = by_month("week_end")
-    new, earlier, months = admit_lines(batch, store, load, month)
-    revised = new.select(*_PRODUCT_WEEK).distinct()
-    affected = salted_join(earlier, revised, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"])
-    alerts = tier_alerts(new.unionByName(affected))
-    unchanged = store.read(TIER_ALERTS, months, like=alerts).join(revised, _PRODUCT_WEEK, "left_anti")
-    load.replace(TIER_ALERTS, alerts.unionByName(unchanged), month, only=months)
+    new = admit(batch, TILL_LINES, store, load).drop("received_at")
+    weeks, subtotals = partitions_of(new, by_week()), _as_one_line(new)
+    firsts = new.groupBy(*_PRODUCT_WEEK).agg(F.min(F.struct(*_ORDER_OF_SALE)).alias("first_new"))
+    carried = materialize(_as_one_line(store.read(SUBTOTALS, weeks, like=subtotals)).join(firsts, _PRODUCT_WEEK))
+    is_in_order = F.struct(*_ORDER_OF_SALE) < F.col("first_new")
+
+    upset = carried.where(~is_in_order).select(*_PRODUCT_WEEK)
+    earlier = store.read(LINES, partitions_of(upset, by_week()), like=new)
+    replayed = salted_join(earlier, upset, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"])
+    alerts = tier_alerts(new.unionByName(replayed).unionByName(carried.where(is_in_order).drop("first_new")))
+    standing = store.read(TIER_ALERTS, weeks, like=alerts).join(upset, _PRODUCT_WEEK, "left_anti")
+
+    load.replace(TIER_ALERTS, _first_per_tier(alerts.unionByName(standing)), by_week(), only=weeks)
+    load.append(SUBTOTALS, subtotals, by_week())
+    load.append(LINES, new, by_week())
+
+
+def _as_one_line(lines: DataFrame) -> DataFrame:
+    """Each product week's lines as a single one, with all their revenue, in the place of the last."""
+    last = F.max(F.struct(*_ORDER_OF_SALE)).alias("last")
+    weeks = lines.groupBy(*_PRODUCT_WEEK).agg(last, F.sum("revenue").alias("revenue"))
+    return weeks.select(*_PRODUCT_WEEK, "last.*", "revenue")
+
+
+def _first_per_tier(crossings: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*_ORDER_OF_SALE, "running_revenue")).alias("first")
+    alerts = group_present(crossings, [*_PRODUCT_WEEK, "tier"]).agg(first)
+    return alerts.select(*_PRODUCT_WEEK, "tier", "first.line_id", "first.sold_at", "first.running_revenue")
 
 
 DAILY_REVENUE_JOB = StreamJob("till_lines", mark_late_lines, update_daily_revenue)

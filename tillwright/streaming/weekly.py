@@ -7,6 +7,8 @@ totals for weeks that have fallen behind are let go.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from tillwright.plans.weekly.categories import as_report, week_over_week_totals
 from tillwright.plans.weekly.cleaning import CATEGORY, ITEM, SKU_WEEK, clean_weekly
 from tillwright.sources.store import Load, Store
 from tillwright.streaming.runner import StreamJob
+from tillwright.workspace import materialize
 
 RECENT_TOTALS, CATEGORY_WOW = "recent_sku_totals", "category_wow"
-ITEM_TOTALS, TOP_ITEMS = "item_totals", "top_items"
+ITEM_SUMS, TOP_ITEMS = "item_sums", "top_items"
+LATEST_WEEK = "latest week"
 
 _AMOUNTS = ("netsales", "netsales_ly", "demand_usd")
 
@@ -52,15 +56,23 @@ def item_rows(weekly: DataFrame) -> DataFrame:
 def update_top_items(batch: DataFrame, store: Store, load: Load) -> None:
     """Fold ``item_rows`` into ``TOP_ITEMS``, the ten best of the ``latest`` week and of ``all`` time.
 
-    Every item's total is kept, because returns can push a listed item out and let any other in.
-    An item has at most two rows: one for the latest week and an undated one for all the rest.
+    Each batch appends its items' sums to ``ITEM_SUMS``. Only those items can join the listed ones, so
+    only they are ranked, unless returns have lowered a listed item, which may let any other in.
     """
-    rows = batch.unionByName(store.read(ITEM_TOTALS, like=batch))
-    week_end = F.when(is_period(recent_periods(rows).latest), F.col("week_end")).alias("week_end")
-    load.replace(ITEM_TOTALS, rows.groupBy(*ITEM, week_end).agg(total("netsales").alias("netsales")))
+    known = store.note(LATEST_WEEK)
+    latest = max(filter(None, [recent_periods(batch).latest, known and date.fromisoformat(known)]), default=None)
+    load.note(LATEST_WEEK, latest and latest.isoformat())
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        week_end = F.when(is_period(latest), F.col("week_end")).alias("week_end")
+        return rows.groupBy(*ITEM, week_end).agg(total("netsales").cast("decimal(38,4)").alias("netsales"))
+
+    additions = materialize(add_up(batch))
+    sums, listed = load.accumulate(ITEM_SUMS, additions, add_up), store.read(TOP_ITEMS, like=batch).select(*ITEM)
+    if listed.join(additions.where(F.col("netsales") < 0), list(ITEM)).isEmpty():
+        sums = sums.join(additions.select(*ITEM).union(listed), list(ITEM), "left_semi")
 
-    scopes = F.array(F.lit("all"), F.when(F.isnotnull("week_end"), "latest"))
-    scoped = load.written(ITEM_TOTALS).withColumn("scope", F.explode(scopes))
+    scoped = sums.withColumn("scope", F.explode(F.array(F.lit("all"), F.when(is_period(latest), "latest"))))
     lists = top_k_per_group(group_totals(scoped, ["scope", *ITEM], "netsales"), ["scope"], "netsales", ITEM)
     load.replace(TOP_ITEMS, amounts_as_double(lists.select("scope", "rank", *ITEM, "netsales")))
 

@@ -13,6 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.session import temporary_setting
 from tillwright.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,7 +61,7 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark))
     _scoped_folders.get([]).append(folder)
     # Once the table is written nothing reads its shuffles again, so their files needn't wait for a collection.
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.mode("append").options(**(_BULKY_OPTIONS if bulky else {})).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -87,16 +88,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 @cache
 def _local_folder() -> str:
     own_folder = tempfile.mkdtemp(prefix="tillwright-")
