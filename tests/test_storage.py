@@ -31,14 +31,15 @@ def dated(spark, *rows):
 
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, tmp_path):
     store = Store(spark, tmp_path)
-    with store.load("first") as load:
+    with store.load() as load:
         load.append("notes", dated(spark, (JANUARY, "a"), (FEBRUARY, "b"), (None, "c")), by_month("day"))
     before = store.read("notes")
-    with store.load("second") as load:
+    with store.load() as load:
         load.replace("notes", dated(spark, (FEBRUARY, "d")), by_month("day"), only=["2025-02-01", UNDATED])
+        load.note("progress", [1, 2])
 
     reopened = Store(spark, tmp_path)
-    assert reopened.loads == ["first", "second"]
+    assert reopened.note("progress") == [1, 2]
     assert_same_rows(reopened.read("notes"), [(JANUARY, "a"), (FEBRUARY, "d")])
     assert rows_of(reopened.read("notes", ["2025-01-01", "1999-01-01"])) == [(JANUARY, "a")]
     assert before.count() == 3
@@ -48,11 +49,12 @@ def test_a_load_that_fails_shows_none_of_its_writes(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.load() as load:
         load.append("notes", dated(spark, (JANUARY, "a")))
-    with pytest.raises(InterruptedError), store.load("stopped") as load:
+    with pytest.raises(InterruptedError), store.load() as load:
         load.replace("notes", dated(spark, (JANUARY, "b")))
+        load.note("progress", 1)
         raise InterruptedError
     for view in (store, Store(spark, tmp_path)):
-        assert (view.loads, rows_of(view.read("notes"))) == ([], [(JANUARY, "a")])
+        assert (view.note("progress"), rows_of(view.read("notes"))) == (None, [(JANUARY, "a")])
 
 
 def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, tmp_path):
@@ -78,18 +80,33 @@ def test_compaction_gathers_scattered_partitions_and_keeps_their_rows(spark, tmp
         assert_same_rows(store.read(name), rows)
 
 
-def test_a_store_refuses_a_repeated_load_a_stale_writer_and_other_columns(spark, tmp_path):
+def test_a_store_refuses_a_stale_writer_and_other_columns(spark, tmp_path):
     store, stale = Store(spark, tmp_path), Store(spark, tmp_path)
-    with store.load("first") as load:
+    with store.load() as load:
         load.append("notes", dated(spark, (JANUARY, "a")))
-    with pytest.raises(ValueError, match="already"), store.load("first"):
-        pass
-    with pytest.raises(FileExistsError), stale.load("other"):
+    with pytest.raises(FileExistsError), stale.load():
         pass
     with pytest.raises(ValueError, match="don't fit"), store.load() as load:
         load.append("notes", spark.range(1))
 
 
+def test_partial_sums_are_folded_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwright.sources.store.MAX_PARTIAL_SUMS", 2)
+    store, seen = Store(spark, tmp_path), []
+    for _ in range(4):
+        with store.load() as load:
+            load.accumulate("sums", spark.range(3), lambda rows: rows.agg(F.sum("id").alias("id")))
+        seen.append(sorted(row.id for row in store.read("sums").collect()))
+    assert seen == [[3], [3, 3], [9], [3, 9]]
+
+
+def test_an_export_of_several_parts_is_found_by_its_pointer_and_read_back_in_order(spark, as_if_large, tmp_path):
+    lines = table(spark, "till_lines", [{"product": "x" * (200 - n), "price": n} for n in range(200)])
+    exported = export_sales_summary(lines, str(tmp_path))
+    assert [row.Revenue for row in exported.collect()] == list(range(199, -1, -1))
+    assert len(list((tmp_path / (tmp_path / "CURRENT").read_text().strip()).glob("*.csv"))) > 1
+
+
 def test_the_summary_export_is_one_plain_ordered_file(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("product,price,quantity\nChair,50,4\nTable,150,2\nLamp,30,5")
     export_sales_summary(read_csv(spark, str(tmp_path / "lines.csv")), str(tmp_path / "out"))
@@ -135,6 +152,13 @@ def test_a_rerun_replaces_the_export_unless_it_fails(spark, tmp_path):
     assert part.read_bytes() == b"third\n"
 
 
+def test_the_pointer_moves_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./mounted", tmp_path.as_uri())
+    for text in ("first", "second"):
+        exports.export_lines(spark.range(1).withColumn("text", F.lit(text)), "text", "viewfs://exports/mounted/out")
+    assert rows_of(exports.read_line_export(spark, "viewfs://exports/mounted/out")) == [("second",)]
+
+
 def test_a_drop_folder_gives_every_file_whole_whatever_its_name(spark, tmp_path):
     texts = {"plain.txt": "Revenue: 1200\nRevenue: 900", "a b+c%20.txt": "x\r\n"}
     texts |= {"empty 100%+.txt": "", "old/plain.txt": "\n"}
@@ -151,6 +175,20 @@ def test_a_drop_folder_gives_every_file_whole_whatever_its_name(spark, tmp_path)
     assert {name for _, name in first} == {"binary.txt", *(Path(name).name for name in texts)}
 
 
+def test_hidden_names_are_read_and_no_list_of_files_is_fetched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    names = ["a.txt", "_b.txt", ".c.txt", "_old/d.txt", "week 1%/.late/e.txt", "_week=2/f.txt", "_g=1.txt"]
+    for name in (*names, "_temporary/0/unfinished.txt", "_other.md"):
+        (tmp_path / "a drop%" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "a drop%" / name).write_text(name)
+
+    def contents(path: str) -> list[str]:
+        return sorted(row.content for row in read_folder(spark, str(tmp_path / "a drop%" / path), NOTES).collect())
+
+    assert contents("") == sorted(names)
+    assert list(map(contents, ["a.txt", "_b.txt", "_old"])) == [["a.txt"], ["_b.txt"], ["_old/d.txt"]]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
     rows = workspace.materialize(spark.range(3))

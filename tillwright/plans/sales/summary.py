@@ -35,10 +35,11 @@ def sales_summary(lines: DataFrame) -> DataFrame:
 
 
 def export_sales_summary(lines: DataFrame, path: str) -> DataFrame:
-    """Write the sales summary as CSV under its ``HEADINGS``, and return the export as read back."""
+    """Write the sales summary as CSV under its ``HEADINGS``, and return the export as read back, in order."""
     summary = product_totals(lines).withColumnsRenamed(HEADINGS)
-    export_csv(summary, path, order=highest_first(HEADINGS["revenue"], ["product"]))
-    return amounts_as_double(read_csv_export(lines.sparkSession, path, summary.schema))
+    order = highest_first(HEADINGS["revenue"], ["product"])
+    export_csv(summary, path, order)
+    return amounts_as_double(read_csv_export(lines.sparkSession, path, summary.schema).orderBy(*order))
 
 
 def revenue_band(lines: DataFrame) -> DataFrame:

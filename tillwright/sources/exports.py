@@ -1,15 +1,17 @@
 """CSV and text exports for people and other systems.
 
-Every run writes a new numbered edition, ``<path>/edition-000002``, and the highest complete one is
-the export. So a rerun replaces the earlier export in one step, a failed rerun leaves it in force,
-and a mistyped path can't cost anybody their files. Old editions are left to a retention policy.
+Every run writes a new numbered edition, ``<path>/edition-000002``, and then puts its name in the
+one-line file ``<path>/CURRENT``. So a rerun replaces the earlier export in one step, a failed rerun
+leaves it in force, and a mistyped path can't cost anybody their files. Old editions are left to a
+retention policy.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,8 +20,8 @@ from tillwright.functions.columns import ColumnOrName, named
 from tillwright.functions.text import folder_name, single_line
 from tillwright.sources.filesystem import Folder
 
-_COMPLETE_MARKER = "_SUCCESS"
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+POINTER = "CURRENT"
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -32,10 +34,31 @@ _CSV_DIALECT = {
 def current_edition(spark: SparkSession, path: str) -> str:
     """The folder of the latest export that ran to its end."""
     folder = Folder(spark, path)
-    for name in reversed(_editions(folder)):
-        if folder.has(f"{name}/{_COMPLETE_MARKER}"):
-            return folder.child(name)
-    raise FileNotFoundError(f"{path} holds no complete export.")
+    if not folder.has(POINTER):
+        raise FileNotFoundError(f"{path} holds no complete export.")
+    return folder.child(folder.read_text(POINTER).strip())
+
+
+@contextmanager
+def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folder for the next edition, which becomes current when the block ends without error."""
+    folder = Folder(spark, path)
+    numbers = [int(found[1]) for name in folder.names() if (found := re.fullmatch(r"edition-(\d+)", name))]
+    name = f"edition-{max(numbers, default=0) + 1:06d}"
+    yield folder.child(name)
+    folder.publish_text(POINTER, f"{name}\n")
+
+
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows into a new folder as CSV with a header, doubled quotes and all padding kept."""
+    rows.write.partitionBy(*partition_by).options(**_CSV_DIALECT).csv(folder)
+
+
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """What ``write_csv`` wrote, with padding, line breaks and empty strings as they were, in no order."""
+    # Spark reads its null text as null even when quoted, so that must be a text that no export holds.
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, recursiveFileLookup=True, nullValue=uuid.uuid4().hex)
+    return reader.csv(folder, schema, mode="FAILFAST")
 
 
 def export_csv(
@@ -51,40 +74,28 @@ def export_csv(
     With ``split_by``, each value of that column gets a folder of its own. The sort divides the
     rows by range, so a value with many rows is written by many tasks.
     """
-    edition = _next_edition(rows.sparkSession, path)
     columns = columns or [named(name) for name in rows.columns]
     folders = {f"{split_by}_folder": folder_name(split_by)} if split_by else {}
     rows = rows.withColumns(folders)
     if order:
         rows = rows.orderBy(*folders, *order)
-    rows.select(*folders, *columns).write.partitionBy(*folders).options(**_WRITE_MARKER, **_CSV_DIALECT).csv(edition)
+    with new_edition(rows.sparkSession, path) as edition:
+        write_csv(rows.select(*folders, *columns), edition, list(folders))
     return edition
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the current CSV export, with padding, line breaks and empty strings as written."""
-    # Spark reads its null text as null even when quoted, so that must be a text that no export holds.
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, recursiveFileLookup=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(current_edition(spark, path), schema, mode="FAILFAST")
+    """The rows of the current CSV export."""
+    return read_written_csv(spark, current_edition(spark, path), schema)
 
 
 def export_lines(rows: DataFrame, column: str, path: str) -> str:
     """Export a column's non-null texts as UTF-8 lines, one each, and return the edition's folder."""
-    edition = _next_edition(rows.sparkSession, path)
-    rows.select(single_line(column).alias("line")).dropna().write.options(**_WRITE_MARKER).text(edition, lineSep="\n")
+    with new_edition(rows.sparkSession, path) as edition:
+        rows.select(single_line(column).alias("line")).dropna().write.text(edition, lineSep="\n")
     return edition
 
 
 def read_line_export(spark: SparkSession, path: str) -> DataFrame:
     """The current text export, one ``line`` per row."""
     return spark.read.text(current_edition(spark, path), lineSep="\n").toDF("line")
-
-
-def _editions(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if re.fullmatch(r"edition-\d{6}", name)]
-
-
-def _next_edition(spark: SparkSession, path: str) -> str:
-    folder = Folder(spark, path)
-    latest = max((int(name.removeprefix("edition-")) for name in _editions(folder)), default=0)
-    return folder.child(f"edition-{latest + 1:06d}")
