@@ -23,16 +23,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 class Salts:
     """Into how many pieces each key of ``rows`` should be split: 1, or more in proportion to its share.
 
-    Making one runs a job that estimates the shares from one row in a hundred. Every key that
-    outweighs a piece is found, and there can't be more of those than pieces, which bounds what is
-    collected and broadcast. The estimate only spreads work and never changes a result.
+    Making one runs a job that estimates the shares from one row in a hundred, or takes them from
+    the column ``counted_in`` of rows that are already one per key. Every key that outweighs a piece
+    is found, and there can't be more of those than pieces, which bounds what is collected and
+    broadcast. The estimate only spreads work and never changes a result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> None:
         # A hash depends on the type, and must also match in a table that holds the keys in a wider one.
         self._key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
-        counts = rows.sample(_PROBED_SHARE, seed=0).select(self._key_hash.alias("hashed")).rollup("hashed").count()
+        probed, weight = (rows, F.col(counted_in)) if counted_in else (rows.sample(_PROBED_SHARE, seed=0), F.lit(1))
+        counts = probed.withColumn("hashed", self._key_hash).rollup("hashed").agg(F.sum(weight).alias("count"))
         sightings = dict(counts.where(F.col("count") > _MIN_SIGHTINGS).orderBy(F.desc("count")).take(pieces + 1))
         piece = sightings.pop(None, 0) / pieces
         self._hot = {hashed: math.ceil(n / piece) for hashed, n in sightings.items() if n > piece}

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.functions.measures import line_revenue, total
 from tillwright.operators.grouping import group_totals
 from tillwright.operators.rows import amounts_as_double
-from tillwright.operators.skew import salted_join
+from tillwright.operators.skew import Salts, salted_join
 from tillwright.sources import sales_files
 from tillwright.sources.folders import CSV_FILES, read_folder
 from tillwright.sources.tables import read_csv_files
@@ -32,15 +33,13 @@ class RevenueReport:
         return amounts_as_double(group_totals(self.lines, ["product"], product_total="total"))
 
     def lines_with_totals(self) -> DataFrame:
-        """Every line beside the revenue of its product and of all products."""
-        products = self.revenue_by_product()
-        lines = salted_join(self.lines, products, ["product"], "left", spread_by=["file_id", "record_no"])
-        return lines.select(
-            *sales_files.LINE_COLUMNS,
-            lines["total"].cast("double"),
-            "product_total",
-            self.total_revenue().scalar().alias("total_revenue"),
-        )
+        """Every line beside the revenue of its product and of all products. One aggregate supplies both."""
+        sums = materialize(self.lines.groupBy("product").agg(total("total").alias("sum"), F.count("*").alias("lines")))
+        products = sums.select("product", F.col("sum").alias("product_total"))
+        salts = Salts(sums, ["product"], counted_in="lines")
+        lines = salted_join(self.lines, products, ["product"], "left", spread_by=["file_id", "record_no"], salts=salts)
+        grand_total = sums.agg(total("sum")).scalar().alias("total_revenue")
+        return amounts_as_double(lines.select(*sales_files.LINE_COLUMNS, "total", "product_total", grand_total))
 
     def reports(self) -> dict[str, DataFrame]:
         """Every separate result by name, in reading order."""
