@@ -110,6 +110,15 @@ def test_outlooks_are_what_the_backtests_would_have_said(spark, data_dir):
     assert len(tested) > 500 and all(outlook[row[:2]] == pytest.approx(row.forecast_units) for row in tested)
 
 
+def test_the_constants_are_picked_to_suit_the_history(spark):
+    def decay_for(values: list[int]) -> float:
+        rows = [("K1", week(number), value, 1) for number, value in enumerate(values)]
+        history = spark.createDataFrame(rows, "sku string, week_end date, value long, peers long")
+        return forecasts.pick_smoothing(history, ["sku"], horizon=2).weekly_decay
+
+    assert decay_for([10] * 20 + [12, 12, 12]) < decay_for([10] * 20 + [12, 10, 10])
+
+
 def test_the_outlook_leaves_out_discontinued_skus(spark):
     rows = [{"sku": "gone", "week_end": week(0), "demand_units": 5}, {"week_end": week(8), "demand_units": 5}]
     outlook = forecasts.sku_demand_outlook(sheet(spark, rows))
@@ -219,7 +228,7 @@ def test_top_seller_probabilities_are_sharp(spark, samples, tmp_path, scale):
     error = ((probability - is_top) ** 2).mean()
     assert area >= 0.9 and error <= 0.7 * is_top.var()
     assert tuple(Store(spark, tmp_path).read(ASSESSMENT).first()) == pytest.approx(
-        (len(result), area, error, is_top.var()), rel=1e-3
+        (len(result), area, error, is_top.var()), rel=1e-9
     )
 
 

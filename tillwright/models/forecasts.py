@@ -3,12 +3,16 @@
 A series is expected to go on from its recent level and to move as it did at this time in earlier
 years. One with little history borrows the seasonal shape of its class. The model is fitted by two
 aggregations, one per series and one per class, so its cost is linear in the rows.
+
+Its three constants are picked anew for every forecast, by a rehearsal on the last weeks before the
+first one to be forecast. A backtest's held-out weeks therefore have no say in them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +32,48 @@ CATEGORY_HORIZON = 8
 # A SKU without rows for this long is taken to have left the range.
 DISCONTINUED_AFTER = timedelta(weeks=8)
 
-# In the recent level, a week weighs this much of the one after it.
-WEEKLY_DECAY = 0.7
-# A week says less about a time of year the further away it lies, and nothing from this distance on.
-SEASON_REACH_DAYS = 21
-# The class's seasonal shape counts as this many weeks of a series' own.
-PEER_WEIGHT = 2.0
+
+class Smoothing(NamedTuple):
+    """The model's constants, as numbers or as the columns that hold them."""
+
+    #: In the recent level, a week weighs this much of the one after it.
+    weekly_decay: float | Column
+    #: A week says less about a time of year the further away it lies, and nothing from this distance on.
+    season_reach_days: float | Column
+    #: The class's seasonal shape counts as this many weeks of a series' own.
+    peer_weight: float | Column
+
+
+# Three values of each constant in a Latin square, so that any two values meet once. Ties go to the first.
+CANDIDATES = [
+    Smoothing(decay, reach, (1.0, 4.0, 0.25)[(row + column) % 3])
+    for row, decay in enumerate((0.5, 0.75, 0.25))
+    for column, reach in enumerate((14.0, 28.0, 56.0))
+]
 
 
-def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[date], **extras: Column) -> DataFrame:
+def pick_smoothing(history: DataFrame, keys: Sequence[str], horizon: int) -> Smoothing:
+    """The candidate that best forecasts the last ``horizon`` weeks of ``history`` from the weeks before those.
+
+    All candidates are fitted in one pass, each as one more key of the series.
+    """
+    weeks = last_periods(history, horizon)
+    if not weeks:
+        return CANDIDATES[0]
+    known = before_period(history, min(weeks)).withColumn("candidate", F.explode(F.lit(list(range(len(CANDIDATES))))))
+    known = known.withColumn("peers", F.when(F.isnotnull("peers"), F.xxhash64("peers", "candidate")))
+    own = Smoothing(*[F.lit(list(values))[F.col("candidate")] for values in zip(*CANDIDATES)])
+    rehearsed = seasonal_forecast(known, [*keys, "candidate"], weeks, own)
+    compared = rehearsed.join(in_periods(history, *weeks), [*keys, "week_end"])
+    # Exact sums keep the choice from depending on the order of the rows.
+    error = F.sum(F.abs(F.col("forecast") - F.col("value")).cast("decimal(28,4)")).alias("error")
+    best = compared.groupBy("candidate").agg(error).orderBy("error", "candidate").first()
+    return CANDIDATES[best.candidate if best else 0]
+
+
+def seasonal_forecast(
+    history: DataFrame, keys: Sequence[str], weeks: Sequence[date], smoothing: Smoothing, **extras: Column
+) -> DataFrame:
     """A ``forecast`` for every series in each of the coming ``weeks``.
 
     ``history`` has one row per series and earlier week, with the ``keys``, ``week_end``, ``value``
@@ -46,15 +83,15 @@ def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[d
     extra_columns = [column.alias(name) for name, column in extras.items()]
     if not weeks:
         return history.limit(0).groupBy(*keys, "week_end").agg(F.lit(0.0).alias("forecast"), *extra_columns)
-    value = F.col("value").cast("double")
+    value, (decay, reach, peer_weight) = F.col("value").cast("double"), map(F.lit, smoothing)
     age = F.datediff(F.lit(min(weeks)), "week_end") - 1
     # Season 0 is the time of year of the recent level, and the others are those of the coming weeks.
-    seasons = [_recency(age % DAYS_PER_RETAIL_YEAR), *map(_closeness, weeks)]
-    size = F.greatest(value, F.lit(0.0))
+    seasons = [_recency(age % DAYS_PER_RETAIL_YEAR, decay), *[_closeness(week, reach) for week in weeks]]
+    size, recency = F.greatest(value, F.lit(0.0)), _recency(age, decay)
     series = materialize(
         history.groupBy(*keys).agg(
             F.max_by("peers", F.when(F.isnotnull("peers"), F.col("week_end"))).alias("peers"),
-            F.coalesce(ratio(F.sum(_recency(age) * value), F.sum(_recency(age))), F.lit(0.0)).alias("level"),
+            F.coalesce(ratio(F.sum(recency * value), F.sum(recency)), F.lit(0.0)).alias("level"),
             F.array(*[ratio(F.sum(season * size), F.avg(size)) for season in seasons]).alias("seen"),
             F.array(*[F.when(F.max(size) > 0, F.sum(season)) for season in seasons]).alias("weight"),
             *extra_columns,
@@ -63,12 +100,13 @@ def seasonal_forecast(history: DataFrame, keys: Sequence[str], weeks: Sequence[d
 
     def index(seen: Column, weight: Column, fallback: Column) -> Column:
         """How a season compares with the whole year, drawn towards ``fallback`` while evidence is thin."""
-        return F.coalesce((seen + PEER_WEIGHT * fallback) / (weight + PEER_WEIGHT), fallback)
+        return F.coalesce((seen + peer_weight * fallback) / (weight + peer_weight), fallback)
 
     seen, weight, numbers = F.col("seen"), F.col("weight"), range(len(seasons))
-    peer_indexes = F.array(*[index(F.sum(seen[n]), F.sum(weight[n]), F.lit(1.0)) for n in numbers])
-    groups = series.groupBy("peers").agg(peer_indexes.alias("peer_indexes"))
-    now, *coming = [index(seen[n], weight[n], F.coalesce(F.col("peer_indexes")[n], F.lit(1.0))) for n in numbers]
+    sums = [F.array(*[F.sum(F.col(name)[n]) for n in numbers]).alias(f"peers_{name}") for name in ("seen", "weight")]
+    groups = series.groupBy("peers").agg(*sums)
+    borrowed = [index(F.col("peers_seen")[n], F.col("peers_weight")[n], F.lit(1.0)) for n in numbers]
+    now, *coming = [index(seen[n], weight[n], borrowed[n]) for n in numbers]
     forecasts = [
         F.struct(F.lit(week).alias("week_end"), (F.col("level") * then / now).alias("forecast"))
         for week, then in zip(weeks, coming, strict=True)
@@ -137,24 +175,27 @@ def _weeks_after(latest: date | None, count: int) -> list[date]:
 
 def _forecast_skus(clean: DataFrame, weeks: Sequence[date]) -> DataFrame:
     peers = F.when(F.isnotnull("class"), F.xxhash64("dept", "class"))
-    history = group_present(before_period(clean, min(weeks, default=None)), SKU_WEEK).agg(
-        total("demand_units").alias("value"), F.max(peers).alias("peers")
-    )
+    sku_weeks = group_present(before_period(clean, min(weeks, default=None)), SKU_WEEK)
+    history = materialize(sku_weeks.agg(total("demand_units").alias("value"), F.max(peers).alias("peers")))
+    smoothing = pick_smoothing(history, ["sku"], len(weeks))
     forecasts = seasonal_forecast(
-        history, ["sku"], weeks, naive_units=F.max_by("value", "week_end"), last_seen=F.max("week_end")
+        history, ["sku"], weeks, smoothing, naive_units=F.max_by("value", "week_end"), last_seen=F.max("week_end")
     )
     return forecasts.withColumn("forecast_units", F.greatest("forecast", F.lit(0.0)))
 
 
 def _forecast_categories(clean: DataFrame, weeks: Sequence[date], preceding: Sequence[date]) -> DataFrame:
     history = group_totals(before_period(clean, min(weeks, default=None)), CATEGORY_WEEK, value="netsales")
+    history = materialize(history.withColumn("peers", F.xxhash64("dept", "class")))
+    smoothing = pick_smoothing(history, CATEGORY, len(weeks))
     # A category without rows in a week sold nothing, so one that seldom appears is expected to sell less.
-    recency = {week: WEEKLY_DECAY**age for age, week in enumerate(preceding)}
+    recency = {week: smoothing.weekly_decay**age for age, week in enumerate(preceding)}
     presence = F.coalesce(*[F.when(is_period(week), weight) for week, weight in recency.items()], F.lit(0.0))
     forecasts = seasonal_forecast(
-        history.withColumn("peers", F.xxhash64("dept", "class")),
+        history,
         CATEGORY,
         weeks,
+        smoothing,
         regularity=ratio(F.sum(presence), F.lit(sum(recency.values()))),
         baseline_netsales=ratio(total_if(presence > 0, "value"), F.lit(len(weeks))),
     )
@@ -175,14 +216,14 @@ def _holdout_errors(backtest: DataFrame, actual: str, forecast: str, baseline: s
     return errors.withColumn("error_ratio", ratio("forecast_error", "baseline_error"))
 
 
-def _recency(age_in_days: Column) -> Column:
-    return F.pow(F.lit(WEEKLY_DECAY), F.floor(age_in_days / DAYS_PER_WEEK))
+def _recency(age_in_days: Column, decay: Column) -> Column:
+    return F.pow(decay, F.floor(age_in_days / DAYS_PER_WEEK))
 
 
-def _closeness(week: date) -> Column:
+def _closeness(week: date, reach_days: Column) -> Column:
     """1 for a row dated a whole number of retail years from ``week``, falling to 0 on either side."""
     offset = F.pmod(F.datediff("week_end", F.lit(week)), F.lit(DAYS_PER_RETAIL_YEAR))
-    return F.greatest(1 - F.least(offset, DAYS_PER_RETAIL_YEAR - offset) / SEASON_REACH_DAYS, F.lit(0.0))
+    return F.greatest(1 - F.least(offset, DAYS_PER_RETAIL_YEAR - offset) / reach_days, F.lit(0.0))
 
 
 def sku_demand_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:

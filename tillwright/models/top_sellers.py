@@ -17,12 +17,11 @@ from tillwright.functions.measures import ratio, total, total_if
 from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_totals
 from tillwright.operators.periods import RecentPeriods, before_period, in_periods, last_periods, period_calendar
+from tillwright.operators.running import running_totals
 from tillwright.plans.weekly.cleaning import SKU_WEEK, read_clean_weekly
 from tillwright.workspace import materialize
 
 RECENT_WEEKS = 4
-# Probabilities are compared to this many decimals when ranking them for the ROC curve.
-SCORE_DECIMALS = 5
 
 
 def top_seller_outlook(clean: DataFrame) -> DataFrame:
@@ -51,15 +50,16 @@ def top_seller_backtest(clean: DataFrame) -> DataFrame:
 def holdout_scores(backtest: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, and the mean squared error beside that of the plain share.
 
-    SKUs are first counted per rounded probability, so the ranking has a fixed greatest length.
+    SKUs are counted per exact probability, and the probabilities are ranked in ranges.
     """
     is_top = F.col("is_top_seller")
-    steps = backtest.groupBy(F.round("probability", SCORE_DECIMALS).alias("score")).agg(
+    steps = backtest.groupBy("probability").agg(
         F.count_if(is_top).cast("double").alias("tops"),
         F.count_if(~is_top).cast("double").alias("others"),
         F.sum(F.pow(F.col("probability") - is_top.cast("int"), 2)).alias("squared_error"),
     )
-    others_beaten = F.sum("others").over(Window.orderBy("score")) - F.col("others") / 2
+    steps = running_totals(steps, [], ["probability"], {"others": F.col("others")})
+    others_beaten = F.col("running_others") - F.col("others") / 2
     tops, others = total("tops"), total("others")
     return steps.withColumn("others_beaten", others_beaten).agg(
         (tops + others).cast("bigint").alias("n_skus"),
