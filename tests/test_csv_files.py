@@ -14,10 +14,11 @@ import pytest
 from tests.support import plain_csv
 from tests.support.builders import table, write_tables
 from tests.support.compare import assert_same_rows, rows_of
-from tillwright.plans.files import ingest, scans
+from tillwright.plans.files import bulk_load, ingest, scans
 from tillwright.plans.sales.revenue_report import report_folder_revenue, sales_revenue_report_query
 from tillwright.plans.sales.summary import sales_summary_export_query
 from tillwright.sources import csv_tables, sales_files
+from tillwright.sources.store import Store
 from tillwright.streaming.files import stream_sales_summary_query
 
 HEADER = "product,price,quantity\n"
@@ -167,21 +168,59 @@ def test_revenue_report_of_a_folder(spark, tmp_path):
     assert rows_of(reports["skipped"].select("file_name", "record_no")) == [("b.csv", 3)]
 
 
-def test_inferred_table_keeps_every_column_and_every_unfit_value(spark):
-    regular = HEADER + "Crib,1.5,2\n" * 18 + "Cot,tbc,NA\n"
-    other = "Product,price,price,,a.b\nPram,2,3,x,\n"
+def test_inferred_table_keeps_every_column_record_and_value(spark):
+    regular = HEADER + "Crib,1.5,2\n" * 18 + "Cot,tbc,NA\nCrib,1,200,3\nNA,NA,NA\n"
+    other = "Product,price,price,,a.b,price.1\nPram,2,3,4,007,5\n"
     inferred = csv_tables.inferred_table(files(spark, regular, other, "unused\n", '"broken'))
     assert dict(inferred.dtypes) == {
-        **{"file_id": "bigint", "record_no": "bigint", "Product": "string", "product_": "string", "unused": "string"},
-        **{"price": "double", "price.1": "bigint", "quantity": "bigint", "Unnamed: 3": "string", "a.b": "string"},
-        "unfit_cells": "string",
+        **{"file_id": "bigint", "record_no": "bigint", "product": "string", "Product_": "string", "unused": "string"},
+        **{"price": "string", "price.1": "bigint", "price.2": "bigint", "quantity": "bigint"},
+        **{"Unnamed: 3": "bigint", "a.b": "string"},
     }
-    rows = {(row.file_id, row.record_no): row for row in inferred.collect()}
-    assert len(rows) == 20
-    assert (rows[1, 1].price, rows[1, 1].quantity, rows[1, 1].unfit_cells) == (1.5, 2, None)
-    assert (rows[1, 19].price, json.loads(rows[1, 19].unfit_cells)) == (None, {"price": "tbc"})
-    assert (rows[2, 1]["Product"], rows[2, 1]["price"], rows[2, 1]["price.1"]) == ("Pram", 2.0, 3)
-    assert dict(csv_tables.inferred_table(files(spark, regular), min_fit=1).dtypes)["price"] == "string"
+    rows = {row[:2]: {k: v for k, v in list(row.asDict().items())[2:] if v is not None} for row in inferred.collect()}
+    assert len(rows) == 22
+    assert rows[1, 19] == {"product": "Cot", "price": "tbc"}
+    assert rows[1, 20] == {"product": "Crib", "price": "1", "quantity": 200, "Unnamed: 3": 3}
+    assert rows[1, 21] == {}
+    assert rows[2, 1] == {"Product_": "Pram", "price": "2", "price.2": 3, "Unnamed: 3": 4, "a.b": "007", "price.1": 5}
+
+
+def test_stray_values_move_aside_only_on_request(spark):
+    codes = files(spark, "sku\n" + "77\n" * 10 + "A77\n")
+    assert csv_tables.inferred_table(codes).where("record_no = 11").first()[2:] == ("A77",)
+    lenient = csv_tables.inferred_table(codes, min_fit=0.9).where("record_no = 11").first()
+    assert (lenient.sku, json.loads(lenient.unfit_cells)) == (None, {"sku": "A77"})
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_commonest_spelling_of_a_header_keeps_its_name(spark, samples, scale):
+    records = scans.scan_csv_query(spark, str(samples / scale))
+    assert "product" in records.columns and records.where("product IS NOT NULL").count() > 0.8 * records.count()
+
+
+def test_large_files_are_split_checked_and_replace_the_last_load(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    header, drop, store = "line_id,product,price,quantity", tmp_path / "drop", Store(spark, tmp_path / "store")
+    bad = {"7,Cot,$4,1": "invalid price", '8,"Cot"x,1,1': "broken quoting", "9,a,1,1,1": "more fields than the header"}
+    bad |= {"10,Cot,1,1234567890": "invalid quantity", f"{2**63},Cot,1,1": "invalid line_id"}
+    contents = {
+        "large.csv": "\n".join([header, *[f"{n},Crib,1.50,2" for n in range(100, 2100)]]),
+        "odd.csv": "\r\n".join([f"\N{BYTE ORDER MARK}{header}", '1," a,""b""\\", -0.5 ,', "", header, "2,NA", *bad]),
+        "other.csv": "\n".join(["line_id,product,quantity,price", *["3,Cot,1,1"] * 1000, header]),
+        "empty.csv": "",
+        "_hidden.csv": header,
+    }
+    drop.mkdir()
+    for name, content in contents.items():
+        (drop / name).write_bytes(content.encode())
+
+    expected = [(n, "Crib", Decimal("1.5"), 2) for n in range(100, 2100)]
+    expected += [(1, ' a,"b"\\', Decimal("-0.5"), None), (2, None, None, None)]
+    for _ in range(2):
+        assert_same_rows(bulk_load.load_large_files(spark, str(drop), store), expected)
+    assert_same_rows(store.read(ingest.QUARANTINE).drop("path"), list(bad.items()))
+    skipped = {row.path.rpartition("/")[2] for row in store.read(bulk_load.SKIPPED_FILES).collect()}
+    assert skipped == {"other.csv", "empty.csv", "_hidden.csv"}
 
 
 def test_read_csv_infers_wide_types_and_honours_missing_markers(spark, tmp_path):

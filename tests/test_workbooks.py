@@ -14,10 +14,12 @@ from tests.support.builders import table, week, write_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.plain_xlsx import HEADERS, Raw, read_weekly_sheet, sheet_part, workbook
 from tillwright.plans.files import audits, ingest, scans
-from tillwright.plans.weekly.analysis import analyse_workbook_folder, weekly_revenue_analysis_query
+from tillwright.plans.weekly.analysis import analyse_workbook_folder, analyse_workbooks, weekly_revenue_analysis_query
 from tillwright.plans.weekly.categories import category_wow_query
 from tillwright.plans.weekly.cleaning import REQUIRED, SHEET_VALUES
-from tillwright.sources import workbooks
+from tillwright.plans.weekly.report_pack import publish_folder_pack, weekly_report_pack_query
+from tillwright.sources import exports, workbooks
+from tillwright.sources.tables import read_workbooks
 from tillwright.streaming.files import stream_workbook_upsert_query
 
 ROW = ["Baby", "Sleep", "Cribs", "K1", "Crib", date(2026, 3, 22), date(2026, 3, 28), 120, 100, 150, 3, None]
@@ -78,7 +80,7 @@ def test_sample_upsert_keeps_the_last_row_of_each_sku_week(spark, data_dir, samp
 
 
 def test_sample_inferred_load_agrees_with_the_declared_columns(spark, data_dir, sample_rows):
-    inferred = scans.workbook_inferred_load_query(spark, data_dir)
+    inferred = workbooks.inferred_table(read_workbooks(spark, data_dir), min_fit=0.9)
     types = dict(inferred.dtypes)
     for column in workbooks.WEEKLY_SHEET:
         assert types[column.header] == column.data_type.replace(workbooks.MONEY, "double")
@@ -138,6 +140,26 @@ def test_cells_are_typed_by_their_column(spark):
     assert [(name, cell, row[name]) for row, (name, cell, _) in zip(decoded, CELLS)] == CELLS
 
 
+def test_every_cell_that_becomes_null_has_a_reason(spark):
+    faults = [
+        ("Item", Raw('t="e"', "<v>#N/A</v>"), "error_cell", "#N/A"),
+        ("Week End", Raw('t="b"', "<v>0</v>"), "boolean", "0"),
+        ("Week End", "2023-02-29", "bad_date", "2023-02-29"),
+        ("Week Start", 2958466, "bad_date", "2958466"),
+        ("DTC Netsales $s", " 5", "not_number", " 5"),
+        ("DTC Netsales $s", "1e3", "not_number", "1e3"),
+        ("DTC Netsales $s", "99999999999999.99995", "too_large", "99999999999999.99995"),
+        ("DTC Gross Demand Us", "90071992547409931.5", "not_whole", "90071992547409931.5"),
+        ("DTC Gross Demand Us", 2**63, "too_large", str(2**63)),
+        ("Metrics", Raw("", "<f>3/2</f><v>1.50</v>"), "not_whole", "1.50"),
+    ]
+    harmless = [("Week End", "#N/A"), ("Week End", 45292.75), ("SKU", 7), ("DTC Gross Demand Us", "3.0")]
+    rows = [list({**dict(zip(HEADERS, ROW)), header: cell}.values()) for header, cell, *_ in faults + harmless]
+    files = books(spark, workbook([HEADERS, *rows]), workbook([HEADERS[1:], *rows]), b"")
+    expected = [(1, row, header, reason, text) for row, (header, _, reason, text) in enumerate(faults, start=2)]
+    assert_same_rows(workbooks.rejected_cells(files), expected)
+
+
 def test_dates_follow_the_workbooks_date_system(spark):
     decoded = typed_rows(spark, workbook([HEADERS, ROW]), workbook([HEADERS, ROW], date1904=True))
     assert [row.week_end for row in decoded] == [date(2026, 3, 28)] * 2
@@ -198,7 +220,9 @@ def test_inferred_types_follow_what_the_sheet_shows(spark):
     stamp, lead_time, listed = Raw('s="2"', "<v>45292.5</v>"), Raw('s="3"', "<v>4</v>"), Raw('t="b"', "<v>1</v>")
     usual = ["007", 3, 1.5, date(2024, 1, 6), stamp, lead_time, listed, "NA", "x", 9, "beyond"]
     stray = [8, "tbc", "2", "2024-01-13", date(2024, 1, 2)]
-    inferred = workbooks.inferred_table(books(spark, workbook([header, *[usual] * 9, stray]), b"not a workbook"))
+    files = books(spark, workbook([header, *[usual] * 9, stray]), b"not a workbook")
+    assert [row.Units for row in workbooks.inferred_table(files).orderBy("sheet_row").collect()] == ["3"] * 9 + ["tbc"]
+    inferred = workbooks.inferred_table(files, min_fit=0.9)
     assert inferred.dtypes[2:-1] == [
         *[("Code", "string"), ("Units", "bigint"), ("Sales", "double"), ("Week", "date"), ("Stamp", "timestamp_ntz")],
         *[("Lead time", "bigint"), ("Listed", "boolean"), ("Empty", "string"), ("Unnamed: 8", "string")],
@@ -224,7 +248,39 @@ def test_analysis_of_a_folder_delivers_every_report(spark, tmp_path):
     assert [(row[1], row[3]) for row in previews["skipped_workbooks"]] == [("empty.xlsx", "unreadable")]
     assert previews["period_overview"] == [("latest", week(3), 12, 11), ("prior", week(1), 12, 11)]
     assert previews["latest_week_ranges"] == [(None, week(3))]
-    for name, multiple in {"category_latest_yoy": 3, "category_summary_yoy": 4, "category_wow": 3}.items():
+    multiples = {"category_latest_yoy": 3, "category_summary": 4, "category_summary_yoy": 4, "category_wow": 3}
+    for name, multiple in multiples.items():
         assert [row[3] for row in previews[name]] == [n * multiple for n in range(11, 1, -1)]
     assert (previews["top_items_latest"][0], previews["top_items"][0]) == (("K11", "Crib", 33), ("K11", "Crib", 44))
     assert analysis.week_over_week().count() == 12
+
+
+def test_the_report_pack_holds_the_reports_of_the_analysis_in_order(spark, data_dir):
+    reports = analyse_workbooks(read_workbooks(spark, data_dir)).reports()
+    pack = weekly_report_pack_query(spark, data_dir).withColumnRenamed("dtc_netsales", "netsales").collect()
+    assert len(names := {row.report for row in pack}) == 6
+    for name in names:
+        report = reports[name].withColumnRenamed("dtc_netsales", "netsales")
+        published = [(row.position, *[row[column] for column in report.columns]) for row in pack if row.report == name]
+        assert sorted(published) == [(position, *row) for position, row in enumerate(report.collect(), start=1)]
+
+
+def test_a_report_pack_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    drop, out = tmp_path / "drop", tmp_path / "out"
+
+    def current(name: str) -> list[str]:
+        (part,) = (out / (out / "CURRENT").read_text().strip() / name).glob("*.csv")
+        return part.read_text().splitlines()[1:]
+
+    drop.mkdir()
+    (drop / "first.xlsx").write_bytes(workbook([HEADERS, ROW]))
+    publish_folder_pack(spark, str(drop), str(out))
+    (drop / "again.xlsx").write_bytes(workbook([HEADERS, ROW]))
+    (drop / "empty.xlsx").write_bytes(b"")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(exports, "read_written_csv", None)
+        publish_folder_pack(spark, str(drop), str(out))
+    assert (current("top_items"), current("weeks")) == (["1,K1,Crib,120.0000"], ["2026-03-28,"])
+    publish_folder_pack(spark, str(drop), str(out))
+    assert current("category_summary") == ["1,Baby,Sleep,Cribs,240.0000,200.0000,6,1"]
+    assert [line.split(",")[1] for line in current("skipped_workbooks")] == ["empty.xlsx"]

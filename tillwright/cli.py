@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.catalog import all_queries
 from tillwright.operators.ranking import TOP_TEN, top_k
 from tillwright.operators.rows import for_display
-from tillwright.plans.files import ingest
+from tillwright.plans.files import bulk_load, ingest
 from tillwright.plans.sales.revenue_report import report_folder_revenue
 from tillwright.plans.sales.summary import HEADINGS, export_sales_summary
 from tillwright.plans.stores.sellers import seller_reports
 from tillwright.plans.weekly.analysis import analyse_workbook_folder
+from tillwright.plans.weekly.report_pack import publish_folder_pack
 from tillwright.session import build_session
 from tillwright.sources import folders
 from tillwright.sources.csv_tables import read_csv
@@ -70,6 +71,12 @@ def _weekly_analysis(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(analyse_workbook_folder(spark, options.input).reports(), options, whole_amounts=True)
 
 
+def _report_pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the weekly analysis of a folder of workbooks as one edition of CSV reports."""
+    publish_folder_pack(spark, options.input, options.output)
+    print(f"Saved to {current_edition(spark, options.output)}")
+
+
 def _revenue_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Line, product and total revenue from a folder of sales files."""
     _deliver(report_folder_revenue(spark, options.input).reports(), options)
@@ -92,6 +99,17 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     kind, load = INGESTS[options.feed]
     store = Store(spark, options.store)
     load(folders.read_folder(spark, options.input, kind), store)
+    _print_sizes(store)
+
+
+def _bulk_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load sales CSV files of any size that share a header into a typed table."""
+    store = Store(spark, options.store)
+    bulk_load.load_large_files(spark, options.input, store, options.header.split(","))
+    _print_sizes(store)
+
+
+def _print_sizes(store: Store) -> None:
     for table in store.tables:
         print(f"{table}: {store.read(table).count()} rows")
 
@@ -104,7 +122,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """The tables of a store."""
     store = Store(spark, options.input)
-    _deliver({table: store.read(table) for table in store.tables}, options)
+    tables = {table: store.read(table) for table in store.tables}
+    if file_streams.PRODUCT_SUMS in tables:
+        tables[file_streams.PRODUCT_SUMS] = file_streams.stored_sales_summary(store)
+    _deliver(tables, options)
 
 
 def _deliver(reports: Mapping[str, DataFrame], options: argparse.Namespace, whole_amounts: bool = False) -> None:
@@ -145,6 +166,15 @@ def _parser() -> argparse.ArgumentParser:
     summary.add_argument("--schema", help='column types, as in "product string, price decimal(12,2), quantity bigint"')
     summary.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
 
+    pack = command("report-pack", _report_pack)
+    pack.add_argument("input")
+    pack.add_argument("output")
+
+    bulk = command("bulk-load", _bulk_load)
+    bulk.add_argument("input")
+    bulk.add_argument("store")
+    bulk.add_argument("--header", default=",".join(bulk_load.HEADER), help="the header that the files share")
+
     load = command("ingest", _ingest)
     load.add_argument("feed", choices=INGESTS)
     load.add_argument("input")

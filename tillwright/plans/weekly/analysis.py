@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators.periods import RecentPeriods, recent_periods
 from tillwright.operators.ranking import TOP_TEN
-from tillwright.plans.weekly.categories import category_latest_yoy, category_summary_yoy, category_wow
+from tillwright.plans.weekly.categories import category_latest_yoy, category_summary, category_summary_yoy, category_wow
 from tillwright.plans.weekly.cleaning import clean_weekly
 from tillwright.plans.weekly.items import top_items, top_items_latest
 from tillwright.plans.weekly.weeks import latest_week_ranges, period_overview
@@ -37,6 +37,7 @@ class WeeklyAnalysis:
             "period_overview": period_overview(self.clean, self.weeks),
             "latest_week_ranges": latest_week_ranges(self.clean, self.weeks),
             "category_latest_yoy": category_latest_yoy(self.clean, self.weeks),
+            "category_summary": category_summary(self.clean),
             "category_summary_yoy": category_summary_yoy(self.clean),
             "category_wow": self.week_over_week(),
             "top_items_latest": top_items_latest(self.clean, self.weeks),

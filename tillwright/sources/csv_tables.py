@@ -16,6 +16,7 @@ from tillwright.sources.csv_text import explode_records, field_at, header_index,
 
 _INTEGER = " *+-?[0-9]{1,18} *+"
 _NUMBER = r" *+-?[0-9]{1,18}(\.[0-9]++)? *+"
+_LEADING_ZERO = r"\A *+0[0-9]"
 
 
 def inferred_type(value: Column, is_record: Column | None = None) -> Column:
@@ -86,15 +87,21 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def inferred_table(files: DataFrame, min_fit: float = inference.MIN_FIT) -> DataFrame:
-    """The records of files with differing headers as one typed table; see ``inference.typed_table``."""
+def inferred_table(files: DataFrame, min_fit: float = 1.0) -> DataFrame:
+    """The records of files with differing headers as one typed table; see ``inference.typed_table``.
+
+    Every record is a row, even if all its values are missing. Fields beyond the header get columns
+    such as ``Unnamed: 3``, and digits with a leading zero stay a code.
+    """
 
     def as_cell(field: Column) -> Column:
         text = marker_to_null(unquote(field))
-        kind = F.when(matches(text, _INTEGER), "bigint").when(matches(text, _NUMBER), "double").otherwise("string")
-        return inference.cell(kind, text)
+        number = F.when(matches(text, _INTEGER), "bigint").when(matches(text, _NUMBER), "double")
+        return inference.cell(F.coalesce(F.when(~text.rlike(_LEADING_ZERO), number), F.lit("string")), text)
 
     headed = split_files(files).withColumn("header", inference.column_names(F.col("header")))
-    records = explode_records(headed, "file_id", "header")
+    records, width = explode_records(headed, "file_id", "header"), F.size("header")
+    surplus = F.transform(F.slice("fields", width + 1, F.size("fields")), lambda _, n: inference.unnamed(width + n))
     cells = F.when(F.col("record_no") > 0, F.transform("fields", as_cell))
-    return inference.typed_table(records.withColumn("cells", cells), ["file_id", "record_no"], min_fit)
+    rows = records.withColumns({"header": F.concat("header", surplus), "cells": cells})
+    return inference.typed_table(rows, ["file_id", "record_no"], min_fit)

@@ -3,7 +3,7 @@
 Spark's CSV source applies one header to a whole folder, numbers no records and repairs bad
 quoting silently. A drop folder of till exports needs the opposite: every file has its own header,
 every record must be traceable, and a file with bad quoting can't be trusted at all. For large
-files that share a header, ``csv_tables.read_csv`` uses Spark's source.
+files that share a header, see ``csv_tables.read_csv`` and ``plans.files.bulk_load``.
 
 Commas separate fields, and LF or CRLF ends records. A field that starts with a double quote may
 hold commas, line breaks and doubled quotes. A leading byte-order mark and empty lines are not
@@ -55,6 +55,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quoted field of a single record is closed, with nothing after its closing quote."""
+    return ~record.contains('"') | record.rlike(rf"\A{_RECORD}")
+
+
 def unquote(field: Column) -> Column:
     """A field's text without enclosing quotes and with doubled quotes made single."""
     inside = F.substring(field, 2, F.length(field) - 2)

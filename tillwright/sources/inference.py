@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from tillwright.operators.rows import compute_once
 from tillwright.workspace import materialize
 
-MIN_FIT = 0.9
 UNFIT_CELLS = "unfit_cells"
 # The width of a worksheet. More names than this means that files without a header are being read.
 MAX_COLUMNS = 16_384
@@ -25,27 +25,41 @@ _HOLDS = {
 }
 
 
+class InferredColumn(NamedTuple):
+    """A name found in some header, its type, and how many values lie under it."""
+
+    name: str
+    data_type: str
+    n_values: int
+
+
 def cell(kind: Column, text: Column) -> Column:
     """A cell for ``typed_table``: its narrowest type, and text that casts to it. Null if missing."""
     return F.when(text.isNotNull(), F.struct(kind.alias("kind"), text.alias("text")))
 
 
+def unnamed(index: Column) -> Column:
+    """The name of a field that has no header."""
+    return F.format_string("Unnamed: %d", index)
+
+
 def column_names(header: Column) -> Column:
     """A name for every header field: blank ones become ``Unnamed: 3``, repeated ones ``price.1``."""
 
     def name(text: Column, index: Column) -> Column:
         earlier = F.size(F.filter(F.slice(header, 1, index), lambda other: other == text))
+        numbered = F.transform(header, lambda _, number: F.format_string("%s.%d", text, number + 1))
         return (
-            F.when(text.isNull() | (text == ""), F.format_string("Unnamed: %d", index))
-            .when(earlier > 0, F.format_string("%s.%d", text, earlier))
+            F.when(text.isNull() | (text == ""), unnamed(index))
+            .when(earlier > 0, F.get(F.array_except(numbered, header), earlier - 1))
             .otherwise(text)
         )
 
     return F.transform(header, name)
 
 
-def infer_types(rows: DataFrame, min_fit: float = MIN_FIT) -> dict[str, str]:
-    """The type of every column name in any ``header``, in order of usual position. This runs a job.
+def infer_types(rows: DataFrame, min_fit: float = 1.0) -> list[InferredColumn]:
+    """Every column named in any ``header``, in order of usual position. This runs a job.
 
     A column is boolean, numeric or temporal if at least ``min_fit`` of its values are, and then
     takes the narrowest type that holds all of those. Otherwise it is a string.
@@ -65,32 +79,29 @@ def infer_types(rows: DataFrame, min_fit: float = MIN_FIT) -> dict[str, str]:
         .when(fits("timestamp_ntz"), narrowest("date", "timestamp_ntz"))
         .otherwise("string")
     )
-    census = cells.groupBy("name").agg(data_type.alias("data_type"), F.avg("index").alias("position"))
-    columns = census.orderBy("position", "name").take(MAX_COLUMNS + 1)
+    census = cells.groupBy("name").agg(data_type, F.count(kind), F.avg("index").alias("position"))
+    columns = census.orderBy("position", "name").drop("position").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"The files have more than {MAX_COLUMNS} different column names.")
-    return {column["name"]: column["data_type"] for column in columns}
+    return [InferredColumn(*column) for column in columns]
 
 
-def typed_table(rows: DataFrame, keys: Sequence[str], min_fit: float = MIN_FIT) -> DataFrame:
+def typed_table(rows: DataFrame, keys: Sequence[str], min_fit: float = 1.0) -> DataFrame:
     """Turn rows of ``header`` names and ``cells`` into ``keys`` plus one typed column per name.
 
-    A stray ``tbc`` among the amounts doesn't turn them all into text. It becomes null, and is kept
-    in the JSON column ``unfit_cells`` so that nothing is lost. With ``min_fit=1`` one stray value
-    does make its column a string.
+    Rows whose ``cells`` are null only contribute their header. Every value stays in its column, so
+    one stray ``tbc`` among the amounts makes them all text. A caller who would rather have numbers
+    lowers ``min_fit``; stray values then become null and move to the JSON column ``unfit_cells``.
     """
     rows = materialize(rows.select(*keys, "header", "cells"))
-    types = infer_types(rows, min_fit)
-    found = {f"_cell_{number}": _cell_under(name) for number, name in enumerate(types)}
-    rows = rows.where(F.exists("cells", lambda value: value.isNotNull()))
+    inferred = infer_types(rows, min_fit)
+    found = {f"_cell_{number}": _cell_under(column.name) for number, column in enumerate(inferred)}
+    rows = rows.where(F.isnotnull("cells"))
     rows = compute_once(rows, **found) if found else rows
 
-    columns, misfits, taken = [], [], {name.lower() for name in (*keys, UNFIT_CELLS)}
-    for source, (name, data_type) in zip(found, types.items(), strict=True):
-        # Spark's names ignore case, so "Product" beside "product" needs a name of its own.
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
+    columns, misfits, names = [], [], _distinct_names(inferred, [*keys, UNFIT_CELLS])
+    for source, column in zip(found, inferred, strict=True):
+        name, data_type = names[column.name], column.data_type
         text = F.col(source)["text"]
         if data_type == "string":
             columns.append(text.alias(name))
@@ -98,9 +109,23 @@ def typed_table(rows: DataFrame, keys: Sequence[str], min_fit: float = MIN_FIT)
             is_fit = F.col(source)["kind"].isin(_HOLDS[data_type])
             columns.append(F.when(is_fit, text.try_cast(data_type)).alias(name))
             misfits.append(F.when(~is_fit, text).alias(name))
+    if min_fit >= 1:
+        return rows.select(*keys, *columns)
     unfit = F.nullif(F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}), F.lit("{}"))
     return rows.select(*keys, *columns, unfit.alias(UNFIT_CELLS))
 
 
+def _distinct_names(columns: Sequence[InferredColumn], reserved: Sequence[str]) -> dict[str, str]:
+    """Spark's names ignore case. Of "product" and "Product" the commoner keeps its name, and the other gets a "_"."""
+    names, taken = {}, {name.lower() for name in reserved}
+    for column in sorted(columns, key=lambda column: -column.n_values):
+        name = column.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names[column.name] = name
+    return names
+
+
 def _cell_under(name: str) -> Column:
     return F.get("cells", F.array_position("header", name).cast("int") - 1)

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import marker_to_null, matches
 from tillwright.operators.rows import all_present, compute_once
-from tillwright.sources.csv_text import explode_records, field_at, header_index, split_files
+from tillwright.sources.csv_text import (
+    explode_records,
+    field_at,
+    header_index,
+    is_well_quoted,
+    split_fields,
+    split_files,
+    unquote,
+)
 
 OK = "ok"
 BAD_FILE = "bad_file"
@@ -18,8 +28,13 @@ COLUMN_TYPES = {"product": "string", "price": "decimal(12,2)", "quantity": "bigi
 LINE_COLUMNS = ("file_id", "record_no", *COLUMN_TYPES)
 REJECT_COLUMNS = ("file_id", "file_name", "record_no", "status", "reason", "content")
 
-_VALID_PRICE = r" *+-?[0-9]{1,10}(\.[0-9]{1,2})? *+"
-_VALID_QUANTITY = " *+-?[0-9]{1,9} *+"
+_VALID_NUMBERS = {
+    "line_id": " *+-?[0-9]++ *+",
+    "price": r" *+-?[0-9]{1,10}(\.[0-9]{1,2})? *+",
+    "quantity": " *+-?[0-9]{1,9} *+",
+}
+_TYPES = {"line_id": "bigint", **COLUMN_TYPES}
+_SURPLUS = "more fields than the header"
 
 
 def check_records(files: DataFrame) -> DataFrame:
@@ -53,9 +68,8 @@ def check_records(files: DataFrame) -> DataFrame:
     judged = compute_once(
         texts,
         reason=F.when(is_bad_file, F.col("_file_fault"))
-        .when(is_surplus, "more fields than the header")
-        .when(~matches("price", _VALID_PRICE), "invalid price")
-        .when(~matches("quantity", _VALID_QUANTITY), "invalid quantity"),
+        .when(is_surplus, _SURPLUS)
+        .otherwise(_number_fault(COLUMN_TYPES)),
     )
     is_ok = F.isnull("reason")
     status = F.when(is_ok, OK).when(is_bad_file, BAD_FILE).when(is_surplus, SURPLUS_FIELDS).otherwise(BAD_NUMBER)
@@ -70,6 +84,21 @@ def check_records(files: DataFrame) -> DataFrame:
     )
 
 
+def check_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Type each one-line ``record`` by the names in ``header``. A bad one keeps its text and gets a ``reason``."""
+    record = F.col("record")
+    texts = compute_once(
+        compute_once(lines, fields=split_fields(record)),
+        **{name: marker_to_null(unquote(F.get("fields", index))) for index, name in enumerate(header)},
+    )
+    fault = F.when(~is_well_quoted(record), "broken quoting").when(F.size("fields") > len(header), _SURPLUS)
+    typed = {name: F.col(name).try_cast(_TYPES.get(name, "string")) for name in header}
+    overflows = [F.when(F.isnotnull(name) & value.isNull(), f"invalid {name}") for name, value in typed.items()]
+    judged = compute_once(texts, reason=F.coalesce(fault, _number_fault(header), *overflows))
+    evidence = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in lines.columns]
+    return judged.select(*typed.values(), "reason", *evidence)
+
+
 def good_lines(records: DataFrame) -> DataFrame:
     """The typed sales lines among checked records."""
     return records.where(F.isnull("reason")).select(*LINE_COLUMNS)
@@ -78,3 +107,8 @@ def good_lines(records: DataFrame) -> DataFrame:
 def rejects(records: DataFrame) -> DataFrame:
     """The skipped files and records, each with its reason and content."""
     return records.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+
+
+def _number_fault(names: Iterable[str]) -> Column:
+    numeric = [name for name in names if name in _VALID_NUMBERS]
+    return F.coalesce(*[F.when(~matches(name, _VALID_NUMBERS[name]), f"invalid {name}") for name in numeric])
