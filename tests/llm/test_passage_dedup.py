@@ -34,10 +34,11 @@ def plain_repeats(texts: list[list[str]]) -> list[set[int]]:
 @given(st.lists(st.integers(0, 30), min_size=6, max_size=80), st.integers(1, 6))
 def test_compact_windows_give_every_run_its_min_hash_once(tokens, width):
     hashes = mix(np.array(tokens, np.uint64) + np.array([[0], [100]], np.uint64))
-    windows = zip(*compact_windows(hashes, width))
-    found = [(start, key) for key, first, count in windows for start in range(first, first + count)]
-    expected = [(start, row[start : start + width].min()) for row in hashes for start in range(len(row) - width + 1)]
-    assert sorted(found) == sorted(expected)
+    min_hashes, firsts = compact_windows(hashes, width)
+    starts = [row + start for row in (0, len(tokens)) for start in range(len(tokens) - width + 1)]
+    assert set(firsts) <= set(starts) and len(set(firsts)) == len(firsts)
+    expected = [hashes.ravel()[start : start + width].min() for start in starts]
+    assert min_hashes[np.searchsorted(firsts, starts, "right") - 1].tolist() == expected
 
 
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
@@ -48,6 +49,14 @@ def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     assert remaining_words(spark, [(n, " ".join(text)) for n, text in texts.items()]) == expected
 
 
+def test_a_repeat_is_found_although_each_of_its_shingles_first_occurs_elsewhere(spark):
+    passage = words(55, 6)
+    texts = [[*words(30, 200 + n), *passage[n : n + 5], *words(30, 300 + n)] for n in range(51)]
+    texts += [["first", *passage], ["second", *passage]]
+    expected = dict(enumerate([*texts[:-1], ["second"]]))
+    assert remaining_words(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]) == expected
+
+
 def test_edited_passages_against_brute_force(spark):
     chance, texts = random.Random(3), [words(150, seed) for seed in range(25)]
     for number in range(50):

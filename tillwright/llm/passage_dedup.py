@@ -2,9 +2,13 @@
 
 The tokens are word shingles. Under one hash function, each node of the Cartesian tree over their hashes
 stands for all the subsequences whose min-hash it is: a compact window. Only nodes wide enough for a
-passage are visited, about one per half passage length. Windows are joined by min-hash to the earliest
-window that has it. Where the intervals of enough such collisions overlap, the passage is a candidate,
-and is verified against each of those earlier places by the exact Jaccard similarity of their shingles.
+passage are visited, about one per half passage length.
+
+In a large corpus most shingles have occurred before by chance, so one min-hash says little. The windows
+of two hash functions are therefore intersected into windows that share a signature, and each of these
+is joined to the earliest window with that signature. Where the intervals of enough such collisions
+overlap, the passage is a candidate, and is verified against each of those earlier places by the exact
+Jaccard similarity of their shingles.
 """
 
 from __future__ import annotations
@@ -42,15 +46,17 @@ _PASSAGES = "array<struct<start: long, end: long, source_start: long, source_end
 class Matching:
     """Runs of ``min_words`` words match if their sets of shingles have at least this Jaccard ``similarity``.
 
-    A run is verified if ``min_hashes`` of its ``hashes`` min-hashes occur earlier. With the defaults that
-    holds for every verbatim repeat, and for 99% of single runs that are just similar enough.
+    A run has ``signatures`` of ``signature_hashes`` min-hashes each, and is a candidate if ``min_signatures``
+    of them occur earlier. Every verbatim repeat is one. With the defaults, so are 94% of the runs that are
+    only just similar enough, and most others are verified along with a neighbour.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    hashes: int = 8
-    min_hashes: int = 4
+    signatures: int = 5
+    signature_hashes: int = 2
+    min_signatures: int = 2
 
     @property
     def width(self) -> int:
@@ -97,11 +103,11 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return shingles
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The Cartesian-tree nodes, over each row of ``hashes``, that span at least ``width`` tokens.
 
-    A node gives its hash, and the first start and number of the runs of ``width`` tokens whose minimum it
-    is. The trees are walked from the root, level by level, and nodes come back in the order of their starts.
+    A node gives its hash and the start, counted through all rows, of the first run of ``width`` tokens whose
+    minimum it is. It stays the minimum until the next node takes over. The trees are walked level by level.
     """
     rows, size = hashes.shape
     hashes = hashes.ravel()
@@ -115,10 +121,10 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
         levels.append(split)
         nodes = split.reshape(-1, 2)
         nodes = nodes[nodes[:, 1] - nodes[:, 0] >= width]
-    _, stops, starts, centres = np.concatenate(levels).T
-    firsts, lasts = np.maximum(starts, centres - width + 1), np.minimum(centres, stops - width)
-    order = np.argsort(firsts % size, kind="stable")
-    return hashes[centres[order]], firsts[order] % size, (lasts - firsts + 1)[order]
+    *_, starts, centres = np.concatenate(levels).T
+    firsts = np.maximum(starts, centres - width + 1)
+    order = np.argsort(firsts)
+    return hashes[centres[order]], firsts[order]
 
 
 def _index(docs: DataFrame, matching: Matching) -> SpanIndex:
@@ -141,17 +147,28 @@ def _verified(index: SpanIndex, matching: Matching) -> DataFrame:
 
 
 def _windows_of(matching: Matching, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    seeds = np.arange(matching.hashes, dtype=np.uint64)[:, None] << 40
-    return compact_windows(mix(shingle_hashes(text, matching.shingle_words) ^ seeds), matching.width)
+    """The signature, first run and number of runs of each intersection of compact windows."""
+    shingles, per_signature = shingle_hashes(text, matching.shingle_words), matching.signature_hashes
+    seeds = np.arange(matching.signatures * per_signature, dtype=np.uint64)[:, None] << 40
+    min_hashes, firsts = compact_windows(mix(shingles ^ seeds), matching.width)
+
+    n_runs, (row, start) = len(shingles) - matching.width + 1, np.divmod(firsts, len(shingles))
+    is_edge = np.zeros(matching.signatures * n_runs + 1, bool)
+    is_edge[row // per_signature * n_runs + start] = is_edge[-1] = True
+    (edges,) = is_edge.nonzero()
+    signature, starts = np.divmod(edges[:-1], n_runs)
+    rows = signature * per_signature + np.arange(per_signature)[:, None]
+    keys = min_hashes[firsts.searchsorted(rows * len(shingles) + starts, "right") - 1].sum(axis=0)
+    return keys, starts, edges[1:] - edges[:-1]
 
 
 def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns]:
-    """From windows whose min-hash recurs to candidates: ranges of words here and in a source."""
+    """From windows whose signature recurs to candidates: ranges of words here and in a source."""
     is_first = (windows["digest"] == windows["source_digest"]) & (windows["start"] == windows["source_start"])
     windows = windows.compress(~is_first)
     text_of = _numbered(runs(windows["digest"]))
     starts = text_of << 32 | windows["start"]
-    is_supported = _meets_deep_overlap(starts, starts + windows["length"], matching.min_hashes)
+    is_supported = _meets_deep_overlap(starts, starts + windows["length"], matching.min_signatures)
     windows, text_of = windows.compress(is_supported), text_of[is_supported]
     if not len(windows):
         return
