@@ -77,8 +77,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     ones, which is below ``THRESHOLD`` if there are none.
     """
     marked = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).cast("int").alias("toxic")).dropna()
-    by_id = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = materialize(by_id.orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
+    drawn = _at_most(marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), training.max_examples)
     examples = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
 
     count = partial(_count_documents, training.gram_lengths)
@@ -125,6 +124,12 @@ def hashed_grams(text: str, gram_lengths: tuple[int, ...]) -> np.ndarray:
     return np.concatenate(grams) >> (32 - _FEATURE_BITS)
 
 
+def _at_most(labels: DataFrame, count: int) -> DataFrame:
+    """The ``count`` labels with the lowest hashes. Tasks first let go of all but about twice that many."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return materialize(labels.where(draw * labels.count() <= 2 * count).orderBy(draw, "doc_id").limit(count))
+
+
 def _count_documents(gram_lengths: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """In how many of a task's clean and toxic documents each feature occurs."""
     counts = np.zeros((2, _FEATURES + 1), np.int32)
