@@ -93,6 +93,13 @@ def test_repeats_within_one_document(spark):
     assert kept == {1: [*passage, "between"], 2: ["la"] * 50}
 
 
+def test_a_long_chant_is_cut_although_its_first_occurrence_is_too_short_to_match(spark):
+    earlier = [*words(20, 7), *["la"] * 30, *words(20, 8)]
+    later = [*["la"] * 200, *words(60, 9), *["la"] * 55, "end"]
+    kept = remaining_words(spark, [(1, " ".join(earlier)), (2, " ".join(later))])
+    assert kept == {1: earlier, 2: [*["la"] * 50, *words(60, 9), "end"]}
+
+
 def test_odd_rows_lose_nothing(spark):
     edited = remove_repeated_passages(documents(spark, odd_rows()))
     assert_same_rows(edited.select("doc_id", "text"), list({(row[0], row[1] or "") for row in odd_rows()}))

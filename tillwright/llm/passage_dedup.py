@@ -169,7 +169,7 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
     text_of = _numbered(runs(windows["digest"]))
     starts = text_of << 32 | windows["start"]
     is_supported = _meets_deep_overlap(starts, starts + windows["length"], matching.min_signatures)
-    windows, text_of = windows.compress(is_supported), text_of[is_supported]
+    windows, text_of = _with_own_sources(windows.compress(is_supported), text_of[is_supported])
     if not len(windows):
         return
 
@@ -192,6 +192,16 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
     yield *own, *source, np.maximum.reduceat(windows["count"], heads)
 
 
+def _with_own_sources(windows: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Also pair a window with the first of its signature in its own text, where the earliest lies in another."""
+    _, firsts, kinds = np.unique(windows["key"] + text_of.view(np.uint64), return_index=True, return_inverse=True)
+    (again,) = ((firsts[kinds] < np.arange(len(windows))) & (windows["digest"] != windows["source_digest"])).nonzero()
+    paired = windows.take(again)
+    for name in ("digest", "start", "length"):
+        paired[f"source_{name}"] = windows[name][firsts[kinds[again]]]
+    return np.append(windows, paired), np.append(text_of, text_of[again])
+
+
 def _numbered(found_runs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return np.arange(len(found_runs[1])).repeat(found_runs[1])
 
@@ -233,16 +243,19 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None) -
     """
     width = matching.width
     own, other = (shingle_hashes(side["bytes"], matching.shingle_words) for side in (excerpt, source))
-    own, other = np.split(np.unique(np.append(own, other), return_inverse=True)[1].astype(np.int32), [len(own)])
     reach = len(other) if lead is None else lead - matching.min_words
+    verbatim, _ = _nearest_twins(*_renumbered(_run_hashes(own, width), _run_hashes(other, width)), reach)
+    own, other = _renumbered(own, other)
     shared, twins = _nearest_twins(own, other, reach)
 
-    # Each run is laid over the source such that its first shared shingle meets its twin.
+    # A run that is not verbatim is laid over the source such that its first shared shingle meets its twin.
     starts = np.arange(len(own) - width + 1)
     first, last = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width) - 1
     starts, first, last = (values[first <= last] for values in (starts, first, last))
     facing = np.clip(starts + twins[first] - shared[first], 0, len(other) - width)
-    similarity = _jaccard(own, starts, other, facing, width) * (facing <= starts + reach)
+    similarity = np.isin(starts, verbatim, kind="table").astype(float)
+    is_open = (similarity == 0) & (facing <= starts + reach)
+    similarity[is_open] = _jaccard(own, starts[is_open], other, facing[is_open], width)
     first, last, similarity = (values[similarity >= matching.similarity] for values in (first, last, similarity))
     if not len(first):
         return []
@@ -256,6 +269,16 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None) -
     return list(zip(*columns, np.maximum.reduceat(similarity, heads).tolist()))
 
 
+def _run_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
+    sums = np.append(np.uint64(0), mix(shingles).cumsum())
+    return sums[width:] - sums[:-width]
+
+
+def _renumbered(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
+    """Both sides with small numbers in place of their hashes."""
+    return np.split(np.unique(np.append(own, other), return_inverse=True)[1].astype(np.int32), [len(own)])
+
+
 def _nearest_twins(own: np.ndarray, other: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``own`` whose shingle is in ``other`` at most ``reach`` places on, and the nearest such place."""
     offered = np.sort(other.astype(np.int64) << 32 | np.arange(len(other)))
