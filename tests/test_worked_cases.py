@@ -231,3 +231,10 @@ def test_a_streak_survives_a_week_that_the_table_lacks_but_not_one_that_the_sku_
     rows = [sales(0, 900), sales(1, 901), sales(3, 902), sales(4, 1, sku="K2"), sales(5, 903)]
     expected = [("K1", week(1), week(3), 2, 1803.0, False), ("K1", week(5), week(5), 1, 903.0, True)]
     assert_same_rows(run("top_seller_streaks", rows), expected)
+
+
+def test_a_row_is_late_from_the_eighth_day_after_its_week(run):
+    day = NOON.date()
+    rows = [sales(day - timedelta(days=7), 1, week_start=day - timedelta(days=13)), sales(None, 2, subclass=None)]
+    rows += [sales(day - timedelta(days=8), 4, week_start=day - timedelta(days=13)), sales(None, 8, sku=None)]
+    assert_same_rows(run("weekly_load_quality", rows), [(day, 1, 1, 2, 8.0, 2.0, 5.0, 1, 1, 1)])
