@@ -106,7 +106,8 @@ def looks_live(value: str) -> bool:
 
 
 def _scanned(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    owner, repository = as_column(ownership.owner).alias("owner"), as_column(ownership.repository).alias("repository")
+    owner = as_column(ownership.owner).cast("string").alias("owner")
+    repository = as_column(ownership.repository).cast("string").alias("repository")
     candidates = per_batch(_find_candidates, _CANDIDATES, whole_text()).alias("candidates")
     return materialize(docs.select(identity(), owner, repository, candidates))
 
