@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from datetime import datetime, time
 from pathlib import Path
@@ -151,3 +152,25 @@ def test_an_ingest_fetches_only_new_content_and_shuffles_none(spark, as_if_large
     (scan,) = [line for line in plans[-1].splitlines() if "FileScan" in line and "content" in line.split(" Batched")[0]]
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(file_id,6\).*GreaterThanOrEqual\(received_at", scan)
     assert "Exchange hashpartitioning" not in plans[-1]
+
+
+def test_an_ingest_does_not_open_the_loose_files_that_it_has_loaded(spark, configure, tmp_path):
+    (tmp_path / "sales_csv_files").mkdir()
+    for day, n_lines in enumerate((100, 1), start=1):
+        delivery = tmp_path / "sales_csv_files" / f"{day}.csv"
+        delivery.write_text("product,price,quantity\n" + "Crib,1,2\n" * n_lines)
+        os.utime(delivery, (day * 86_400, day * 86_400))
+        # Reading any longer file, such as the first one in the second run, would fail.
+        configure({"spark.sql.sources.binaryFile.maxLength": str(delivery.stat().st_size)})
+        outcomes = ingest.sales_csv_ingest_query(spark, str(tmp_path), str(tmp_path / "store"))
+    assert outcomes.count() == 101
+
+
+def test_a_stream_takes_a_file_that_is_years_older_than_those_before_it(spark, tmp_path):
+    (tmp_path / "sales_csv_files").mkdir()
+    for seconds in (1_700_000_000, 1_000_000_000):
+        delivery = tmp_path / "sales_csv_files" / f"{seconds}.csv"
+        delivery.write_text("product,price,quantity\nCrib,1,2\n")
+        os.utime(delivery, (seconds, seconds))
+        summary = files.stream_sales_summary_query(spark, str(tmp_path), str(tmp_path / "store"))
+    assert rows_of(summary) == [("Crib", 4, 4, 2)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import date_of, week_end_of
-from tillwright.sources.store import Load, Store, by_week
+from tillwright.sources.store import UNDATED, Load, Store, by_week
 from tillwright.workspace import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -79,7 +79,7 @@ def admit(rows: DataFrame, feed: Feed, store: Store, load: Load) -> DataFrame:
     week, arrival = by_week(week_end_of(feed.arrival)), F.col(feed.arrival)
     spans = rows.groupBy(week).agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).collect()
     seen = store.read(feed.seen_ids, [span[0] for span in spans], like=rows.select(feed.id_column, arrival))
-    if spans:
+    if spans and max(spans)[0] != UNDATED:
         seen = seen.where(arrival.between(min(spans)[1], max(spans)[2]))
     new = materialize(rows.dropDuplicates([feed.id_column]).join(seen, feed.id_column, "left_anti"))
     load.append(feed.seen_ids, new.select(feed.id_column, arrival), week)
@@ -94,9 +94,9 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame, feed: Feed) -> DataFrame:
     """
     ids, arrival = F.col(feed.id_column), F.col(feed.arrival)
     bounds = F.min(ids), F.max(ids), F.min(arrival).cast("string"), F.max(arrival).cast("string")
-    count, least, greatest, first, last = wanted.agg(F.count("*"), *bounds).first()
+    count, n_dated, least, greatest, first, last = wanted.agg(F.count("*"), F.count(arrival), *bounds).first()
     if not count:
         return rows.limit(0)
     wanted = F.broadcast(wanted.select(ids)) if count <= MAX_BROADCAST_IDS else wanted.select(ids)
-    within = rows.where(ids.between(least, greatest) & arrival.between(first, last))
+    within = rows.where(ids.between(least, greatest) & (arrival.between(first, last) | (n_dated < count)))
     return within.join(wanted, feed.id_column, "left_semi")

@@ -21,6 +21,9 @@ from tillwright.sources.filesystem import Folder
 # Tasks receive the listing code itself, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(listing)
 
+# By default a file stream ignores what was last changed a week before the newest file.
+ANY_AGE = "36500d"
+
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -41,7 +44,7 @@ NOTES = FileKind("note_id", "*.[tT][xX][tT]", is_text=True)
 def read_folder(spark: SparkSession, path: str, kind: FileKind) -> DataFrame:
     """Every file of a kind under ``path``. Text that isn't valid UTF-8 has null content."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=kind.pattern, recursiveFileLookup=True)
-    return _as_deliveries(files, kind).unionByName(overlooked_files(spark, path, kind))
+    return _as_deliveries(_from_metadata(files), kind).unionByName(overlooked_files(spark, path, kind))
 
 
 def overlooked_files(spark: SparkSession, path: str, kind: FileKind) -> DataFrame:
@@ -70,8 +73,15 @@ def stream_folder(spark: SparkSession, path: str, kind: FileKind, files_per_batc
         pathGlobFilter=kind.pattern,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
+        maxFileAge=ANY_AGE,
     )
-    return _as_deliveries(files, kind)
+    return _as_deliveries(_from_metadata(files), kind)
+
+
+def _from_metadata(files: DataFrame) -> DataFrame:
+    """Spark applies filters on what derives from ``_metadata`` to the listing, and never opens the other files."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.select(path, "_metadata.file_modification_time", "content").toDF("path", "modificationTime", "content")
 
 
 def _as_deliveries(files: DataFrame, kind: FileKind) -> DataFrame:

@@ -110,7 +110,8 @@ class TableSource:
         return spread(stream, splits // BACKLOG_BATCHES)
 
     def _watch(self, folder: Folder, files_per_batch: int) -> DataFrame:
-        return self._spark.readStream.load(folder.path, "parquet", self._schema, maxFilesPerTrigger=files_per_batch)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": folders.ANY_AGE}
+        return self._spark.readStream.load(folder.path, "parquet", self._schema, **options)
 
     def _copy_unseen(self, rows: DataFrame, files: int | None = None) -> None:
         _, id_column, arrival = self._feed
