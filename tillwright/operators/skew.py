@@ -34,10 +34,10 @@ class Salts:
         self._key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
         probed, weight = (rows, F.col(counted_in)) if counted_in else (rows.sample(_PROBED_SHARE, seed=0), F.lit(1))
-        counts = probed.withColumn("hashed", self._key_hash).rollup("hashed").agg(F.sum(weight).alias("count"))
-        sightings = dict(counts.where(F.col("count") > _MIN_SIGHTINGS).orderBy(F.desc("count")).take(pieces + 1))
-        piece = sightings.pop(None, 0) / pieces
-        self._hot = {hashed: math.ceil(n / piece) for hashed, n in sightings.items() if n > piece}
+        counts = probed.groupBy(self._key_hash.alias("hashed")).agg(F.sum(weight).alias("count"))
+        needed = F.ceil(F.try_divide(F.col("count") * pieces, counts.agg(F.sum("count")).scalar())).alias("needed")
+        sighted = counts.where(F.col("count") > _MIN_SIGHTINGS).select("hashed", needed)
+        self._hot = dict(sighted.where(F.col("needed") > 1).collect())
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column with the number of pieces of each row's key."""
