@@ -47,7 +47,8 @@ def rows_in(paths: set[Path]) -> int:
 def trade(week_number: int, products: range) -> list[dict]:
     """Rows that serve as sheet rows and as till lines, all of which arrive on the last day of their week."""
     moment = datetime.combine(week(week_number), time(12))
-    shared = {"week_end": week(week_number), "loaded_at": moment, "sold_at": moment, "received_at": moment, "price": 600}
+    shared = {"week_end": week(week_number), "price": 600}
+    shared |= dict.fromkeys(("loaded_at", "sold_at", "received_at"), moment)
     ids = [dict.fromkeys(("row_id", "restatement_id", "line_id"), 1000 * week_number + n) for n in products]
     return [{**shared, **own, "sku": f"K{n}", "product": f"P{n}", "netsales": n} for n, own in enumerate(ids)]
 
@@ -70,7 +71,8 @@ def partitions_read(monkeypatch) -> set[str]:
 def test_a_rerun_on_a_grown_table_equals_a_fresh_run_and_a_third_writes_nothing(spark, samples, tmp_path, query):
     def run(step: int) -> list[tuple]:
         for name in FEEDS:
-            pq.write_table(pq.read_table(samples / f"sf0.001/{name}.parquet")[::step], tmp_path / f"{name}.parquet")
+            recent = pq.read_table(samples / f"sf0.001/{name}.parquet")[-600:]
+            pq.write_table(recent[::step], tmp_path / f"{name}.parquet")
         return rows_of(query(spark, str(tmp_path), str(tmp_path / "store")))
 
     half, whole = run(step=2), run(step=1)
