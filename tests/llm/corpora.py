@@ -24,7 +24,8 @@ def prose(count: int, seed: int) -> str:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank and very long texts; null and shared ids; a repeated row."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "One", "Two WORDS", "nul\x00byte and wide space 😀", prose(40_000, 1)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "One", "Two WORDS"]
+    texts += ["nul\x00byte and\N{NO-BREAK SPACE}wide\N{EM SPACE}space 😀", prose(40_000, 1)]
     repeated = (first_id + 50, prose(70, 2), "b")
     shared_id = [(first_id + 51, prose(60, seed), "a") for seed in (3, 4)]
     no_id = [(None, prose(80, 5), None), (None, None, None)]

@@ -19,7 +19,8 @@ from tillwright.llm.hilbert import hilbert_keys
 from tillwright.llm.packing import assemble_sequences, pack_documents
 from tillwright.llm.tokenizing import Encoder
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "'s", "'", "a", "the", "é", "語", "😀", "7", "!"]
+FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+FRAGMENTS += ["'s", "'", "a", "the", "é", "語", "😀", "7", "!"]
 
 
 @pytest.fixture(scope="module")

@@ -21,7 +21,7 @@ def test_spans_are_the_values_in_code_points(spark):
         "passwd=abcde and ApiKey = 'abcdef'": [("assign", "abcdef")],
         # The first match is too short, and has used up the second keyword.
         "token: token: abcdefg": [],
-        "toKen=abcdefg and token\t=abcdefg": [],
+        "to\N{KELVIN SIGN}en=abcdefg and token\t=abcdefg": [],
         f"{ACCESS[:-1]} x{ACCESS}.": [("access", ACCESS)],
         f"{HEX[:23]} {HEX[:24]}": [("hex", HEX[:24])],
         f"{prose(50_000, 1)} secret=at.the.end": [("assign", "at.the.end")],
@@ -36,7 +36,7 @@ def test_spread_over_owners_separates_examples_from_live_values(spark):
     copied = [(n, f"see {HEX} and {OPAQUE}", f"owner {n % 3}") for n in range(5)]
     one_owner = [(n, f"see {ACCESS} and {OPAQUE[::-1]}", "owner 0") for n in range(10, 400)]
     found = findings_by_id(spark, [*copied, *copied, *one_owner, (500, "password=letmein", None)])
-    judged = {n: [(span.kind, span.verdict, span.repositories, span.owners) for span in found[n]] for n in (0, 10, 500)}
+    judged = {n: [(span.kind, span.status, span.repositories, span.owners) for span in found[n]] for n in (0, 10, 500)}
     assert judged == {
         0: [("hex", "example", 5, 3)],
         10: [("access", "live", 390, 1), ("opaque", "live", 390, 1)],
@@ -46,7 +46,7 @@ def test_spread_over_owners_separates_examples_from_live_values(spark):
 
 def test_files_of_one_repository_count_once(spark):
     found = findings_by_id(spark, [(n, HEX, f"owner {n % 3}") for n in range(30)], repository="source")
-    assert [(span.verdict, span.repositories) for span in found[0]] == [("live", 3)]
+    assert [(span.status, span.repositories) for span in found[0]] == [("live", 3)]
 
 
 def test_redaction_changes_nothing_but_the_values(spark):

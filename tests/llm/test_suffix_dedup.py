@@ -49,8 +49,8 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
 def test_99_bytes_stay_and_100_go(spark):
     line = "é" * 3 + random.Random(0).randbytes(47).hex()
     rows = [(1, f"<{line}>"), (2, f"[{line[:-1]}]"), (3, f"({line})"), (4, line[:40]), (5, line[40:]), (6, "a" * 150)]
-    found = remove_repeated_bytes(documents(spark, rows)).where("size(spans) > 0").select("doc_id", "kept", "source_ids")
-    assert_same_rows(found, [(3, b"()", [1]), (6, b"a", [6])])
+    found = remove_repeated_bytes(documents(spark, rows)).where("size(spans) > 0")
+    assert_same_rows(found.select("doc_id", "kept", "source_ids"), [(3, b"()", [1]), (6, b"a", [6])])
 
 
 @pytest.mark.parametrize("stretches_per_group", [10_000, 7])

@@ -34,7 +34,7 @@ def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(findings("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(findings("kind", *base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
-        *[F.size(findings("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")],
+        *[F.size(findings("status", status)).cast("long").alias(f"n_{status}") for status in ("live", "example")],
     )
 
 

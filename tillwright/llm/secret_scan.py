@@ -47,7 +47,7 @@ RULES = (
     Rule("opaque", r"([A-Za-z0-9+_-]{24,}={0,2})", 24, False),
 )
 
-#: What takes the place of a finding, by its verdict. No marker can be taken for a credential again.
+#: What takes the place of a finding, by its status. No marker can be taken for a credential again.
 MARKERS = {"live": "<SECRET>", "weak": "<SECRET>", "example": "<EXAMPLE>"}
 
 _PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|your|xxxx|12345678", re.IGNORECASE)
@@ -74,7 +74,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """One row per input row: ``doc_id`` and its ``findings``, ordered by start and then by rule.
 
     A finding has a ``kind``, the ``start`` and exclusive ``end`` of the value in code points, the
-    numbers of ``repositories`` and ``owners`` that hold the value, and a ``verdict``: ``example`` if
+    numbers of ``repositories`` and ``owners`` that hold the value, and a ``status``: ``example`` if
     it is widely copied, else ``live`` if it looks random, else ``weak``.
 
     Texts are scanned whole; null and empty ones have no findings. Rows with a null or repeated id
@@ -118,11 +118,11 @@ def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     holders = sightings.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").count()
     spread = holders.groupBy("digest").agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
     copied = (F.col("owners") >= ownership.example_owners) & (F.col("repositories") >= ownership.example_repositories)
-    verdict = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("weak")
+    status = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("weak")
 
     judged = salted_join(sightings.drop("owner", "repository"), spread, ["digest"], spread_by=["identity"])
-    reported = judged.withColumn("verdict", verdict).where(_of_rule("certain") | (F.col("verdict") == "live"))
-    finding = F.struct(_of_rule("kind").alias("kind"), "start", "end", "repositories", "owners", "verdict")
+    reported = judged.withColumn("status", status).where(_of_rule("certain") | (F.col("status") == "live"))
+    finding = F.struct(_of_rule("kind").alias("kind"), "start", "end", "repositories", "owners", "status")
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", finding.alias("finding"))))
     return reported.groupBy("identity").agg(in_order["finding"].alias("findings"))
 
@@ -153,6 +153,6 @@ def _mask(text: str, findings: list[dict] | None) -> str:
     pieces, done = [], 0
     for finding in findings or ():
         if finding["start"] >= done:
-            pieces += [text[done : finding["start"]], MARKERS[finding["verdict"]]]
+            pieces += [text[done : finding["start"]], MARKERS[finding["status"]]]
         done = max(done, finding["end"])
     return "".join([*pieces, text[done:]])

@@ -6,8 +6,8 @@ smaller suffix, which thereby moves to a new group just above its old one. Phase
 upwards; each one fixes the next free place in the group of every suffix whose prefix ends right before
 it. Nothing is renamed and nothing recurses.
 
-Both phases are sequential within a text. Many texts are therefore sorted side by side, each taking one
-step per round, so that a round is a handful of array operations.
+Both phases are sequential within a text. Many texts are therefore sorted side by side, all advancing
+together, so that one step of them all is a handful of array operations.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def _lyndon_groups(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
             return groups.of, following
         current[is_ready] = opened = groups.below(current[is_ready])
         members = groups.members(opened)
-        # Neighbours in one group share a previous smaller suffix, and are appended to it one per round.
+        # Neighbours in one group share a previous smaller suffix, and are appended to it one per step.
         taken = np.concatenate([members[groups.of[previous[members]] != groups.of[members]], in_run])
         smaller, after = previous[taken], following[taken]
         following[smaller], previous[after] = after, smaller
