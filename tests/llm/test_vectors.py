@@ -59,6 +59,13 @@ def test_recall_of_isolated_pairs_across_shards():
     assert found.sum() >= 0.98 * truth.sum()
 
 
+def test_near_copies_that_all_link_to_their_original_are_reached_with_a_narrow_beam():
+    draw = np.random.default_rng(5)
+    scattered = draw.normal(size=(500, 64))
+    vectors = units(np.vstack([scattered, scattered[0] + draw.normal(size=(600, 64)) * 0.08]))
+    assert shard_of(vectors, 16, 48).links(vectors[500:], 0.98, beam=32)[:, 500:].all()
+
+
 def test_the_audit_widens_the_beam_for_a_poor_graph():
     vectors = units(np.random.default_rng(2).normal(size=(600, 64)))
     shard = shard_of(vectors, degree=3, beam=6)

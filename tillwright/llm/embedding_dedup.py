@@ -36,6 +36,7 @@ class Indexing:
     degree: int = 16
     build_beam: int = 48
     first_beam: int = 16
+    widest_beam: int = 512
     audited: int = 256
     recall: float = 0.99
 
@@ -106,17 +107,18 @@ class Shard:
         """The first beam with which sampled queries find, on average, enough of their true links.
 
         Most queries have no link to find, so the shard's own vectors are sampled too: each has itself.
+        If even the ``widest_beam`` fails, the shard is scanned, which by then is cheaper too.
         """
         sample = np.vstack([side[:: max(1, len(side) // indexing.audited)] for side in (queries[::-1], self.units)])
         truth = sample @ self.units.T >= cosine
         sample, truth = sample[truth.any(axis=1)], truth[truth.any(axis=1)]
         beam = indexing.first_beam
-        while beam < len(self.units):
+        while beam <= indexing.widest_beam:
             shares = (self.links(sample, cosine, beam) & truth).sum(axis=1) / truth.sum(axis=1)
             if shares.sum() >= indexing.recall * len(sample):
-                break
+                return beam
             beam *= 2
-        return beam
+        return len(self.units)
 
 
 def _build_shards(nodes: DataFrame, indexing: Indexing) -> DataFrame:

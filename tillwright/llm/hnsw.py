@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from tillwright.llm.arrays import ranges, runs
+from tillwright.llm.arrays import ranges, runs, slices_within
 from tillwright.llm.vectors import row_products
 
 WAVE = 256
 
 _NONE = -1
-_PAIRS_AT_ONCE = 1024
+_STEPS_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True)
@@ -61,18 +62,30 @@ class Graph:
         nodes, cosines = self.search(queries, links, self.entry_points(queries, self.layers[:-1]), beam)
         seen = _nothing_seen(len(queries), len(links))
         seen[np.arange(len(queries))[:, None], nodes] = True
-        frontiers = [((cosines >= cosine).nonzero()[0], nodes[cosines >= cosine])]
+        bounds, neighbours = self._links_either_way
+        degrees, frontiers = np.diff(bounds), [((cosines >= cosine).nonzero()[0], nodes[cosines >= cosine])]
         while frontiers:
             asking, reached = frontiers.pop()
-            for start in range(0, len(asking), _PAIRS_AT_ONCE):
-                query, node = asking[start : start + _PAIRS_AT_ONCE], reached[start : start + _PAIRS_AT_ONCE]
+            for some in slices_within(degrees[reached], _STEPS_AT_ONCE):
+                query, node = asking[some], reached[some]
                 yield query, node
-                pairs = (query[:, None] << 32 | links[node])[~seen[query[:, None], links[node]]]
-                query, node = np.divmod(np.unique(pairs), 2**32)
+                query, node = query.repeat(degrees[node]), neighbours[ranges(bounds[node], degrees[node])]
+                query, node = _distinct_pairs(*(side[~seen[query, node]] for side in (query, node)))
                 seen[query, node] = True
                 is_near = row_products(queries[query], self.vectors[node]) >= cosine
                 frontiers.append((query[is_near], node[is_near]))
 
+    @cached_property
+    def _links_either_way(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest layer as an undirected graph: the bounds of each node's neighbours, and those in a row.
+
+        Many near copies of one vector all link to it, and it can link back to only a few.
+        """
+        sources, places = (self.layers[-1] != _NONE).nonzero()
+        targets = self.layers[-1][sources, places]
+        nodes, neighbours = _distinct_pairs(np.append(sources, targets), np.append(targets, sources))
+        return np.searchsorted(nodes, np.arange(len(self.vectors) + 1)), neighbours
+
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int) -> Graph:
     """Insert every vector with up to ``degree`` neighbours; the lowest layer keeps up to twice as many."""
@@ -90,6 +103,11 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int) -> Graph:
     return graph
 
 
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(a << 32 | b)
+    return np.divmod(pairs[runs(pairs)[0]], 2**32)
+
+
 def _nothing_seen(n_queries: int, n_nodes: int) -> np.ndarray:
     seen = np.zeros((n_queries, n_nodes + 1), bool)
     seen[:, _NONE] = True
