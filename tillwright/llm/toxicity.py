@@ -22,6 +22,7 @@ from tillwright.llm.arrays import runs
 from tillwright.llm.batches import Columns, each_row, map_batches, per_batch
 from tillwright.llm.documents import doc_id, whole_text
 from tillwright.llm.logistic import fit_logistic, sigmoid
+from tillwright.llm.parcels import PARCELS, bucket_count, deal, map_buckets, received, records_of
 from tillwright.workspace import materialize
 
 THRESHOLD = 0.3
@@ -32,6 +33,9 @@ _FEATURES = 1 << _FEATURE_BITS
 _ANY_DOCUMENT = _FEATURES
 _MULTIPLIER = 0x9E3779B1
 _PRIOR_SHARE = 0.1
+_EXAMPLES_PER_BUCKET = 1000
+_TALLY = np.dtype([("feature", "i4"), ("clean", "i4"), ("toxic", "i4")])
+_COUNTS = "feature int, clean long, toxic long"
 
 
 @dataclass(frozen=True)
@@ -80,9 +84,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     drawn = _at_most(marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), training.max_examples)
     examples = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
 
-    count = partial(_count_documents, training.gram_lengths)
-    counts = map_batches(examples.select("text", "toxic"), count, "feature int, clean long, toxic long")
-    counts = materialize(counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    buckets = bucket_count(docs, drawn.count(), _EXAMPLES_PER_BUCKET)
+    tallies = map_batches(examples.drop("doc_id"), partial(_count_documents, training.gram_lengths, buckets), PARCELS)
+    counts = materialize(map_buckets(tallies, buckets, _sum_tallies, _COUNTS))
     _, n_clean, n_toxic = counts.where(F.col("feature") == _ANY_DOCUMENT).first() or (None, 0, 0)
     if not n_clean or not n_toxic:
         prior_odds = (n_toxic + _PRIOR_SHARE) / (n_clean + 1 - _PRIOR_SHARE)
@@ -130,15 +134,25 @@ def _at_most(labels: DataFrame, count: int) -> DataFrame:
     return materialize(labels.where(draw * labels.count() <= 2 * count).orderBy(draw, "doc_id").limit(count))
 
 
-def _count_documents(gram_lengths: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_documents(
+    gram_lengths: tuple[int, ...], buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """In how many of a task's clean and toxic documents each feature occurs."""
     counts = np.zeros((2, _FEATURES + 1), np.int32)
     for text, toxic in each_row(batches):
         # An index that is listed several times is still raised only once.
-        counts[toxic][hashed_grams(text, gram_lengths).astype(np.intp)] += 1
-        counts[toxic, _ANY_DOCUMENT] += 1
+        counts[toxic][np.append(hashed_grams(text, gram_lengths), _ANY_DOCUMENT)] += 1
     (seen,) = counts.any(axis=0).nonzero()
-    yield seen, counts[0, seen], counts[1, seen]
+    tallies = records_of(_TALLY, len(seen), feature=seen, clean=counts[0, seen], toxic=counts[1, seen])
+    yield deal(tallies, seen * buckets // (_FEATURES + 1))
+
+
+def _sum_tallies(bucket: pa.Table) -> Iterator[Columns]:
+    tallies = received(bucket, _TALLY)
+    first = tallies["feature"].min()
+    sums = np.array([np.bincount(tallies["feature"] - first, tallies[name]) for name in ("clean", "toxic")], np.int64)
+    (seen,) = sums.any(axis=0).nonzero()
+    yield first + seen, *sums[:, seen]
 
 
 def _telling_features(counts: DataFrame, n_clean: int, n_toxic: int, training: Training) -> DataFrame:
