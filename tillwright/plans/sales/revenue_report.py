@@ -13,6 +13,7 @@ from tillwright.operators.rows import amounts_as_double
 from tillwright.operators.skew import Salts, salted_join
 from tillwright.sources import sales_files
 from tillwright.sources.folders import CSV_FILES, read_folder
+from tillwright.sources.sales_files import LINE_COLUMNS
 from tillwright.sources.tables import read_csv_files
 from tillwright.workspace import materialize
 
@@ -38,8 +39,8 @@ class RevenueReport:
         products = sums.select("product", F.col("sum").alias("product_total"))
         salts = Salts(sums, ["product"], counted_in="lines")
         lines = salted_join(self.lines, products, ["product"], "left", spread_by=["file_id", "record_no"], salts=salts)
-        grand_total = sums.agg(total("sum")).scalar().alias("total_revenue")
-        return amounts_as_double(lines.select(*sales_files.LINE_COLUMNS, "total", "product_total", grand_total))
+        amounts = [F.col(name).cast("double") for name in ("total", "product_total", "total_revenue")]
+        return lines.withColumn("total_revenue", sums.agg(total("sum")).scalar()).select(*LINE_COLUMNS, *amounts)
 
     def reports(self) -> dict[str, DataFrame]:
         """Every separate result by name, in reading order."""
