@@ -83,11 +83,13 @@ def test_repeated_bytes_equal_brute_force(spark, small_dir, texts):
     assert_same_rows(queries.repeated_bytes_query(spark, small_dir), expected)
 
 
-@pytest.mark.parametrize("query", [queries.repeated_bytes_query, queries.repeated_passages_query])
-def test_the_substring_deduplicators_shuffle_the_texts_once(spark, small_dir, texts, plan_of, query):
+@pytest.mark.parametrize("query, steps", [(queries.repeated_bytes_query, 5), (queries.repeated_passages_query, 4)])
+def test_the_substring_deduplicators_shuffle_and_index_the_texts_once(spark, small_dir, texts, plan_of, query, steps):
+    """Of the three steps that find candidate passages, only the last runs for both sides of the pairs."""
     report = query(spark, small_dir)
     assert len(report.collect()) == len(texts)
-    assert plan_of(report).partition("== Initial Plan ==")[0].count("documents.parquet") == 1
+    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    assert (executed.count("documents.parquet"), executed.count("MapInArrow")) == (1, steps)
 
 
 def test_fingerprints_are_written_as_sixteen_hex_digits(spark, small_dir, texts):

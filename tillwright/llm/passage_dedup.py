@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.arrays import merge_intervals, mix, runs
 from tillwright.llm.batches import Columns, per_value
 from tillwright.llm.documents import whole_text, word_hashes
-from tillwright.llm.span_index import SpanIndex, digest_prefix, id_of
+from tillwright.llm.span_index import SpanIndex, id_of
 
 # Odd, so that positions can be recovered; it orders equal hashes evenly, which keeps the trees shallow.
 _SCATTER = 0x9E3779B1
@@ -35,9 +35,7 @@ _LOW_HALF = 2**32 - 1
 _GRID_WORDS = 32
 _CANDIDATES_PER_SALT = 1000
 _WINDOWS_AT_ONCE = 4096
-_CANDIDATES = (
-    "digest binary, first long, stop long, source_digest binary, source_first long, source_stop long, count long"
-)
+_CANDIDATES = "number long, first long, stop long, source_number long, source_first long, source_stop long, count long"
 _EXCERPTS = "array<struct<rank: long, offset: long, bytes: binary>>"
 _PASSAGES = "array<struct<start: long, end: long, source_start: long, source_end: long, similarity: double>>"
 
@@ -134,15 +132,15 @@ def _index(docs: DataFrame, matching: Matching) -> SpanIndex:
 def _verified(index: SpanIndex, matching: Matching) -> DataFrame:
     candidates = index.shared_spans(partial(_windows_of, matching), partial(_join_intervals, matching), _CANDIDATES)
     salts = F.least(F.ceil(F.col("count") / _CANDIDATES_PER_SALT), F.lit(index.buckets))
-    candidates = candidates.withColumn("salt", F.pmod(F.xxhash64("digest"), salts)).drop("count")
+    candidates = candidates.withColumn("salt", F.pmod(F.xxhash64("number"), salts)).drop("count")
 
-    source_keys = ["source_digest", "source_first", "source_stop", "salt"]
-    sources = _excerpts(index, candidates.select(source_keys).toDF("digest", "first", "stop", "salt"))
+    source_keys = ["source_number", "source_first", "source_stop", "salt"]
+    sources = _excerpts(index, candidates.select(source_keys).toDF("number", "first", "stop", "salt"))
     pairs = _excerpts(index, candidates).join(sources.toDF(*source_keys, "source"), source_keys)
-    lead = F.when(F.col("digest") == F.col("source_digest"), F.col("first") - F.col("source_first"))
+    lead = F.when(F.col("number") == F.col("source_number"), F.col("first") - F.col("source_first"))
     passages = per_value(partial(_verify, matching), _PASSAGES, F.col("excerpt"), F.col("source"), lead)
     # An outer explosion keeps Spark from verifying twice, once just to see whether the list is empty.
-    found = pairs.select("digest", "excerpt.rank", F.col("source.rank").alias("source_rank"), F.inline_outer(passages))
+    found = pairs.select("number", "excerpt.rank", F.col("source.rank").alias("source_rank"), F.inline_outer(passages))
     return found.where(F.col("start").isNotNull())
 
 
@@ -164,9 +162,9 @@ def _windows_of(matching: Matching, text: bytes) -> tuple[np.ndarray, np.ndarray
 
 def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns]:
     """From windows whose signature recurs to candidates: ranges of words here and in a source."""
-    is_first = (windows["digest"] == windows["source_digest"]) & (windows["start"] == windows["source_start"])
+    is_first = (windows["number"] == windows["source_number"]) & (windows["start"] == windows["source_start"])
     windows = windows.compress(~is_first)
-    text_of = _numbered(runs(windows["digest"]))
+    text_of = _numbered(runs(windows["number"]))
     starts = text_of << 32 | windows["start"]
     is_supported = _meets_deep_overlap(starts, starts + windows["length"], matching.min_signatures)
     windows, text_of = _with_own_sources(windows.compress(is_supported), text_of[is_supported])
@@ -174,7 +172,7 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
         return
 
     # Windows belong to one candidate if they point the same way into the same source and lie close.
-    shifts, source_of = windows["source_start"] - windows["start"], digest_prefix(windows["source_digest"])
+    shifts, source_of = windows["source_start"] - windows["start"], windows["source_number"]
     order = np.lexsort((shifts, source_of, text_of))
     jumps = np.cumsum(np.abs(np.diff(shifts[order], prepend=0)) > matching.width)
     starts = _numbered(runs(text_of[order], source_of[order], jumps)) << 32 | windows["start"][order]
@@ -187,17 +185,17 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
         stop = np.maximum.reduceat(windows[f"{side}start"] + windows[f"{side}length"], heads) + matching.width // 2
         return np.maximum(first, 0) // grid * grid, -(-(stop + matching.min_words) // grid) * grid
 
-    own = windows["digest"][heads].tolist(), *word_range("", 1)
-    source = windows["source_digest"][heads].tolist(), *word_range("source_", _GRID_WORDS)
+    own = windows["number"][heads], *word_range("", 1)
+    source = windows["source_number"][heads], *word_range("source_", _GRID_WORDS)
     yield *own, *source, np.maximum.reduceat(windows["count"], heads)
 
 
 def _with_own_sources(windows: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Also pair a window with the first of its signature in its own text, where the earliest lies in another."""
     _, firsts, kinds = np.unique(windows["key"] + text_of.view(np.uint64), return_index=True, return_inverse=True)
-    (again,) = ((firsts[kinds] < np.arange(len(windows))) & (windows["digest"] != windows["source_digest"])).nonzero()
+    (again,) = ((firsts[kinds] < np.arange(len(windows))) & (windows["number"] != windows["source_number"])).nonzero()
     paired = windows.take(again)
-    for name in ("digest", "start", "length"):
+    for name in ("number", "start", "length"):
         paired[f"source_{name}"] = windows[name][firsts[kinds[again]]]
     return np.append(windows, paired), np.append(text_of, text_of[again])
 
@@ -215,12 +213,12 @@ def _meets_deep_overlap(starts: np.ndarray, ends: np.ndarray, depth: int) -> np.
 
 
 def _excerpts(index: SpanIndex, wanted: DataFrame) -> DataFrame:
-    """Give each distinct row the ``excerpt`` of text ``digest`` from word ``first`` up to word ``stop``."""
-    per_text = wanted.groupBy("digest").agg(F.collect_set(F.struct(*wanted.columns[1:])).alias("wanted"))
+    """Give each distinct row the ``excerpt`` of text ``number`` from word ``first`` up to word ``stop``."""
+    per_text = wanted.groupBy("number").agg(F.collect_set(F.struct(*wanted.columns[1:])).alias("wanted"))
     cut = per_value(_cut_excerpts, _EXCERPTS, *map(F.col, ["rank", "text", "wanted.first", "wanted.stop"]))
-    both = index.texts.join(per_text, "digest").select("digest", "wanted", cut.alias("excerpt"))
-    paired = both.select("digest", F.inline_outer(F.arrays_zip("wanted", "excerpt")))
-    return paired.select("digest", "wanted.*", "excerpt")
+    both = index.texts(per_text).select("number", "wanted", cut.alias("excerpt"))
+    paired = both.select("number", F.inline_outer(F.arrays_zip("wanted", "excerpt")))
+    return paired.select("number", "wanted.*", "excerpt")
 
 
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:

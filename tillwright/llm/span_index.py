@@ -21,7 +21,7 @@ from tillwright.workspace import materialize
 #: The ``rank`` of a text is its smallest id, or this if it has none.
 LAST_RANK = 2**63 - 1
 
-_PLACE = [("digest", "V16"), ("rank", "i8"), ("start", "i4"), ("length", "i4")]
+_PLACE = [("number", "i8"), ("rank", "i8"), ("start", "i4"), ("length", "i4")]
 #: ``length`` positions from ``start`` in one text that share a ``key``, which ``count`` spans have.
 SPAN = np.dtype([("key", "u8"), *_PLACE, ("count", "i8"), ("home", "i4")])
 #: A span together with the earliest span that has its key.
@@ -36,10 +36,9 @@ _EDITED = "struct<spans: array<struct<start: long, end: long>>, kept: binary>"
 
 
 class SpanIndex:
-    """The distinct ``texts`` (``digest``, ``rank``, ``text``) of the documents that are ``long_enough``.
+    """The distinct texts of the documents that are ``long_enough``.
 
-    Copies of a text are folded into one before they are shuffled. That one shuffle serves every later
-    join on ``digest``, provided that these stay in one query and read all three columns.
+    Each has a ``number`` that grows in reading order: by rank, and among texts that share an id by SHA-256.
     """
 
     def __init__(self, docs: DataFrame, long_enough: Column) -> None:
@@ -51,8 +50,23 @@ class SpanIndex:
         (total,) = self._documents.agg(F.sum("n_bytes")).first()
         self.buckets = bucket_count(docs, total or 0, _BYTES_PER_BUCKET)
 
-        texts = docs.where(long_enough).select(digest, rank, utf8_text().alias("text"))
-        self.texts = texts.groupBy("digest").agg(F.min("rank").alias("rank"), F.first("text").alias("text"))
+        self._indexed = self._documents.where(F.col("short_text").isNull())
+        firsts = self._indexed.groupBy("digest").agg(F.min("rank").alias("rank"), F.count("*").alias("copies"))
+        numbered = firsts.orderBy("rank", "digest").withColumn("number", F.monotonically_increasing_id())
+        self._directory = materialize(numbered)
+        texts = docs.where(long_enough).select(digest, utf8_text().alias("text"))
+        # Spark doesn't see two uses of ``dropDuplicates`` as equal, and would compute all that follows twice.
+        self._texts = texts.groupBy("digest").agg(F.first("text").alias("text"))
+
+    def texts(self, wanted: DataFrame | None = None, how: str = "inner") -> DataFrame:
+        """Each text's ``number``, ``rank`` and ``text``, joined to its one row, if any, of ``wanted``.
+
+        Copies of a text are folded into one before they are shuffled, and that one shuffle serves all
+        calls within a query. Sorted, the texts fall into the same batches when a task is run again.
+        """
+        listed = self._directory.drop("copies")
+        listed = listed if wanted is None else listed.join(wanted, "number", how)
+        return self._texts.join(listed, "digest").sortWithinPartitions("digest").drop("digest")
 
     def shared_spans(
         self, spans_of: SpansOf, finish: Callable[[np.ndarray], Iterable[Columns]], schema: str
@@ -63,21 +77,19 @@ class SpanIndex:
         with one key in a block of texts, only the first visits the key's bucket; the others wait for
         its answer in the block's home bucket. So a key in every text loads its bucket once per block.
         """
-        emit = partial(_emit_spans, spans_of, self.buckets)
-        # Sorted texts fall into the same blocks when a task is run again.
-        sent = map_batches(self.texts.sortWithinPartitions("digest"), emit, PARCELS)
+        sent = map_batches(self.texts(), partial(_emit_spans, spans_of, self.buckets), PARCELS)
         answered = map_buckets(sent, self.buckets, _find_earliest, PARCELS)
         return map_buckets(answered, self.buckets, lambda home: finish(_share_answers(home)), schema)
 
     def without(self, removals: DataFrame) -> DataFrame:
-        """Cut byte ranges (``digest``, ``start``, ``end``, ``source_rank``) out, and later copies of a text whole.
+        """Cut byte ranges (``number``, ``start``, ``end``, ``source_rank``) out, and later copies of a text whole.
 
         Each document gets ``doc_id``, ``n_bytes``, the maximal removed ``spans``, the bytes ``kept``, and
         ``source_ids``, the documents that hold earlier instances of what was removed.
         """
         cuts = F.collect_list(F.array("start", "end")).alias("cuts")
         sources = F.sort_array(F.collect_set(id_of("source_rank"))).alias("source_ids")
-        per_text = self.texts.join(removals.groupBy("digest").agg(cuts, sources), "digest", "left")
+        per_text = self.texts(removals.groupBy("number").agg(cuts, sources), "left")
         edited = per_text.withColumn("edited", per_value(_cut_out, _EDITED, F.col("text"), F.col("cuts"))).select(
             id_of("rank").alias("doc_id"),
             F.length("text").cast("long").alias("n_bytes"),
@@ -92,9 +104,8 @@ class SpanIndex:
 
     def later_copies(self) -> DataFrame:
         """The ``rank`` and ``n_bytes`` of documents that repeat the whole text of ``source_rank``."""
-        indexed = self._documents.where(F.col("short_text").isNull())
-        firsts = indexed.groupBy("digest").agg(F.min("rank").alias("source_rank"), F.count("*").alias("copies"))
-        placed = salted_join(indexed, firsts.where(F.col("copies") > 1), ["digest"], spread_by=["rank"])
+        firsts = self._directory.where(F.col("copies") > 1).select("digest", F.col("rank").alias("source_rank"))
+        placed = salted_join(self._indexed, firsts, ["digest"], spread_by=["rank"])
         return placed.where(F.col("rank") > F.col("source_rank"))
 
 
@@ -104,30 +115,24 @@ def id_of(rank: str) -> Column:
 
 
 def reading_order(records: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Keys for ``np.lexsort`` that put earlier spans first. Texts that share an id are ordered by digest."""
-    return records["start"], digest_prefix(records["digest"]), records["rank"]
-
-
-def digest_prefix(digests: np.ndarray) -> np.ndarray:
-    """The first eight bytes of each digest as a number."""
-    return np.ascontiguousarray(digests).view(">u8")[::2].astype(np.uint64)
+    """Keys for ``np.lexsort`` that put earlier spans first."""
+    return records["start"], records["number"]
 
 
 def _emit_spans(spans_of: SpansOf, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for some in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_PER_BLOCK):
-            block = batch[some].sort_by([("rank", "ascending"), ("digest", "ascending")])
+            block = batch[some].sort_by("number")
             found = [spans_of(text.as_py()) for text in block["text"]]
             keys, starts, lengths = map(np.concatenate, zip(*found))
             text_of = np.repeat(np.arange(len(block)), [len(spans[0]) for spans in found])
-            digests = np.array(block["digest"].to_pylist(), "V16")
-            home = int(digest_prefix(digests)[0]) % buckets
+            home = block["number"].to_numpy().sum() % buckets
 
             spans = records_of(SPAN, len(keys), key=keys, start=starts, length=lengths, home=home)
-            spans["digest"], spans["rank"] = digests.take(text_of), block["rank"].to_numpy()[text_of]
+            spans["number"], spans["rank"] = (block[name].to_numpy()[text_of] for name in ("number", "rank"))
             _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
             spans["count"][firsts] = counts
-            yield deal(spans, np.where(spans["count"] > 0, mix(keys) % buckets, home))
+            yield deal(spans, np.where(spans["count"] > 0, (mix(keys) % buckets).view(np.int64), home))
 
 
 def _find_earliest(bucket: pa.Table) -> Iterator[Columns]:
@@ -142,7 +147,7 @@ def _find_earliest(bucket: pa.Table) -> Iterator[Columns]:
     asking = shared[: len(spans) - is_waiting.sum()]
     starts, sizes = runs(asking["key"])
     asking["count"] = np.add.reduceat(asking["count"], starts).repeat(sizes)
-    for name in ("digest", "rank", "start", "length"):
+    for name, _ in _PLACE:
         asking[f"source_{name}"] = asking[name][starts].repeat(sizes)
     shared = shared.take(np.lexsort(reading_order(shared)))
     yield deal(shared, shared["home"])
@@ -152,7 +157,7 @@ def _share_answers(home: pa.Table) -> np.ndarray:
     spans = received(home, SHARED_SPAN)
     spans = spans.take(np.lexsort((spans["count"] == 0, spans["key"])))
     starts, sizes = runs(spans["key"])
-    for name in ("count", "source_digest", "source_rank", "source_start", "source_length"):
+    for name in ("count", "source_number", "source_rank", "source_start", "source_length"):
         spans[name] = spans[name][starts].repeat(sizes)
     return spans.take(np.lexsort(reading_order(spans)))
 

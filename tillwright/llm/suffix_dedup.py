@@ -23,11 +23,11 @@ from tillwright.llm.arrays import mix, ranges, runs, slices_within
 from tillwright.llm.batches import Columns, each_row, map_batches
 from tillwright.llm.documents import utf8_text
 from tillwright.llm.parcels import PARCELS, deal, map_buckets, pack, received, records_of, unpack
-from tillwright.llm.span_index import SpanIndex, digest_prefix, reading_order
+from tillwright.llm.span_index import SpanIndex, reading_order
 from tillwright.llm.suffix_array import suffix_arrays
 
 _ANCHORED = np.dtype([("key", "u8"), ("start", "i4"), ("length", "i4"), ("count", "i8")])
-_REMOVALS = "digest binary, start long, end long, source_rank long"
+_REMOVALS = "number long, start long, end long, source_rank long"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _STRETCHES_AT_ONCE = 50_000
 _STRETCHES_PER_ARRAY = 8
@@ -46,16 +46,16 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, stretches_per_g
     are one document. Different texts under one id are ordered by their SHA-256, and null ids come last.
     """
     index = SpanIndex(docs, F.length(utf8_text()) >= min_bytes)
-    anchored = index.shared_spans(partial(_anchors, min_bytes), _per_text, "digest binary, size long, anchored binary")
+    anchored = index.shared_spans(partial(_anchors, min_bytes), _per_text, "number long, size long, anchored binary")
     cut = partial(_send_stretches, min_bytes, stretches_per_group, index.buckets)
-    stretches = map_batches(index.texts.join(anchored, "digest"), cut, PARCELS)
+    stretches = map_batches(index.texts(anchored), cut, PARCELS)
     return index.without(map_buckets(stretches, index.buckets, partial(_find_repeats, min_bytes), _REMOVALS))
 
 
 def _stretch_type(min_bytes: int) -> np.dtype:
     """``length`` windows from ``start``, with their bytes, or without if they are known to repeat a source."""
     content = [("key", ">u8"), ("length", "i4"), ("bytes", "u1", (2 * min_bytes,))]
-    place = [("digest", "V16"), ("rank", "i8"), ("start", "i4")]
+    place = [("number", "i8"), ("rank", "i8"), ("start", "i4")]
     return np.dtype([*content, *place, ("repeats", "u1"), ("source_rank", "i8")])
 
 
@@ -94,9 +94,9 @@ def _anchors(min_bytes: int, text: bytes) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _per_text(spans: np.ndarray) -> Iterator[Columns]:
     anchored = records_of(_ANCHORED, len(spans), **{name: spans[name] for name in _ANCHORED.names})
-    starts, sizes = runs(spans["digest"])
+    starts, sizes = runs(spans["number"])
     parcels = [pack(anchored[start : start + size]) for start, size in zip(starts, sizes)]
-    yield spans["digest"][starts].tolist(), sizes, parcels
+    yield spans["number"][starts], sizes, parcels
 
 
 def _send_stretches(
@@ -104,21 +104,21 @@ def _send_stretches(
 ) -> Iterator[Columns]:
     for batch in batches:
         for some in slices_within(batch["size"].to_numpy(), _STRETCHES_AT_ONCE):
-            rows = each_row([batch[some].select(["digest", "rank", "text", "anchored"])])
+            rows = each_row([batch[some].select(["number", "rank", "text", "anchored"])])
             stretches = _folded(np.concatenate([_stretches_of(min_bytes, per_group, *row) for row in rows]))
             # What is already known to repeat only passes through, so it may go anywhere.
-            routes = np.where(stretches["repeats"], digest_prefix(stretches["digest"]), stretches["key"])
+            routes = np.where(stretches["repeats"], stretches["number"].astype(np.uint64), stretches["key"])
             yield deal(stretches, mix(routes) % buckets)
 
 
-def _stretches_of(min_bytes: int, per_group: int, digest: bytes, rank: int, text: bytes, parcel: bytes) -> np.ndarray:
+def _stretches_of(min_bytes: int, per_group: int, number: int, rank: int, text: bytes, parcel: bytes) -> np.ndarray:
     data, anchored = np.frombuffer(text + bytes(2 * min_bytes), np.uint8), unpack([parcel], _ANCHORED)
     if (is_hot := anchored["count"] > per_group).any():
         anchored = np.append(anchored[~is_hot], _salted(anchored[is_hot], _string_hashes(data, min_bytes), per_group))
     fields = {name: anchored[name] for name in ("key", "start", "length")}
     is_inside = np.arange(2 * min_bytes) < anchored["length"][:, None] + (min_bytes - 1)
     content = sliding_window_view(data, 2 * min_bytes)[anchored["start"]] * is_inside
-    return records_of(_stretch_type(min_bytes), len(anchored), digest=digest, rank=rank, bytes=content, **fields)
+    return records_of(_stretch_type(min_bytes), len(anchored), number=number, rank=rank, bytes=content, **fields)
 
 
 def _salted(hot: np.ndarray, window_hashes: np.ndarray, per_group: int) -> np.ndarray:
@@ -135,7 +135,7 @@ def _salted(hot: np.ndarray, window_hashes: np.ndarray, per_group: int) -> np.nd
 def _folded(stretches: np.ndarray) -> np.ndarray:
     """Order stretches by anchor, earliest first, and mark those that equal an earlier one byte for byte."""
     stretches = stretches.take(np.lexsort((*reading_order(stretches), stretches["key"])))
-    width = stretches.dtype.fields["digest"][1]
+    width = stretches.dtype.fields["number"][1]
     contents = stretches.getfield(np.dtype(f"V{width}"))
     _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
     stretches["repeats"] = repeats = firsts[kinds] != np.arange(len(stretches))
@@ -150,7 +150,7 @@ def _find_repeats(min_bytes: int, bucket: pa.Table) -> Iterator[Columns]:
     for stretches in (arrived, folded):
         whole = stretches.compress(stretches["repeats"])
         ends = whole["start"] + whole["length"] + (min_bytes - 1)
-        yield whole["digest"].tolist(), whole["start"], ends, whole["source_rank"]
+        yield whole["number"], whole["start"], ends, whole["source_rank"]
 
     stretches = folded.compress(folded["repeats"] == 0)
     members, sizes = _sets_to_sort(stretches, min_bytes)
@@ -213,4 +213,4 @@ def _repeats_in_sets(stretches: np.ndarray, set_sizes: np.ndarray, min_bytes: in
     starts, counts = runs(repeated - np.arange(len(repeated)), source_ranks)
     own = holder[repeated[starts]]
     offsets = stretches["start"][own] + repeated[starts] - (ends - sizes)[own]
-    return stretches["digest"][own].tolist(), offsets, offsets + counts + (min_bytes - 1), source_ranks[starts]
+    return stretches["number"][own], offsets, offsets + counts + (min_bytes - 1), source_ranks[starts]
