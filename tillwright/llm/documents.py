@@ -27,7 +27,9 @@ def utf8_text() -> Column:
 
 def identity(*also: str) -> Column:
     """A join key that tells documents apart even where ids are null or shared: the id and a hash of the text."""
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *map(named, also)).alias("content")).alias("identity")
+    # With the very type that it has when read from Parquet, a join on it needs no cast, and so no new shuffle.
+    key = F.struct(doc_id(), F.xxhash64(whole_text(), *map(named, also)))
+    return key.cast("struct<doc_id: long, content: long>").alias("identity")
 
 
 def one_row_per_identity(docs: DataFrame, *also: str) -> DataFrame:
