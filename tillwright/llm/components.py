@@ -47,7 +47,8 @@ def _stars(edges: DataFrame) -> DataFrame:
 
 def _united_in_tasks(edges: DataFrame) -> DataFrame:
     # Edges are dealt by their outer end, so the centre of a large star is no hot key.
-    return materialize(map_batches(edges.select("node", "parent").repartition("node"), _unite_partition, EDGES))
+    dealt = edges.groupBy("node").agg(F.explode(F.collect_set("parent")).alias("parent"))
+    return materialize(map_batches(dealt, _unite_partition, EDGES))
 
 
 def _unite_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
