@@ -57,6 +57,39 @@ def test_a_repeat_is_found_although_each_of_its_shingles_first_occurs_elsewhere(
     assert remaining_words(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]) == expected
 
 
+def with_edits(passage: list[str], places: list[int], seed: int) -> list[str]:
+    return [f"edit{seed}.{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_a_repeat_is_found_although_each_of_its_signatures_first_occurs_in_a_lookalike(spark):
+    passage = words(52, 6)
+    lookalikes = [with_edits(passage, [7 + n % 13, 27 + n % 17], n) for n in range(40)]
+    texts = [*lookalikes, *[[f"start{n:02}", *passage] for n in range(20)]]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    assert remaining_words(spark, rows) == {n: text if n <= 40 else text[:1] for n, text in enumerate(texts)}
+
+    found, size = find_repeated_passages(documents(spark, rows)), len(rows[-1][1].encode())
+    assert found.where("source_id < 40 or source_id >= doc_id").count() == 0
+    assert_same_rows(found.drop("source_id"), [(n, 8, size, 8, size, 1.0) for n in range(41, 60)])
+
+
+def test_no_verbatim_repeat_is_left_among_many_variants_of_few_passages(spark):
+    chance, variants = random.Random(5), [words(140, seed) for seed in range(3)]
+    for number in range(150):
+        variants.append(with_edits(chance.choice(variants), chance.sample(range(140), 3), number))
+    pieces = [variant[chance.randrange(40) : chance.randrange(95, 140)] for variant in chance.choices(variants, k=400)]
+    texts = [[*first, f"between{n}", *second] for n, (first, second) in enumerate(zip(pieces[::2], pieces[1::2]))]
+    edited = remove_repeated_passages(documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]))
+    spans, first_places, repeats = {row.doc_id: row.spans for row in edited.collect()}, {}, 0
+    for number, text in enumerate(texts):
+        for first in range(len(text) - 49):
+            if first_places.setdefault(tuple(text[first : first + 50]), (number, first)) <= (number, first - 50):
+                end = len(" ".join(text[: first + 50]).encode())
+                start, repeats = end - len(" ".join(text[first : first + 50]).encode()), repeats + 1
+                assert any(span.start <= start and end <= span.end for span in spans[number])
+    assert repeats > 5000
+
+
 def test_edited_passages_against_brute_force(spark):
     chance, texts = random.Random(3), [words(150, seed) for seed in range(25)]
     for number in range(50):

@@ -9,6 +9,10 @@ of two hash functions are therefore intersected into windows that share a signat
 is joined to the earliest window with that signature. Where the intervals of enough such collisions
 overlap, the passage is a candidate, and is verified against each of those earlier places by the exact
 Jaccard similarity of their shingles.
+
+The earliest holders of a run's signatures may all be mere lookalikes, with its true twin somewhere
+between. Runs for which that is possible stay unsettled and meet once more under a hash of their whole
+content, so that no verbatim repeat is missed and no signature's holders are ever paired with each other.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import merge_intervals, mix, runs
+from tillwright.llm.arrays import merge_intervals, mix, ranges, runs
 from tillwright.llm.batches import Columns, per_value
 from tillwright.llm.documents import whole_text, word_hashes
 from tillwright.llm.span_index import SpanIndex, id_of
@@ -35,9 +40,14 @@ _LOW_HALF = 2**32 - 1
 _GRID_WORDS = 32
 _CANDIDATES_PER_SALT = 1000
 _WINDOWS_AT_ONCE = 4096
-_CANDIDATES = "number long, first long, stop long, source_number long, source_first long, source_stop long, count long"
+_CANDIDATES = (
+    "number long, first long, stop long, source_number long, source_first long, source_stop long, count long, "
+    "crowded array<int>"
+)
 _EXCERPTS = "array<struct<rank: long, offset: long, bytes: binary>>"
-_PASSAGES = "array<struct<start: long, end: long, source_start: long, source_end: long, similarity: double>>"
+_PASSAGES = (
+    "array<struct<start: long, end: long, source_start: long, source_end: long, similarity: double, content: long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -45,8 +55,8 @@ class Matching:
     """Runs of ``min_words`` words match if their sets of shingles have at least this Jaccard ``similarity``.
 
     A run has ``signatures`` of ``signature_hashes`` min-hashes each, and is a candidate if ``min_signatures``
-    of them occur earlier. Every verbatim repeat is one. With the defaults, so are 94% of the runs that are
-    only just similar enough, and most others are verified along with a neighbour.
+    of them occur earlier. Every verbatim repeat is found. With the defaults, 94% of the runs that are only
+    just similar enough are candidates, and most others are verified along with a neighbour.
     """
 
     min_words: int = 50
@@ -66,15 +76,15 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     """Passages that nearly repeat an earlier one: in a document with a smaller id, or before it in their own.
 
     A row has ``doc_id`` and the UTF-8 ``start`` and ``end``, the same for the source, and the
-    ``similarity`` of the passage's best-matching run. A much-repeated passage is paired with its first
-    occurrence only, and a whole copy of a text with the first document that has it.
+    ``similarity`` of the passage's best-matching run. A much-repeated passage is paired with one earlier
+    occurrence only, as a rule the first, and a whole copy of a text with the first document that has it.
     """
     index = _index(docs, matching)
     whole = {"start": F.lit(0), "end": F.col("n_bytes"), "source_start": F.lit(0), "source_end": F.col("n_bytes")}
     copies = index.later_copies().withColumns(whole | {"similarity": F.lit(1.0)})
     own = id_of("rank").alias("doc_id"), "start", "end"
     source = id_of("source_rank").alias("source_id"), "source_start", "source_end"
-    found = _verified(index, matching).unionByName(copies, allowMissingColumns=True)
+    found = _joined_up(_verified(index, matching)).unionByName(copies, allowMissingColumns=True)
     return found.select(*own, *source, "similarity")
 
 
@@ -138,10 +148,40 @@ def _verified(index: SpanIndex, matching: Matching) -> DataFrame:
     sources = _excerpts(index, candidates.select(source_keys).toDF("number", "first", "stop", "salt"))
     pairs = _excerpts(index, candidates).join(sources.toDF(*source_keys, "source"), source_keys)
     lead = F.when(F.col("number") == F.col("source_number"), F.col("first") - F.col("source_first"))
-    passages = per_value(partial(_verify, matching), _PASSAGES, F.col("excerpt"), F.col("source"), lead)
+    crowded = F.transform("crowded", lambda bound: bound - F.col("first"))
+    passages = per_value(partial(_verify, matching), _PASSAGES, F.col("excerpt"), F.col("source"), lead, crowded)
     # An outer explosion keeps Spark from verifying twice, once just to see whether the list is empty.
     found = pairs.select("number", "excerpt.rank", F.col("source.rank").alias("source_rank"), F.inline_outer(passages))
-    return found.where(F.col("start").isNotNull())
+    return _settled(found.where(F.col("start").isNotNull()), index.buckets)
+
+
+def _settled(found: DataFrame, salts: int) -> DataFrame:
+    """Give each run that has a ``content`` but no ``similarity`` an earlier equal run as its source, or drop it.
+
+    Equal runs first meet in ``salts`` groups, and only the earliest of each go on to meet one another.
+    """
+    is_unsettled = F.col("similarity").isNull()
+    for salt in (F.pmod(F.xxhash64("number"), F.lit(salts)), F.lit(0)):
+        meeting = F.when(is_unsettled, F.xxhash64("content", salt)).otherwise(F.xxhash64("number", "start"))
+        earliest = F.min(F.struct("number", "start", "end", "rank")).over(Window.partitionBy(meeting))
+        repeats = is_unsettled & ((F.col("twin.number") < F.col("number")) | (F.col("twin.end") <= F.col("start")))
+        source = {f"source_{name}": F.col(f"twin.{name}") for name in ("rank", "start", "end")} | {"similarity": 1.0}
+        updates = {name: F.when(repeats, value).otherwise(F.col(name)) for name, value in source.items()}
+        found = found.withColumn("twin", earliest).withColumns(updates).drop("twin")
+    return found.where(~is_unsettled).drop("content")
+
+
+def _joined_up(passages: DataFrame) -> DataFrame:
+    """Make one passage of those that overlap both in their own text and in their source."""
+    pair = ["number", "rank", "source_rank"]
+    in_order = Window.partitionBy(*pair).orderBy("start", "source_start", "end", "source_end")
+    before = {name: F.lag(name).over(in_order) for name in ("end", "source_start", "source_end")}
+    in_source = F.col("source_start").between(before["source_start"], before["source_end"])
+    is_new = ~((F.col("start") < before["end"]) & in_source).eqNullSafe(True)
+    numbered = passages.withColumn("is_new", is_new).withColumn("passage", F.count_if("is_new").over(in_order))
+    starts = [F.min(name).alias(name) for name in ("start", "source_start")]
+    ends = [F.max(name).alias(name) for name in ("end", "source_end", "similarity")]
+    return numbered.groupBy(*pair, "passage").agg(*starts, *ends)
 
 
 def _windows_of(matching: Matching, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,15 +201,20 @@ def _windows_of(matching: Matching, text: bytes) -> tuple[np.ndarray, np.ndarray
 
 
 def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns]:
-    """From windows whose signature recurs to candidates: ranges of words here and in a source."""
+    """From windows whose signature recurs to candidates: ranges of words here and in a source.
+
+    ``crowded`` lists, start and stop in turn, the runs whose every signature has an earlier holder and yet another.
+    """
     is_first = (windows["number"] == windows["source_number"]) & (windows["start"] == windows["source_start"])
     windows = windows.compress(~is_first)
     text_of = _numbered(runs(windows["number"]))
     starts = text_of << 32 | windows["start"]
     is_supported = _meets_deep_overlap(starts, starts + windows["length"], matching.min_signatures)
+    crowded = _crowded_runs(starts, windows, matching.signatures)[is_supported]
     windows, text_of = _with_own_sources(windows.compress(is_supported), text_of[is_supported])
     if not len(windows):
         return
+    crowded = np.pad(crowded, (0, len(windows) - len(crowded)))
 
     # Windows belong to one candidate if they point the same way into the same source and lie close.
     shifts, source_of = windows["source_start"] - windows["start"], windows["source_number"]
@@ -177,7 +222,7 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
     jumps = np.cumsum(np.abs(np.diff(shifts[order], prepend=0)) > matching.width)
     starts = _numbered(runs(text_of[order], source_of[order], jumps)) << 32 | windows["start"][order]
     by_start = np.argsort(starts, kind="stable")
-    windows, starts = windows.take(order[by_start]), starts[by_start]
+    windows, crowded, starts = windows.take(order[by_start]), crowded[order[by_start]], starts[by_start]
     heads = np.searchsorted(starts, merge_intervals(starts, starts + windows["length"] + 2 * matching.width)[0])
 
     def word_range(side: str, grid: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +232,19 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
 
     own = windows["number"][heads], *word_range("", 1)
     source = windows["source_number"][heads], *word_range("source_", _GRID_WORDS)
-    yield *own, *source, np.maximum.reduceat(windows["count"], heads)
+    bounds = np.column_stack(merge_intervals(starts[crowded > 0], (starts + crowded)[crowded > 0])).ravel()
+    listed = pa.ListArray.from_arrays(np.append(bounds.searchsorted(starts[heads]), len(bounds)), bounds & _LOW_HALF)
+    yield *own, *source, np.maximum.reduceat(windows["count"], heads), listed
+
+
+def _crowded_runs(starts: np.ndarray, windows: np.ndarray, signatures: int) -> np.ndarray:
+    """For how many runs from its start each window is the last to join ``signatures`` with over two holders."""
+    (held,) = (windows["count"] > 2).nonzero()
+    last_to_join = held[np.argsort(starts[held], kind="stable")][signatures - 1 :]
+    first_end = np.sort((starts + windows["length"])[held])[: len(last_to_join)]
+    lengths = np.zeros(len(windows), np.int64)
+    lengths[last_to_join] = np.maximum(first_end - starts[last_to_join], 0)
+    return lengths
 
 
 def _with_own_sources(windows: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,15 +291,17 @@ def _cut_excerpts(rank: int, text: bytes, firsts: list[int], stops: list[int]) -
     return [(rank, start, text[start:end]) for start, end in bounds]
 
 
-def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None) -> list[tuple]:
-    """The passages of an excerpt whose every run matches a run of the source.
+def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, crowded: list[int]) -> list[tuple]:
+    """The passages of an excerpt that match the source, and those of its ``crowded`` runs that the source lacks.
 
     If both come from one text, the excerpt begins ``lead`` words after the source, and matches may not overlap.
     """
     width = matching.width
     own, other = (shingle_hashes(side["bytes"], matching.shingle_words) for side in (excerpt, source))
     reach = len(other) if lead is None else lead - matching.min_words
-    verbatim, _ = _nearest_twins(*_renumbered(_run_hashes(own, width), _run_hashes(other, width)), reach)
+    contents = _run_hashes(own, width)
+    verbatim, _ = _nearest_twins(*_renumbered(contents, _run_hashes(other, width)), reach)
+    unsettled = _unsettled_runs(matching, excerpt, contents, verbatim, crowded) if crowded else []
     own, other = _renumbered(own, other)
     shared, twins = _nearest_twins(own, other, reach)
 
@@ -256,7 +315,7 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None) -
     similarity[is_open] = _jaccard(own, starts[is_open], other, facing[is_open], width)
     first, last, similarity = (values[similarity >= matching.similarity] for values in (first, last, similarity))
     if not len(first):
-        return []
+        return unsettled
 
     # A passage runs from its first shared word to its last, and spares the words that merely border it.
     from_words, to_words = merge_intervals(shared[first], shared[last] + matching.shingle_words)
@@ -264,7 +323,19 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None) -
     source_from = np.minimum.reduceat(np.minimum(twins[first], twins[last]), heads)
     source_to = np.maximum.reduceat(np.maximum(twins[first], twins[last]), heads) + matching.shingle_words
     columns = *_in_bytes(excerpt, from_words, to_words), *_in_bytes(source, source_from, source_to)
-    return list(zip(*columns, np.maximum.reduceat(similarity, heads).tolist()))
+    return [(*passage, None) for passage in zip(*columns, np.maximum.reduceat(similarity, heads).tolist())] + unsettled
+
+
+def _unsettled_runs(
+    matching: Matching, excerpt: dict, contents: np.ndarray, verbatim: np.ndarray, crowded: list[int]
+) -> list[tuple]:
+    firsts, stops = np.reshape(crowded, (-1, 2)).T
+    is_unsettled = np.zeros(len(contents), bool)
+    is_unsettled[ranges(firsts, stops - firsts)] = True
+    is_unsettled[verbatim] = False
+    (starts,) = is_unsettled.nonzero()
+    places = zip(*_in_bytes(excerpt, starts, starts + matching.min_words), contents[starts].view(np.int64).tolist())
+    return [(start, end, None, None, None, content) for start, end, content in places]
 
 
 def _run_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
