@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows
 from tillwright.llm.arrays import mix
-from tillwright.llm.passage_dedup import compact_windows, find_repeated_passages, remove_repeated_passages
+from tillwright.llm.passage_dedup import (
+    compact_windows,
+    find_repeated_passages,
+    remove_repeated_passages,
+    shingle_hashes,
+)
 
 
 def remaining_words(spark, rows: list[tuple]) -> dict:
@@ -41,6 +46,24 @@ def test_compact_windows_give_every_run_its_min_hash_once(tokens, width):
     assert min_hashes[np.searchsorted(firsts, starts, "right") - 1].tolist() == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 9), min_size=4, max_size=30), min_size=1, max_size=5), st.integers(1, 4))
+def test_a_texts_windows_do_not_depend_on_its_neighbours(texts, width):
+    hashes, sizes = [mix(np.array([text], np.uint64)) for text in texts], np.array(list(map(len, texts)))
+    alone = [compact_windows(own, width) for own in hashes]
+    min_hashes, firsts = compact_windows(np.hstack(hashes), width, sizes)
+    assert min_hashes.tolist() == [value for own, _ in alone for value in own.tolist()]
+    assert firsts.tolist() == [shift + first for (_, own), shift in zip(alone, sizes.cumsum() - sizes) for first in own]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"A", b"\0", b" ", b"\n", b"eightbyt", b"12345678"])).map(b"".join)))
+def test_shingles_have_equal_hashes_just_if_their_words_are_equal(texts):
+    shingles = [pair for text in texts for pair in zip(text.lower().split(), text.lower().split()[1:])]
+    hashes = [value for own in shingle_hashes(texts, 2) for value in own.tolist()]
+    assert len(set(zip(shingles, hashes, strict=True))) == len(set(shingles)) == len(set(hashes))
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     passage, short = words(50, 1), words(40, 2)
     around = {n: ([*words(n % 90, 100 + n), f"before{n}"], [f"after{n}", *words(n % 70, 900 + n)]) for n in range(300)}

@@ -27,19 +27,23 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import merge_intervals, mix, ranges, runs
+from tillwright.llm.arrays import merge_intervals, mix, ranges, runs, slices_within
 from tillwright.llm.batches import Columns, per_value
-from tillwright.llm.documents import whole_text, word_hashes
-from tillwright.llm.span_index import SpanIndex, id_of
+from tillwright.llm.documents import whole_text
+from tillwright.llm.span_index import SpanIndex, Spans, id_of
 
 # Odd, so that positions can be recovered; it orders equal hashes evenly, which keeps the trees shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _LOW_HALF = 2**32 - 1
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_PLACE_STRIDE = 0x9E3779B97F4A7C15
 # Excerpts of a source start and stop on a grid, so that many candidates can share one.
 _GRID_WORDS = 32
 _CANDIDATES_PER_SALT = 1000
 _WINDOWS_AT_ONCE = 4096
+# Short texts are walked together, but only so many that their hashes stay in the processor's cache.
+_BYTES_AT_ONCE = 48 << 10
 _CANDIDATES = (
     "number long, first long, stop long, source_number long, source_first long, source_stop long, count long, "
     "crowded array<int>"
@@ -103,36 +107,41 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     return edited.select("doc_id", "n_bytes", "spans", F.col("kept").cast("string").alias("text"), "source_ids")
 
 
-def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    """A hash of every ``shingle_words`` neighbouring words."""
-    shingles = words = word_hashes(text)
+def shingle_hashes(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
+    """For each text, a hash of every ``shingle_words`` neighbouring words."""
+    joined = b" ".join(texts).lower()
+    starts, ends = _word_bounds(joined)
+    shingles = words = _hashes_between(joined, starts, ends)
     for shift in range(1, shingle_words):
         shingles = shingles[:-1] * _SCATTER + words[shift:]
-    return shingles
+    stops = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts])).tolist()
+    return [shingles[first : max(stop - shingle_words + 1, 0)] for first, stop in zip([0, *stops], stops)]
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def compact_windows(hashes: np.ndarray, width: int, sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The Cartesian-tree nodes, over each row of ``hashes``, that span at least ``width`` tokens.
 
     A node gives its hash and the start, counted through all rows, of the first run of ``width`` tokens whose
     minimum it is. It stays the minimum until the next node takes over. The trees are walked level by level.
+    With ``sizes``, a row holds texts of those lengths side by side, and each has a tree of its own.
     """
     rows, size = hashes.shape
-    hashes = hashes.ravel()
-    tags = (np.arange(len(hashes), dtype=np.uint64) * _SCATTER) & _LOW_HALF
-    tagged = np.append((hashes >> 32 << 32) | tags, np.uint64(0))
+    sizes = np.array([size]) if sizes is None else sizes
+    places = ranges(np.zeros_like(sizes), sizes)
+    tagged = np.append((hashes & (_LOW_HALF << 32)) | (places.view(np.uint64) * _SCATTER & _LOW_HALF), np.uint64(0))
+    bounds = np.append(0, np.tile(sizes, rows).cumsum())
     # With the nodes listed from right to left, ``reduceat`` spends nothing on the gaps between them.
-    nodes, levels = np.arange(rows - 1, -1, -1)[:, None] * size + [0, size], []
+    nodes, levels = sliding_window_view(bounds, 2)[::-1], []
     while len(nodes):
         centres = (np.minimum.reduceat(tagged, nodes.ravel())[::2] * _GATHER & _LOW_HALF).view(np.int64)
+        centres += nodes[:, 0] - places[nodes[:, 0] % size]
         split = np.column_stack([centres + 1, nodes[:, ::-1], centres])
         levels.append(split)
         nodes = split.reshape(-1, 2)
-        nodes = nodes[nodes[:, 1] - nodes[:, 0] >= width]
+        nodes = nodes.compress(nodes[:, 1] - nodes[:, 0] >= width, axis=0)
     *_, starts, centres = np.concatenate(levels).T
-    firsts = np.maximum(starts, centres - width + 1)
-    order = np.argsort(firsts)
-    return hashes[centres[order]], firsts[order]
+    # A node further to the right also takes over later, so both lists sort alike.
+    return hashes.take(np.sort(centres)), np.sort(np.maximum(starts, centres - width + 1))
 
 
 def _index(docs: DataFrame, matching: Matching) -> SpanIndex:
@@ -184,20 +193,32 @@ def _joined_up(passages: DataFrame) -> DataFrame:
     return numbered.groupBy(*pair, "passage").agg(*starts, *ends)
 
 
-def _windows_of(matching: Matching, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The signature, first run and number of runs of each intersection of compact windows."""
-    shingles, per_signature = shingle_hashes(text, matching.shingle_words), matching.signature_hashes
+def _windows_of(matching: Matching, texts: list[bytes]) -> Iterator[Spans]:
+    for some in slices_within(np.array(list(map(len, texts))), _BYTES_AT_ONCE):
+        yield from _intersected_windows(matching, shingle_hashes(texts[some], matching.shingle_words))
+
+
+def _intersected_windows(matching: Matching, shingled: list[np.ndarray]) -> Iterator[Spans]:
+    """For each text, the signature, first run and number of runs of each intersection of compact windows."""
+    shingles, sizes = np.concatenate(shingled), np.array(list(map(len, shingled)))
+    size, per_signature = len(shingles), matching.signature_hashes
     seeds = np.arange(matching.signatures * per_signature, dtype=np.uint64)[:, None] << 40
-    min_hashes, firsts = compact_windows(mix(shingles ^ seeds), matching.width)
+    min_hashes, firsts = compact_windows(mix(shingles ^ seeds), matching.width, sizes)
 
-    n_runs, (row, start) = len(shingles) - matching.width + 1, np.divmod(firsts, len(shingles))
-    is_edge = np.zeros(matching.signatures * n_runs + 1, bool)
-    is_edge[row // per_signature * n_runs + start] = is_edge[-1] = True
+    row, place = np.divmod(firsts, size)
+    is_edge = np.zeros(matching.signatures * size + 1, bool)
+    is_edge[row // per_signature * size + place] = is_edge[-1] = True
     (edges,) = is_edge.nonzero()
-    signature, starts = np.divmod(edges[:-1], n_runs)
+    signature, places = np.divmod(edges[:-1], size)
     rows = signature * per_signature + np.arange(per_signature)[:, None]
-    keys = min_hashes[firsts.searchsorted(rows * len(shingles) + starts, "right") - 1].sum(axis=0)
-    return keys, starts, edges[1:] - edges[:-1]
+    keys = min_hashes[firsts.searchsorted(rows * size + places, "right") - 1].sum(axis=0)
+
+    text_of = np.arange(len(sizes)).repeat(sizes)[places]
+    starts = places - (sizes.cumsum() - sizes)[text_of]
+    lengths = np.minimum(edges[1:] - edges[:-1], sizes[text_of] - matching.width + 1 - starts)
+    order, stops = np.argsort(text_of, kind="stable"), np.bincount(text_of).cumsum().tolist()
+    keys, starts, lengths = keys[order], starts[order], lengths[order]
+    return ((keys[a:b], starts[a:b], lengths[a:b]) for a, b in zip([0, *stops], stops))
 
 
 def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns]:
@@ -285,6 +306,16 @@ def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _hashes_between(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each byte range: the sum over its pieces of eight bytes, each scrambled with its place."""
+    counts = (ends - starts + 7) >> 3
+    pieces = starts.repeat(counts) + 8 * ranges(np.zeros_like(counts), counts)
+    left = ends.repeat(counts) - pieces
+    values = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)[pieces] & _LOW_BYTES.take(left, mode="clip")
+    sums = np.append(np.uint64(0), mix(values + left.view(np.uint64) * _PLACE_STRIDE).cumsum()[left <= 8])
+    return sums[1:] - sums[:-1]
+
+
 def _cut_excerpts(rank: int, text: bytes, firsts: list[int], stops: list[int]) -> list[tuple[int, int, bytes]]:
     starts, ends = _word_bounds(text)
     bounds = zip(starts[firsts].tolist(), ends[np.minimum(stops, len(ends)) - 1].tolist())
@@ -297,7 +328,7 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, c
     If both come from one text, the excerpt begins ``lead`` words after the source, and matches may not overlap.
     """
     width = matching.width
-    own, other = (shingle_hashes(side["bytes"], matching.shingle_words) for side in (excerpt, source))
+    own, other = shingle_hashes([excerpt["bytes"], source["bytes"]], matching.shingle_words)
     reach = len(other) if lead is None else lead - matching.min_words
     contents = _run_hashes(own, width)
     verbatim, _ = _nearest_twins(*_renumbered(contents, _run_hashes(other, width)), reach)
@@ -310,9 +341,11 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, c
     first, last = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width) - 1
     starts, first, last = (values[first <= last] for values in (starts, first, last))
     facing = np.clip(starts + twins[first] - shared[first], 0, len(other) - width)
-    similarity = np.isin(starts, verbatim, kind="table").astype(float)
-    is_open = (similarity == 0) & (facing <= starts + reach)
-    similarity[is_open] = _jaccard(own, starts[is_open], other, facing[is_open], width)
+    similarity = np.bincount(verbatim, minlength=len(contents))[starts].astype(float)
+    at_most = (last - first + 1) / (last - first + 1 + _distinct_strangers(own, shared, width)[starts])
+    is_open = (similarity == 0) & (facing <= starts + reach) & (at_most >= matching.similarity)
+    if is_open.any():
+        similarity[is_open] = _jaccard(own, starts[is_open], other, facing[is_open], width)
     first, last, similarity = (values[similarity >= matching.similarity] for values in (first, last, similarity))
     if not len(first):
         return unsettled
@@ -359,6 +392,14 @@ def _nearest_twins(own: np.ndarray, other: np.ndarray, reach: int) -> tuple[np.n
     return shared, nearest[shared] & _LOW_HALF
 
 
+def _distinct_strangers(own: np.ndarray, shared: np.ndarray, width: int) -> np.ndarray:
+    """For each run, at least how many different shingles it has that are ``shared`` nowhere in the excerpt."""
+    is_stranger = np.bincount(own)[own] == 1
+    is_stranger[shared] = False
+    totals = np.append(0, is_stranger.cumsum())
+    return totals[width:] - totals[:-width]
+
+
 def _jaccard(own: np.ndarray, starts: np.ndarray, other: np.ndarray, facing: np.ndarray, width: int) -> np.ndarray:
     def distinct(rows: np.ndarray) -> np.ndarray:
         rows = np.sort(rows, axis=1)

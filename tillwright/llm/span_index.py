@@ -27,8 +27,10 @@ SPAN = np.dtype([("key", "u8"), *_PLACE, ("count", "i8"), ("home", "i4")])
 #: A span together with the earliest span that has its key.
 SHARED_SPAN = np.dtype([*SPAN.descr, *[(f"source_{name}", kind) for name, kind in _PLACE]])
 
-#: From a text to the keys, starts and lengths of its spans.
-SpansOf = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: The keys, starts and lengths of one text's spans.
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: From some texts to the spans of each.
+SpansOf = Callable[[list[bytes]], Iterable[Spans]]
 
 _BYTES_PER_BLOCK = 4 << 20
 _BYTES_PER_BUCKET = 12 << 20
@@ -123,7 +125,7 @@ def _emit_spans(spans_of: SpansOf, buckets: int, batches: Iterator[pa.RecordBatc
     for batch in batches:
         for some in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_PER_BLOCK):
             block = batch[some].sort_by("number")
-            found = [spans_of(text.as_py()) for text in block["text"]]
+            found = list(spans_of(block["text"].to_pylist()))
             keys, starts, lengths = map(np.concatenate, zip(*found))
             text_of = np.repeat(np.arange(len(block)), [len(spans[0]) for spans in found])
             home = block["number"].to_numpy().sum() % buckets

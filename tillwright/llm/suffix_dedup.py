@@ -46,7 +46,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, stretches_per_g
     are one document. Different texts under one id are ordered by their SHA-256, and null ids come last.
     """
     index = SpanIndex(docs, F.length(utf8_text()) >= min_bytes)
-    anchored = index.shared_spans(partial(_anchors, min_bytes), _per_text, "number long, size long, anchored binary")
+    anchors_of_each = partial(map, partial(_anchors, min_bytes))
+    anchored = index.shared_spans(anchors_of_each, _per_text, "number long, size long, anchored binary")
     cut = partial(_send_stretches, min_bytes, stretches_per_group, index.buckets)
     stretches = map_batches(index.texts(anchored), cut, PARCELS)
     return index.without(map_buckets(stretches, index.buckets, partial(_find_repeats, min_bytes), _REMOVALS))
