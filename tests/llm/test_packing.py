@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,7 +20,7 @@ from tillwright.llm.packing import assemble_sequences, pack_documents
 from tillwright.llm.tokenizing import Encoder
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
-FRAGMENTS += ["'s", "'", "a", "the", "é", "語", "😀", "7", "!"]
+FRAGMENTS += ["'s", "'", "a", "the", "é", "語", "😀", "7", "!", ".", ",", "Z", "\r"]
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +43,20 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<"])).map("".join) | st.text(), min_size=1))
+@example(["ends in a blank line\n\n", "next"])
 def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])] == expected
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300])
+def test_words_beyond_what_is_remembered_are_encoded_again(tokenizer, remembered_bytes):
+    encoder = Encoder(tokenizer.to_str(), remembered_bytes)
+    for text in [prose(20, 1), prose(200, 2), "", prose(200, 2), prose(200, 1)]:
+        (ids,) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts():
     other = Tokenizer.from_file(str(Path(recipe.packing().tokenizer_file).with_name("word_bpe_49k.json")))
     (ids,) = Encoder(other.to_str()).encode(pa.array(["Two  Words"]))

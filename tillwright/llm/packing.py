@@ -59,8 +59,9 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     A null or empty text is just the end id, and a long one spans as many sequences as it needs. Ties
     on the curve go to the smaller id, null first. Every row is packed, repeated ones each time.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(packing.tokenizer_file).read_text(encoding="utf-8"))
-    tokenized = map_batches(docs.select(doc_id(), whole_text()), partial(_tokenize, definition, packing), _TOKENIZED)
+    definition = Path(packing.tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    tokenized = map_batches(docs.select(doc_id(), whole_text()), partial(_tokenize, shared, packing), _TOKENIZED)
     tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()), bulky=True)
 
     along_curve = ["curve_key", "doc_id", "checksum", "row"]
@@ -92,14 +93,19 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
-def _tokenize(definition: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    encoder = None
+def _encoder(shared: Broadcast) -> Encoder:
+    """The worker's encoder. Kept in its copy of the broadcast, it remembers words from one task to the next."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
+def _tokenize(shared: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     projection = np.random.RandomState(packing.seed).standard_normal((packing.dimensions, _HASHED_FEATURES))
     bits = _KEY_BITS // max(packing.dimensions, 2)
     for batch in batches:
-        encoder = encoder or Encoder(definition.value)
         lengths, points, stored = [], [], []
-        for ids in encoder.encode(batch[1]):
+        for ids in _encoder(shared).encode(batch[1]):
             ids = np.append(ids, packing.end_id)
             # The square roots of the features' shares form a vector of length 1.
             shares = np.bincount(ids % _HASHED_FEATURES, minlength=_HASHED_FEATURES) / len(ids)

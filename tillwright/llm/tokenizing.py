@@ -13,6 +13,7 @@ from tillwright.llm.arrays import ranges, slices_within
 
 _BYTES_AT_ONCE = 48 << 20
 _BYTES_PER_CALL = 4096
+_REMEMBERED_BYTES = 12 << 20
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -20,12 +21,13 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
 
-    A byte-level tokenizer always starts a new token at the space before a word. Texts are cut there,
-    and each distinct word of a batch is encoded once, which is several times faster. Any other
-    tokenizer sees the texts whole.
+    A byte-level tokenizer always starts a new token at the space or line break before a word, and at a
+    full stop or comma after a letter. Texts are cut there, and each distinct word is encoded once, which
+    is several times faster. The words met first, up to ``remembered_bytes`` of them, are kept for later
+    batches. Any other tokenizer sees the texts whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -38,12 +40,14 @@ class Encoder:
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(symbol in vocabulary for symbol in splitter.alphabet())
-            and all(t.content.isascii() and " " not in t.content and not (t.lstrip or t.rstrip) for t in added)
+            and all(t.content.isascii() and not (t.lstrip or t.rstrip or t.single_word) for t in added)
+            and all(set(t.content).isdisjoint(" \n.,") for t in added)
         )
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        self._start_no_word = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
+        self._remembered_bytes, self._known = remembered_bytes, pa.array([], pa.large_string())
+        self._known_ids, self._known_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, none of which may be null."""
@@ -60,31 +64,58 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         bounds, data = _layout(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        is_cut[: max(len(data) - 1, 0)] = self._lead_words(data[:-1], data[1:])
+        is_cut[1 : len(data)] |= _are_letters(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        # White space that ends a text doesn't lead the first word of the next.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         (cuts,) = is_cut.nonzero()
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words, text_bounds = words.dictionary_encode(), np.searchsorted(cuts, bounds)
         del is_cut, cuts
 
-        ids, id_bounds = self._encode_words(words.dictionary)
-        numbers, id_counts = words.indices.to_numpy(), np.diff(id_bounds)
+        ids, id_ranges = self._look_up(words.dictionary)
+        numbers = words.indices.to_numpy()
         for start, stop in zip(text_bounds[:-1], text_bounds[1:]):
-            own = numbers[start:stop]
-            yield ids[ranges(id_bounds[own], id_counts[own])]
+            yield ids.take(ranges(*id_ranges.take(numbers[start:stop], axis=0).T))
+
+    def _lead_words(self, data: np.ndarray, following: np.ndarray) -> np.ndarray:
+        leads = ((data == ord(" ")) | (data == ord("\n"))) & (following > ord(" "))
+        for byte in self._start_no_word:
+            leads &= following != byte
+        return leads
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Some ids, and the start and number of each distinct word's. Only words not yet known are encoded."""
+        met = pc.index_in(self._known, value_set=words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        known, ids, bounds = self._known, self._known_ids, self._known_bounds
+        if len(new := words.filter(places < 0)):
+            places[places < 0] = len(known) + np.arange(len(new))
+            new_ids, new_bounds = self._encode_words(new)
+            known, bounds = pa.concat_arrays([known, new]), np.append(bounds, new_bounds[1:] + len(ids))
+            ids = np.append(ids, new_ids)
+            kept = np.searchsorted(_layout(known)[0], self._remembered_bytes, "right") - 1
+            self._known, self._known_ids, self._known_bounds = known[:kept], ids[: bounds[kept]], bounds[: kept + 1]
+        return ids, np.column_stack([bounds[places], bounds[places + 1] - bounds[places]])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All the words' ids in a row, and where each word's begin. Many words go into one call."""
         bounds, data = _layout(words)
         starts = bounds[:-1]
         second_bytes = data[np.minimum(starts + 1, bounds[1:] - 1)]
-        stands_apart = (data[starts] == ord(" ")) & self._starts_word[second_bytes]
+        stands_apart = self._lead_words(data[starts], second_bytes)
         calls = np.append(starts[~stands_apart | (np.diff(starts // _BYTES_PER_CALL, prepend=-1) > 0)], len(data))
         encoded = [self._ids(data[start:stop].tobytes().decode()) for start, stop in zip(calls[:-1], calls[1:])]
         ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
         return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
 
 
+def _are_letters(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") <= ord("z") - ord("a")
+
+
 def _layout(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds, from 0, and the bytes of an array of large strings."""
     _, offsets, data = strings.buffers()
