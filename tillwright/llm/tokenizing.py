@@ -12,6 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tillwright.llm.arrays import ranges, slices_within
 
 _BYTES_AT_ONCE = 48 << 20
+_BYTES_PER_SCAN = 64 << 10
 _BYTES_PER_CALL = 4096
 _REMEMBERED_BYTES = 12 << 20
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
@@ -64,8 +65,10 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         bounds, data = _layout(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = self._lead_words(data[:-1], data[1:])
-        is_cut[1 : len(data)] |= _are_letters(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        for start in range(0, len(data) - 1, _BYTES_PER_SCAN):
+            some, marks = data[start : start + _BYTES_PER_SCAN + 1], is_cut[start:]
+            marks[: len(some) - 1] |= self._lead_words(some[:-1], some[1:])
+            marks[1 : len(some)] |= _are_letters(some[:-1]) & ((some[1:] == ord(".")) | (some[1:] == ord(",")))
         # White space that ends a text doesn't lead the first word of the next.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
