@@ -96,6 +96,32 @@ def test_a_repeat_is_found_although_each_of_its_signatures_first_occurs_in_a_loo
     assert_same_rows(found.drop("source_id"), [(n, 8, size, 8, size, 1.0) for n in range(41, 60)])
 
 
+def test_a_near_repeat_is_found_although_its_twin_comes_after_many_lookalikes(spark):
+    passage = words(52, 6)
+    lookalikes = [with_edits(passage, [7 + n % 13, 27 + n % 17], n) for n in range(40)]
+    texts = [*lookalikes, passage, *[with_edits(passage, [21 + n], 100 + n) for n in range(5)]]
+    assert [bool(starts) for starts in plain_repeats(texts)[40:]] == [False] + [True] * 5
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    found = find_repeated_passages(documents(spark, rows)).where("doc_id >= 40")
+    sizes = [len(text.encode()) for _, text in rows]
+    assert_same_rows(found, [(n, 0, sizes[n], 40, 0, sizes[40], 41 / 51) for n in range(41, 46)])
+
+
+def test_near_repeats_among_many_variants_of_a_template_against_brute_force(spark):
+    chance, template = random.Random(7), words(70, 11)
+    variants = [with_edits(template, [n + chance.randrange(17) for n in (0, 17, 34, 51)], seed) for seed in range(60)]
+    texts = [*variants, *[with_edits(template, [chance.randrange(70)], 100 + seed) for seed in range(30)]]
+    texts += [with_edits(chance.choice(texts), [chance.randrange(70)], 200 + seed) for seed in range(30)]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    starts = plain_repeats(texts)
+    assert sum(map(len, starts)) > 500
+    for row in remove_repeated_passages(documents(spark, rows)).collect():
+        text, true = rows[row.doc_id][1].encode(), starts[row.doc_id]
+        removed = {n for start, end in row.spans for n in range(len(text[:start].split()), len(text[:end].split()))}
+        assert {start + n for start in true for n in range(5, 45)} <= removed
+        assert removed <= {start + n for start in true for n in range(50)}
+
+
 def test_no_verbatim_repeat_is_left_among_many_variants_of_few_passages(spark):
     chance, variants = random.Random(5), [words(140, seed) for seed in range(3)]
     for number in range(150):

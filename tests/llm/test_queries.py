@@ -19,7 +19,7 @@ from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_suffix_dedup import plain_removal
 from tests.support.compare import assert_same_rows, rows_of
 from tillwright.equivalent_sql import statement_for
-from tillwright.llm import queries, recipe
+from tillwright.llm import passage_dedup, queries, recipe
 from tillwright.llm.simhash import fingerprint
 from tillwright.llm.tables import read_documents, read_labels
 from tillwright.workspace import materialize
@@ -84,11 +84,22 @@ def test_repeated_bytes_equal_brute_force(spark, small_dir, texts):
 
 
 @pytest.mark.parametrize("query, steps", [(queries.repeated_bytes_query, 5), (queries.repeated_passages_query, 4)])
-def test_the_substring_deduplicators_shuffle_and_index_the_texts_once(spark, small_dir, texts, plan_of, query, steps):
+def test_the_substring_deduplicators_shuffle_and_index_the_texts_once(
+    spark, small_dir, texts, plan_of, monkeypatch, query, steps
+):
     """Of the three steps that find candidate passages, only the last runs for both sides of the pairs."""
+    plans = []
+
+    def recorded(rows, **options):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(passage_dedup, "materialize", recorded)
     report = query(spark, small_dir)
     assert len(report.collect()) == len(texts)
-    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    plans = [plan for plan in plans if "documents.parquet" in plan] + [plan_of(report)]
+    executed = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
     assert (executed.count("documents.parquet"), executed.count("MapInArrow")) == (1, steps)
 
 

@@ -11,8 +11,9 @@ overlap, the passage is a candidate, and is verified against each of those earli
 Jaccard similarity of their shingles.
 
 The earliest holders of a run's signatures may all be mere lookalikes, with its true twin somewhere
-between. Runs for which that is possible stay unsettled and meet once more under a hash of their whole
-content, so that no verbatim repeat is missed and no signature's holders are ever paired with each other.
+between. Both are then crowded: enough of their signatures have an earlier holder and yet another. The
+stretches of crowded runs go through an exact similarity join, in which each run that is not cut yet meets
+all the others. So a twin is found however many lookalikes come before it.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm.arrays import merge_intervals, mix, ranges, runs, slices_within
-from tillwright.llm.batches import Columns, per_value
+from tillwright.llm.batches import Columns, each_row, map_batches, per_value
 from tillwright.llm.documents import whole_text
+from tillwright.llm.run_join import DESCRIPTION, describe_runs, earlier_twins
 from tillwright.llm.span_index import SpanIndex, Spans, id_of
+from tillwright.operators.skew import salted_join
+from tillwright.workspace import materialize
 
 # Odd, so that positions can be recovered; it orders equal hashes evenly, which keeps the trees shallow.
 _SCATTER = 0x9E3779B1
@@ -42,6 +46,7 @@ _PLACE_STRIDE = 0x9E3779B97F4A7C15
 _GRID_WORDS = 32
 _CANDIDATES_PER_SALT = 1000
 _WINDOWS_AT_ONCE = 4096
+_RUNS_PER_STRETCH = 1024
 # Short texts are walked together, but only so many that their hashes stay in the processor's cache.
 _BYTES_AT_ONCE = 48 << 10
 _CANDIDATES = (
@@ -50,8 +55,12 @@ _CANDIDATES = (
 )
 _EXCERPTS = "array<struct<rank: long, offset: long, bytes: binary>>"
 _PASSAGES = (
-    "array<struct<start: long, end: long, source_start: long, source_end: long, similarity: double, content: long>>"
+    "array<struct<source_rank: long, start: long, end: long, source_start: long, source_end: long, similarity: double>>"
 )
+_VERDICT = f"struct<passages: {_PASSAGES}, verbatim: array<long>>"
+_STRETCHES = "array<struct<word: long, offset: long, bytes: binary, is_cut: binary>>"
+_RECURRING = "stretch long, places array<int>, counts array<long>"
+_RUNS = f"number long, word long, stretch long, asks boolean, {DESCRIPTION}"
 
 
 @dataclass(frozen=True)
@@ -88,7 +97,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
     copies = index.later_copies().withColumns(whole | {"similarity": F.lit(1.0)})
     own = id_of("rank").alias("doc_id"), "start", "end"
     source = id_of("source_rank").alias("source_id"), "source_start", "source_end"
-    found = _joined_up(_verified(index, matching)).unionByName(copies, allowMissingColumns=True)
+    passages = _verified(index, matching).select("number", "rank", F.inline("passages"))
+    found = _joined_up(passages).unionByName(copies, allowMissingColumns=True)
     return found.select(*own, *source, "similarity")
 
 
@@ -103,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     come last.
     """
     index = _index(docs, matching)
-    edited = index.without(_verified(index, matching))
+    edited = index.without_listed(_verified(index, matching), "passages")
     return edited.select("doc_id", "n_bytes", "spans", F.col("kept").cast("string").alias("text"), "source_ids")
 
 
@@ -149,6 +159,17 @@ def _index(docs: DataFrame, matching: Matching) -> SpanIndex:
 
 
 def _verified(index: SpanIndex, matching: Matching) -> DataFrame:
+    """Each text with its repeated ``passages``. Only those with crowded stretches wait for a second search."""
+    texts = materialize(_against_earliest_holders(index, matching), bulky=True)
+    stretches = texts.select("number", "rank", F.inline("stretches"))
+    later = _against_other_holders(index, stretches.withColumn("stretch", F.xxhash64("number", "word")), matching)
+    is_crowded, both = F.size("stretches") > 0, F.concat("passages", F.coalesce("later", F.array()))
+    crowded = texts.where(is_crowded).join(later, "number", "left").select("number", "rank", "text", both)
+    return texts.where(~is_crowded).select("number", "rank", "text", "passages").union(crowded)
+
+
+def _against_earliest_holders(index: SpanIndex, matching: Matching) -> DataFrame:
+    """Each text with the ``passages`` that match, if it has candidates, and its ``stretches`` of crowded runs."""
     candidates = index.shared_spans(partial(_windows_of, matching), partial(_join_intervals, matching), _CANDIDATES)
     salts = F.least(F.ceil(F.col("count") / _CANDIDATES_PER_SALT), F.lit(index.buckets))
     candidates = candidates.withColumn("salt", F.pmod(F.xxhash64("number"), salts)).drop("count")
@@ -157,27 +178,36 @@ def _verified(index: SpanIndex, matching: Matching) -> DataFrame:
     sources = _excerpts(index, candidates.select(source_keys).toDF("number", "first", "stop", "salt"))
     pairs = _excerpts(index, candidates).join(sources.toDF(*source_keys, "source"), source_keys)
     lead = F.when(F.col("number") == F.col("source_number"), F.col("first") - F.col("source_first"))
-    crowded = F.transform("crowded", lambda bound: bound - F.col("first"))
-    passages = per_value(partial(_verify, matching), _PASSAGES, F.col("excerpt"), F.col("source"), lead, crowded)
-    # An outer explosion keeps Spark from verifying twice, once just to see whether the list is empty.
-    found = pairs.select("number", "excerpt.rank", F.col("source.rank").alias("source_rank"), F.inline_outer(passages))
-    return _settled(found.where(F.col("start").isNotNull()), index.buckets)
-
-
-def _settled(found: DataFrame, salts: int) -> DataFrame:
-    """Give each run that has a ``content`` but no ``similarity`` an earlier equal run as its source, or drop it.
-
-    Equal runs first meet in ``salts`` groups, and only the earliest of each go on to meet one another.
-    """
-    is_unsettled = F.col("similarity").isNull()
-    for salt in (F.pmod(F.xxhash64("number"), F.lit(salts)), F.lit(0)):
-        meeting = F.when(is_unsettled, F.xxhash64("content", salt)).otherwise(F.xxhash64("number", "start"))
-        earliest = F.min(F.struct("number", "start", "end", "rank")).over(Window.partitionBy(meeting))
-        repeats = is_unsettled & ((F.col("twin.number") < F.col("number")) | (F.col("twin.end") <= F.col("start")))
-        source = {f"source_{name}": F.col(f"twin.{name}") for name in ("rank", "start", "end")} | {"similarity": 1.0}
-        updates = {name: F.when(repeats, value).otherwise(F.col(name)) for name, value in source.items()}
-        found = found.withColumn("twin", earliest).withColumns(updates).drop("twin")
-    return found.where(~is_unsettled).drop("content")
+    verdict = per_value(partial(_verify, matching), _VERDICT, F.col("excerpt"), F.col("source"), lead, F.col("first"))
+    verdicts = pairs.select("number", "crowded", verdict.alias("verdict")).select("number", "crowded", "verdict.*")
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("passages", "crowded", "verbatim")]
+    text = F.when(F.size("crowded") > 0, F.col("text"))
+    bounds = map(F.col, ["crowded", "verbatim", "passages.start", "passages.end"])
+    stretches = per_value(partial(_crowded_stretches, matching), _STRETCHES, text, *bounds).alias("stretches")
+    texts = index.texts(verdicts.groupBy("number").agg(*lists), "left")
+    return texts.select("number", "rank", "text", "passages", stretches)
+
+
+def _against_other_holders(index: SpanIndex, stretches: DataFrame, matching: Matching) -> DataFrame:
+    """For each text ``number``, the passages that are not cut yet and match a ``later`` holder of a signature."""
+    texts = stretches.select(F.col("stretch").alias("number"), F.lit(0).alias("rank"), F.col("bytes").alias("text"))
+    recurring = index.shared_spans(partial(_shingles_of, matching), partial(_recurring, matching), _RECURRING, texts)
+    counted = stretches.join(recurring, "stretch")
+    counted = counted.select("number", "word", "stretch", "bytes", "is_cut", "places", "counts")
+    described = map_batches(counted, partial(_runs_of, matching), _RUNS)
+    place = ["number", "word", "stretch"]
+    placed = materialize(described.withColumn("place", F.struct(*place)).drop(*place), bulky=True)
+    twins = earlier_twins(placed, matching.similarity, matching.min_words)
+
+    words = F.collect_list(F.array("place.word", "twin.word")).alias("words")
+    pairs = materialize(twins.groupBy("place.stretch", F.col("twin.stretch").alias("source_stretch")).agg(words))
+    excerpt = F.struct("rank", "word", "offset", "bytes", "is_cut")
+    sources = stretches.select(F.col("stretch").alias("source_stretch"), excerpt.alias("source"))
+    pairs = salted_join(pairs, sources, ["source_stretch"], spread_by=["stretch"])
+    pairs = pairs.join(stretches.select("stretch", "number", excerpt.alias("excerpt")), "stretch")
+    passages = per_value(partial(_twin_passages, matching), _PASSAGES, *map(F.col, ["excerpt", "source", "words"]))
+    found = pairs.select("number", passages.alias("passages"))
+    return found.groupBy("number").agg(F.flatten(F.collect_list("passages")).alias("later"))
 
 
 def _joined_up(passages: DataFrame) -> DataFrame:
@@ -224,18 +254,19 @@ def _intersected_windows(matching: Matching, shingled: list[np.ndarray]) -> Iter
 def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns]:
     """From windows whose signature recurs to candidates: ranges of words here and in a source.
 
-    ``crowded`` lists, start and stop in turn, the runs whose every signature has an earlier holder and yet another.
+    With the last candidate of a text, ``crowded`` lists, start and stop in turn, the text's runs of which
+    ``min_signatures`` signatures have an earlier holder and yet another.
     """
     is_first = (windows["number"] == windows["source_number"]) & (windows["start"] == windows["source_start"])
     windows = windows.compress(~is_first)
     text_of = _numbered(runs(windows["number"]))
     starts = text_of << 32 | windows["start"]
     is_supported = _meets_deep_overlap(starts, starts + windows["length"], matching.min_signatures)
-    crowded = _crowded_runs(starts, windows, matching.signatures)[is_supported]
+    is_held = windows["count"] > 2
+    crowded = _deep_overlaps(starts[is_held], (starts + windows["length"])[is_held], matching.min_signatures)
     windows, text_of = _with_own_sources(windows.compress(is_supported), text_of[is_supported])
     if not len(windows):
         return
-    crowded = np.pad(crowded, (0, len(windows) - len(crowded)))
 
     # Windows belong to one candidate if they point the same way into the same source and lie close.
     shifts, source_of = windows["source_start"] - windows["start"], windows["source_number"]
@@ -243,7 +274,7 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
     jumps = np.cumsum(np.abs(np.diff(shifts[order], prepend=0)) > matching.width)
     starts = _numbered(runs(text_of[order], source_of[order], jumps)) << 32 | windows["start"][order]
     by_start = np.argsort(starts, kind="stable")
-    windows, crowded, starts = windows.take(order[by_start]), crowded[order[by_start]], starts[by_start]
+    windows, text_of, starts = windows.take(order[by_start]), text_of[order[by_start]], starts[by_start]
     heads = np.searchsorted(starts, merge_intervals(starts, starts + windows["length"] + 2 * matching.width)[0])
 
     def word_range(side: str, grid: int) -> tuple[np.ndarray, np.ndarray]:
@@ -253,21 +284,12 @@ def _join_intervals(matching: Matching, windows: np.ndarray) -> Iterator[Columns
 
     own = windows["number"][heads], *word_range("", 1)
     source = windows["source_number"][heads], *word_range("source_", _GRID_WORDS)
-    bounds = np.column_stack(merge_intervals(starts[crowded > 0], (starts + crowded)[crowded > 0])).ravel()
-    listed = pa.ListArray.from_arrays(np.append(bounds.searchsorted(starts[heads]), len(bounds)), bounds & _LOW_HALF)
+    bounds = np.column_stack(merge_intervals(*crowded)).ravel()
+    offsets = np.append(bounds.searchsorted(text_of[heads] << 32), len(bounds))
+    listed = pa.ListArray.from_arrays(offsets, bounds & _LOW_HALF)
     yield *own, *source, np.maximum.reduceat(windows["count"], heads), listed
 
 
-def _crowded_runs(starts: np.ndarray, windows: np.ndarray, signatures: int) -> np.ndarray:
-    """For how many runs from its start each window is the last to join ``signatures`` with over two holders."""
-    (held,) = (windows["count"] > 2).nonzero()
-    last_to_join = held[np.argsort(starts[held], kind="stable")][signatures - 1 :]
-    first_end = np.sort((starts + windows["length"])[held])[: len(last_to_join)]
-    lengths = np.zeros(len(windows), np.int64)
-    lengths[last_to_join] = np.maximum(first_end - starts[last_to_join], 0)
-    return lengths
-
-
 def _with_own_sources(windows: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Also pair a window with the first of its signature in its own text, where the earliest lies in another."""
     _, firsts, kinds = np.unique(windows["key"] + text_of.view(np.uint64), return_index=True, return_inverse=True)
@@ -282,11 +304,16 @@ def _numbered(found_runs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return np.arange(len(found_runs[1])).repeat(found_runs[1])
 
 
-def _meets_deep_overlap(starts: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
-    """Which intervals hold a point that lies in at least ``depth`` of them."""
+def _deep_overlaps(starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted intervals that make up the points which lie in at least ``depth`` of those given."""
     deep_starts = np.sort(starts)[depth - 1 :]
     deep_ends = np.sort(ends)[: len(deep_starts)]
-    deep_starts, deep_ends = deep_starts[deep_starts < deep_ends], deep_ends[deep_starts < deep_ends]
+    return deep_starts[deep_starts < deep_ends], deep_ends[deep_starts < deep_ends]
+
+
+def _meets_deep_overlap(starts: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+    """Which intervals hold a point that lies in at least ``depth`` of them."""
+    deep_starts, deep_ends = _deep_overlaps(starts, ends, depth)
     return np.searchsorted(deep_starts, ends) > np.searchsorted(deep_ends, starts, "right")
 
 
@@ -322,8 +349,8 @@ def _cut_excerpts(rank: int, text: bytes, firsts: list[int], stops: list[int]) -
     return [(rank, start, text[start:end]) for start, end in bounds]
 
 
-def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, crowded: list[int]) -> list[tuple]:
-    """The passages of an excerpt that match the source, and those of its ``crowded`` runs that the source lacks.
+def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, word: int) -> tuple[list, list[int]]:
+    """The passages of an excerpt from ``word`` on that match the source, and the bounds of its verbatim runs.
 
     If both come from one text, the excerpt begins ``lead`` words after the source, and matches may not overlap.
     """
@@ -332,7 +359,6 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, c
     reach = len(other) if lead is None else lead - matching.min_words
     contents = _run_hashes(own, width)
     verbatim, _ = _nearest_twins(*_renumbered(contents, _run_hashes(other, width)), reach)
-    unsettled = _unsettled_runs(matching, excerpt, contents, verbatim, crowded) if crowded else []
     own, other = _renumbered(own, other)
     shared, twins = _nearest_twins(own, other, reach)
 
@@ -348,7 +374,7 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, c
         similarity[is_open] = _jaccard(own, starts[is_open], other, facing[is_open], width)
     first, last, similarity = (values[similarity >= matching.similarity] for values in (first, last, similarity))
     if not len(first):
-        return unsettled
+        return [], []
 
     # A passage runs from its first shared word to its last, and spares the words that merely border it.
     from_words, to_words = merge_intervals(shared[first], shared[last] + matching.shingle_words)
@@ -356,19 +382,93 @@ def _verify(matching: Matching, excerpt: dict, source: dict, lead: int | None, c
     source_from = np.minimum.reduceat(np.minimum(twins[first], twins[last]), heads)
     source_to = np.maximum.reduceat(np.maximum(twins[first], twins[last]), heads) + matching.shingle_words
     columns = *_in_bytes(excerpt, from_words, to_words), *_in_bytes(source, source_from, source_to)
-    return [(*passage, None) for passage in zip(*columns, np.maximum.reduceat(similarity, heads).tolist())] + unsettled
+    passages = [(source["rank"], *found) for found in zip(*columns, np.maximum.reduceat(similarity, heads).tolist())]
+    return passages, (word + np.column_stack(merge_intervals(verbatim, verbatim + 1))).ravel().tolist()
 
 
-def _unsettled_runs(
-    matching: Matching, excerpt: dict, contents: np.ndarray, verbatim: np.ndarray, crowded: list[int]
+def _crowded_stretches(
+    matching: Matching, text: bytes | None, crowded: list[int], verbatim: list[int], *cuts: list[int]
 ) -> list[tuple]:
-    firsts, stops = np.reshape(crowded, (-1, 2)).T
-    is_unsettled = np.zeros(len(contents), bool)
-    is_unsettled[ranges(firsts, stops - firsts)] = True
-    is_unsettled[verbatim] = False
-    (starts,) = is_unsettled.nonzero()
-    places = zip(*_in_bytes(excerpt, starts, starts + matching.min_words), contents[starts].view(np.int64).tolist())
-    return [(start, end, None, None, None, content) for start, end, content in places]
+    """The excerpts that hold a text's crowded runs, with a flag for each word that is cut already.
+
+    Verbatim repeats are left out: they are cut whole, and their source stands in for them as a twin.
+    """
+    if not crowded:
+        return []
+    is_wanted = np.zeros(crowded[-1], bool)
+    for bounds, value in ((crowded, True), (verbatim, False)):
+        for first, stop in zip(bounds[::2], bounds[1::2]):
+            is_wanted[first:stop] = value
+    (wanted,) = is_wanted.nonzero()
+    if not len(wanted):
+        return []
+
+    starts, ends = _word_bounds(text)
+    is_cut, stretches = np.zeros(len(starts), bool), []
+    for first, stop in zip(*map(starts.searchsorted, cuts)):
+        is_cut[first:stop] = True
+    for head, tail in zip(*merge_intervals(wanted, wanted + matching.width)):
+        for first in range(head, tail - matching.width + 1, _RUNS_PER_STRETCH):
+            stop = min(first + _RUNS_PER_STRETCH - 1, tail - matching.width) + matching.min_words
+            offset = int(starts[first])
+            stretches.append((first, offset, text[offset : ends[stop - 1]], is_cut[first:stop].tobytes()))
+    return stretches
+
+
+def _shingles_of(matching: Matching, texts: list[bytes]) -> Iterator[Spans]:
+    for some in slices_within(np.array(list(map(len, texts))), _BYTES_AT_ONCE):
+        for shingles in shingle_hashes(texts[some], matching.shingle_words):
+            yield shingles, np.arange(len(shingles)), np.ones(len(shingles), np.int32)
+
+
+def _recurring(matching: Matching, shingles: np.ndarray) -> Iterator[Columns]:
+    """The places and counts of the shingles that recur, for each stretch in which a run has enough to match."""
+    firsts, sizes = runs(shingles["number"])
+    places = _numbered((firsts, sizes)) << 32 | shingles["start"]
+    in_run = places.searchsorted(places + matching.width) - np.arange(len(places))
+    kept = np.unique(places[in_run / matching.width >= matching.similarity] >> 32)
+    rows, offsets = ranges(firsts[kept], sizes[kept]), np.append(0, sizes[kept].cumsum())
+    lists = [pa.ListArray.from_arrays(offsets, shingles[name][rows]) for name in ("start", "count")]
+    yield shingles["number"][firsts[kept]], *lists
+
+
+def _runs_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The runs of some stretches that can have a match. A run ``asks`` for one if that could cut more of it."""
+    for number, word, stretch, text, is_cut, places, recurrences in each_row(batches):
+        (shingles,), places = shingle_hashes([text], matching.shingle_words), np.array(places)
+        counts = np.ones(len(shingles), np.int64)
+        counts[places] = recurrences
+        starts, described = describe_runs(shingles, counts, matching.width, matching.similarity)
+        first, last = places[places.searchsorted(starts)], places[places.searchsorted(starts + matching.width) - 1]
+        asks = _has_uncut_words(is_cut, first, last + matching.shingle_words)
+        yield np.full(len(starts), number), word + starts, np.full(len(starts), stretch), asks, *described
+
+
+def _twin_passages(matching: Matching, excerpt: dict, source: dict, words: list[list[int]]) -> list[tuple]:
+    """The passages that matching runs, given by their first ``words`` in two stretches, add to what is cut."""
+    starts = (np.array(words) - [excerpt["word"], source["word"]]).T
+    shingled = shingle_hashes([excerpt["bytes"], source["bytes"]], matching.shingle_words)
+    own, other = (side[firsts[:, None] + np.arange(matching.width)] for side, firsts in zip(shingled, starts))
+    is_equal, bounds = own[:, :, None] == other[:, None, :], []
+    for firsts, is_shared in zip(starts, (is_equal.any(axis=2), is_equal.any(axis=1))):
+        bounds += [firsts + is_shared.argmax(axis=1), firsts + matching.min_words - is_shared[:, ::-1].argmax(axis=1)]
+    order = np.argsort(bounds[0])
+    new = order[_has_uncut_words(excerpt["is_cut"], *bounds[:2])[order]]
+    if not len(new):
+        return []
+
+    first, stop, source_first, source_stop = (bound[new] for bound in bounds)
+    similarity = _jaccard(shingled[0], starts[0, new], shingled[1], starts[1, new], matching.width)
+    from_words, to_words = merge_intervals(first, stop)
+    heads = first.searchsorted(from_words)
+    in_source = np.minimum.reduceat(source_first, heads), np.maximum.reduceat(source_stop, heads)
+    columns = *_in_bytes(excerpt, from_words, to_words), *_in_bytes(source, *in_source)
+    return [(source["rank"], *found) for found in zip(*columns, np.maximum.reduceat(similarity, heads).tolist())]
+
+
+def _has_uncut_words(is_cut: bytes, from_words: np.ndarray, to_words: np.ndarray) -> np.ndarray:
+    uncut = np.append(0, np.cumsum(~np.frombuffer(is_cut, bool)))
+    return uncut[to_words] > uncut[from_words]
 
 
 def _run_hashes(shingles: np.ndarray, width: int) -> np.ndarray:

@@ -71,15 +71,21 @@ class SpanIndex:
         return self._texts.join(listed, "digest").sortWithinPartitions("digest").drop("digest")
 
     def shared_spans(
-        self, spans_of: SpansOf, finish: Callable[[np.ndarray], Iterable[Columns]], schema: str
+        self,
+        spans_of: SpansOf,
+        finish: Callable[[np.ndarray], Iterable[Columns]],
+        schema: str,
+        texts: DataFrame | None = None,
     ) -> DataFrame:
         """Find the spans whose key occurs more than once, and turn them into rows with ``finish``.
 
         ``finish`` gets ``SHARED_SPAN`` records of whole texts, ordered by text and start. Of the spans
         with one key in a block of texts, only the first visits the key's bucket; the others wait for
         its answer in the block's home bucket. So a key in every text loads its bucket once per block.
+        ``texts``, each with a ``number``, ``rank`` and ``text``, are searched in place of the index's own.
         """
-        sent = map_batches(self.texts(), partial(_emit_spans, spans_of, self.buckets), PARCELS)
+        texts = self.texts() if texts is None else texts
+        sent = map_batches(texts, partial(_emit_spans, spans_of, self.buckets), PARCELS)
         answered = map_buckets(sent, self.buckets, _find_earliest, PARCELS)
         return map_buckets(answered, self.buckets, lambda home: finish(_share_answers(home)), schema)
 
@@ -91,7 +97,15 @@ class SpanIndex:
         """
         cuts = F.collect_list(F.array("start", "end")).alias("cuts")
         sources = F.sort_array(F.collect_set(id_of("source_rank"))).alias("source_ids")
-        per_text = self.texts(removals.groupBy("number").agg(cuts, sources), "left")
+        return self._edited(self.texts(removals.groupBy("number").agg(cuts, sources), "left"))
+
+    def without_listed(self, texts: DataFrame, removals: str) -> DataFrame:
+        """Like ``without``, for all of ``texts()`` with each one's list of byte ranges in the column ``removals``."""
+        cuts = F.transform(removals, lambda cut: F.array(cut["start"], cut["end"]))
+        sources = F.sort_array(F.array_remove(F.array_distinct(f"{removals}.source_rank"), LAST_RANK))
+        return self._edited(texts.withColumns({"cuts": cuts, "source_ids": sources}))
+
+    def _edited(self, per_text: DataFrame) -> DataFrame:
         edited = per_text.withColumn("edited", per_value(_cut_out, _EDITED, F.col("text"), F.col("cuts"))).select(
             id_of("rank").alias("doc_id"),
             F.length("text").cast("long").alias("n_bytes"),
