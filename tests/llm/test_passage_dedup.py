@@ -160,6 +160,14 @@ def test_edited_passages_against_brute_force(spark):
     assert len(caught) > 1000 and sum(caught) >= 0.99 * len(caught)
 
 
+def test_short_passages_that_are_only_just_similar_enough_are_found(spark):
+    originals = [words(50, 5000 + n) for n in range(2000)]
+    texts = [*originals, *[with_edits(text, [4 + n % 42], n) for n, text in enumerate(originals)]]
+    found = find_repeated_passages(documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])).collect()
+    assert all((row.source_id, row.similarity) == (row.doc_id - len(originals), 41 / 51) for row in found)
+    assert len(found) >= 0.98 * len(originals)
+
+
 def test_pairs_name_both_places_whatever_the_case_and_spacing(spark):
     passage = prose(60, 4)
     restyled = passage.replace(" ", "\n ").replace("ka", "KA")

@@ -68,14 +68,14 @@ class Matching:
     """Runs of ``min_words`` words match if their sets of shingles have at least this Jaccard ``similarity``.
 
     A run has ``signatures`` of ``signature_hashes`` min-hashes each, and is a candidate if ``min_signatures``
-    of them occur earlier. Every verbatim repeat is found. With the defaults, 94% of the runs that are only
+    of them occur earlier. Every verbatim repeat is found. With the defaults, 99% of the runs that are only
     just similar enough are candidates, and most others are verified along with a neighbour.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    signatures: int = 5
+    signatures: int = 7
     signature_hashes: int = 2
     min_signatures: int = 2
 
