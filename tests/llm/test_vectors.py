@@ -73,6 +73,32 @@ def test_the_audit_widens_the_beam_for_a_poor_graph():
     assert shard.links(vectors, 0.98, 1).trace() < 300 and shard.links(vectors, 0.98, beam).trace() >= 580
 
 
+@pytest.mark.parametrize("place", [0, 1, 1500, -1])
+def test_the_only_link_into_a_shard_is_found_although_self_matches_pass_the_audit(place):
+    draw, indexing = np.random.default_rng(6), Indexing()
+    vectors, queries = units(draw.normal(size=(2000, 64))), units(draw.normal(size=(2000, 64)))
+    shard, near = shard_of(vectors, 8, 24), units(vectors + draw.normal(size=vectors.shape) * 0.015)
+    is_found = shard.links(near, 0.98, shard.audited_beam(queries, 0.98, indexing)).any(axis=1)
+    queries[place] = near[~is_found][0]
+    truth = queries @ vectors.T >= 0.98
+    assert truth.sum() == 1
+    assert (shard.links(queries, 0.98, shard.audited_beam(queries, 0.98, indexing)) == truth).all()
+
+
+def test_finding_itself_does_not_count_as_a_link_within_a_shard():
+    vectors = units(np.random.default_rng(7).normal(size=(1000, 64)))
+    vectors[1] = units(vectors[[2]] + 0.1 * vectors[[3]])[0]
+
+    class ShortSightedGraph:
+        """Leads a query to itself alone, unless the beam is at least 64 wide."""
+
+        def within(self, queries, reach, beam):
+            yield (queries @ vectors.T >= (reach if beam >= 64 else 0.9999)).nonzero()
+
+    shard = Shard(np.arange(1000), np.ones(1000, int), vectors, ShortSightedGraph())
+    assert shard.audited_beam(shard.units, 0.98, Indexing()) == 64
+
+
 @pytest.mark.parametrize("search", [Search(), Search(k=3, queries_per_block=10, candidates_per_block=200)])
 def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark, search):
     draw = np.random.default_rng(3)

@@ -106,20 +106,43 @@ class Shard:
     def audited_beam(self, queries: np.ndarray, cosine: float, indexing: Indexing) -> int:
         """The first beam with which sampled queries find, on average, enough of their true links.
 
-        Most queries have no link to find, so the shard's own vectors are sampled too: each has itself.
+        There may be few such links, so sampled vectors of the shard must also find themselves. Both samples
+        must reach the ``recall`` on their own, so that self-matches can't make up for missed links.
         If even the ``widest_beam`` fails, the shard is scanned, which by then is cheaper too.
         """
-        sample = np.vstack([side[:: max(1, len(side) // indexing.audited)] for side in (queries[::-1], self.units)])
-        truth = sample @ self.units.T >= cosine
-        sample, truth = sample[truth.any(axis=1)], truth[truth.any(axis=1)]
+        places = np.arange(len(self.units))
+        own = places[:: max(1, len(places) // indexing.audited)]
+        audits = self._linked_sample(queries, cosine, indexing.audited), (self.units[own], own[:, None] == places)
+
+        def finds_enough(sample: np.ndarray, truth: np.ndarray, beam: int) -> bool:
+            shares = (self.links(sample, cosine, beam) & truth).sum(axis=1) / truth.sum(axis=1)
+            return shares.sum() >= indexing.recall * len(sample)
+
         beam = indexing.first_beam
         while beam <= indexing.widest_beam:
-            shares = (self.links(sample, cosine, beam) & truth).sum(axis=1) / truth.sum(axis=1)
-            if shares.sum() >= indexing.recall * len(sample):
+            if all(finds_enough(sample, truth, beam) for sample, truth in audits):
                 return beam
             beam *= 2
         return len(self.units)
 
+    def _linked_sample(self, queries: np.ndarray, cosine: float, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Queries that have links, and a matrix of these. They are drawn until ``wanted`` are found or none is left.
+
+        If the queries are the shard's own ``units``, none counts as linked to itself.
+        """
+        stride, samples, truths = max(1, len(queries) // wanted), [], []
+        for offset in range(stride):
+            drawn = np.arange(offset, len(queries), stride)
+            truth = queries[drawn] @ self.units.T >= cosine
+            if queries is self.units:
+                truth[np.arange(len(drawn)), drawn] = False
+            has_link = truth.any(axis=1)
+            samples.append(queries[drawn[has_link]])
+            truths.append(truth[has_link])
+            if sum(map(len, samples)) >= wanted:
+                break
+        return np.vstack(samples), np.vstack(truths)
+
 
 def _build_shards(nodes: DataFrame, indexing: Indexing) -> DataFrame:
     spaces = nodes.groupBy("space").agg(F.ceil(F.count("*") / indexing.shard_size).alias("shards"))
