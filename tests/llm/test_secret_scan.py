@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import assert_same_rows
+from tillwright.llm.queries import secret_scan_query
 from tillwright.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 
 HEX = "9f3a1c77e04b52d8a6c1f09b3e5d7a24"
@@ -32,6 +35,23 @@ def test_spans_are_the_values_in_code_points(spark):
         assert [(span.kind, text[span.start : span.end]) for span in found[number]] == expected
 
 
+def test_the_report_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = {
+        f'😀é TOKEN" : "{HEX}"': "assign:3:45,hex:13:45",
+        "passwd=abcde and ApiKey = 'abcdef'": "assign:17:33",
+        f"secret={ACCESS}": "assign:0:27,access:7:27",
+        f"{HEX}api_key=abcdef": "hex:0:33,assign:32:46",
+        "token: token: abcdefg": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_scan_query(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, base in zip(report, cases.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("opaque")) == base
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [base.count(kind) for kind in ("assign", "access", "hex")]
+
+
 def test_spread_over_owners_separates_examples_from_live_values(spark):
     copied = [(n, f"see {HEX} and {OPAQUE}", f"owner {n % 3}") for n in range(5)]
     one_owner = [(n, f"see {ACCESS} and {OPAQUE[::-1]}", "owner 0") for n in range(10, 400)]
