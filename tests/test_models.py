@@ -14,6 +14,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tillwright.models import class_suggestions, forecasts, seasons, top_sellers
 from tillwright.models.demand_index import like_for_like_index
 from tillwright.models.results import ASSESSMENT
+from tillwright.operators import skew
 from tillwright.operators.periods import last_periods
 from tillwright.plans.weekly.cleaning import CATEGORY, MEASURES, clean_weekly, read_clean_weekly
 from tillwright.sources.store import Store
@@ -119,6 +120,26 @@ def test_the_constants_are_picked_to_suit_the_history(spark):
     assert decay_for([10] * 20 + [12, 12, 12]) < decay_for([10] * 20 + [12, 10, 10])
 
 
+def most_groups_in_one_task(spark, monkeypatch, forecast) -> int:
+    """While ``forecast`` is fitted to 800 SKUs, in tasks that are meant to hold 300 rows."""
+    shares, materialize = [], forecasts.materialize
+
+    def spy(groups):
+        stored = materialize(groups.withColumn("task", F.spark_partition_id()))
+        shares.extend(Counter(rows_of(stored.select("task"))).values())
+        return stored.drop("task")
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 300, raising=False)
+    monkeypatch.setattr(forecasts, "materialize", spy)
+    rows = [{"sku": f"K{n}", "week_end": week(number), "demand_units": n} for n in range(800) for number in range(18)]
+    forecast(sheet(spark, rows))
+    return max(shares)
+
+
+def test_the_sku_backtest_is_fitted_in_tasks_of_bounded_size(spark, as_if_large, monkeypatch):
+    assert most_groups_in_one_task(spark, monkeypatch, forecasts.sku_demand_backtest) < 600
+
+
 def test_the_outlook_leaves_out_discontinued_skus(spark):
     rows = [{"sku": "gone", "week_end": week(0), "demand_units": 5}, {"week_end": week(8), "demand_units": 5}]
     outlook = forecasts.sku_demand_outlook(sheet(spark, rows))

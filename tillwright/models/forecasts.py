@@ -23,7 +23,7 @@ from tillwright.models.results import store_assessed
 from tillwright.operators.grouping import group_present, group_totals
 from tillwright.operators.periods import before_period, in_periods, is_period, last_periods, recent_periods
 from tillwright.operators.rows import amounts_as_double
-from tillwright.operators.skew import salted_join
+from tillwright.operators.skew import deal_by_key, salted_join
 from tillwright.plans.weekly.cleaning import CATEGORY, CATEGORY_WEEK, SKU_WEEK, read_clean_weekly
 from tillwright.workspace import materialize
 
@@ -55,12 +55,14 @@ CANDIDATES = [
 def pick_smoothing(history: DataFrame, keys: Sequence[str], horizon: int) -> Smoothing:
     """The candidate that best forecasts the last ``horizon`` weeks of ``history`` from the weeks before those.
 
-    All candidates are fitted in one pass, each as one more key of the series.
+    All candidates are fitted in one pass, each as one more key of the series. A series is fitted in
+    one task, so no task holds the sums of more than its share of them.
     """
     weeks = last_periods(history, horizon)
     if not weeks:
         return CANDIDATES[0]
-    known = before_period(history, min(weeks)).withColumn("candidate", F.explode(F.lit(list(range(len(CANDIDATES))))))
+    known = deal_by_key(before_period(history, min(weeks)), keys)
+    known = known.withColumn("candidate", F.explode(F.lit(list(range(len(CANDIDATES))))))
     known = known.withColumn("peers", F.when(F.isnotnull("peers"), F.xxhash64("peers", "candidate")))
     own = Smoothing(*[F.lit(list(values))[F.col("candidate")] for values in zip(*CANDIDATES)])
     rehearsed = seasonal_forecast(known, [*keys, "candidate"], weeks, own)
@@ -174,9 +176,13 @@ def _weeks_after(latest: date | None, count: int) -> list[date]:
 
 
 def _forecast_skus(clean: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    peers = F.when(F.isnotnull("class"), F.xxhash64("dept", "class"))
-    sku_weeks = group_present(before_period(clean, min(weeks, default=None)), SKU_WEEK)
-    history = materialize(sku_weeks.agg(total("demand_units").alias("value"), F.max(peers).alias("peers")))
+    def per_week(rows: DataFrame) -> DataFrame:
+        return group_present(rows, SKU_WEEK).agg(total("value").alias("value"), F.max("peers").alias("peers"))
+
+    peers = F.when(F.isnotnull("class"), F.xxhash64("dept", "class")).alias("peers")
+    earlier = before_period(clean, min(weeks, default=None))
+    demand = earlier.select(*SKU_WEEK, F.col("demand_units").alias("value"), peers)
+    history = materialize(per_week(deal_by_key(demand, ["sku"], per_week)))
     smoothing = pick_smoothing(history, ["sku"], len(weeks))
     forecasts = seasonal_forecast(
         history, ["sku"], weeks, smoothing, naive_units=F.max_by("value", "week_end"), last_seen=F.max("week_end")
