@@ -140,6 +140,10 @@ def test_the_sku_backtest_is_fitted_in_tasks_of_bounded_size(spark, as_if_large,
     assert most_groups_in_one_task(spark, monkeypatch, forecasts.sku_demand_backtest) < 600
 
 
+def test_the_sku_outlook_is_fitted_in_tasks_of_bounded_size(spark, as_if_large, monkeypatch):
+    assert most_groups_in_one_task(spark, monkeypatch, forecasts.sku_demand_outlook) < 600
+
+
 def test_the_outlook_leaves_out_discontinued_skus(spark):
     rows = [{"sku": "gone", "week_end": week(0), "demand_units": 5}, {"week_end": week(8), "demand_units": 5}]
     outlook = forecasts.sku_demand_outlook(sheet(spark, rows))
