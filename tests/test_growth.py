@@ -17,6 +17,7 @@ from tillwright.equivalent_sql import statement_for
 from tillwright.plans.files import ingest
 from tillwright.plans.sales import incremental
 from tillwright.plans.weekly import restatements
+from tillwright.sources import arrivals
 from tillwright.sources.arrivals import FEEDS
 from tillwright.sources.store import Load, Store
 from tillwright.streaming import files, tills, weekly
@@ -99,6 +100,33 @@ def test_one_new_day_writes_only_its_own_partitions(spark, tmp_path, query):
     assert partitions <= {f"partition={week(13)}", f"partition={week(13).replace(day=1)}"} and rows_in(added) < 60
 
 
+def test_a_first_merge_shuffles_and_stores_the_sheet_once(spark, as_if_large, tmp_path, plan_of, monkeypatch):
+    plans, materialize, append = [], arrivals.materialize, Load.append
+
+    def admitting(rows):
+        assert "Exchange" not in plan_of(rows)
+        return materialize(rows)
+
+    def appending(load, name, rows, partition=None, rebalance=True):
+        if name == restatements.CorrectedSheet.ROWS:
+            plans.append((plan_of(rows), rebalance))
+        append(load, name, rows, partition, rebalance)
+
+    monkeypatch.setattr(arrivals, "materialize", admitting)
+    monkeypatch.setattr(Load, "append", appending)
+    monkeypatch.setattr(restatements, "ROWS_PER_TASK", 500, raising=False)
+    rows = [row for number in range(3) for row in trade(number, range(200))]
+    hot = [{**rows[n % 2], "row_id": 10_000 + n} for n in range(4000)]
+    data_dir = write_tables(tmp_path, weekly_revenue=rows + hot, weekly_restatements=rows[::7])
+    query = restatements.weekly_restatement_merge_query
+    merged = rows_of(query(spark, data_dir, str(tmp_path / "store")))
+    assert_same_rows(merged, expected_by_sql(query, data_dir))
+    stored = {path for path in data_files(tmp_path / "store") if restatements.CorrectedSheet.ROWS in str(path)}
+    assert rows_in(stored) == len(merged) + len(rows[::7])
+    plan, rebalanced = plans[-1]
+    assert plan.count("Exchange hashpartitioning(week_end") == 1 and not rebalanced
+
+
 @pytest.mark.parametrize("job", [weekly.TOP_ITEMS_JOB, tills.DAILY_REVENUE_JOB, tills.TIER_ALERTS_JOB])
 def test_a_ten_row_batch_neither_rewrites_the_state_nor_reads_other_weeks(spark, tmp_path, partitions_read, job):
     def update(rows: list[dict]) -> None:

@@ -8,6 +8,8 @@ order, in any batches and any number of times.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillwright.functions.measures import pct_change, total
 from tillwright.operators.grouping import group_totals, latest_per_key
 from tillwright.operators.periods import in_periods
 from tillwright.operators.rows import all_present, amounts_as_double, drop_missing
-from tillwright.operators.skew import Salts, salted_join
+from tillwright.operators.skew import ROWS_PER_TASK, Salts, salted_join, shuffle_partitions
 from tillwright.plans.weekly.categories import category_wow
 from tillwright.plans.weekly.cleaning import (
     CATEGORY,
@@ -87,8 +89,9 @@ class CorrectedSheet:
         with self.store.load() as load:
             new = _with_origin(admit(clean_weekly(weekly), WEEKLY_REVENUE, self.store, load), ORIGINAL, "row_id")
             stored = self.store.read(self.ROWS, partitions_of(new, by_week()), like=new)
-            corrected = stored.where(F.col("origin") != ORIGINAL)
-            contested = partitions_of(corrected.join(new.select(*SKU_WEEK).distinct(), list(SKU_WEEK)), by_week())
+            corrected = stored.where(F.col("origin") != ORIGINAL).select(*SKU_WEEK)
+            met = salted_join(new, corrected, SKU_WEEK, "left_semi", spread_by=["source_id"])
+            contested = partitions_of(met, by_week())
             load.append(self.ROWS, new.where(~by_week().isin(contested)), by_week())
             if contested:
                 self._fold_in(new.where(by_week().isin(contested)), load)
@@ -110,12 +113,14 @@ class CorrectedSheet:
         originals, corrections = rows.where(origin == ORIGINAL), rows.where(origin != ORIGINAL).drop("origin")
 
         winners = materialize(latest_per_key(corrections, SKU_WEEK, ["loaded_at", "source_id"]))
-        corrected, spreading = winners.select(*SKU_WEEK), {"spread_by": ["source_id"], "salts": Salts(rows, SKU_WEEK)}
-        remaining = salted_join(originals, corrected, SKU_WEEK, "left_anti", **spreading)
-        displaced = salted_join(rows.where(origin != ADDED), corrected, SKU_WEEK, "left_semi", **spreading)
+        corrected, salts = winners.select(*SKU_WEEK), Salts(rows, SKU_WEEK)
+        reported = rows.where(origin != ADDED)
+        displaced = salted_join(reported, corrected, SKU_WEEK, "left_semi", spread_by=["source_id"], salts=salts)
         had_originals = displaced.select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
         marked = winners.join(had_originals, list(SKU_WEEK), "left").fillna({"origin": ADDED})
-        load.replace(self.ROWS, remaining.unionByName(marked).select(*rows.columns), by_week(), only=weeks)
+        merged = _merged_by_week(originals, marked, salts, dict(rows.groupBy(by_week()).count().collect()))
+        load.clear(self.ROWS, weeks)
+        load.append(self.ROWS, merged, by_week(), rebalance=False)
 
 
 class CorrectedSummary:
@@ -175,10 +180,33 @@ class CorrectedSummary:
 
 
 def bring_up_to_date(kept: CorrectedSheet | CorrectedSummary, data_dir: str, restatement_loads: int = 1) -> None:
-    """Give ``kept`` the original rows and restatements of all days that are new or have grown since its last run."""
-    store = kept.store
-    catch_up(read_table(store.spark, data_dir, WEEKLY_REVENUE.table), WEEKLY_REVENUE, store, kept.add_rows)
-    catch_up(read_table(store.spark, data_dir, RESTATEMENTS.table), RESTATEMENTS, store, kept.merge, restatement_loads)
+    """Give ``kept`` the original rows and restatements of all days that are new or have grown since its last run.
+
+    A sheet takes the restatements first, so that its new rows are stored once, already corrected.
+    """
+    store, steps = kept.store, [(WEEKLY_REVENUE, kept.add_rows, 1), (RESTATEMENTS, kept.merge, restatement_loads)]
+    for feed, apply, loads in reversed(steps) if isinstance(kept, CorrectedSheet) else steps:
+        catch_up(read_table(store.spark, data_dir, feed.table), feed, store, apply, loads)
+
+
+def _merged_by_week(originals: DataFrame, winners: DataFrame, salts: Salts, week_sizes: dict[str, int]) -> DataFrame:
+    """The ``winners`` and the ``originals`` that they don't replace, grouped by week and so ready to be stored.
+
+    One shuffle does both. Each week is cut by SKU into slices of about ``ROWS_PER_TASK`` rows. The rows of a hot
+    SKU week are dealt over several slices, and a copy of its winner visits each.
+    """
+    salt, is_winner = F.col("salt"), F.col("origin") != ORIGINAL
+    dealt = salts.attach(originals, "salt").withColumn("salt", F.pmod(F.hash("source_id"), salt))
+    copied = salts.attach(winners, "salt").withColumn("salt", F.explode(F.sequence(F.lit(0), salt - 1)))
+    slices = {week: math.ceil(size / ROWS_PER_TASK) for week, size in week_sizes.items() if size > ROWS_PER_TASK}
+    per_week = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values()))).cast("map<string, int>")
+    n_slices = F.coalesce(F.try_element_at(per_week, by_week()), F.lit(1))
+    sliced = dealt.unionByName(copied).withColumn("slice", F.pmod(F.xxhash64("sku", "salt"), n_slices))
+
+    tasks = max(shuffle_partitions(originals), math.ceil(sum(week_sizes.values()) / ROWS_PER_TASK))
+    has_winner = F.max(is_winner).over(Window.partitionBy("week_end", "slice", "sku"))
+    compared = sliced.repartition(tasks, "week_end", "slice").withColumn("has_winner", has_winner)
+    return compared.where(~F.col("has_winner") | (is_winner & (salt == 0))).select(*originals.columns)
 
 
 def _ledger_changes(ledger: DataFrame, offered: DataFrame) -> DataFrame:

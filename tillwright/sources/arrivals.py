@@ -24,6 +24,8 @@ class Feed(NamedTuple):
     table: str
     id_column: str
     arrival: str
+    #: Whether most loads hold copies, so that it doesn't pay to look for them first.
+    often_resends: bool = False
 
     @property
     def seen_ids(self) -> str:
@@ -38,7 +40,7 @@ class Feed(NamedTuple):
 
 WEEKLY_REVENUE = Feed("weekly_revenue", "row_id", "loaded_at")
 RESTATEMENTS = Feed("weekly_restatements", "restatement_id", "loaded_at")
-TILL_LINES = Feed("till_lines", "line_id", "received_at")
+TILL_LINES = Feed("till_lines", "line_id", "received_at", often_resends=True)
 WORKBOOKS = Feed("revenue_workbooks", "workbook_id", "received_at")
 SALES_FILES = Feed("sales_csv_files", "file_id", "received_at")
 FEEDS = {feed.table: feed for feed in (WEEKLY_REVENUE, RESTATEMENTS, TILL_LINES, WORKBOOKS, SALES_FILES)}
@@ -74,14 +76,17 @@ def admit(rows: DataFrame, feed: Feed, store: Store, load: Load) -> DataFrame:
     """The rows that the store hasn't seen, each once, however long ago a copy first came.
 
     Copies share their time of arrival, so ids are kept by week of arrival and only those from the span
-    of this load are compared, whatever weeks or months the rows themselves are about.
+    of this load are compared, whatever weeks or months the rows themselves are about. If a look at the ids
+    alone finds neither copies nor seen ones, the rows aren't shuffled.
     """
     week, arrival = by_week(week_end_of(feed.arrival)), F.col(feed.arrival)
     spans = rows.groupBy(week).agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).collect()
     seen = store.read(feed.seen_ids, [span[0] for span in spans], like=rows.select(feed.id_column, arrival))
     if spans and max(spans)[0] != UNDATED:
         seen = seen.where(arrival.between(min(spans)[1], max(spans)[2]))
-    new = materialize(rows.dropDuplicates([feed.id_column]).join(seen, feed.id_column, "left_anti"))
+    sightings = rows.select(feed.id_column).union(seen.select(feed.id_column)).groupBy(feed.id_column).count()
+    all_new = not feed.often_resends and sightings.where(F.col("count") > 1).count() == 0
+    new = materialize(rows if all_new else rows.dropDuplicates([feed.id_column]).join(seen, feed.id_column, "anti"))
     load.append(feed.seen_ids, new.select(feed.id_column, arrival), week)
     return new.select(*rows.columns)
 

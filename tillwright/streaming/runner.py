@@ -114,7 +114,7 @@ class TableSource:
         return self._spark.readStream.load(folder.path, "parquet", self._schema, **options)
 
     def _copy_unseen(self, rows: DataFrame, files: int | None = None) -> None:
-        _, id_column, arrival = self._feed
+        id_column, arrival = self._feed.id_column, self._feed.arrival
         self._inbox.create()
         copied = self._spark.read.schema(self._schema).parquet(self._inbox.path)
         with short_lived_tables():
