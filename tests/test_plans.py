@@ -5,7 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.builders import week, write_tables
+from tests.support.compare import assert_matches_sql
+from tillwright.operators import skew
 from tillwright.plans.files import notes, scans
 from tillwright.plans.sales import summary
 from tillwright.plans.stores import sellers, store_weeks
@@ -56,6 +60,16 @@ def test_one_scan_and_few_shuffles(spark, data_dir, plan_of, query, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
+def test_last_year_is_reconciled_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200, raising=False)
+    skus = [*range(2000), *[0] * 1000]
+    rows = [{"sku": f"K{n}", "week_end": week(number), "netsales": n + 1} for n in skus for number in (0, 52)]
+    data_dir = write_tables(tmp_path, weekly_revenue=rows)
+    assert_matches_sql(spark, quality.last_year_reconciliation_query, data_dir)
+    tasks = quality.last_year_reconciliation_query(spark, data_dir).select(F.spark_partition_id().alias("task"))
+    assert max(row["count"] for row in tasks.groupBy("task").count().collect()) <= 100
+
+
 def test_files_are_decoded_once_without_a_shuffle(spark, data_dir, plan_of):
     lines = plan_of(sales_files.good_lines(sales_files.check_records(read_table(spark, data_dir, "sales_csv_files"))))
     assert lines.count("regexp_extract_all(content") == 1 and not re.search("Exchange|Python|Arrow", lines)

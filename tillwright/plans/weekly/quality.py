@@ -9,6 +9,7 @@ from tillwright.functions.dates import DAYS_PER_RETAIL_YEAR, DAYS_PER_WEEK, date
 from tillwright.functions.measures import total, total_if, total_if_any
 from tillwright.operators.profiling import profile_columns
 from tillwright.operators.rows import all_present, amounts_as_double, drop_missing
+from tillwright.operators.skew import deal_by_key
 from tillwright.plans.weekly.cleaning import CATEGORY, REQUIRED, SHEET_VALUES, SKU_WEEK, read_clean_weekly
 from tillwright.sources.tables import read_table
 
@@ -59,21 +60,29 @@ def last_year_reconciliation(clean: DataFrame) -> DataFrame:
 
     Weeks without rows a year earlier can't be checked and are left out. Each row is booked both
     to its own week and to the same week a year on, so one scan and one shuffle replace a self-join.
+    The shuffle is by SKU and day of the retail year, which both bookings share, into tasks of bounded size.
     """
+    keys, amounts = [*SKU_WEEK, "day_of_year"], ["netsales_ly", "netsales"]
+
+    def per_week(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in amounts])
 
     def booking(days_on: int, amount: str) -> Column:
         week_end = F.date_add("week_end", days_on).alias("week_end")
         return F.struct(week_end, F.lit(days_on == 0).alias("is_stated"), F.col(amount).alias("amount"))
 
     both = F.array(booking(0, "netsales_ly"), booking(DAYS_PER_RETAIL_YEAR, "netsales"))
+    day_of_year = F.pmod(F.unix_date(F.col("week_end").cast("date")), F.lit(DAYS_PER_RETAIL_YEAR))
+    dated = drop_missing(clean, ["week_end"]).withColumn("day_of_year", day_of_year).select(*keys, *amounts)
     weeks = (
-        drop_missing(clean, ["week_end"])
-        .select("sku", F.inline(both))
-        .groupBy(*SKU_WEEK)
+        deal_by_key(dated, ["sku", "day_of_year"], per_week)
+        .select("sku", "day_of_year", F.inline(both))
+        .groupBy(*keys)
         .agg(
             total_if_any(F.col("is_stated"), "amount").alias("stated_ly"),
             total_if_any(~F.col("is_stated"), "amount").alias("actual_ly"),
         )
+        .drop("day_of_year")
     )
     difference = F.col("stated_ly") - F.col("actual_ly")
     return amounts_as_double(weeks.withColumn("difference", difference).where(difference != 0))
