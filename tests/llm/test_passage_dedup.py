@@ -5,10 +5,13 @@ import random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows
+from tillwright.llm import passage_dedup
 from tillwright.llm.arrays import mix
+from tillwright.llm.batches import per_batch
 from tillwright.llm.passage_dedup import (
     compact_windows,
     find_repeated_passages,
@@ -190,6 +193,22 @@ def test_a_long_chant_is_cut_although_its_first_occurrence_is_too_short_to_match
     assert kept == {1: earlier, 2: [*["la"] * 50, *words(60, 9), "end"]}
 
 
+def test_texts_are_searched_in_small_batches_and_cut_without_python(spark, plan_of, monkeypatch):
+    sizes, materialize = [], passage_dedup.materialize
+    long_text = F.repeat(F.lpad(F.col("id").cast("string"), 2, "0"), 100_000)
+    batch_size = per_batch(lambda texts: [texts.nbytes] * len(texts), "long", long_text).alias("size")
+
+    def spy(rows, **options):
+        sizes.extend(row.size for row in spark.range(90, numPartitions=1).select(batch_size).collect())
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(passage_dedup, "materialize", spy)
+    edited = remove_repeated_passages(documents(spark, [(1, prose(60, 4)), (2, f"é {prose(60, 4)} end")]))
+    assert {row.doc_id: row.text for row in edited.collect()} == {1: prose(60, 4), 2: "é  end"}
+    assert max(sizes) < 5 << 20
+    assert not [line for line in plan_of(edited).splitlines() if "EvalPython" in line and "text#" in line]
+
+
 def test_odd_rows_lose_nothing(spark):
     edited = remove_repeated_passages(documents(spark, odd_rows()))
     assert_same_rows(edited.select("doc_id", "text"), list({(row[0], row[1] or "") for row in odd_rows()}))
