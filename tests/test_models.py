@@ -144,6 +144,26 @@ def test_the_sku_outlook_is_fitted_in_tasks_of_bounded_size(spark, as_if_large,
     assert most_groups_in_one_task(spark, monkeypatch, forecasts.sku_demand_outlook) < 600
 
 
+def test_the_sku_outlook_sorts_no_forecasts_for_a_join(spark, as_if_large, plan_of, monkeypatch):
+    rows = [{"sku": f"K{n}", "week_end": week(number), "demand_units": n} for n in range(5) for number in range(9)]
+    clean, plans = sheet(spark, rows), []
+    first = type(clean).first
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return first(frame)
+
+    monkeypatch.setattr(type(clean), "first", recorded)
+    outlook = forecasts.sku_demand_outlook(clean)
+    assert plans and "SortMergeJoin" not in "".join([*plans, plan_of(outlook)])
+    assert_same_rows(outlook, [(f"K{n}", week(number), float(n)) for n in range(5) for number in range(9, 13)])
+
+
+def test_the_sku_outlook_stays_bounded_in_a_session_with_one_shuffle_partition(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    assert most_groups_in_one_task(spark, monkeypatch, forecasts.sku_demand_outlook) < 600
+
+
 def test_the_outlook_leaves_out_discontinued_skus(spark):
     rows = [{"sku": "gone", "week_end": week(0), "demand_units": 5}, {"week_end": week(8), "demand_units": 5}]
     outlook = forecasts.sku_demand_outlook(sheet(spark, rows))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import DAYS_PER_RETAIL_YEAR, DAYS_PER_WEEK
@@ -56,17 +56,22 @@ def pick_smoothing(history: DataFrame, keys: Sequence[str], horizon: int) -> Smo
     """The candidate that best forecasts the last ``horizon`` weeks of ``history`` from the weeks before those.
 
     All candidates are fitted in one pass, each as one more key of the series. A series is fitted in
-    one task, so no task holds the sums of more than its share of them.
+    one task, so no task holds the sums of more than its share of them. It takes the values of the
+    rehearsed weeks along, which spares sorting every candidate's forecasts to join them to those.
     """
     weeks = last_periods(history, horizon)
     if not weeks:
         return CANDIDATES[0]
-    known = deal_by_key(before_period(history, min(weeks)), keys)
+    actuals = {f"actual_{number}": is_period(week) for number, week in enumerate(weeks)}
+    in_series = Window.partitionBy(*keys)
+    beside = {name: F.max(F.when(is_week, F.col("value"))).over(in_series) for name, is_week in actuals.items()}
+    known = before_period(deal_by_key(history, keys).withColumns(beside), min(weeks))
     known = known.withColumn("candidate", F.explode(F.lit(list(range(len(CANDIDATES))))))
     known = known.withColumn("peers", F.when(F.isnotnull("peers"), F.xxhash64("peers", "candidate")))
     own = Smoothing(*[F.lit(list(values))[F.col("candidate")] for values in zip(*CANDIDATES)])
-    rehearsed = seasonal_forecast(known, [*keys, "candidate"], weeks, own)
-    compared = rehearsed.join(in_periods(history, *weeks), [*keys, "week_end"])
+    rehearsed = seasonal_forecast(known, [*keys, "candidate"], weeks, own, **{name: F.max(name) for name in actuals})
+    actual = F.coalesce(*[F.when(is_week, F.col(name)) for name, is_week in actuals.items()])
+    compared = rehearsed.withColumn("value", actual).where(F.isnotnull("value"))
     # Exact sums keep the choice from depending on the order of the rows.
     error = F.sum(F.abs(F.col("forecast") - F.col("value")).cast("decimal(28,4)")).alias("error")
     best = compared.groupBy("candidate").agg(error).orderBy("error", "candidate").first()
@@ -113,7 +118,7 @@ def seasonal_forecast(
         F.struct(F.lit(week).alias("week_end"), (F.col("level") * then / now).alias("forecast"))
         for week, then in zip(weeks, coming, strict=True)
     ]
-    with_peers = salted_join(series, groups, ["peers"], "left", spread_by=keys)
+    with_peers = salted_join(series, groups, ["peers"], "left", spread_by=keys, hashed=True)
     return with_peers.select(*keys, F.inline(F.array(*forecasts)), *extras)
 
 
@@ -184,9 +189,8 @@ def _forecast_skus(clean: DataFrame, weeks: Sequence[date]) -> DataFrame:
     demand = earlier.select(*SKU_WEEK, F.col("demand_units").alias("value"), peers)
     history = materialize(per_week(deal_by_key(demand, ["sku"], per_week)))
     smoothing = pick_smoothing(history, ["sku"], len(weeks))
-    forecasts = seasonal_forecast(
-        history, ["sku"], weeks, smoothing, naive_units=F.max_by("value", "week_end"), last_seen=F.max("week_end")
-    )
+    extras = {"naive_units": F.max_by("value", "week_end"), "last_seen": F.max("week_end")}
+    forecasts = seasonal_forecast(deal_by_key(history, ["sku"]), ["sku"], weeks, smoothing, **extras)
     return forecasts.withColumn("forecast_units", F.greatest("forecast", F.lit(0.0)))
 
 
