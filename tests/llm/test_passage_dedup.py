@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows
-from tillwright.llm import passage_dedup
+from tillwright.llm import passage_dedup, span_index
 from tillwright.llm.arrays import mix
 from tillwright.llm.batches import per_batch
 from tillwright.llm.passage_dedup import (
@@ -209,6 +209,21 @@ def test_texts_are_searched_in_small_batches_and_cut_without_python(spark, plan_
     assert not [line for line in plan_of(edited).splitlines() if "EvalPython" in line and "text#" in line]
 
 
+def test_scattered_ids_do_not_enlarge_the_shuffle_of_windows(spark, monkeypatch):
+    sizes, map_buckets = [], span_index.map_buckets
+
+    def spy(parcels, *arguments):
+        sizes.append(parcels.agg(F.sum(F.length("parcel"))).first()[0])
+        monkeypatch.undo()
+        return map_buckets(parcels, *arguments)
+
+    for ids in (range(200), sorted(random.Random(1).sample(range(2**62), 200))):
+        monkeypatch.setattr(span_index, "map_buckets", spy)
+        texts = {name: words(60, seed) for seed, name in enumerate(ids)}
+        assert remaining_words(spark, [(name, " ".join(text)) for name, text in texts.items()]) == texts
+    assert sizes[1] < 1.01 * sizes[0]
+
+
 def test_odd_rows_lose_nothing(spark):
     edited = remove_repeated_passages(documents(spark, odd_rows()))
     assert_same_rows(edited.select("doc_id", "text"), list({(row[0], row[1] or "") for row in odd_rows()}))
