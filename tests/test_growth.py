@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.builders import table, week, write_tables
+from tests.support.builders import NOON, table, week, write_tables
 from tests.support.compare import assert_same_rows, expected_by_sql, rows_of
 from tests.support.plain_xlsx import HEADERS, workbook
 from tillwright.equivalent_sql import statement_for
@@ -68,6 +69,16 @@ def partitions_read(monkeypatch) -> set[str]:
     return opened
 
 
+@pytest.fixture
+def new_rows_read(spark, monkeypatch):
+    """Counts each newly admitted row as often as a job reads it."""
+    count = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: count.add(1) or True, "boolean").asNondeterministic()
+    for module in (tills, restatements):
+        monkeypatch.setattr(module, "admit", lambda *arguments: arrivals.admit(*arguments).where(counted()))
+    return count
+
+
 @pytest.mark.parametrize("query", MERGES + STREAMS, ids=lambda query: query.__name__)
 def test_a_rerun_on_a_grown_table_equals_a_fresh_run_and_a_third_writes_nothing(spark, samples, tmp_path, query):
     def run(step: int) -> list[tuple]:
@@ -151,6 +162,29 @@ def test_lines_in_order_are_not_read_again(spark, tmp_path):
     assert_same_rows(store.read(tills.TIER_ALERTS).select("tier", "line_id"), [("Mid Performer", 1), ("Top Seller", 2)])
 
 
+def test_tier_alerts_pass_over_a_batch_four_times_at_most(spark, tmp_path, new_rows_read):
+    store, job = Store(spark, tmp_path), tills.TIER_ALERTS_JOB
+    for number in range(2):
+        with store.load() as load:
+            job.update(job.prepare(table(spark, job.table, trade(number, range(100)))), store, load)
+    assert store.read(tills.TIER_ALERTS).count() == 200
+    assert new_rows_read.value <= 4 * 200
+
+
+def test_tier_alerts_take_odd_repeated_and_late_lines_beside_a_large_product_week(spark, as_if_large, tmp_path):
+    large = [{"price": 1, "quantity": n % 4 - 1, "sold_at": NOON - timedelta(seconds=n)} for n in range(4000)]
+    odd = [{name: None, "price": 950} for name in ("product", "quantity", "sold_at")] + [{"price": None}]
+    small = [{"product": name, "price": price} for name in ("", " ", "crib") for price in (500, -1, 0, 2, 400)]
+    lines = [{**line, "line_id": number} for number, line in enumerate(large + odd + small)]
+    store, job = Store(spark, tmp_path / "store"), tills.TIER_ALERTS_JOB
+    for batch in (lines[::2] * 2, [], lines):
+        with store.load() as load:
+            job.update(job.prepare(table(spark, job.table, batch)), store, load)
+    expected = expected_by_sql(tills.stream_tier_alerts_query, write_tables(tmp_path, till_lines=lines))
+    assert len(expected) == 8
+    assert_same_rows(store.read(tills.TIER_ALERTS), expected)
+
+
 def test_a_small_file_leaves_the_rest_of_the_file_streams_state_alone(spark, tmp_path):
     def sales_file(size: int) -> str:
         return "product,price,quantity\n" + "".join(f"P{n},1,1\n" for n in range(size))

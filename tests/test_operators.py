@@ -83,6 +83,22 @@ def test_running_totals_split_one_huge_group(spark):
     assert max(tasks.values()) < 50_000 / 4
 
 
+@pytest.mark.parametrize("large_key", [-1, None])
+def test_running_totals_with_salts_are_the_same_and_still_split_a_large_group(spark, large_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(large_key)).otherwise(F.col("id") % 1000)
+    rows, measures = spark.range(30_000).withColumn("key", key), {"value": F.nullif(F.col("id") % 11 - 4, F.lit(2))}
+    found = running_totals(rows, ["key"], ["id"], measures, Salts(rows, ["key"]))
+    found = rows_of(found.select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], running_totals(rows, ["key"], ["id"], measures))
+    assert max(Counter(row[-1] for row in found).values()) < 30_000 / 4
+
+
+def test_running_totals_of_small_groups_take_one_shuffle(spark, plan_of):
+    rows = spark.range(30_000).withColumn("key", F.col("id") % 1000)
+    plan = plan_of(running_totals(rows, ["key"], ["id"], {"id": F.col("id")}, Salts(rows, ["key"])))
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 0)
+
+
 def test_group_statistics_equal_numpy(spark):
     chance, groups = random.Random(2), defaultdict(list)
     rows = [(key, chance.choice([None, 5, chance.randrange(-500, 500)])) for key in skewed_keys(2000)]

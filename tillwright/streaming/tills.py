@@ -11,7 +11,7 @@ from tillwright.functions.measures import line_revenue
 from tillwright.operators.grouping import group_present, group_totals
 from tillwright.operators.rows import amounts_as_double, drop_missing
 from tillwright.operators.running import running_totals
-from tillwright.operators.skew import salted_join
+from tillwright.operators.skew import Salts, salted_join
 from tillwright.sources.arrivals import TILL_LINES, admit
 from tillwright.sources.store import Load, Store, by_week, partitions_of
 from tillwright.streaming.runner import StreamJob
@@ -58,12 +58,13 @@ def complete_lines(lines: DataFrame) -> DataFrame:
     return complete.withColumns(derived).select(*_PRODUCT_WEEK, *_ORDER_OF_SALE, "revenue", "received_at")
 
 
-def tier_alerts(lines: DataFrame) -> DataFrame:
+def tier_alerts(lines: DataFrame, salts: Salts | None = None) -> DataFrame:
     """Per product, week and tier, the first line that took the week's running revenue into that tier.
 
-    ``lines`` are distinct ``complete_lines``. Later returns don't cancel an alert.
+    ``lines`` are distinct ``complete_lines``, and ``salts`` tell their large product weeks. Later returns
+    don't cancel an alert.
     """
-    running = running_totals(lines, _PRODUCT_WEEK, _ORDER_OF_SALE, {"revenue": F.col("revenue")})
+    running = running_totals(lines, _PRODUCT_WEEK, _ORDER_OF_SALE, {"revenue": F.col("revenue")}, salts)
     before = F.col("running_revenue") - F.col("revenue")
     crossings = [
         F.when(PERFORMANCE_TIER.reaches("running_revenue", tier) & ~PERFORMANCE_TIER.reaches(before, tier), tier)
@@ -80,20 +81,25 @@ def update_tier_alerts(batch: DataFrame, store: Store, load: Load) -> None:
     worked out again from the stored ``LINES``.
     """
     new = admit(batch, TILL_LINES, store, load).drop("received_at")
-    weeks, subtotals = partitions_of(new, by_week()), _as_one_line(new)
-    firsts = new.groupBy(*_PRODUCT_WEEK).agg(F.min(F.struct(*_ORDER_OF_SALE)).alias("first_new"))
+    load.append(LINES, new, by_week())
+    weeks, subtotals = load.written_partitions(LINES), _as_one_line(new)
+    # Only in a week that an earlier batch began can a line follow, or upset, a subtotal.
+    continuing = load.written_to(LINES, store.partitions(SUBTOTALS))
+    firsts = continuing.groupBy(*_PRODUCT_WEEK).agg(F.min(F.struct(*_ORDER_OF_SALE)).alias("first_new"))
     carried = materialize(_as_one_line(store.read(SUBTOTALS, weeks, like=subtotals)).join(firsts, _PRODUCT_WEEK))
     is_in_order = F.struct(*_ORDER_OF_SALE) < F.col("first_new")
 
     upset = carried.where(~is_in_order).select(*_PRODUCT_WEEK)
     earlier = store.read(LINES, partitions_of(upset, by_week()), like=new)
-    replayed = salted_join(earlier, upset, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"])
-    alerts = tier_alerts(new.unionByName(replayed).unionByName(carried.where(is_in_order).drop("first_new")))
+    salts = Salts(new.unionByName(earlier), _PRODUCT_WEEK)
+    replayed = salted_join(earlier, upset, _PRODUCT_WEEK, "left_semi", spread_by=["line_id"], salts=salts)
+    alerts = tier_alerts(new.unionByName(replayed).unionByName(carried.where(is_in_order).drop("first_new")), salts)
     standing = store.read(TIER_ALERTS, weeks, like=alerts).join(upset, _PRODUCT_WEEK, "left_anti")
+    # Neither side has a tier twice, so there is nothing to combine, or to sort for, before the shuffle.
+    rivals = alerts.unionByName(standing).repartition(*_PRODUCT_WEEK)
 
-    load.replace(TIER_ALERTS, _first_per_tier(alerts.unionByName(standing)), by_week(), only=weeks)
+    load.replace(TIER_ALERTS, _first_per_tier(rivals), by_week(), only=weeks)
     load.append(SUBTOTALS, subtotals, by_week())
-    load.append(LINES, new, by_week())
 
 
 def _as_one_line(lines: DataFrame) -> DataFrame:
