@@ -138,6 +138,33 @@ def test_a_first_merge_shuffles_and_stores_the_sheet_once(spark, as_if_large, tm
     assert plan.count("Exchange hashpartitioning(week_end") == 1 and not rebalanced
 
 
+def test_a_first_merge_passes_over_the_admitted_sheet_three_times(spark, tmp_path, new_rows_read):
+    sheet = restatements.CorrectedSheet(Store(spark, tmp_path))
+    rows = [row for number in range(3) for row in trade(number, range(100))]
+    sheet.merge(table(spark, "weekly_restatements", rows[:200:7]))
+    before = new_rows_read.value
+    sheet.add_rows(table(spark, "weekly_revenue", rows))
+    assert sheet.rows().count() == len(rows)
+    assert new_rows_read.value - before <= 3 * len(rows)
+
+
+def test_a_merge_takes_odd_repeated_and_hot_rows_and_leaves_uncontested_weeks_alone(spark, as_if_large, tmp_path):
+    odd = [{name: None} for name in ("dept", "sku", "item", "week_end", "class")] + [{"sku": ""}]
+    first = odd + [{"week_end": week(1), "sku": "K2"}] + [{"sku": "Hot"}] * 2000
+    later = [{"week_end": None}, {"sku": "Late"}, {"week_end": week(1), "sku": "K3"}, {"week_end": week(2)}]
+    rows = [{**row, "row_id": number} for number, row in enumerate(first + later)]
+    corrections = odd + [{"sku": "Hot"}, {"sku": "Late"}, {"week_end": week(1)}]
+    sheet = restatements.CorrectedSheet(Store(spark, tmp_path / "store"))
+    sheet.merge(table(spark, "weekly_restatements", corrections))
+    sheet.add_rows(table(spark, "weekly_revenue", rows[: len(first)] * 2))
+    uncontested = set(sheet.store.paths(sheet.ROWS, [str(week(1))]))
+    sheet.add_rows(table(spark, "weekly_revenue", rows))
+    sheet.add_rows(table(spark, "weekly_revenue", []))
+    data_dir = write_tables(tmp_path, weekly_revenue=rows, weekly_restatements=corrections)
+    assert_same_rows(sheet.rows(), expected_by_sql(restatements.weekly_restatement_merge_query, data_dir))
+    assert uncontested < set(sheet.store.paths(sheet.ROWS, [str(week(1))]))
+
+
 @pytest.mark.parametrize("job", [weekly.TOP_ITEMS_JOB, tills.DAILY_REVENUE_JOB, tills.TIER_ALERTS_JOB])
 def test_a_ten_row_batch_neither_rewrites_the_state_nor_reads_other_weeks(spark, tmp_path, partitions_read, job):
     def update(rows: list[dict]) -> None:

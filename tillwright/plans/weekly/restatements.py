weekly_restatement_merge: read the sheet half as often

Symptom: A first load passed over the weekly sheet fifteen times.
Evidence: On 3.0 million sheet rows, 45,597,316 rows were read. The sheet was copied unchanged, its weeks were listed three times, its hot keys were probed twice, and it was joined to the corrections twice before the merge brought the two together anyway.
Fix: Each of these is worked out once. One count gives the weeks and their sizes, and the merge itself tells replaced from added; the joins remain for hot keys and for weeks that already hold original rows. admit no longer copies rows that are all new, nor seeks their span in a store without ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1139 -> 1208 s, shuffle 3.09 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.84 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 5731 -> 3774 s, shuffle 19.18 -> 15.40 GB, spill 11.64 -> 12.02 GB, read 30.95 -> 16.84 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1007 -> 1174 MB; with hot keys, at 1 GB of input CPU 1447 -> 897 s, shuffle 2.98 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.75 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -9,6 +9,8 @@ order, in any batches and any number of times.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,7 +78,7 @@ class CorrectedSheet:
     """The clean weekly rows as a stored table that takes in new rows and restatements, in any order.
 
     Rows are known by their ids, so any may be offered again. A load reads only the weeks that it
-    touches, and rewrites only those in which a correction has come or meets a new row.
+    touches, and rewrites original rows only in those where a correction has come or meets a new row.
     """
 
     ROWS, UNUSABLE = "weekly_rows", "unusable_restatements"
@@ -88,37 +90,51 @@ class CorrectedSheet:
         """Add the clean ones among original rows, except where a restatement has replaced them."""
         with self.store.load() as load:
             new = _with_origin(admit(clean_weekly(weekly), WEEKLY_REVENUE, self.store, load), ORIGINAL, "row_id")
-            stored = self.store.read(self.ROWS, partitions_of(new, by_week()), like=new)
-            corrected = stored.where(F.col("origin") != ORIGINAL).select(*SKU_WEEK)
-            met = salted_join(new, corrected, SKU_WEEK, "left_semi", spread_by=["source_id"])
-            contested = partitions_of(met, by_week())
-            load.append(self.ROWS, new.where(~by_week().isin(contested)), by_week())
-            if contested:
-                self._fold_in(new.where(by_week().isin(contested)), load)
+            sizes = _week_sizes(new)
+            if contested := self._contested_weeks(new, sizes.keys()):
+                self._fold_in(new, sizes, contested, load)
+            else:
+                load.append(self.ROWS, new, by_week())
 
     def merge(self, restatements: DataFrame) -> None:
         """Apply a batch of restatements, and add those that are unusable to the ``UNUSABLE`` table."""
         with self.store.load() as load:
             new = admit(restatements, RESTATEMENTS, self.store, load)
-            self._fold_in(_with_origin(drop_missing(clean_weekly(new), ["week_end"]), ADDED, "restatement_id"), load)
+            usable = _with_origin(drop_missing(clean_weekly(new), ["week_end"]), ADDED, "restatement_id")
+            sizes = _week_sizes(usable)
+            self._fold_in(usable, sizes, sizes.keys(), load)
             load.append(self.UNUSABLE, unusable_restatements(new))
 
     def rows(self) -> DataFrame:
         """The current rows, each with its ``origin`` and its id in the table that it came from."""
         return self.store.read(self.ROWS).drop("loaded_at")
 
-    def _fold_in(self, arrivals: DataFrame, load: Load) -> None:
-        weeks, origin = partitions_of(arrivals, by_week()), F.col("origin")
-        rows = arrivals.unionByName(self.store.read(self.ROWS, weeks, like=arrivals))
+    def _contested_weeks(self, new: DataFrame, weeks: Collection[str]) -> set[str]:
+        """Those of the ``weeks`` of new original rows whose stored rows must be merged with them.
+
+        A week that holds only corrections so far is cheaper to rewrite than to search for one that meets a new row.
+        """
+        begun, is_original = set(weeks) & set(self.store.partitions(self.ROWS)), F.col("origin") == ORIGINAL
+        filled = partitions_of(self.store.read(self.ROWS, begun, like=new).where(is_original), by_week())
+        corrected = self.store.read(self.ROWS, filled, like=new).where(~is_original).select(*SKU_WEEK)
+        met = salted_join(new.where(by_week().isin(filled)), corrected, SKU_WEEK, "left_semi", spread_by=["source_id"])
+        return begun.difference(filled).union(partitions_of(met, by_week()))
+
+    def _fold_in(self, arrivals: DataFrame, sizes: Counter[str], weeks: Collection[str], load: Load) -> None:
+        """Store ``arrivals``, whose ``_week_sizes`` are ``sizes``, merged with the stored rows of ``weeks``."""
+        stored, origin = self.store.read(self.ROWS, weeks, like=arrivals), F.col("origin")
+        rows = arrivals.unionByName(stored)
         originals, corrections = rows.where(origin == ORIGINAL), rows.where(origin != ORIGINAL).drop("origin")
 
         winners = materialize(latest_per_key(corrections, SKU_WEEK, ["loaded_at", "source_id"]))
         corrected, salts = winners.select(*SKU_WEEK), Salts(rows, SKU_WEEK)
-        reported = rows.where(origin != ADDED)
+        # A winner meets its originals in the merge itself, unless they are gone or are dealt over several slices.
+        is_elsewhere = (origin == REPLACED) | ((origin == ORIGINAL) & (F.col("pieces") > 1))
+        reported = salts.attach(rows, "pieces").where(is_elsewhere)
         displaced = salted_join(reported, corrected, SKU_WEEK, "left_semi", spread_by=["source_id"], salts=salts)
         had_originals = displaced.select(*SKU_WEEK, F.lit(REPLACED).alias("origin")).distinct()
         marked = winners.join(had_originals, list(SKU_WEEK), "left").fillna({"origin": ADDED})
-        merged = _merged_by_week(originals, marked, salts, dict(rows.groupBy(by_week()).count().collect()))
+        merged = _merged_by_week(originals, marked, salts, sizes + _week_sizes(stored))
         load.clear(self.ROWS, weeks)
         load.append(self.ROWS, merged, by_week(), rebalance=False)
 
@@ -189,11 +205,18 @@ def bring_up_to_date(kept: CorrectedSheet | CorrectedSummary, data_dir: str, res
         catch_up(read_table(store.spark, data_dir, feed.table), feed, store, apply, loads)
 
 
+def _week_sizes(rows: DataFrame) -> Counter[str]:
+    """The number of rows in each weekly partition. This runs a job."""
+    counts = rows.groupBy("week_end").count()
+    return Counter(dict(counts.select(by_week(), "count").collect()))
+
+
 def _merged_by_week(originals: DataFrame, winners: DataFrame, salts: Salts, week_sizes: dict[str, int]) -> DataFrame:
     """The ``winners`` and the ``originals`` that they don't replace, grouped by week and so ready to be stored.
 
     One shuffle does both. Each week is cut by SKU into slices of about ``ROWS_PER_TASK`` rows. The rows of a hot
-    SKU week are dealt over several slices, and a copy of its winner visits each.
+    SKU week are dealt over several slices, and a copy of its winner visits each. A winner that finds
+    originals beside it becomes ``REPLACED``.
     """
     salt, is_winner = F.col("salt"), F.col("origin") != ORIGINAL
     dealt = salts.attach(originals, "salt").withColumn("salt", F.pmod(F.hash("source_id"), salt))
@@ -204,9 +227,12 @@ def _merged_by_week(originals: DataFrame, winners: DataFrame, salts: Salts, week
     sliced = dealt.unionByName(copied).withColumn("slice", F.pmod(F.xxhash64("sku", "salt"), n_slices))
 
     tasks = max(shuffle_partitions(originals), math.ceil(sum(week_sizes.values()) / ROWS_PER_TASK))
-    has_winner = F.max(is_winner).over(Window.partitionBy("week_end", "slice", "sku"))
-    compared = sliced.repartition(tasks, "week_end", "slice").withColumn("has_winner", has_winner)
-    return compared.where(~F.col("has_winner") | (is_winner & (salt == 0))).select(*originals.columns)
+    sku_week = Window.partitionBy("week_end", "slice", "sku")
+    beside = {"has_winner": F.max("is_winner").over(sku_week), "has_originals": ~F.min("is_winner").over(sku_week)}
+    compared = sliced.repartition(tasks, "week_end", "slice").withColumn("is_winner", is_winner).withColumns(beside)
+    kept = compared.where(~F.col("has_winner") | (is_winner & (salt == 0)))
+    origin = F.when(is_winner & F.col("has_originals"), REPLACED).otherwise(F.col("origin"))
+    return kept.withColumn("origin", origin).select(*originals.columns)
 
 
 def _ledger_changes(ledger: DataFrame, offered: DataFrame) -> DataFrame:

@@ -77,16 +77,18 @@ def admit(rows: DataFrame, feed: Feed, store: Store, load: Load) -> DataFrame:
 
     Copies share their time of arrival, so ids are kept by week of arrival and only those from the span
     of this load are compared, whatever weeks or months the rows themselves are about. If a look at the ids
-    alone finds neither copies nor seen ones, the rows aren't shuffled.
+    alone finds neither copies nor seen ones, the rows are neither shuffled nor copied, so they must be the same
+    each time they are read, as those of a scan of files are.
     """
     week, arrival = by_week(week_end_of(feed.arrival)), F.col(feed.arrival)
-    spans = rows.groupBy(week).agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).collect()
+    bounds = F.min(arrival).cast("string"), F.max(arrival).cast("string")
+    spans = rows.groupBy(week).agg(*bounds).collect() if store.partitions(feed.seen_ids) else []
     seen = store.read(feed.seen_ids, [span[0] for span in spans], like=rows.select(feed.id_column, arrival))
     if spans and max(spans)[0] != UNDATED:
         seen = seen.where(arrival.between(min(spans)[1], max(spans)[2]))
     sightings = rows.select(feed.id_column).union(seen.select(feed.id_column)).groupBy(feed.id_column).count()
     all_new = not feed.often_resends and sightings.where(F.col("count") > 1).count() == 0
-    new = materialize(rows if all_new else rows.dropDuplicates([feed.id_column]).join(seen, feed.id_column, "anti"))
+    new = rows if all_new else materialize(rows.dropDuplicates([feed.id_column]).join(seen, feed.id_column, "anti"))
     load.append(feed.seen_ids, new.select(feed.id_column, arrival), week)
     return new.select(*rows.columns)
 
