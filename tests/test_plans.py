@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.support.builders import week, write_tables
 from tests.support.compare import assert_matches_sql
 from tillwright.operators import skew
 from tillwright.plans.files import notes, scans
-from tillwright.plans.sales import summary
+from tillwright.plans.sales import products, summary
 from tillwright.plans.stores import sellers, store_weeks
 from tillwright.plans.weekly import categories, cleaning, items, quality
 from tillwright.sources import sales_files, workbooks
@@ -70,6 +71,27 @@ def test_last_year_is_reconciled_in_tasks_of_bounded_size(spark, tmp_path, monke
     assert max(row["count"] for row in tasks.groupBy("task").count().collect()) <= 100
 
 
+def test_the_sheet_is_shuffled_once_to_give_lines_their_category(spark, tmp_path, plan_of):
+    sheet = [{"item": f"P{n}", "week_end": week(number)} for n in range(50) for number in range(3)]
+    plan = plan_of(products.line_revenue_by_category_query(spark, write_tables(tmp_path, weekly_revenue=sheet)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 3)
+    assert "Exchange hashpartitioning(item" not in plan and "Sort [item" in plan
+
+
+def test_categories_hold_for_a_large_item_tied_weeks_and_odd_rows(spark, tmp_path, plan_of):
+    names = ["Cot", "", None] * 6 + ["Crib"] * 3000
+    sheet = [{"item": name, "week_end": week(n % 2), "dept": f"D{9999 - n}"} for n, name in enumerate(names)]
+    sheet += [{"item": "Cot", name: None} for name in ("dept", "class", "subclass", "sku", "week_end")]
+    moments = [None, *(datetime.combine(week(number), time()) for number in range(-1, 3))]
+    sales = [{"product": name, "sold_at": at} for name in ("Crib", "Cot", "", "Unlisted", None) for at in moments]
+    odd = [{**sale, **amounts} for sale in sales for amounts in ({"price": 2}, {"price": 3, "quantity": None}, {})]
+    lines = [{**line, "line_id": number} for number, line in enumerate(odd)] * 2
+    data_dir = write_tables(tmp_path, weekly_revenue=sheet, till_lines=lines)
+    query = products.line_revenue_by_category_query
+    assert_matches_sql(spark, query, data_dir)
+    assert re.search(r"Exchange hashpartitioning\(item.*\n.*partial_max", plan_of(query(spark, data_dir)))
+
+
 def test_files_are_decoded_once_without_a_shuffle(spark, data_dir, plan_of):
     lines = plan_of(sales_files.good_lines(sales_files.check_records(read_table(spark, data_dir, "sales_csv_files"))))
     assert lines.count("regexp_extract_all(content") == 1 and not re.search("Exchange|Python|Arrow", lines)

line_revenue_by_category: shuffle the weekly sheet once

Symptom: The report shuffled 240 MB for 0.07 GB of input.
Evidence: Reducing the sheet to one row per item and week shuffled 96 MB and kept 2,521,656 of 2,959,270 rows, which the as-of join then shuffled again.
Fix: Only items large enough to weigh on a task are reduced first. The others go, sorted by item, straight to as_of_join, which settles ties within a day and runs in a task per input split at least. Only the bounded list of hot keys is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 350 s, shuffle 3.03 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.79 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 2139 -> 1759 s, shuffle 21.71 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 4.76 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 641 -> 420 s, shuffle 2.54 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.78 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 from tillwright.operators.rows import drop_missing
 
 
-def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], day: str, tasks: int | None = None
+) -> DataFrame:
     """Give each event the other columns of its key's last state on or before its ``day``.
 
     They are null where there is no such state, or the event lacks a key or day. Both sides are
-    merged into one timeline per key, so no event is ever paired with more than one state.
+    merged into one timeline per key, so no event is ever paired with more than one state. Of
+    several states on one day the greatest counts, comparing their other columns from left to right.
 
-    Reduce both sides to one row per key and day first. A timeline is then bounded by the
-    calendar, however hot its key was.
+    Reduce both sides of a hot key to one row per day first. Its timeline is then bounded by the
+    calendar. The timelines are dealt over ``tasks``, or over as many as Spark chooses.
     """
     attributes = [name for name in states.columns if name not in (*keys, day)]
     changes = drop_missing(states, [*keys, day]).select(*keys, day, F.struct(*attributes).alias("_state"))
-    timeline = events.unionByName(changes, allowMissingColumns=True).withColumn("_is_event", F.isnull("_state"))
-    so_far = Window.partitionBy(*keys).orderBy(day, "_is_event").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = events.unionByName(changes, allowMissingColumns=True)
+    dealt = timeline.repartition(tasks, *keys) if tasks else timeline
+    in_order = Window.partitionBy(*keys).orderBy(day, F.asc_nulls_last("_state"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where("_is_event")
-        .select(*events.columns, "_state.*")
+        dealt.withColumn("_current", F.last("_state", ignorenulls=True).over(so_far))
+        .where(F.isnull("_state"))
+        .select(*events.columns, "_current.*")
     )

@@ -12,7 +12,7 @@ from tillwright.operators.asof import as_of_join
 from tillwright.operators.grouping import group_present, latest_per_key
 from tillwright.operators.ranking import sort_descending
 from tillwright.operators.rows import amounts_as_double, drop_missing
-from tillwright.operators.skew import salted_join
+from tillwright.operators.skew import Salts, salted_join, shuffle_partitions
 from tillwright.plans.sales.summary import revenue_and_units
 from tillwright.plans.weekly.cleaning import CATEGORY, read_clean_weekly
 from tillwright.sources.tables import read_table
@@ -40,15 +40,21 @@ def line_revenue_by_category(lines: DataFrame, clean: DataFrame) -> DataFrame:
     """Lines, revenue and units by the category that the product had in the weekly sheet when sold.
 
     That is its category in the last week that had ended by the day of sale. Lines without one
-    share a category of nulls, so the totals still add up. Both sides are reduced to one row per
-    product and day before they meet.
+    share a category of nulls, so the totals still add up. Lines are reduced to one row per
+    product and day before they meet the sheet. The sheet has about one row per item and week as it is,
+    so only its largest items are worth a shuffle of their own to reduce them.
     """
     sales_days = lines.groupBy("product", date_of("sold_at").alias("day")).agg(
         F.count("*").alias("n_lines"), *revenue_and_units()
     )
     listings = drop_missing(clean, CATEGORY).select("item", "week_end", "row_id", *CATEGORY)
-    categories = latest_per_key(listings, ["item", "week_end"], ["row_id"]).drop("row_id")
-    placed = as_of_join(sales_days, categories.toDF("product", "day", *CATEGORY), ["product"], "day")
+    small, large = Salts(listings, ["item"]).split(listings)
+    reduced = latest_per_key(large, ["item", "week_end"], ["row_id"])
+    # Side by side, an item's rows repeat their name and category, which the shuffle compresses.
+    categories = small.sortWithinPartitions("item", "week_end").unionByName(reduced)
+    # Spark would size the tasks by those compressed bytes. A task for each input split follows the rows.
+    tasks = max(shuffle_partitions(lines), lines.rdd.getNumPartitions() + listings.rdd.getNumPartitions())
+    placed = as_of_join(sales_days, categories.toDF("product", "day", "row_id", *CATEGORY), ["product"], "day", tasks)
     sums = [F.sum(name).alias(name) for name in ("n_lines", "revenue", "units_sold")]
     return amounts_as_double(placed.groupBy(*CATEGORY).agg(*sums))
 
